@@ -1,0 +1,130 @@
+"""Splitting one CSV file or workbook into text cells. Typing them is left to Spark.
+
+Spark's CSV reader binds columns by position across files and cannot reject a file as a whole, and
+it has no workbook reader. So these two formats are split inside tasks, with the standard library.
+"""
+
+import csv
+import io
+import math
+import posixpath
+import zipfile
+import zlib
+from collections.abc import Iterator
+from datetime import datetime, timedelta
+from decimal import Decimal
+from xml.etree import ElementTree
+
+from riskweir.schemas import FIELDS
+
+Record = list[str | None]
+
+# Day zero of a workbook's serial dates.
+_SERIAL_EPOCH = datetime(1899, 12, 30)
+
+_DAMAGE = (
+    ArithmeticError,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    ValueError,
+    csv.Error,
+    ElementTree.ParseError,
+    zipfile.BadZipFile,
+    zlib.error,
+)
+
+
+def read_records(file_format: str, content: bytes) -> list[Record] | None:
+    """The seven fields of each record, matched by header name; None if the file is unreadable."""
+    try:
+        return _csv_records(content) if file_format == "csv" else _workbook_records(content)
+    except _DAMAGE:
+        return None
+
+
+def _csv_records(content: bytes) -> list[Record]:
+    csv.field_size_limit(2**31 - 1)
+    # An unclosed quote swallows the closing line, which the csv module would not report.
+    text = io.StringIO(content.decode("utf-8-sig") + "\nend", newline="")
+    header, *records, closing = filter(None, csv.reader(text))
+    if closing != ["end"] or any(len(record) > len(header) for record in records):
+        raise ValueError("unclosed quote or overlong record")
+    places = [header.index(name) if name in header else len(header) for name in FIELDS]
+    return [[(r[place] or None) if place < len(r) else None for place in places] for r in records]
+
+
+def _workbook_records(content: bytes) -> list[Record]:
+    with zipfile.ZipFile(io.BytesIO(content)) as package:
+        rows = filter(None, _first_sheet_rows(package))
+        header = next(rows, {})
+        places = {name: place for place, name in sorted(header.items(), reverse=True)}
+        return [[_as_text(name, row.get(places.get(name))) for name in FIELDS] for row in rows]
+
+
+def _first_sheet_rows(package: zipfile.ZipFile) -> Iterator[dict[int, str | Decimal]]:
+    """The filled cells of each row by column number, as text or numbers."""
+    book = dict(_links(package, "").values())["officeDocument"]
+    links = _links(package, book)
+    sheet = ElementTree.fromstring(package.read(book)).findall("{*}sheets/{*}sheet")[0]
+    space = sheet.tag.removesuffix("sheet")
+    (link_id,) = (value for key, value in sheet.items() if key.endswith("}id"))
+    shared = []
+    if part := dict(links.values()).get("sharedStrings"):
+        shared = [_rich_text(item, space) for item in ElementTree.fromstring(package.read(part))]
+    with package.open(links[link_id][1]) as stream:
+        for _, element in ElementTree.iterparse(stream):
+            if element.tag == f"{space}row":
+                yield _filled_cells(element, shared, space)
+                element.clear()
+
+
+def _links(package: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
+    """The kind and the path of each part that ``part`` refers to, by link id."""
+    folder, name = posixpath.split(part)
+    links = ElementTree.fromstring(package.read(posixpath.join(folder, "_rels", f"{name}.rels")))
+    return {
+        link.attrib["Id"]: (
+            posixpath.basename(link.attrib["Type"]),
+            posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/"),
+        )
+        for link in links
+    }
+
+
+def _filled_cells(row: ElementTree.Element, shared: list[str], space: str) -> dict:
+    cells, place = {}, 0
+    for cell in row.findall(f"{space}c"):
+        letters = cell.get("r", "").rstrip("0123456789")
+        place = 0 if letters else place + 1
+        for letter in letters:
+            place = 26 * place + ord(letter) - ord("A") + 1
+        kind, value = cell.get("t", "n"), cell.findtext(f"{space}v", "")
+        if kind == "inlineStr":
+            value = "".join(_rich_text(item, space) for item in cell.findall(f"{space}is"))
+        elif value and kind == "s":
+            value = shared[int(value)]
+        elif value and kind == "n":
+            value = Decimal(value)
+        if value != "":
+            cells[place] = value
+    return cells
+
+
+def _rich_text(item: ElementTree.Element, space: str) -> str:
+    return "".join(run.findtext(f"{space}t", "") for run in (item, *item.findall(f"{space}r")))
+
+
+def _as_text(field: str, value: str | Decimal | None) -> str | None:
+    if not isinstance(value, Decimal):
+        return value
+    if not math.isfinite(value):
+        return None
+    if field != "created_at":
+        return str(int(value) if value == value.to_integral_value() else value)
+    try:
+        seconds = math.floor(value * 86_400 + Decimal("0.5"))
+        return (_SERIAL_EPOCH + timedelta(seconds=seconds)).isoformat()
+    except OverflowError:
+        return None
