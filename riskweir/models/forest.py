@@ -28,6 +28,7 @@ MAX_NODES = 4_000_000
 MAX_CELLS = 250_000
 
 _TYPE = FEATURES.index("transaction_type")
+_LEAF_VALUES = {"feature": LEAF, "threshold": 0.0, "left_types": [], "left_no": -1, "right_no": -1}
 
 
 @dataclass(frozen=True, eq=False)
@@ -51,6 +52,21 @@ class Forest:
         joined = rows.withColumn("_cell", cell).join(answers, "_cell", "left")
         return joined.select(*rows.columns, *PROBABILITIES)
 
+    def cut_back(self, trees: int, depth: int) -> "Forest":
+        """The first ``trees`` trees down to ``depth``.
+
+        Trees grow greedily and independently, so this is what a fit of that size would give.
+        """
+        arrays = self._trees
+        levels = [arrays.roots[:trees]]
+        for _ in range(depth):
+            levels.append(np.union1d(arrays.left[levels[-1]], arrays.right[levels[-1]]))
+        nodes, is_last = arrays.nodes, np.isin(np.arange(len(arrays.nodes)), levels[-1])
+        for name, value in _LEAF_VALUES.items():
+            column = pc.if_else(is_last, pa.scalar(value, nodes[name].type), nodes[name])
+            nodes = nodes.set_column(nodes.column_names.index(name), name, column)
+        return Forest(self.version, nodes.take(np.unique(np.concatenate(levels))))
+
     def node_table(self, spark: SparkSession) -> DataFrame:
         """The forest in its stored form."""
         nodes = spark.createDataFrame(self.nodes).withColumn("model_version", F.lit(self.version))
@@ -92,7 +108,7 @@ class _Trees:
     """The nodes as arrays, with children as positions. A leaf is its own child."""
 
     def __init__(self, nodes: pa.Table) -> None:
-        nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
+        self.nodes = nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
         tree_base = nodes["tree_no"].to_numpy().astype(np.int64) << 32
         node_no = nodes["node_no"].to_numpy()
         is_leaf = pc.equal(nodes["feature"], LEAF).to_numpy()

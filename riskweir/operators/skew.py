@@ -134,7 +134,7 @@ class Lookup:
         A small lookup is broadcast. Otherwise heavy keys are salted, and only their lookup rows
         are repeated.
         """
-        table = self.table.withColumnsRenamed(renamed)
+        table = self.table.toDF(*[renamed.get(name, name) for name in self.table.columns])
         keys = [renamed.get(key, key) for key in self.keys]
         if self.size <= BROADCAST_BYTES:
             return join_on(rows, F.broadcast(table), keys, how)
