@@ -51,7 +51,7 @@ def merge_delivery(
 
 def audit_requests(
     requests: DataFrame,
-    model_location: str | None,
+    models: str | None,
     audit_location: str,
     quarantine: str,
     policy: Policy = STANDARD,
@@ -67,5 +67,5 @@ def audit_requests(
 
     audit = AuditTable(spark, audit_location)
     accepted = materialize(accepted_rows(checked).withColumnRenamed("request_id", "tx_id"))
-    merge_delivery(audit, accepted, find_model(spark, model_location), policy)
+    merge_delivery(audit, accepted, find_model(spark, models), policy)
     return audit

@@ -104,11 +104,11 @@ def build_starter_table(
 
 
 def relabel_feedback(
-    spark: SparkSession, feedback: str, model_location: str, output: str, policy: Policy = STANDARD
+    spark: SparkSession, feedback: str, models: str, output: str, policy: Policy = STANDARD
 ) -> None:
     """Replace the content of ``output`` with the feedback as the live model labels it."""
     rows = read_labelled(spark, feedback).withColumnRenamed("label", "old_label")
     label = F.when(is_scorable(), F.col("pseudo_label")).otherwise(F.col("old_label"))
-    scored = with_model_score(rows, live_forest(spark, model_location), policy)
+    scored = with_model_score(rows, live_forest(spark, models), policy)
     relabelled = scored.withColumns({"label": label, "hour": utc_hour("created_at")})
     relabelled_feedback(spark, output).replace(relabelled, "relabel")

@@ -14,7 +14,7 @@ from riskweir.streaming.runner import StreamRun
 
 def start_decisions(
     transactions: DataFrame,
-    model_location: str | None,
+    models: str | None,
     output: str,
     run: StreamRun,
     policy: Policy = STANDARD,
@@ -25,7 +25,7 @@ def start_decisions(
     anyway and serves as the state; a state store would keep a busy user's history in one task.
     """
     spark = transactions.sparkSession
-    model = find_model(spark, model_location)
+    model = find_model(spark, models)
     # Decisions are never revised here, so reading needs no merge by key.
     audit = AuditTable(spark, output, keys=())
 

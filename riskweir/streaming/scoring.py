@@ -12,7 +12,7 @@ from riskweir.operators.messages import decode_messages
 from riskweir.operators.scoring import score, with_model_score
 from riskweir.operators.windows import running_user_windows
 from riskweir.policy import STANDARD, Policy
-from riskweir.schemas import DOUBLE, FIELDS, LONG, TEXT, TIME, layout
+from riskweir.schemas import DOUBLE, FIELDS, LONG, TEXT, TIME, USER_WINDOW, layout
 from riskweir.sources.commits import CommitTable
 from riskweir.streaming.runner import StreamRun
 from riskweir.streaming.windows import window_table
@@ -30,40 +30,42 @@ LABEL_HOUR = layout(
 
 
 def start_risk_scoring(
-    messages: DataFrame,
-    model_location: str,
-    output: str,
-    run: StreamRun,
-    console: bool = False,
-    policy: Policy = STANDARD,
+    messages: DataFrame, models: str, output: str, run: StreamRun, policy: Policy = STANDARD
 ) -> list[StreamingQuery]:
     """The main job: keep ``output/windows`` current and append to ``output/feedback``.
 
     Messages count however late they come, so window state is never released.
     """
     spark = messages.sparkSession
-    scored = score(decode_messages(messages), live_forest(spark, model_location), policy)
+    scored = score(decode_messages(messages), live_forest(spark, models), policy)
     windows = running_user_windows(scored, policy)
-    queries = [
+    return [
         run.commit("windows", windows, window_table(spark, f"{output}/windows")),
         _append_feedback(scored, f"{output}/feedback", run),
     ]
-    return [*queries, run.show("console", windows)] if console else queries
+
+
+def start_console(
+    messages: DataFrame, models: str, run: StreamRun, policy: Policy = STANDARD
+) -> list[StreamingQuery]:
+    """Print changed user windows after each batch, for watching the topic by eye."""
+    scored = score(decode_messages(messages), live_forest(messages.sparkSession, models), policy)
+    return [run.show("console", running_user_windows(scored, policy).select(*USER_WINDOW.names))]
 
 
 def start_feedback(
-    messages: DataFrame, model_location: str, output: str, run: StreamRun, policy: Policy = STANDARD
+    messages: DataFrame, models: str, output: str, run: StreamRun, policy: Policy = STANDARD
 ) -> list[StreamingQuery]:
     """Only the feedback half of the main job: every scorable message with the model's label."""
-    model = live_forest(messages.sparkSession, model_location)
+    model = live_forest(messages.sparkSession, models)
     return [_append_feedback(score(decode_messages(messages), model, policy), output, run)]
 
 
 def start_message_scores(
-    messages: DataFrame, model_location: str, output: str, run: StreamRun, policy: Policy = STANDARD
+    messages: DataFrame, models: str, output: str, run: StreamRun, policy: Policy = STANDARD
 ) -> list[StreamingQuery]:
     """Append each scorable message's score and label with the model version that gave them."""
-    model = live_forest(messages.sparkSession, model_location)
+    model = live_forest(messages.sparkSession, models)
     scores = score(decode_messages(messages), model, policy).withColumns(
         {"model_version": F.lit(model.version), "label": F.col("pseudo_label")}
     )
@@ -76,11 +78,11 @@ def label_hours(spark: SparkSession, path: str) -> CommitTable:
 
 
 def start_label_monitor(
-    messages: DataFrame, model_location: str, output: str, run: StreamRun, policy: Policy = STANDARD
+    messages: DataFrame, models: str, output: str, run: StreamRun, policy: Policy = STANDARD
 ) -> list[StreamingQuery]:
     """Per hour of arrival: messages, dropped messages and the mix of labels fed back."""
     spark = messages.sparkSession
-    scored = with_model_score(decode_messages(messages), live_forest(spark, model_location), policy)
+    scored = with_model_score(decode_messages(messages), live_forest(spark, models), policy)
     usable = {name: F.when(is_scorable(), F.col(name)) for name in ("pseudo_label", "ml_score")}
     hours = (
         scored.withColumns(usable)

@@ -59,21 +59,21 @@ def untimely_reason(policy: Policy = STANDARD) -> Column:
 
 
 def start_changelog(
-    transactions: DataFrame, model_location: str, output: str, run: StreamRun, policy: Policy = STANDARD
+    transactions: DataFrame, models: str, output: str, run: StreamRun, policy: Policy = STANDARD
 ) -> list[StreamingQuery]:
     """Log each window that a batch changes, with the week in which the change arrived."""
     spark = transactions.sparkSession
-    scored = score(transactions, live_forest(spark, model_location), policy)
+    scored = score(transactions, live_forest(spark, models), policy)
     week = monday_of(utc_date(F.max("received_at"))).alias("batch_week")
     changes = running_user_windows(scored, policy, [week])
     return [run.commit("changelog", changes, changelog_table(spark, output))]
 
 
 def start_bounded_windows(
-    transactions: DataFrame, model_location: str, output: str, run: StreamRun, policy: Policy = STANDARD
+    transactions: DataFrame, models: str, output: str, run: StreamRun, policy: Policy = STANDARD
 ) -> list[StreamingQuery]:
     """Keep ``output/windows`` current from timely rows; others go to ``output/quarantine``."""
-    windows = _timely_windows(transactions, model_location, policy)
+    windows = _timely_windows(transactions, models, policy)
     explained = scorable(transactions).withColumn("reason", untimely_reason(policy))
     return [
         run.commit("windows", windows, window_table(transactions.sparkSession, f"{output}/windows")),
@@ -82,21 +82,21 @@ def start_bounded_windows(
 
 
 def start_closed_window_alerts(
-    transactions: DataFrame, model_location: str, output: str, run: StreamRun, policy: Policy = STANDARD
+    transactions: DataFrame, models: str, output: str, run: StreamRun, policy: Policy = STANDARD
 ) -> list[StreamingQuery]:
     """Append each high or critical window once, when no timely row can change it any more."""
-    windows = _timely_windows(transactions, model_location, policy).select(*USER_WINDOW.names)
+    windows = _timely_windows(transactions, models, policy).select(*USER_WINDOW.names)
     return [run.append("alerts", windows.where(F.col("risk_level").isin(*ALERT_LEVELS)), output)]
 
 
 def start_current_risk(
-    transactions: DataFrame, model_location: str, output: str, run: StreamRun, policy: Policy = STANDARD
+    transactions: DataFrame, models: str, output: str, run: StreamRun, policy: Policy = STANDARD
 ) -> list[StreamingQuery]:
     """Keep one row per user with the risk of that user's most recent window of activity."""
     spark = transactions.sparkSession
     table = current_risk_table(spark, output)
     is_used = F.col("user_id").isNotNull() & ~untimely_reason(policy).eqNullSafe("future")
-    scored = score(transactions.where(is_used), live_forest(spark, model_location), policy)
+    scored = score(transactions.where(is_used), live_forest(spark, models), policy)
 
     def changed_users(batch: DataFrame) -> DataFrame:
         stored = table.read().join(batch.select("user_id").distinct(), "user_id", "left_semi")
@@ -107,10 +107,10 @@ def start_current_risk(
     return [run.commit("users", scored, table, changed_users)]
 
 
-def _timely_windows(transactions: DataFrame, model_location: str, policy: Policy) -> DataFrame:
+def _timely_windows(transactions: DataFrame, models: str, policy: Policy) -> DataFrame:
     """Untimely rows go before the watermark sees them, so a wrong clock cannot close windows."""
     timely = transactions.where(untimely_reason(policy).isNull())
-    scored = score(timely, live_forest(transactions.sparkSession, model_location), policy)
+    scored = score(timely, live_forest(transactions.sparkSession, models), policy)
     disorder = f"{policy.max_delay_seconds + policy.max_lead_seconds} seconds"
     return running_user_windows(scored.withWatermark("created_at", disorder), policy)
 
