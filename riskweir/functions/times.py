@@ -53,11 +53,11 @@ def parse_iso_time(text: Column) -> Column:
     """The instant of a date with optional time and offset, or null; midnight and UTC by default."""
     wall_clock = F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
     sign = F.substring(text, -6, 1)
-    hours, minutes = (F.substring(text, start, 2).try_cast("long") for start in (-5, -2))
+    hours, minutes = (F.substring(text, start, 2).try_cast("int") for start in (-5, -2))
     has_offset = sign.isin("+", "-") & (F.substring(text, -3, 1) == ":")
-    offset = F.when(has_offset, (hours * 60 + minutes) * F.when(sign == "-", -60).otherwise(60))
-    micros = F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), wall_clock)
-    return F.timestamp_micros(micros - offset.otherwise(0) * MICROS)
+    offset = F.when(has_offset, (hours * 60 + minutes) * F.when(sign == "-", -1).otherwise(1))
+    seconds = (wall_clock - F.expr(_EPOCH)).cast("decimal(18, 6)")
+    return F.timestamp_seconds(seconds) - F.make_dt_interval(mins=offset.otherwise(0))
 
 
 def format_iso_time(time: Column | str) -> Column:

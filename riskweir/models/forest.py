@@ -159,7 +159,7 @@ class _Trees:
 def _walk_in_tasks(trees: _Trees, inputs: list[Column]) -> Column:
     @F.arrow_udf(layout(**dict.fromkeys(PROBABILITIES, DOUBLE)))
     def walk_trees(*features: pa.Array) -> pa.Array:
-        shares = trees.walk(np.vstack([feature.to_numpy() for feature in features]))
+        shares = trees.walk(np.vstack([np.asarray(feature) for feature in features]))
         return pa.StructArray.from_arrays(list(shares.T), PROBABILITIES)
 
     return walk_trees(*inputs)

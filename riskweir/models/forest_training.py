@@ -53,10 +53,11 @@ def fit_forest(
     labelled: DataFrame, settings: ForestSettings = STANDARD_FOREST, weight: Column | None = None
 ) -> Forest:
     """Fit on all rows. Raises ``ValueError`` if there are none or if any is unusable."""
-    counts = _count_rows(labelled, F.lit(1.0) if weight is None else weight)
+    counts, rows = _count_rows(labelled, F.lit(1.0) if weight is None else weight)
     edges = _amount_edges(counts, settings.amount_bins)
     commonest = type_counts(counts, F.sum("n_rows")).orderBy(F.desc("n_rows"), "transaction_type")
-    types = tuple(name for name, _ in commonest.take(settings.named_types))
+    # MLlib refuses more categories than rows, and the unnamed types are one of them.
+    types = tuple(name for name, _ in commonest.take(min(settings.named_types, rows - 1)))
     classifier = RandomForestClassifier(
         numTrees=settings.trees,
         maxDepth=settings.depth,
@@ -79,7 +80,7 @@ def import_pipeline(spark: SparkSession, path: str, version: str | None = None)
     return _read_mllib_forest(spark, forest, version or new_version(), types, F.col("split_value"))
 
 
-def _count_rows(labelled: DataFrame, weight: Column) -> DataFrame:
+def _count_rows(labelled: DataFrame, weight: Column) -> tuple[DataFrame, int]:
     amount = F.col("amount")
     is_usable = is_scorable() & F.col("label").isin(*LABELS)
     bucket = F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * BUCKETS_PER_LOG_UNIT)
@@ -98,7 +99,7 @@ def _count_rows(labelled: DataFrame, weight: Column) -> DataFrame:
         raise ValueError(f"{found['unusable']} row(s) lack a finite amount, a time or a valid label")
     if not found["rows"]:
         raise ValueError("there are no rows to train on")
-    return counts
+    return counts, found["rows"]
 
 
 def _amount_edges(counts: DataFrame, bins: int) -> list[float]:
