@@ -21,7 +21,7 @@ from riskweir.policy import STANDARD, Policy
 from riskweir.session import start_session
 from riskweir.sources.audit import AuditTable
 from riskweir.sources.topic import BROKERS_VARIABLE, open_topic, watch_folder
-from riskweir.sources.uploads import files_as_uploads
+from riskweir.sources.uploads import files_as_uploads, read_csv_export
 from riskweir.streaming import intake as intake_streams
 from riskweir.streaming import scoring as scoring_streams
 from riskweir.streaming import windows as window_streams
@@ -66,13 +66,23 @@ def publish_files(spark: SparkSession, files: str, output: str, topic=None) -> N
     intake.take_in_uploads(files_as_uploads(spark, files), open_topic(topic), output)
 
 
+def publish_export(spark: SparkSession, csv: str, topic=None) -> None:
+    """Publish a large CSV export without validating it."""
+    open_topic(topic).publish(encode_messages(read_csv_export(spark, csv)))
+
+
 def replay_topic(spark: SparkSession, topic=None, output=None) -> None:
     """Decode the topic from its beginning."""
     _deliver(decode_messages(open_topic(topic).replay(spark)).drop("value"), output)
 
 
 def decide_requests(
-    spark: SparkSession, requests: str, audit_table: str, quarantine: str, model=None, policy=STANDARD
+    spark: SparkSession,
+    requests: str,
+    audit_table: str,
+    quarantine: str,
+    model=None,
+    policy=STANDARD,
 ) -> None:
     """Validate and decide a table of requests into the audit table."""
     table = spark.read.schema(schemas.REQUEST).parquet(requests)
@@ -183,7 +193,9 @@ def stream_requests(
     wait_for(intake_streams.start_request_validation(stream, open_topic(topic), output, run))
 
 
-def stream_files(spark: SparkSession, files: str, output: str, checkpoint: str, interval=None) -> None:
+def stream_files(
+    spark: SparkSession, files: str, output: str, checkpoint: str, interval=None
+) -> None:
     """Load the CSV, JSON and XLSX files that arrive in a folder, each once."""
     stream, run = files_as_uploads(spark, files, streaming=True), StreamRun(checkpoint, interval)
     wait_for(intake_streams.start_upload_loading(stream, output, run))
@@ -198,6 +210,7 @@ COMMANDS = (
     publish_requests,
     publish_table,
     publish_files,
+    publish_export,
     replay_topic,
     decide_requests,
     decide,
@@ -221,11 +234,12 @@ OPTIONS = {
     "audit_table": {"help": "folder of the audit table"},
     "checkpoint": {"help": "folder from which the stream resumes"},
     "console": {"action": "store_true", "help": "also print changed user windows"},
+    "csv": {"help": "CSV file, or folder of CSV files with one header"},
     "evaluate": {"action": "store_true", "help": "print the quality per class on the test rows"},
     "feedback": {"help": "Parquet location of labelled transactions"},
     "files": {"help": "folder of uploaded files"},
     "from_start": {"action": "store_true", "help": "begin at the earliest message, not the latest"},
-    "interval": {"help": "keep running with this trigger, such as '10 seconds'; else catch up once"},
+    "interval": {"help": "keep running at this pace, such as '1 minute'; else catch up once"},
     "job": {"choices": TRANSACTION_JOBS, "help": "what to maintain"},
     "min_f1": {"type": float, "help": "weighted F1 that a model needs (default: %(default)s)"},
     "model": {"help": "model store, node table or saved MLlib pipeline"},

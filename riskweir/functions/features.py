@@ -38,14 +38,15 @@ def type_code(types: tuple[str, ...] = TRANSACTION_TYPES) -> Column:
     return code.otherwise(len(types))
 
 
+def derived_features() -> dict[str, Column]:
+    """The features that every model computes from the fields, in training and scoring alike."""
+    return {"dest_external": dest_external(), "hour": utc_hour("created_at")}
+
+
 def forest_inputs(type_index: Column) -> dict[str, Column]:
-    """The forest's four features in order, for training and scoring alike."""
-    return {
-        "amount": F.col("amount"),
-        "tx_type_idx": type_index.cast("double"),
-        "dest_external": dest_external(),
-        "hour": utc_hour("created_at"),
-    }
+    """The forest's four features in order."""
+    given = {"amount": F.col("amount"), "tx_type_idx": type_index.cast("double")}
+    return given | derived_features()
 
 
 def amount_bin(edges: list[float]) -> Column:

@@ -103,13 +103,17 @@ def risk_reasons(policy: Policy = STANDARD) -> Column:
     is_very_large = F.col("amount") > policy.very_large_amount
     is_frequent = F.col("recent_tx_count") >= policy.high_frequency
     reasons = {
-        "high_amount": F.when(is_very_large, '"very_large_amount"').otherwise('"large_amount"'),
-        "round_sus": '"near_threshold"',
-        "struct_sus": '"round_amount"',
-        "external_transfer": '"external_transfer"',
-        "score_frequency": F.when(is_frequent, '"high_frequency"').otherwise('"elevated_frequency"'),
+        "high_amount": F.when(is_very_large, "very_large_amount").otherwise("large_amount"),
+        "round_sus": "near_threshold",
+        "struct_sus": "round_amount",
+        "external_transfer": "external_transfer",
+        "score_frequency": F.when(is_frequent, "high_frequency").otherwise("elevated_frequency"),
     }
-    fired = [F.when(F.col(rule) > 0, reason) for rule, reason in reasons.items()]
+    quote = F.lit('"')
+    fired = [
+        F.when(F.col(rule) > 0, F.concat(quote, F.lit(reason), quote))
+        for rule, reason in reasons.items()
+    ]
     return F.concat(F.lit("["), F.concat_ws(",", *fired), F.lit("]"))
 
 

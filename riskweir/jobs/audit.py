@@ -24,7 +24,7 @@ def merge_delivery(
     A ``tx_id`` always names the same transaction, so delivering it again changes nothing.
     """
     delivery = scorable(delivery).select(*TRANSACTION.names)
-    if not audit.commits():
+    if audit.is_empty():
         audit.add(as_audit_rows(decide(delivery, model, policy)), "delivery")
         return
 

@@ -24,7 +24,12 @@ from riskweir.sources.storage import local_table
 CONCURRENT_FITS = 3
 
 _SEARCH = layout(
-    num_trees=INT, max_depth=INT, n_rows=LONG, fold_f1=ArrayType(DOUBLE), mean_f1=DOUBLE, is_best=FLAG
+    num_trees=INT,
+    max_depth=INT,
+    n_rows=LONG,
+    fold_f1=ArrayType(DOUBLE),
+    mean_f1=DOUBLE,
+    is_best=FLAG,
 )
 _BACKTEST = layout(
     cutoff=TIME,

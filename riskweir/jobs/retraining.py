@@ -3,9 +3,10 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from riskweir.functions.draws import SEED
 from riskweir.functions.features import is_scorable
 from riskweir.functions.times import utc_hour
 from riskweir.models.forest import Forest
@@ -14,7 +15,7 @@ from riskweir.models.starter import STARTER_ROWS, starter_rows
 from riskweir.models.store import MIN_F1, ModelStore, live_forest
 from riskweir.operators.model_reports import evaluate
 from riskweir.operators.scoring import scorable, with_model_score
-from riskweir.operators.training_sets import choose_training_set, class_sizes, with_split
+from riskweir.operators.training_sets import HOLDOUT, choose_training_set, class_sizes, with_split
 from riskweir.policy import STANDARD, Policy
 from riskweir.sources.labelled import read_labelled, relabelled_feedback
 
@@ -96,8 +97,16 @@ def train_on_everything(
     ModelStore(spark, models).publish(fit_forest(read_labelled(spark, labelled), settings))
 
 
+def write_holdout(labelled: DataFrame, output: str, seed: int = SEED) -> dict[str, int]:
+    """Write labelled rows with the ``split`` that retraining gives them, and count both sides."""
+    sizes, sides = Observation(), [F.count_if(F.col("split") == s).alias(s) for s in HOLDOUT]
+    with_split(labelled, seed=seed).observe(sizes, *sides).write.parquet(output)
+    log.info("rows per side: %s", sizes.get)
+    return sizes.get
+
+
 def build_starter_table(
-    spark: SparkSession, output: str, rows: int = STARTER_ROWS, seed: int = STANDARD_FOREST.seed
+    spark: SparkSession, output: str, rows: int = STARTER_ROWS, seed: int = SEED
 ) -> None:
     """Write a new starter table."""
     starter_rows(spark, rows, seed).write.parquet(output)

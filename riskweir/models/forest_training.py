@@ -5,6 +5,7 @@ the binned rows are nearly all repeats, so they are counted first, in a single s
 on the weighted counts. Every row takes part, but the fit's cost stops growing with the table.
 """
 
+import sys
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweir.functions.draws import SEED
-from riskweir.functions.features import amount_bin, forest_inputs, is_scorable, type_code
+from riskweir.functions.features import amount_bin, derived_features, type_code
 from riskweir.models.forest import FEATURES, LEAF, MAX_NODES, Forest
 from riskweir.operators.training_sets import type_counts
 from riskweir.schemas import LABELS
@@ -75,16 +76,17 @@ def fit_forest(
 
 def import_pipeline(spark: SparkSession, path: str, version: str | None = None) -> Forest:
     """Read a saved MLlib pipeline of type indexer, assembler and forest over the four features."""
-    indexer, _, forest = (f"{path}/stages/{s}" for s in storage.list_names(spark, f"{path}/stages"))
+    forest, _, indexer = (f"{path}/stages/{s}" for s in storage.last_names(spark, f"{path}/stages"))
     (types,) = spark.read.parquet(f"{indexer}/data").first()["labelsArray"]
     return _read_mllib_forest(spark, forest, version or new_version(), types, F.col("split_value"))
 
 
 def _count_rows(labelled: DataFrame, weight: Column) -> tuple[DataFrame, int]:
-    amount = F.col("amount")
-    is_usable = is_scorable() & F.col("label").isin(*LABELS)
+    has_number = F.col("amount").isNotNull() & ~F.isnan("amount")
+    is_usable = has_number & F.col("created_at").isNotNull() & F.col("label").isin(*LABELS)
+    amount = F.greatest(F.lit(-sys.float_info.max), F.least("amount", F.lit(sys.float_info.max)))
     bucket = F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * BUCKETS_PER_LOG_UNIT)
-    featured = labelled.withColumns({**forest_inputs(F.lit(0)), "bucket": F.when(is_usable, bucket)})
+    featured = labelled.withColumns({**derived_features(), "bucket": F.when(is_usable, bucket)})
     counts, found = storage.materialize_measured(
         featured.groupBy("bucket", "transaction_type", "dest_external", "hour", "label").agg(
             F.count("*").alias("n_rows"),
@@ -96,7 +98,7 @@ def _count_rows(labelled: DataFrame, weight: Column) -> tuple[DataFrame, int]:
         unusable=F.sum(F.when(F.col("bucket").isNull(), F.col("n_rows"))),
     )
     if found["unusable"]:
-        raise ValueError(f"{found['unusable']} row(s) lack a finite amount, a time or a valid label")
+        raise ValueError(f"{found['unusable']} row(s) lack an amount, a time or a valid label")
     if not found["rows"]:
         raise ValueError("there are no rows to train on")
     return counts, found["rows"]
@@ -158,7 +160,8 @@ def _read_mllib_forest(
         F.when(swaps, left).otherwise(right).alias("right_no"),
         F.col("impurityStats").alias("class_counts"),
     )
-    table = converted.limit(MAX_NODES + 1).toArrow()
+    # On a handful of rows a tree's bootstrap sample can be empty. Such a tree has no vote.
+    table = converted.where(F.array_max("class_counts") > 0).limit(MAX_NODES + 1).toArrow()
     if len(table) > MAX_NODES:
         raise ValueError(f"the forest has more than {MAX_NODES} nodes")
     return Forest(version, table)

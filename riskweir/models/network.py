@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweir.functions.draws import SEED, Draws
-from riskweir.functions.features import dest_external, type_code
-from riskweir.functions.times import utc_hour
+from riskweir.functions.features import derived_features, type_code
 from riskweir.models.forest_training import new_version
 from riskweir.operators.training_sets import class_sizes, class_weight
 from riskweir.schemas import DOUBLE, LABELS, PROBABILITIES, TEXT, layout
@@ -27,8 +26,7 @@ def network_inputs() -> dict[str, Column]:
     return {
         "amount": F.col("amount"),
         "type_code": type_code(),
-        "dest_external": dest_external(),
-        "hour": utc_hour("created_at"),
+        **derived_features(),
         "recent_tx_count": F.col("recent_tx_count"),
     }
 

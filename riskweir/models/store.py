@@ -1,5 +1,7 @@
 """Versioned models, one of which is live."""
 
+import logging
+
 from pyspark.sql import SparkSession
 
 from riskweir.models.forest import Forest, read_forests
@@ -9,6 +11,8 @@ from riskweir.schemas import FOREST_NODE
 from riskweir.sources import storage
 from riskweir.sources.commits import CommitFolder, is_commit_folder
 
+log = logging.getLogger(__name__)
+
 # The weighted F1 that a model needs to go live.
 MIN_F1 = 0.70
 
@@ -22,11 +26,11 @@ class ModelStore:
 
     def versions(self) -> list[str]:
         """The versions in the order in which they went live."""
-        return [commit.label for commit in self._folder.commits()]
+        return [commit.label for commit in self._folder.commits()][::-1]
 
     def live_version(self) -> str | None:
         """The version that scoring loads, if there is one."""
-        return next(reversed(self.versions()), None)
+        return next((commit.label for commit in self._folder.commits()), None)
 
     def publish(self, model: Forest | Network) -> None:
         """Save a model and then make it live. Publishing an earlier version rolls back to it."""
@@ -42,7 +46,7 @@ class ModelStore:
 
     def load(self, version: str | None = None) -> Forest | Network | None:
         """The live model or the given version; None if the store has no such model."""
-        for commit in reversed(self._folder.commits()):
+        for commit in self._folder.commits():
             if version in (None, commit.label):
                 if storage.exists(self.spark, f"{commit.path}/perceptron"):
                     return Network.load(self.spark, commit.path, commit.label)
@@ -53,6 +57,7 @@ class ModelStore:
 def find_model(spark: SparkSession, location: str | None) -> Forest | Network | None:
     """The live model of a store, node table or saved MLlib pipeline; None if there is none."""
     if location is None or not storage.exists(spark, location):
+        log.info("there is no model at %s", location)
         return None
     if is_commit_folder(spark, location):
         return ModelStore(spark, location).load()

@@ -1,12 +1,11 @@
 """How many transactions a user made in the window before each transaction.
 
-Every transaction becomes two events, +1 when it is made and -1 a window later. Its recent count
-is then the sum of the user's earlier events, so no transaction is ever paired with another.
+Counts come from ordered sums, so no transaction is ever paired with another.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweir.functions.times import MICROS
@@ -19,24 +18,16 @@ def with_recent_counts(
     rows: DataFrame,
     policy: Policy = STANDARD,
     identity: Sequence[str] = ("tx_id",),
-    copies: str | None = None,
+    counting: Column | None = None,
 ) -> DataFrame:
     """Add ``recent_tx_count``: the user's rows with ``created_at`` in [t - window, t).
 
-    Null is one user. ``identity`` tells a user's simultaneous rows apart. ``copies`` names a column
-    that says how many transactions a row stands for, if not one.
+    Null is one user. ``identity`` tells a user's simultaneous rows apart. With ``counting``, only
+    the rows that meet this condition count.
     """
-    is_made = F.col("_sign") == 1
-    # Expiry events carry no payload through the shuffle.
-    payload = {
-        name: F.when(is_made, F.col(name))
-        for name in rows.columns
-        if name not in ("user_id", copies, *identity)
-    }
-    events = _events(rows, policy).withColumns(payload)
-    weight = F.col("_sign") * (F.col(copies) if copies else 1)
-    counted = sum_before(events, "recent_tx_count", ["user_id"], F.col("_at"), weight, identity)
-    return counted.where(is_made).select(*rows.columns, "recent_tx_count")
+    weight = F.lit(1) if counting is None else counting.cast("int")
+    time, window = F.unix_micros("created_at"), policy.window_seconds * MICROS
+    return sum_before(rows, "recent_tx_count", ["user_id"], time, weight, identity, window)
 
 
 def with_counts_on_arrival(
@@ -46,12 +37,14 @@ def with_counts_on_arrival(
 
     Those are all of ``stored``, and the rows that come earlier by ``received_at`` and ``tx_id``.
     """
-    events = _events(rows, policy).select(
+    # A transaction weighs +1 when it is made and -1 a window later, both from its arrival on.
+    lifetime = F.when(F.col("weight") == 1, 0).otherwise(policy.window_seconds * MICROS)
+    events = rows.withColumn("weight", F.explode(F.lit([1, -1]).cast("array<long>"))).select(
         "user_id",
         F.col("tx_id").alias("id"),
-        F.col("_at").alias("x"),
+        (F.unix_micros("created_at") + lifetime).alias("x"),
         F.unix_micros("received_at").alias("y"),
-        F.col("_sign").cast("long").alias("weight"),
+        "weight",
     )
     among_rows = (
         sum_dominated(events, "user_id")
@@ -62,15 +55,9 @@ def with_counts_on_arrival(
     if stored is None:
         counted = rows.withColumn("recent_tx_count", F.lit(0))
     else:
-        history = stored.select("tx_id", "user_id", "created_at", F.lit(1).alias("_stored"))
-        both = rows.withColumn("_stored", F.lit(0)).unionByName(history, allowMissingColumns=True)
-        counted = with_recent_counts(both, policy, copies="_stored").where("_stored = 0")
-    total = F.col("recent_tx_count") + F.coalesce("_among_rows", F.lit(0))
+        history = stored.select("tx_id", "user_id", "created_at", F.lit(True).alias("_stored"))
+        both = rows.withColumn("_stored", F.lit(False)).unionByName(history, True)
+        counted = with_recent_counts(both, policy, counting=F.col("_stored")).where("NOT _stored")
+    total = F.col("recent_tx_count") + F.zeroifnull("_among_rows")
     joined = counted.join(among_rows, "tx_id", "left")
     return joined.select(*rows.columns, total.alias("recent_tx_count"))
-
-
-def _events(rows: DataFrame, policy: Policy) -> DataFrame:
-    lifetime = F.when(F.col("_sign") == 1, 0).otherwise(policy.window_seconds * MICROS)
-    signed = rows.withColumn("_sign", F.explode(F.lit([1, -1])))
-    return signed.withColumn("_at", F.unix_micros("created_at") + lifetime)

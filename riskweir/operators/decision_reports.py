@@ -33,7 +33,8 @@ def review_queue(decided: DataFrame) -> DataFrame:
     )
     score = F.round(F.round("final_score", SCORE_DECIMALS) * 10**SCORE_DECIMALS).cast("long")
     order = [-score, arrival, F.col("tx_id")]
-    queue = number_rows(with_record.where("NOT blocked"), "queue_no", ["review_date"], order)
+    flagged = materialize(with_record.where("NOT blocked"))
+    queue = number_rows(flagged, "queue_no", ["review_date"], order)
     return queue.select("tx_id", "review_date", "queue_no", *shown, "earlier_blocked")
 
 

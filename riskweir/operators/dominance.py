@@ -20,22 +20,23 @@ POINTS_PER_TASK = 500_000
 
 
 def sum_dominated(points: DataFrame, key: str) -> DataFrame:
-    """For each point, the ``weight`` of its key's points with smaller ``x`` and smaller ``(y, id)``.
+    """For each point, the ``weight`` of its key's points with smaller ``x`` and ``(y, id)``.
 
-    Gives rows of ``id``, ``weight`` and ``total``. A point has up to three, which add up to its sum.
+    Gives rows of ``id``, ``weight`` and ``total``. A point has up to three such rows, and their
+    totals add up to its sum.
     """
     cores = points.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, 2 * points.count() // POINTS_PER_TASK)
-    columns = Cuts.find(points, [key], [F.col("x")], GRID_CUTS)
+    across, upwards = [F.col("x")], [F.col("y"), F.col("id")]
+    columns = Cuts.find(points, [key], across, GRID_CUTS)
     if not columns.points:
         whole = points.withColumn("strip", F.lit(0))
         return _sum_in_strips(whole, key, tasks).select("id", "weight", "total")
 
     column, row = F.col("column"), F.col("row")
-    placed = points.withColumn("column", columns.piece())
-    heavy = placed.where(column > 0)
-    rows = Cuts.find(heavy, [key], [F.col("y"), F.col("id")], GRID_CUTS)
-    heavy = heavy.withColumn("row", rows.piece())
+    placed = columns.with_piece(points, "column", across)
+    rows = Cuts.find(points.where(columns.is_heavy()), [key], upwards, GRID_CUTS)
+    heavy = rows.with_piece(placed.where(columns.is_heavy()), "row", upwards)
 
     # Points on a cut share their x, so none of them precedes another.
     own_column = _strips(placed.where(column % 2 == 0), key, strip=column, x=F.col("x"))

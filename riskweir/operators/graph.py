@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from riskweir.functions.features import is_external, is_scorable
 from riskweir.operators.skew import Lookup
+from riskweir.schemas import FLAG, LONG, TEXT, layout
 from riskweir.sources.storage import materialize, materialize_measured
 
 # Texts that exports put where an account is missing.
 NOT_ACCOUNTS = ("", "NaN")
 CHUNK_ROWS = 1_000_000
 
+_TRANSFER = layout(a=TEXT, b=TEXT, at=LONG, copies=LONG, reached=FLAG)
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -88,8 +90,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def exposed_accounts(transactions: DataFrame, critical: DataFrame) -> DataFrame:
     """The accounts that money can have reached from ``critical`` rows of ``user_id`` and ``since``.
 
-    A transfer passes on its own time, however early its sender was exposed. So once a transfer is
-    ``reached`` it is settled, and one whose sender has nothing earlier left to receive never will be.
+    A transfer passes on its own time, however early its sender was exposed. So a transfer is
+    settled once it is ``reached``, or once its sender has nothing earlier left to receive.
     """
     transfers = (
         transactions.where(is_link() & (F.col("amount") > 0))
@@ -114,7 +116,7 @@ def exposed_accounts(transactions: DataFrame, critical: DataFrame) -> DataFrame:
         # Chains run forward in time, so transfers that are close in time belong in one task.
         by_time = possible.where("at >= possible_from").repartitionByRange("at", "a", "b")
         front, found = materialize_measured(
-            by_time.mapInArrow(_follow, "a string, b string, at long, copies long, reached boolean"),
+            by_time.mapInArrow(_follow, _TRANSFER),
             transfers=F.count("*"),
             reached=F.count_if("reached"),
         )
@@ -175,4 +177,4 @@ def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while (new := ~reached & (exposed_from[sender] <= at)).any():
             np.minimum.at(exposed_from, receiver[new], at[new])
             reached |= new
-        yield transfers.select(["a", "b", "at", "copies"]).append_column("reached", pa.array(reached))
+        yield transfers.select(_TRANSFER.names[:-1]).append_column("reached", pa.array(reached))

@@ -81,7 +81,7 @@ def rule_combinations(labelled: DataFrame, policy: Policy = STANDARD) -> DataFra
 
 
 def feature_drift(traffic: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Per arrival date and feature, the population stability index of traffic against a baseline."""
+    """Per arrival date and feature, the population stability index against a baseline."""
     daily = _histograms(traffic.withColumn("arrival_date", utc_date("received_at")), "arrival_date")
     expected = _histograms(baseline).select(
         "feature", F.col("n_rows").alias("base_rows"), F.col("counts").alias("base_counts")

@@ -30,7 +30,8 @@ def structuring_runs(transactions: DataFrame, policy: Policy = STANDARD) -> Data
         F.count("*").alias("made"),
         F.sum("amount").alias("amount"),
     )
-    in_order, run = Window.partitionBy("user_id").orderBy("period"), Window.partitionBy("user_id", "run")
+    in_order = Window.partitionBy("user_id").orderBy("period")
+    run = Window.partitionBy("user_id", "run")
     gap = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
     totals = {
         "run_start": F.min("first").over(run),

@@ -48,7 +48,8 @@ def with_output_of_each(
 ) -> DataFrame:
     """Add one ``output`` column of ``with_model_score`` per model, so one scan serves them all."""
     for name, model in models.items():
-        rows = with_model_score(rows, model, policy).select(*rows.columns, F.col(output).alias(name))
+        scored = with_model_score(rows, model, policy)
+        rows = scored.select(*rows.columns, F.col(output).alias(name))
     return rows
 
 

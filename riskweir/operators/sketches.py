@@ -35,7 +35,7 @@ def daily_score_quantiles(windows: DataFrame) -> DataFrame:
 
 
 def users_by_risk_level(windows: DataFrame) -> DataFrame:
-    """Distinct users per level by day, by week and overall. The last two merge the days' sketches."""
+    """Distinct users per level by day, and by week and overall from the days' merged sketches."""
     # The sketch would skip empty text, so it is fed a hash of the id.
     sketch = F.hll_sketch_agg(F.xxhash64("user_id"), REGISTER_BITS)
     days = (

@@ -6,81 +6,102 @@ the pieces before it. The sample only decides where the cuts fall, never the res
 a plan runs the sampling job and reads the input again, so materialize a costly input first.
 """
 
-import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
-from riskweir.schemas import TEXT
-from riskweir.sources.storage import materialize_measured
+from riskweir.operators.projection import with_columns_once
+from riskweir.schemas import LONG, TEXT, layout
+from riskweir.sources.storage import local_table, materialize_measured
 
-# Pieces hold about 8,000 rows until there are MAX_CUTS of them; from there they grow evenly.
+# A key is heavy from about 32,000 rows, and its pieces hold about 8,000. Once that would take more
+# than MAX_CUTS cuts, both sizes grow with the table.
 SAMPLE_RATE = 1 / 1024
+HEAVY_SAMPLES = 32
 SAMPLES_PER_PIECE = 8
 MAX_CUTS = 16_384
 
 BROADCAST_BYTES = 32 * 2**20
 
 
+def key_hash(*keys: str | Column) -> Column:
+    """A 64-bit hash of any number of columns."""
+    return F.xxhash64(F.lit(0), *keys)
+
+
+def partitioned_by(*keys: str | Column) -> WindowSpec:
+    """``Window.partitionBy`` for ids that begin alike.
+
+    Spark sorts by the first eight bytes of the first key before it has to compare whole rows, so a
+    leading hash makes the window's sort much cheaper.
+    """
+    return Window.partitionBy(key_hash(*keys), *keys)
+
+
 @dataclass(frozen=True)
 class Cuts:
-    """Where the heavy keys of a table are cut, as sorted ``(key hash, *order)`` points."""
+    """Where a table's heavy keys are cut: for each key's hash, ascending points of its order."""
 
-    key_hash: Column
-    position: Column
-    position_type: StructType
-    points: list[tuple]
+    keys: Sequence[str]
+    points: dict[int, list[tuple]]
 
     @classmethod
     def find(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int = MAX_CUTS
     ) -> "Cuts":
         """At most ``limit`` cuts. ``order`` must be whole numbers or text, and never null."""
-        key_hash = F.xxhash64(F.lit(0), *keys)
-        parts = [part.alias(f"part_{i}") for i, part in enumerate([key_hash, *order])]
         # The shuffle thins the sample on executors, however many partitions the input has.
         sample = (
-            rows.select(*parts)
+            rows.select(key_hash(*keys), *order)
             .sample(SAMPLE_RATE, seed=0)
             .repartition(min(32, rows.sparkSession.sparkContext.defaultParallelism))
             .orderBy(F.rand(0))
-            .limit(limit * SAMPLES_PER_PIECE)
+            .take(limit * SAMPLES_PER_PIECE)
         )
-        points = set()
-        for _, of_key in groupby(sorted(map(tuple, sample.collect())), key=lambda point: point[0]):
-            points.update(list(of_key)[SAMPLES_PER_PIECE::SAMPLES_PER_PIECE])
-        return cls(key_hash, F.struct(*parts), sample.schema, sorted(points))
+        points = {}
+        for hashed, group in groupby(sorted(sample), key=lambda row: row[0]):
+            drawn = [row[1:] for row in group]
+            if len(drawn) >= HEAVY_SAMPLES:
+                points[hashed] = sorted(set(drawn[SAMPLES_PER_PIECE::SAMPLES_PER_PIECE]))
+        return cls(keys, points)
+
+    def is_heavy(self) -> Column:
+        """Whether a row's key is cut."""
+        return key_hash(*self.keys).isin(list(self.points))
 
-    def piece(self) -> Column:
-        """A row's piece: 0 for an uncut key, otherwise a number that rises with the order.
+    def with_piece(self, rows: DataFrame, name: str, order: Sequence[Column]) -> DataFrame:
+        """Add ``name``: 0 for a light key, otherwise a number that rises with the order.
 
         Rows that lie exactly on a cut form an odd-numbered piece of their own. They all tie, so
-        ``tie_salt`` can scatter them further.
+        they need not meet in one task.
         """
         if not self.points:
-            return F.lit(0)
-        points = json.dumps([dict(zip(self.position_type.names, p)) for p in self.points])
-        cuts = F.from_json(F.lit(points), ArrayType(self.position_type))
-        steps = [2**bit for bit in reversed(range(len(self.points).bit_length()))]
-
-        def bisect(passed: Column, step: Column) -> Column:
-            reached = F.get(cuts, passed + step - 1) <= self.position
-            return F.when(reached, passed + step).otherwise(passed)
-
-        def number(passed: Column) -> Column:
-            return 2 * passed + F.when(F.get(cuts, passed - 1) == self.position, 1).otherwise(2)
-
-        is_cut = self.key_hash.isin(*{point[0] for point in self.points})
-        return F.when(is_cut, F.aggregate(F.lit(steps), F.lit(0), bisect, number)).otherwise(0)
-
-
-def tie_salt(piece: str, identity: Sequence[str]) -> Column:
-    """Scatters the rows on a cut by ``identity``, the columns that tell tied rows apart."""
-    return F.when(F.col(piece) % 2 == 1, F.xxhash64(*identity)).otherwise(0)
+            return rows.withColumn(name, F.lit(0))
+        kinds = [field.dataType for field in rows.select(*order).schema]
+        axes = {f"_axis_{no}": ArrayType(kind) for no, kind in enumerate(kinds)}
+        per_key = [{"_hash": h, **dict(zip(axes, zip(*cuts)))} for h, cuts in self.points.items()]
+        table = local_table(rows.sparkSession, per_key, layout(_hash=LONG, **axes))
+        placed = rows.join(F.broadcast(table), key_hash(*self.keys) == F.col("_hash"), "left")
+
+        def compare(index: Column) -> tuple[Column, Column]:
+            is_below, is_equal = F.lit(False), F.lit(True)
+            for axis, value in zip(axes, order):
+                is_below |= is_equal & (F.get(axis, index) < value)
+                is_equal &= F.get(axis, index) == value
+            return is_below, is_equal
+
+        # Bisection, unrolled into projections because those are compiled and lambdas are not.
+        placed, passed = placed.withColumn("_passed", F.lit(0)), F.col("_passed")
+        for bit in reversed(range(max(map(len, self.points.values())).bit_length())):
+            is_below, _ = compare(passed + (2**bit - 1))
+            placed = placed.withColumn("_passed", passed + F.when(is_below, 2**bit).otherwise(0))
+        _, is_on_cut = compare(passed)
+        number = 2 * passed + F.when(is_on_cut, 3).when(F.col("_hash").isNull(), 0).otherwise(2)
+        return with_columns_once(placed, {name: number}).select(*rows.columns, name)
 
 
 def sum_before(
@@ -90,24 +111,39 @@ def sum_before(
     order: Column,
     weight: Column,
     identity: Sequence[str],
+    within: int | None = None,
 ) -> DataFrame:
-    """Add ``name``: the total ``weight`` of the rows with equal keys and a smaller ``order``."""
-    pieces = _with_pieces(rows, keys, [order], weight)
-    earlier = (
-        Window.partitionBy(*keys, "_piece", tie_salt("_piece", identity))
-        .orderBy(order)
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    total = F.col("_carried") + F.coalesce(F.sum(weight).over(earlier), F.lit(0))
-    return pieces.select(*rows.columns, total.alias(name))
+    """Add ``name``: the total ``weight`` of the rows with equal keys and a smaller ``order``.
+
+    With ``within``, only rows whose order is at most that much smaller count. ``identity`` names
+    the columns that tell tied rows apart.
+    """
+    at, sign, piece = F.col("_at"), F.col("_sign"), F.col("_piece")
+    events = rows.withColumns({"_at": order, "_weight": weight, "_sign": F.lit(1)})
+    cuts = Cuts.find(events, keys, [at])
+    if within and cuts.points:
+        events, cuts = _with_expiries(events, cuts, within, kept=[*keys, *identity])
+    tie_salt = F.when(piece % 2 == 1, F.xxhash64(*identity))
+    in_order = partitioned_by(*keys, piece, tie_salt).orderBy(at)
+
+    def total_up_to(offset: int) -> Column:
+        frame = in_order.rangeBetween(Window.unboundedPreceding, offset)
+        return F.zeroifnull(F.sum("_weight").over(frame))
+
+    total = F.col("_carried") + total_up_to(-1)
+    if within:
+        # Two growing frames take linear time, whereas Spark sums a sliding frame anew for each row.
+        total -= F.when(piece == 0, total_up_to(-1 - within)).otherwise(0)
+    summed = _with_pieces(events, cuts, [at], F.col("_weight")).withColumn(name, total)
+    return summed.where(sign == 1).select(*rows.columns, name)
 
 
 def number_rows(
     rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[Column]
 ) -> DataFrame:
     """Add ``name``: each row's number within its keys, from 1. ``order`` must have no ties."""
-    pieces = _with_pieces(rows, keys, order, F.lit(1))
-    within = F.row_number().over(Window.partitionBy(*keys, "_piece").orderBy(*order))
+    pieces = _with_pieces(rows, Cuts.find(rows, keys, order), order, F.lit(1))
+    within = F.row_number().over(partitioned_by(*keys, "_piece").orderBy(*order))
     return pieces.select(*rows.columns, (F.col("_carried") + within).alias(name))
 
 
@@ -138,27 +174,37 @@ class Lookup:
         keys = [renamed.get(key, key) for key in self.keys]
         if self.size <= BROADCAST_BYTES:
             return join_on(rows, F.broadcast(table), keys, how)
-        cuts = Cuts.find(rows, keys, [], limit=1024)
         spread = 4 * rows.sparkSession.sparkContext.defaultParallelism
-        is_heavy = cuts.key_hash.isin([point[0] for point in cuts.points])
-        salts = F.when(is_heavy, spread).otherwise(1)
+        salts = F.when(Cuts.find(rows, keys, []).is_heavy(), spread).otherwise(1)
         salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
         repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return join_on(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _with_pieces(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], weight: Column
-) -> DataFrame:
+def _with_expiries(
+    events: DataFrame, cuts: Cuts, within: int, kept: Sequence[str]
+) -> tuple[DataFrame, Cuts]:
+    """A frame cannot reach into another piece, so each heavy row is cancelled by a later event."""
+    sign = F.col("_sign")
+    signs = F.when(cuts.is_heavy(), F.lit([1, -1])).otherwise(F.lit([1]))
+    # Expiries carry no payload through the shuffle.
+    columns = {n: F.when(sign == 1, F.col(n)) for n in events.columns if n not in (*kept, "_sign")}
+    columns["_at"] = F.col("_at") + F.when(sign == 1, 0).otherwise(within)
+    columns["_weight"] = F.col("_weight") * sign
+    shifted = {h: sorted({*p, *((at + within,) for (at,) in p)}) for h, p in cuts.points.items()}
+    both = events.withColumn("_sign", F.explode(signs)).withColumns(columns)
+    return both, replace(cuts, points=shifted)
+
+
+def _with_pieces(rows: DataFrame, cuts: Cuts, order: Sequence[Column], weight: Column) -> DataFrame:
     """Add ``_piece`` and ``_carried``, the total weight of the key's earlier pieces."""
-    cuts = Cuts.find(rows, keys, order)
-    pieces = rows.withColumn("_piece", cuts.piece())
+    pieces, keys = cuts.with_piece(rows, "_piece", order), cuts.keys
     if not cuts.points:
         return pieces.withColumn("_carried", F.lit(0).cast("long"))
     earlier = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-    # At most three pieces per cut, so this table is bounded by MAX_CUTS whatever the input's size.
+    # There are at most three pieces per cut, so MAX_CUTS bounds this table at any input size.
     carried = (
-        pieces.where("_piece > 0")
+        cuts.with_piece(rows.where(cuts.is_heavy()), "_piece", order)
         .groupBy(*keys, "_piece")
         .agg(F.sum(weight).alias("_total"))
         .select(*keys, "_piece", F.sum("_total").over(earlier).alias("_carried"))

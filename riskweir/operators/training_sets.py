@@ -34,7 +34,7 @@ def with_origin(**tables: DataFrame) -> DataFrame:
 def choose_training_set(
     feedback: DataFrame, starter: DataFrame, min_rows: int = MIN_FEEDBACK_ROWS
 ) -> tuple[str, DataFrame]:
-    """The source's name and rows: ``feedback``, ``starter``, or ``both`` while feedback is scarce."""
+    """The source and its rows: ``feedback``, ``starter``, or ``both`` if feedback is scarce."""
     found = len(feedback.select(F.lit(1)).take(min_rows))
     if found >= min_rows:
         return "feedback", with_origin(feedback=feedback)
@@ -76,7 +76,9 @@ def class_weight(sizes: Sequence[int]) -> Column:
     return F.get(F.array(*weights), F.col("label").cast("int")).cast("double")
 
 
-def with_noisy_labels(decided: DataFrame, noise: float = LABEL_NOISE, seed: int = SEED) -> DataFrame:
+def with_noisy_labels(
+    decided: DataFrame, noise: float = LABEL_NOISE, seed: int = SEED
+) -> DataFrame:
     """Add the status as ``rule_label``, and a ``label`` that now and then names another class."""
     draws, rule_label = Draws(["tx_id"], seed), label_of_status(F.col("status"))
     step = F.when(draws.uniform("noise") < noise, draws.integer("other class", 1, 2)).otherwise(0)

@@ -12,6 +12,7 @@ from riskweir.operators.skew import Lookup
 from riskweir.operators.windows import (
     ALERT_LEVELS,
     slot_of,
+    spans_of_user,
     user_windows,
     window_end,
     window_spans,
@@ -26,7 +27,7 @@ SCORE_DECIMALS = 6
 def peak_risk(scored: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Per user: window counts by level, and the earliest of the riskiest windows."""
     windows, total_score = F.col("n_windows"), F.col("total_score")
-    peak_score = F.max(total_score).over(Window.partitionBy("user_id"))
+    peak_score = F.max(total_score).over(spans_of_user())
     is_peak = F.col("peak_score") - total_score <= 10**-SCORE_DECIMALS
     by_level = [
         F.sum(F.when(F.col("risk_level") == level, windows).otherwise(0)).alias(name)
@@ -53,7 +54,7 @@ def peak_risk(scored: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
 def episodes(scored: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """One row per run of a user's high or critical windows that overlap or touch."""
-    in_order = Window.partitionBy("user_id").orderBy("slot")
+    in_order = spans_of_user().orderBy("slot")
     alerts = (
         window_spans(scored, policy)
         .withColumn("so_far", F.sum("entered").over(in_order))
@@ -97,13 +98,13 @@ def riskiest_per_day(scored: DataFrame, top: int = 20, policy: Policy = STANDARD
     )
 
 
-def critical_evidence(scored: DataFrame, decided: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+def critical_evidence(
+    scored: DataFrame, decided: DataFrame, policy: Policy = STANDARD
+) -> DataFrame:
     """The ``decided`` transactions that lie in a critical window of their user."""
     is_critical = F.col("risk_level") == "CRITICAL"
     # The windows that hold a slot are exactly the spans that begin while it is inside.
-    holding = (
-        Window.partitionBy("user_id").orderBy("slot").rangeBetween(0, policy.slots_per_window - 1)
-    )
+    holding = spans_of_user().orderBy("slot").rangeBetween(0, policy.slots_per_window - 1)
     windows = F.sum(F.when(is_critical, F.col("n_windows"))).over(holding)
     first = F.min(F.when(is_critical, F.col("slot"))).over(holding)
     slots = window_spans(scored, policy).select(

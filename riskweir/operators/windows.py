@@ -7,11 +7,12 @@ slot of the calendar, so all later per-user work is bounded by the period covere
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskweir.functions import rules
 from riskweir.functions.times import period_no, period_start
+from riskweir.operators.skew import key_hash
 from riskweir.policy import STANDARD, Policy
 from riskweir.schemas import USER_WINDOW
 
@@ -48,6 +49,11 @@ def with_window_risk(totals: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     )
 
 
+def spans_of_user() -> WindowSpec:
+    """The partitioning that spans already have. The hash leads because it sorts faster than ids."""
+    return Window.partitionBy("user_hash", "user_id")
+
+
 def window_spans(
     scored: DataFrame, policy: Policy = STANDARD, other_scores: Sequence[str] = ()
 ) -> DataFrame:
@@ -67,16 +73,18 @@ def window_spans(
         slots.repartition("user_id")
         .withColumn("shift", F.explode(F.lit([0, width])))
         .select(
+            key_hash("user_id").alias("user_hash"),
             "user_id",
             # Doubling makes room to sort a leaving slot before one that enters at the same time.
             (2 * (F.col("slot") + F.col("shift")) + enters.cast("int")).alias("moment"),
             *[F.when(enters, F.col(n)).alias(n) for n in ["entered", "map_score", *scores]],
         )
     )
-    in_order = Window.partitionBy("user_id").orderBy("moment")
+    in_order = spans_of_user().orderBy("moment")
     covered = in_order.rangeBetween(2 - 2 * width, 0)
     slot, count = F.shiftright("moment", 1), F.sum("entered").over(covered)
     spans = moments.select(
+        "user_hash",
         "user_id",
         slot.alias("slot"),
         (F.shiftright(F.lead("moment").over(in_order), 1) - slot).alias("n_windows"),

@@ -36,7 +36,8 @@ contacts AS (
     QUALIFY row_number() OVER (PARTITION BY user_id, destination_id ORDER BY created_at, tx_id) = 1
 )
 SELECT tx_id, user_id, destination_id, amount, created_at,
-       row_number() OVER (PARTITION BY user_id ORDER BY created_at, tx_id) - 1 AS known_destinations,
+       row_number() OVER (PARTITION BY user_id ORDER BY created_at, tx_id) - 1
+           AS known_destinations,
        map_score
 FROM contacts QUALIFY transaction_type IN ('TRANSFER', 'WITHDRAWAL')
 """

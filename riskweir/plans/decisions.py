@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from riskweir.functions.features import is_scorable
 from riskweir.functions.rules import frequency_points
 from riskweir.jobs.audit import audit_requests, merge_delivery
+from riskweir.models.store import find_model
 from riskweir.operators import decision_reports
 from riskweir.operators.activity import with_recent_counts
+from riskweir.operators.decisions import decide
 from riskweir.operators.scoring import scorable, with_rule_points
 from riskweir.plans import inputs
 from riskweir.schemas import FIELDS, PROBABILITIES, VERDICT
 from riskweir.sources.audit import AuditTable
 from riskweir.sources.replay import Replay
 from riskweir.sources.storage import work_folder
-from riskweir.sources.tables import read_table
+from riskweir.sources.tables import read_for_parsing, read_table
 
 
 def rule_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,8 +40,9 @@ def recent_tx_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rules_only_decisions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each transaction's decision when no model is available."""
-    return inputs.decided_by_rules(spark, folder).select(
+    """Each transaction's decision in a system whose model store is still empty."""
+    model = find_model(spark, f"{work_folder(spark, 'models')}/store")
+    return decide(read_table(spark, folder, "txns"), model).select(
         "tx_id", "rules_score", "risk_level", "status", "blocked", "alert", "risk_reasons"
     )
 
@@ -51,8 +54,8 @@ def hybrid_decisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_decision_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Validate, decide and store all requests, and list the audit table."""
-    work, requests = work_folder(spark, "audit"), read_table(spark, folder, "api_requests")
-    models = inputs.saved_models(folder)
+    work, models = work_folder(spark, "audit"), inputs.saved_models(folder)
+    requests = read_for_parsing(spark, folder, "api_requests")
     audit = audit_requests(requests, models, f"{work}/audit", f"{work}/quarantine")
     return audit.read().select("tx_id", *FIELDS, *VERDICT)
 

@@ -126,7 +126,8 @@ decided AS (
            status = 'BLOCKED' AS blocked,
            status != 'APPROVED' AS alert,
            '[' || concat_ws(',',
-               CASE high_amount WHEN 40 THEN '"very_large_amount"' WHEN 20 THEN '"large_amount"' END,
+               CASE high_amount WHEN 40 THEN '"very_large_amount"'
+                                WHEN 20 THEN '"large_amount"' END,
                CASE round_sus WHEN 15 THEN '"near_threshold"' END,
                CASE struct_sus WHEN 15 THEN '"round_amount"' END,
                CASE external_transfer WHEN 10 THEN '"external_transfer"' END,
@@ -139,8 +140,8 @@ decided AS (
 
 BLEND = "(rules_score + ml_score) / 2"
 FIELDS = "user_id, amount, transaction_type, currency, destination_id, ip_address, created_at"
-VERDICT = """recent_tx_count, rules_score, ml_score, final_score, risk_level, status, blocked, alert,
-             risk_reasons"""
+VERDICT = """recent_tx_count, rules_score, ml_score, final_score, risk_level, status, blocked,
+             alert, risk_reasons"""
 
 WINDOW_COLUMNS = """user_id, window_start, window_end, tx_count, map_score_sum, ml_score_avg,
                     score_frequency, rules_score, total_score, risk_level"""
@@ -152,7 +153,8 @@ WINDOW_RISK = f"""
     {level("total_score")} AS risk_level"""
 WINDOWS = f"""
 placed AS (
-    SELECT *, to_timestamp((floor(epoch(created_at) / 300) - unnest(range(12))) * 300) AS window_start
+    SELECT *,
+           to_timestamp((floor(epoch(created_at) / 300) - unnest(range(12))) * 300) AS window_start
     FROM scored
 ),
 windows AS (

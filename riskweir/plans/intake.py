@@ -9,7 +9,7 @@ from riskweir.operators.messages import decode_messages, message_text
 from riskweir.operators.validation import validate
 from riskweir.schemas import FIELDS
 from riskweir.sources.storage import work_folder
-from riskweir.sources.tables import read_table
+from riskweir.sources.tables import read_for_parsing, read_table
 from riskweir.sources.topic import FolderTopic
 from riskweir.sources.uploads import screen, store_files
 
@@ -17,49 +17,49 @@ from riskweir.sources.uploads import screen, store_files
 def validate_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Every request: its cleaned fields if it was accepted, otherwise all of its faults."""
     work = work_folder(spark, "requests")
-    requests = read_table(spark, folder, "api_requests")
+    requests = read_for_parsing(spark, folder, "api_requests")
     intake.sort_by_validity(requests, f"{work}/accepted", f"{work}/quarantine")
-    outcomes = _outcomes(spark, work, "request_id")
-    return outcomes.select("request_id", (F.col("errors") == "").alias("accepted"), "errors", *FIELDS)
+    outcomes = _outcomes(spark, work, "request_id").withColumn("accepted", F.col("errors") == "")
+    return outcomes.select("request_id", "accepted", "errors", *FIELDS)
 
 
 def request_intake_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the valid requests, and decode what then is in the topic."""
     work = work_folder(spark, "requests")
-    topic = FolderTopic(f"{work}/topic")
-    intake.publish_requests(read_table(spark, folder, "api_requests"), topic, f"{work}/quarantine")
+    requests, topic = read_for_parsing(spark, folder, "api_requests"), FolderTopic(f"{work}/topic")
+    intake.publish_requests(requests, topic, f"{work}/quarantine")
     return decode_messages(topic.replay(spark)).select(*FIELDS)
 
 
 def intake_error_report(spark: SparkSession, folder: str) -> DataFrame:
     """Why requests were rejected each day, how often and for how many users."""
-    return daily_outcomes(validate(read_table(spark, folder, "api_requests")))
+    return daily_outcomes(validate(read_for_parsing(spark, folder, "api_requests")))
 
 
 def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the transaction table in bulk, and show each transaction's message."""
     topic = FolderTopic(f"{work_folder(spark, 'bulk')}/topic")
     entry, value = F.col("tx_id").alias("message_id"), message_text().cast("binary").alias("value")
-    topic.publish(read_table(spark, folder, "txns").select(entry, value))
+    topic.publish(read_for_parsing(spark, folder, "txns").select(entry, value))
     return topic.replay(spark).selectExpr("message_id AS tx_id", "string(value) AS message")
 
 
 def topic_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Every message in the topic, decoded into the seven typed fields."""
-    decoded = decode_messages(read_table(spark, folder, "topic_messages"))
+    decoded = decode_messages(read_for_parsing(spark, folder, "topic_messages"))
     return decoded.select("message_id", "malformed", *FIELDS)
 
 
 def unscorable_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the messages that scoring drops, so that they can be repaired."""
     quarantine = f"{work_folder(spark, 'messages')}/quarantine"
-    intake.quarantine_unscorable(read_table(spark, folder, "topic_messages"), quarantine)
+    intake.quarantine_unscorable(read_for_parsing(spark, folder, "topic_messages"), quarantine)
     return spark.read.parquet(quarantine)
 
 
 def repeated_submissions(spark: SparkSession, folder: str) -> DataFrame:
     """The transactions that reached the topic more than once."""
-    return repeated_transactions(decode_messages(read_table(spark, folder, "topic_messages")))
+    return repeated_transactions(decode_messages(read_for_parsing(spark, folder, "topic_messages")))
 
 
 def screen_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +70,7 @@ def screen_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 def upload_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Store the accepted uploads, and list name, format, size and place of each."""
-    work = work_folder(spark, "uploads")
+    work = work_folder(spark, "uploads", keep=True)
     store_files(read_table(spark, folder, "uploads"), f"{work}/files", f"{work}/manifest")
     return spark.read.parquet(f"{work}/manifest")
 
@@ -92,24 +92,24 @@ def load_xlsx_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 def upload_intake_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Screen, store, read and publish all uploads, and say what became of each."""
-    work = work_folder(spark, "uploads")
-    intake.take_in_uploads(read_table(spark, folder, "uploads"), FolderTopic(f"{work}/topic"), work)
+    uploads, work = read_for_parsing(spark, folder, "uploads"), work_folder(spark, "uploads")
+    intake.take_in_uploads(uploads, FolderTopic(f"{work}/topic"), work)
     return spark.read.parquet(f"{work}/report").withColumnRenamed("n_rows", "rows_published")
 
 
 def validate_upload_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Hold file rows to the rules for requests, and count each file's rows by their errors."""
     work = work_folder(spark, "uploads")
-    rows = intake.load_uploads(read_table(spark, folder, "uploads"), f"{work}/report")
+    rows = intake.load_uploads(read_for_parsing(spark, folder, "uploads"), f"{work}/report")
     intake.sort_by_validity(rows, f"{work}/accepted", f"{work}/quarantine")
     outcomes = _outcomes(spark, work, "upload_id")
     return outcomes.groupBy("upload_id", "errors").agg(F.count("*").alias("n_rows"))
 
 
 def _load_format(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
-    uploads = screen(read_table(spark, folder, "uploads")).where(F.col("extension") == file_format)
-    rows = intake.load_uploads(uploads, f"{work_folder(spark, 'uploads')}/report", (file_format,))
-    return rows.drop("file_format")
+    uploads, work = read_for_parsing(spark, folder, "uploads"), work_folder(spark, "uploads")
+    of_format = screen(uploads).where(F.col("extension") == file_format)
+    return intake.load_uploads(of_format, f"{work}/report", (file_format,)).drop("file_format")
 
 
 def _outcomes(spark: SparkSession, work: str, source_id: str) -> DataFrame:

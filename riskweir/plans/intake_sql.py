@@ -64,7 +64,8 @@ decoded AS (
 _SCREENED = r"""
 screened AS (
     SELECT *,
-           lower(regexp_extract(coalesce(original_filename, ''), '[^/]\.([^./]*)$', 1)) AS extension,
+           lower(regexp_extract(coalesce(original_filename, ''), '[^/]\.([^./]*)$', 1))
+               AS extension,
            CASE WHEN extension NOT IN ('pdf', 'docx', 'txt', 'xlsx', 'json', 'csv')
                     THEN 'bad_extension'
                 WHEN content_type NOT IN (

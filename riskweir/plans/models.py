@@ -125,7 +125,7 @@ def forest_holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def weighted_forest_training(
     spark: SparkSession, folder: str, test_from: datetime = TEST_FROM
 ) -> DataFrame:
-    """Fit with inverse class weights on the feedback before ``test_from``, and predict all of it."""
+    """Fit with inverse class weights on feedback before ``test_from``, and predict all of it."""
     feedback, is_training = _usable_feedback(spark, folder), F.col("created_at") < test_from
     weight = class_weight(class_sizes(feedback.where(is_training)))
     model = fit_forest(feedback.where(is_training), weight=weight)

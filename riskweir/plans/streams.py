@@ -8,7 +8,6 @@ from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from riskweir.jobs.intake import publish_requests, publish_uploads
@@ -25,7 +24,7 @@ from riskweir.sources.audit import AuditTable
 from riskweir.sources.labelled import read_labelled
 from riskweir.sources.replay import Replay
 from riskweir.sources.storage import local_table, read_if_present, work_folder
-from riskweir.sources.tables import read_table, table_path
+from riskweir.sources.tables import read_for_parsing, read_table, stream_table, table_path
 from riskweir.sources.topic import FolderTopic
 from riskweir.sources.uploads import loaded_rows
 from riskweir.streaming import decisions, intake, scoring, windows
@@ -69,14 +68,15 @@ def live_topic_subscription(
 ) -> DataFrame:
     """The user windows of a main job that joins the topic at its end, at the time ``attach_at``.
 
-    A folder stands for the broker here, so that stored messages never reach a live topic.
+    A folder stands for the broker here, so that stored messages never reach a live topic. The
+    ``stream-topic`` command attaches the same job to the broker that the environment names.
     """
-    messages, work = read_table(spark, folder, "topic_messages"), work_folder(spark, "stream")
-    topic, run = FolderTopic(f"{work}/topic"), StreamRun(f"{work}/checkpoint")
-    is_backlog = F.col("published_at") < attach_at
-    topic.publish(messages.where(is_backlog))
-    subscription = topic.subscribe_at_latest(spark, run.checkpoint)
-    topic.publish(messages.where(~is_backlog))
+    replay = Replay.split_at(read_table(spark, folder, "topic_messages"), "published_at", attach_at)
+    work = work_folder(spark, "stream")
+    run = StreamRun(f"{work}/checkpoint")
+    replay.release(0)
+    subscription = FolderTopic(replay.inbox).subscribe_at_latest(spark, run.checkpoint)
+    replay.release(1)
     wait_for(scoring.start_risk_scoring(subscription, saved_models(folder), work, run))
     return windows.window_table(spark, f"{work}/windows").read()
 
@@ -85,15 +85,14 @@ def stream_restart_model_switch(
     spark: SparkSession, folder: str, switch_at: datetime = SWITCH_AT
 ) -> DataFrame:
     """Score the topic with the previous model up to ``switch_at``, then restart on the latest."""
-    messages, work = read_table(spark, folder, "topic_messages"), work_folder(spark, "stream")
-    topic, run = FolderTopic(f"{work}/topic"), StreamRun(f"{work}/checkpoint")
+    replay = Replay.split_at(read_table(spark, folder, "topic_messages"), "published_at", switch_at)
     forests = read_forests(read_table(spark, folder, "forest_nodes"), newest=2)
-    store, is_early = ModelStore(spark, f"{work}/models"), F.col("published_at") < switch_at
-    for model, is_due in ((forests[0], is_early), (forests[-1], ~is_early)):
+    work = work_folder(spark, "stream")
+    store, run = ModelStore(spark, f"{work}/models"), StreamRun(f"{work}/checkpoint")
+    for delivery_no, model in enumerate((forests[0], forests[-1])):
         store.publish(model)
-        topic.publish(messages.where(is_due))
-        stream = topic.subscribe(spark)
-        wait_for(scoring.start_message_scores(stream, store.path, f"{work}/scores", run))
+        replay.release(delivery_no)
+        wait_for(scoring.start_message_scores(replay.stream(), store.path, f"{work}/scores", run))
     return read_if_present(spark, f"{work}/scores", scoring.MESSAGE_SCORE)
 
 
@@ -110,7 +109,7 @@ def uploads_to_risk_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The path of files: screened, read, published and scored into user windows."""
     work = work_folder(spark, "uploads")
     topic = FolderTopic(f"{work}/topic")
-    publish_uploads(read_table(spark, folder, "uploads"), topic, f"{work}/report")
+    publish_uploads(read_for_parsing(spark, folder, "uploads"), topic, f"{work}/report")
     return user_windows(score(decode_messages(topic.replay(spark)), live_model(spark, folder)))
 
 
@@ -118,14 +117,13 @@ def cold_start_to_retrain_cycle(spark: SparkSession, folder: str) -> DataFrame:
     """The whole loop from empty stores: train, stream, retrain on the feedback and restart."""
     work, starter = work_folder(spark, "cycle"), table_path(folder, "starter_txns")
     models, feedback = f"{work}/models", f"{work}/feedback"
-    topic, run = FolderTopic(f"{work}/topic"), StreamRun(f"{work}/checkpoint")
-    topic.publish(read_table(spark, folder, "topic_messages"))
+    messages, run = stream_table(spark, folder, "topic_messages"), StreamRun(f"{work}/checkpoint")
 
     first = ensure_live_model(spark, starter, models)
-    wait_for(scoring.start_feedback(topic.subscribe(spark), models, feedback, run))
+    wait_for(scoring.start_feedback(messages, models, feedback, run))
     labels = class_sizes(read_labelled(spark, feedback))
     second = retrain(spark, feedback, starter, models)
-    wait_for(scoring.start_feedback(topic.subscribe(spark), models, feedback, run))
+    wait_for(scoring.start_feedback(messages, models, feedback, run))
     summary = {
         "feedback_rows": sum(labels),
         "label_counts": labels,
@@ -169,7 +167,8 @@ def stream_current_user_risk(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """The decision that each transaction got on arrival."""
-    output = _backfill(_transactions(spark, folder), decisions.start_decisions, saved_models(folder))
+    replay = _transactions(spark, folder)
+    output = _backfill(replay, decisions.start_decisions, saved_models(folder))
     return AuditTable(spark, output, keys=()).read().select("tx_id", *VERDICT)
 
 

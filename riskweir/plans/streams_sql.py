@@ -113,6 +113,7 @@ STREAM_REQUEST_VALIDATION = f"""
 WITH {CHECKED}
 SELECT {_hour_start("received_at")} AS hour_start, count(*) AS n_requests,
        count(*) FILTER (accepted) AS queued, count(*) FILTER (NOT accepted) AS rejected,
-       count(*) FILTER (errors IN ('transfer_needs_destination', 'self_destination')) AS rule_rejected
+       count(*) FILTER (errors IN ('transfer_needs_destination', 'self_destination'))
+           AS rule_rejected
 FROM checked GROUP BY ALL
 """

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweir.jobs.retraining import build_starter_table, relabel_feedback
+from riskweir.jobs.retraining import build_starter_table, relabel_feedback, write_holdout
 from riskweir.models.network import Scaling, network_inputs
 from riskweir.operators import model_reports, training_sets
 from riskweir.operators.activity import with_recent_counts
@@ -38,7 +38,9 @@ def class_balance_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
     """The feedback split 80/20, the same way on every run and cluster."""
-    return training_sets.with_split(read_table(spark, folder, "feedback_txns"))
+    output = f"{work_folder(spark, 'holdout')}/rows"
+    write_holdout(read_table(spark, folder, "feedback_txns"), output)
+    return spark.read.parquet(output)
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
 SQL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
@@ -10,10 +12,19 @@ SQL_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Window state grows with the number of users, so it belongs on disk rather than in the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+LOCAL_SETTINGS = {
+    # Otherwise every restart of a stream compiles its code and starts its Python workers anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # On local disks the default manager starts several shell commands for every file it renames.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -24,9 +35,9 @@ def is_local(spark: SparkSession) -> bool:
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the session's owner has not chosen already."""
-    cores = spark.sparkContext.defaultParallelism
-    partitions = cores if is_local(spark) else max(200, 2 * cores)
-    for key, value in {**SQL_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}.items():
+    cores, local = spark.sparkContext.defaultParallelism, is_local(spark)
+    partitions = {"spark.sql.shuffle.partitions": str(cores if local else max(200, 2 * cores))}
+    for key, value in (SQL_SETTINGS | partitions | (LOCAL_SETTINGS if local else {})).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -34,4 +45,6 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def start_session(name: str = "riskweir") -> SparkSession:
     """The configured session; master and resources come from ``spark-submit``."""
-    return configure(SparkSession.builder.appName(name).getOrCreate())
+    # Recording the call site of every expression doubles the time that it takes to build a plan.
+    builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    return configure(builder.appName(name).getOrCreate())

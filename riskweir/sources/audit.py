@@ -29,14 +29,14 @@ MAX_LISTED_DATES = 1_000
 
 @dataclass(frozen=True)
 class AuditTable(CommitTable):
-    """Partitioned by date, sorted by user and with Bloom filters on ids, so lookups skip most of it.
+    """Partitioned by date, sorted by user and with Bloom filters on ids, to keep lookups short.
 
-    A transaction's date and user never change. They are in the key so that filters on them reach
+    A transaction's time and user never change. They are in the key so that filters on them reach
     the scan.
     """
 
     schema: StructType = field(default_factory=lambda: AUDIT)
-    keys: Sequence[str] = ("tx_date", "user_id", "tx_id")
+    keys: Sequence[str] = ("tx_id", "tx_date", "user_id", "created_at")
     partition_by: Sequence[str] = ("tx_date",)
 
     def lookup(self, tx_ids: Iterable[int]) -> DataFrame:

@@ -18,9 +18,7 @@ from pyspark.sql.types import StructType
 from riskweir.sources import storage
 
 MARKERS = "_commits"
-
-# A keyed table is rewritten as one commit once reading it has to merge more than this many.
-COMPACT_AFTER = 32
+_DIGITS = 10
 
 
 @dataclass(frozen=True)
@@ -39,34 +37,42 @@ class CommitFolder:
     spark: SparkSession
     path: str
 
-    def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        markers = storage.list_names(self.spark, f"{self.path}/{MARKERS}")
-        return [
-            Commit(f"{self.path}/commit={int(number)}", unquote(label), kind == "replace")
-            for number, kind, label in (marker.split("-", 2) for marker in markers)
-        ]
+    def commits(self) -> Iterator[Commit]:
+        """The finished writes, newest first."""
+        for marker in self._markers("*"):
+            number, kind, label = marker.split("-", 2)
+            yield Commit(f"{self.path}/commit={number}", unquote(label), kind == "replace")
 
     def current(self) -> list[Commit]:
         """The commits that no later one has replaced."""
-        commits = self.commits()
-        return commits[max((i for i, c in enumerate(commits) if c.replaces), default=0) :]
+        current = []
+        for commit in self.commits():
+            current.append(commit)
+            if commit.replaces:
+                break
+        return current
+
+    def is_empty(self) -> bool:
+        """Whether no write has finished yet."""
+        return not any(self._markers("*"))
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(commit.label == label for commit in self.commits())
+        return any(self._markers("?" * _DIGITS + "-{add,replace}-" + quote(label, safe="")))
 
     @contextmanager
     def commit(self, label: str, replaces: bool = False) -> Iterator[str]:
         """Yield a new path to write to, and publish it if the block ends without an error."""
-        names = storage.list_names(self.spark, self.path)
-        used = [int(name.removeprefix("commit=")) for name in names if name.startswith("commit=")]
-        number = max(used, default=0) + 1
+        last = next(storage.last_names(self.spark, self.path, "commit=*"), "commit=0")
+        number = str(int(last.removeprefix("commit=")) + 1).zfill(_DIGITS)
         storage.make_folder(self.spark, f"{self.path}/{MARKERS}")
         yield f"{self.path}/commit={number}"
-        marker = f"{number:010d}-{'replace' if replaces else 'add'}-{quote(label, safe='')}"
+        marker = f"{number}-{'replace' if replaces else 'add'}-{quote(label, safe='')}"
         storage.create_marker(self.spark, f"{self.path}/{MARKERS}/{marker}")
 
+    def _markers(self, pattern: str) -> Iterator[str]:
+        return storage.last_names(self.spark, f"{self.path}/{MARKERS}", pattern)
+
 
 @dataclass(frozen=True)
 class CommitTable(CommitFolder):
@@ -92,14 +98,17 @@ class CommitTable(CommitFolder):
         """Append rows, or upsert them if the table has keys."""
         with self.commit(label) as path:
             self._write(rows.select(*self.schema.names), path)
-        if self.keys and len(self.current()) > COMPACT_AFTER:
-            self.replace(self.read(), "compaction")
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
         with self.commit(label, replaces=True) as path:
             self._write(rows.select(*self.schema.names), path)
 
+    def compact(self, beyond: int = 1) -> None:
+        """Rewrite the table as one commit if reading it takes more than ``beyond`` commits."""
+        if len(self.current()) > beyond:
+            self.replace(self.read(), "compaction")
+
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path, partitionBy=list(self.partition_by) or None)
 

@@ -1,6 +1,7 @@
 """Backfilling a streaming job from a stored table, in the order in which the rows arrived."""
 
 from collections.abc import Iterator
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from riskweir.functions.times import monday_of, utc_date
 from riskweir.sources import storage
 from riskweir.sources.topic import watch_folder
 
+DELIVERY_ROWS = 2_000_000_000
+
 
 class Replay:
     """A table written out once as numbered deliveries, which are then released one at a time.
@@ -22,29 +25,40 @@ class Replay:
         folder = storage.work_folder(self.spark, "replay")
         self.inbox, self._waiting = f"{folder}/inbox", f"{folder}/waiting"
         storage.make_folder(self.spark, self.inbox)
-        table.withColumn("delivery", delivery_no).write.parquet(self._waiting, partitionBy="delivery")
+        numbered = table.withColumn("delivery", delivery_no)
+        numbered.write.parquet(self._waiting, partitionBy="delivery")
 
     @classmethod
     def weekly(cls, table: DataFrame, arrival: str) -> "Replay":
         """One delivery per UTC week, from Monday, of the ``arrival`` column."""
         return cls(table, F.unix_date(monday_of(utc_date(arrival))))
 
+    @classmethod
+    def split_at(cls, table: DataFrame, arrival: str, moment: datetime) -> "Replay":
+        """Delivery 0 holds what arrived before ``moment``, and delivery 1 the rest."""
+        return cls(table, (F.col(arrival) >= moment).cast("int"))
+
     @classmethod
     def in_parts(cls, table: DataFrame, arrival: str, parts: int = 3) -> "Replay":
-        """Deliveries that cover equally long stretches of the ``arrival`` column."""
+        """Equally long stretches of the ``arrival`` column: ``parts``, or more for a huge table."""
         second = F.unix_seconds(arrival)
-        first, last = (bound or 0 for bound in table.agg(F.min(second), F.max(second)).first())
+        measured = table.agg(F.min(second), F.max(second), F.count("*")).first()
+        first, last, rows = (value or 0 for value in measured)
+        parts = max(parts, rows // DELIVERY_ROWS)
         return cls(table, F.floor((second - first) * parts / (last - first + 1)))
 
     def stream(self) -> DataFrame:
         """The released deliveries as a stream."""
         return watch_folder(self.spark, self.inbox, self.schema)
 
+    def release(self, number: int) -> DataFrame:
+        """Move a delivery into the inbox and return its rows, if it has any."""
+        waiting, released = f"{self._waiting}/delivery={number}", f"{self.inbox}/delivery-{number}"
+        if storage.exists(self.spark, waiting):
+            storage.rename(self.spark, waiting, released)
+        return storage.read_if_present(self.spark, released, self.schema)
+
     def deliveries(self) -> Iterator[DataFrame]:
-        """Release the next delivery at each step, and yield its rows."""
-        names = storage.list_names(self.spark, self._waiting)
-        numbers = [int(n.removeprefix("delivery=")) for n in names if n.startswith("delivery=")]
-        for number in sorted(numbers):
-            released = f"{self.inbox}/delivery-{number}"
-            storage.rename(self.spark, f"{self._waiting}/delivery={number}", released)
-            yield self.spark.read.schema(self.schema).parquet(released)
+        """Release the next delivery at each step."""
+        names = storage.last_names(self.spark, self._waiting, "delivery=*")
+        return map(self.release, sorted(int(name.removeprefix("delivery=")) for name in names))

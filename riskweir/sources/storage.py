@@ -1,7 +1,9 @@
 """Folders on the cluster's shared file system, and work tables kept in them."""
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -29,12 +31,18 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toString()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it is missing or is a file."""
-    system, located = _locate(spark, folder)
-    if not system.isDirectory(located):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(located))
+def last_names(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
+    """The names in a folder that match a glob, greatest first. A missing folder has none."""
+    system, located = _locate(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + f"/{pattern}")
+    for entry in reversed(system.globStatus(located) or []):
+        yield entry.getPath().getName()
+
+
+def count_files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How many files lie at or under ``path``, and their total size."""
+    system, located = _locate(spark, path)
+    summary = system.getContentSummary(located)
+    return summary.getFileCount(), summary.getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -67,12 +75,13 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+def work_folder(spark: SparkSession, purpose: str, keep: bool = False) -> str:
+    """Make a new folder under ``spark.checkpoint.dir``. Unless kept, it goes when Spark exits."""
     path = f"{_shared_folder(spark).rstrip('/')}/riskweir-{purpose}-{uuid.uuid4().hex}"
     system, located = _locate(spark, path)
     system.mkdirs(located)
-    system.deleteOnExit(located)
+    if not keep:
+        system.deleteOnExit(located)
     return path
 
 
@@ -99,7 +108,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The columns of ``schema`` from a Parquet location; no rows if it is missing or empty."""
-    return spark.read.schema(schema).parquet(path) if exists(spark, path) else no_rows(spark, schema)
+    if not exists(spark, path):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def local_table(spark: SparkSession, rows: list[dict], schema: StructType) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskweir import schemas
 from riskweir.session import configure
+from riskweir.sources.storage import count_files_and_bytes
 
 TABLES = {
     "txns": schemas.TRANSACTION,
@@ -15,6 +16,10 @@ TABLES = {
     "forest_nodes": schemas.FOREST_NODE,
 }
 
+# The least that is worth a task of its own, and the size from which a file has several row groups.
+TASK_BYTES = 128 * 2**10
+ROW_GROUP_BYTES = 128 * 2**20
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lies; it may be one file or a folder of files."""
@@ -24,3 +29,23 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan a table with its declared schema."""
     return configure(spark).read.schema(TABLES[name]).parquet(table_path(folder, name))
+
+
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table's files as a stream, for jobs to which their order does not matter."""
+    # A stream accepts a single file only if the path is a pattern.
+    pattern = table_path(folder, f"[{name[0]}]{name[1:]}")
+    return configure(spark).readStream.schema(TABLES[name]).parquet(pattern)
+
+
+def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Scan a table whose rows cost much to parse or format.
+
+    A scan cannot split a row group, so a table of a few small files is spread by its id over the
+    cores that would otherwise idle. Any larger table is left as it is.
+    """
+    table, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    files, size = count_files_and_bytes(spark, table_path(folder, name))
+    tasks = min(cores, size // TASK_BYTES)
+    is_underused = max(files, size // ROW_GROUP_BYTES) < tasks
+    return table.repartition(tasks, table.columns[0]) if is_underused else table

@@ -5,7 +5,8 @@ that has a ``value``.
 """
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +23,14 @@ DEFAULT_TOPIC = "transactions"
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A broker's topic. It needs Spark's Kafka connector, whose writes are at least once."""
+    """A broker's topic. It needs Spark's Kafka connector, whose writes are at least once.
+
+    ``options`` go to the connector, for example ``maxOffsetsPerTrigger`` or security settings.
+    """
 
     brokers: str
     name: str = DEFAULT_TOPIC
+    options: dict[str, str] = field(default_factory=dict)
 
     def replay(self, spark: SparkSession) -> DataFrame:
         """Every message that the topic still holds."""
@@ -49,11 +54,12 @@ class KafkaTopic:
 
     def _address(self, writer):
         options = {"kafka.bootstrap.servers": self.brokers, "topic": self.name}
-        return writer.format("kafka").options(**options)
+        return writer.format("kafka").options(**options | self.options)
 
     def _load(self, reader, start: str) -> DataFrame:
         options = {"kafka.bootstrap.servers": self.brokers, "subscribe": self.name}
-        records = reader.format("kafka").options(**options, startingOffsets=start).load()
+        options |= {"startingOffsets": start, **self.options}
+        records = reader.format("kafka").options(**options).load()
         entry = F.shiftleft(F.col("partition").cast("long"), 47) + F.col("offset")
         return records.select(
             entry.alias("message_id"), "value", F.col("timestamp").alias("published_at")
@@ -79,10 +85,10 @@ class FolderTopic:
     def subscribe_at_latest(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """The messages published after a stream's first start, which ``checkpoint`` remembers."""
         position = f"{checkpoint}/published_after"
-        if not storage.list_names(spark, position):
+        if not any(storage.last_names(spark, position)):
             latest = self.replay(spark).agg(F.max(F.unix_micros("published_at"))).first()[0]
             storage.create_marker(spark, f"{position}/{-(2**63) if latest is None else latest}")
-        after = int(storage.list_names(spark, position)[0])
+        after = int(next(storage.last_names(spark, position)))
         return self.subscribe(spark).where(F.unix_micros("published_at") > after)
 
     def publish(self, messages: DataFrame) -> None:
@@ -98,14 +104,14 @@ Topic = KafkaTopic | FolderTopic
 
 
 def open_topic(location: str | None = None) -> Topic:
-    """The topic at ``kafka://brokers/name`` or in a folder; by default the environment's broker."""
+    """The topic at ``kafka://brokers/name?options`` or in a folder, else the environment's."""
     if location is None:
         if not os.environ.get(BROKERS_VARIABLE):
             raise ValueError(f"name a topic or set {BROKERS_VARIABLE}")
         return KafkaTopic(os.environ[BROKERS_VARIABLE])
     if location.startswith("kafka://"):
-        brokers, _, name = location.removeprefix("kafka://").partition("/")
-        return KafkaTopic(brokers, name or DEFAULT_TOPIC)
+        _, brokers, name, options, _ = urlsplit(location)
+        return KafkaTopic(brokers, name.strip("/") or DEFAULT_TOPIC, dict(parse_qsl(options)))
     return FolderTopic(location)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riskweir.functions.text import decimal_number
 from riskweir.functions.times import parse_iso_time
 from riskweir.operators.messages import element_fields, with_json
-from riskweir.operators.projection import with_columns_once
+from riskweir.operators.projection import named, with_columns_once
 from riskweir.schemas import BYTES, FIELD_TYPES, FIELDS, FLAG, LONG, TEXT, TIME, layout
 from riskweir.sources import storage
 from riskweir.sources.sheets import read_records
@@ -63,7 +63,7 @@ def screen(uploads: DataFrame) -> DataFrame:
 
 
 def store_files(uploads: DataFrame, folder: str, manifest: str) -> None:
-    """Write each accepted file to ``folder`` as ``<id>.<extension>`` and list it in ``manifest``."""
+    """Write accepted files to ``folder`` as ``<id>.<extension>`` and list them in ``manifest``."""
     folder = storage.full_uri(uploads.sparkSession, folder)
     storage.make_folder(uploads.sparkSession, folder)
     filename = F.concat_ws(".", "upload_id", "extension")
@@ -126,7 +126,25 @@ def file_report(content: DataFrame) -> DataFrame:
     return files.agg(F.count_if("has_row").alias("n_rows"))
 
 
-def _typed(record: Column) -> dict[str, Column]:
+def read_files(
+    spark: SparkSession, folder: str, formats: Sequence[str] = LOADABLE_FORMATS
+) -> DataFrame:
+    """The transactions of all readable files of these formats under a folder."""
+    return loaded_rows(open_uploads(files_as_uploads(spark, folder), formats))
+
+
+def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files of any size, each split over many tasks.
+
+    For that they must share one header and have no line breaks within cells.
+    """
+    options = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
+    table = spark.read.csv(path, **options)
+    cells = [table[name] if name in table.columns else F.lit(None).cast(TEXT) for name in FIELDS]
+    return table.select(*named(_typed(cells)))
+
+
+def _typed(record: Column | Sequence[Column]) -> dict[str, Column]:
     cells = {name: record[place] for place, name in enumerate(FIELDS)}
     cells["amount"] = decimal_number(cells["amount"])
     cells["created_at"] = parse_iso_time(cells["created_at"])
@@ -136,8 +154,10 @@ def _typed(record: Column) -> dict[str, Column]:
 def _split_sheet(file_format: Column, content: Column) -> Column:
     @F.arrow_udf("array<array<string>>")
     def split_sheet(formats: pa.Array, contents: pa.Array) -> pa.Array:
-        files = zip(formats.to_pylist(), contents)
-        split = (read_records(name, data.as_py()) if data.is_valid else None for name, data in files)
+        split = (
+            read_records(name, data.as_py()) if data.is_valid else None
+            for name, data in zip(formats.to_pylist(), contents)
+        )
         return pa.array(split, pa.list_(pa.list_(pa.string())), size=len(formats))
 
     return split_sheet(file_format, content)

@@ -30,7 +30,7 @@ def start_decisions(
     audit = AuditTable(spark, output, keys=())
 
     def decide_batch(batch: DataFrame) -> DataFrame:
-        stored = audit.near(batch, shifts=(-1, 0), policy=policy) if audit.commits() else None
+        stored = None if audit.is_empty() else audit.near(batch, shifts=(-1, 0), policy=policy)
         counted = with_counts_on_arrival(batch, stored, policy)
         return as_audit_rows(with_verdict(counted, model, policy))
 

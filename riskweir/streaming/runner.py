@@ -41,7 +41,7 @@ class StreamRun:
         table: CommitTable,
         step: Callable[[DataFrame], DataFrame] | None = None,
     ) -> StreamingQuery:
-        """Add each batch's changed rows, or what ``step`` makes of them, to a table exactly once."""
+        """Add each batch's changed rows, or what ``step`` makes of them, to a table once."""
 
         def write(batch: DataFrame, batch_no: int) -> None:
             # The query's id lasts as long as its checkpoint, and so as long as batch numbers do.

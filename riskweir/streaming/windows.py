@@ -21,6 +21,9 @@ from riskweir.schemas import DATE, DOUBLE, LONG, TEXT, TIME, USER_WINDOW, layout
 from riskweir.sources.commits import CommitTable
 from riskweir.streaming.runner import StreamRun
 
+# Every batch reads the user table, so it is compacted once it has this many commits.
+USER_TABLE_COMMITS = 32
+
 WINDOW_CHANGE = StructType([*layout(batch_week=DATE), *USER_WINDOW])
 
 _SLOT = layout(slot=LONG, last_seen=TIME, tx_count=LONG, map_score=LONG, ml_score=DOUBLE)
@@ -75,8 +78,9 @@ def start_bounded_windows(
     """Keep ``output/windows`` current from timely rows; others go to ``output/quarantine``."""
     windows = _timely_windows(transactions, models, policy)
     explained = scorable(transactions).withColumn("reason", untimely_reason(policy))
+    table = window_table(transactions.sparkSession, f"{output}/windows")
     return [
-        run.commit("windows", windows, window_table(transactions.sparkSession, f"{output}/windows")),
+        run.commit("windows", windows, table),
         run.append("quarantine", explained.where("reason IS NOT NULL"), f"{output}/quarantine"),
     ]
 
@@ -99,6 +103,7 @@ def start_current_risk(
     scored = score(transactions.where(is_used), live_forest(spark, models), policy)
 
     def changed_users(batch: DataFrame) -> DataFrame:
+        table.compact(beyond=USER_TABLE_COMMITS)
         stored = table.read().join(batch.select("user_id").distinct(), "user_id", "left_semi")
         slot = {"slot": slot_of("created_at", policy), "last_seen": batch.created_at}
         new = batch.withColumns({**slot, "tx_count": F.lit(1)}).select("user_id", *_SLOT.names)

@@ -155,7 +155,10 @@ def odd_transactions(count: int = 900, seed: int = 1) -> list[dict]:
 
 ODD_REQUEST_VALUES = {
     "user_id": [None, "", "  ", "\tu1\u2003", "a b", "josé", "a" * 64, "a" * 64 + " ", "u٣", "d1"],
-    "amount": [None, "", "0", "-1", "NaN", "inf", "1e999", "25d", "1,250.00", " +2.5e4\n", ".5", "5."],
+    "amount": [
+        *(None, "", "0", "-1", "NaN", "inf", "1e999", "25d", "1,250.00"),
+        *(" +2.5e4\n", ".5", "5."),
+    ],
     "transaction_type": [None, "\xa0transfer\n", "REFUND", "Withdrawal"],
     "currency": [None, "", " eur ", "JPY", "US D"],
     "destination_id": [None, "", "a@b", "a" * 65, " u1 ", "U1"],
@@ -178,8 +181,10 @@ ODD_MESSAGE_VALUES = {
         *("2025-03-03 10:00:00.25", "2025-03-03T15:30:00+05:30"),
     ],
 }
-BROKEN_MESSAGES = [None, b"", b"ping", b'"user_id"', b"null", b"[{}]", b'{"amount": ', b"\xff\xfe{}"]
-BROKEN_MESSAGES += [b'{"user_id": "\xf1"}', b'{"amount": 1} tail', b'{"amount": 1},{"amount": 2}']
+BROKEN_MESSAGES = [
+    *(None, b"", b"ping", b'"user_id"', b"null", b"[{}]", b'{"amount": '),
+    *(b"\xff\xfe{}", b'{"user_id": "\xf1"}', b'{"amount": 1} tail', b'{"amount": 1},{"amount": 2}'),
+]
 
 
 def variations(record: dict, values: dict[str, list]) -> list[dict]:

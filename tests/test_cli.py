@@ -25,9 +25,12 @@ def test_from_an_empty_system_to_feedback(spark, run, tmp_path):
     (tmp_path / "files" / "till.csv").write_text("amount,created_at\n5,2025-03-03T10:00:00\n")
     run("build-starter --output ~/starter --rows 300")
     run("first-start --starter ~/starter --store ~/models")
-    run("publish-requests --requests @/api_requests.parquet --quarantine ~/rejected --topic ~/topic")
+    run("publish-requests --requests @/api_requests.parquet --quarantine ~/aside --topic ~/topic")
     run("publish-files --files ~/files --output ~/uploads --topic ~/topic")
-    run("stream-topic --topic ~/topic --from-start --model ~/models --output ~/out --checkpoint ~/run")
+    run(
+        "stream-topic --topic ~/topic --from-start --model ~/models"
+        " --output ~/out --checkpoint ~/run"
+    )
     run("replay-topic --topic ~/topic --output ~/replayed")
     run("relabel --feedback ~/out/feedback --model ~/models --output ~/relabelled")
     assert len(ModelStore(spark, f"{tmp_path}/models").versions()) == 1
@@ -49,7 +52,8 @@ def test_following_a_folder_of_transactions(spark, run, odd_tables, tmp_path):
         "stream-transactions --transactions ~/inbox --job users --model @/forest_nodes.parquet"
         " --output ~/users --checkpoint ~/run"
     )
-    assert current_risk_table(spark, f"{tmp_path}/users").read().where("user_id = 'hub'").count() == 1
+    users = current_risk_table(spark, f"{tmp_path}/users").read()
+    assert users.where("user_id = 'hub'").count() == 1
 
 
 def test_a_query_is_printed_without_an_output(run, capsys):

@@ -56,7 +56,8 @@ def test_users_by_risk_level(spark, tables):
     monday = (start - pd.to_timedelta(start.dt.weekday, unit="D")).dt.date
     groups = {("all", None, level): users for level, users in exact.groupby("risk_level").user_id}
     for grain, period in (("day", start.dt.date), ("week", monday)):
-        groups |= {(grain, *key): users for key, users in exact.groupby([period, "risk_level"]).user_id}
+        for key, users in exact.groupby([period, "risk_level"]).user_id:
+            groups[grain, *key] = users
     for *key, count, estimate in windows.approx_users_by_risk_level(spark, tables).collect():
         users = groups.pop(tuple(key))
         assert count == len(users) and estimate >= 1

@@ -1,7 +1,6 @@
 """Applying, fitting and storing forests."""
 
 import math
-from dataclasses import replace
 from unittest.mock import MagicMock
 
 import pytest
@@ -30,6 +29,7 @@ from tests.comparison import assert_same_rows
 from tests.samples import transactions
 
 SMALL = ForestSettings(trees=5, depth=4)
+ONE_TREE = ForestSettings(trees=1)
 
 
 def sample_forest(spark, version, **shape):
@@ -83,7 +83,8 @@ def test_an_imported_pipeline_agrees_with_mllib(spark, medium_tables, tmp_path):
         assert measured[ours] == pytest.approx(evaluator.evaluate(pipeline.transform(feedback)))
 
     importance = feature_importance(model.node_table(spark), FEATURES).drop("rank_no").collect()
-    assert dict(importance) == pytest.approx(dict(zip(FEATURES, pipeline.stages[2].featureImportances)))
+    of_mllib = dict(zip(FEATURES, pipeline.stages[2].featureImportances))
+    assert dict(importance) == pytest.approx(of_mllib)
 
 
 def test_a_fit_does_not_depend_on_partitioning(spark, small_tables):
@@ -94,7 +95,7 @@ def test_a_fit_does_not_depend_on_partitioning(spark, small_tables):
 
 def test_a_fit_learns_null_types_and_obeys_weights(spark):
     rows = transactions(spark, *[{"transaction_type": kind} for kind in [None, "PAYMENT"] * 20])
-    by_type = fit_forest(rows.withColumn("label", 2 - 2.0 * (rows.tx_id % 2)), replace(SMALL, trees=1))
+    by_type = fit_forest(rows.withColumn("label", 2 - 2.0 * (rows.tx_id % 2)), ONE_TREE)
     assert shares(by_type, rows)[:2] == [(0, 0, 1), (1, 0, 0)]
     mixed = rows.withColumn("label", (rows.tx_id < 8).cast("double"))
     assert shares(fit_forest(mixed, SMALL, weight=mixed.label * 99 + 1), rows)[0].p_flagged > 0.5
@@ -107,6 +108,12 @@ def test_a_single_row_gives_a_forest_without_splits(spark):
     assert ranked == [(name, 0, rank) for rank, name in enumerate(sorted(FEATURES), 1)]
 
 
+def test_infinite_amounts_are_learned_like_any_others(spark):
+    rows = transactions(spark, *[{"amount": amount} for amount in [-math.inf, math.inf] * 20])
+    model = fit_forest(rows.withColumn("label", rows.tx_id % 2 * 2.0), ONE_TREE)
+    assert shares(model, rows)[:2] == [(1, 0, 0), (0, 0, 1)]
+
+
 @pytest.mark.parametrize("fault", [{"amount": None}, {"amount": math.nan}, {"created_at": None}])
 def test_unusable_rows_stop_a_fit(spark, fault):
     with pytest.raises(ValueError, match="1 row"):
@@ -117,7 +124,8 @@ def test_the_store_gates_keeps_and_restores_versions(spark, tmp_path):
     store = ModelStore(spark, str(tmp_path))
     assert not store.offer(sample_forest(spark, "v1"), 0.6999)
     assert store.load() is None and not list(tmp_path.iterdir())
-    assert store.offer(sample_forest(spark, "v2"), 0.99) and store.offer(sample_forest(spark, "v3"), 0.7)
+    assert store.offer(sample_forest(spark, "v2"), 0.99)
+    assert store.offer(sample_forest(spark, "v3"), 0.7)
     with pytest.raises(OSError):
         store.publish(MagicMock(version="v4", **{"save.side_effect": OSError}))
     assert live_forest(spark, store.path).version == "v3"
@@ -126,9 +134,10 @@ def test_the_store_gates_keeps_and_restores_versions(spark, tmp_path):
 
 
 def test_retraining_without_feedback_and_below_the_gate(spark, small_tables, tmp_path):
-    starter, store = table_path(small_tables, "starter_txns"), ModelStore(spark, f"{tmp_path}/store")
+    starter = table_path(small_tables, "starter_txns")
+    store = ModelStore(spark, f"{tmp_path}/store")
     first = retraining.retrain(spark, f"{tmp_path}/missing", starter, store.path, SMALL)
-    assert (first.source, first.label_counts, first.promoted) == ("starter", [7000, 2000, 1000], True)
+    assert first.promoted and (first.source, first.label_counts) == ("starter", [7000, 2000, 1000])
 
     noise = F.pmod(F.hash("created_at"), F.lit(3)).cast("double")
     read_labelled(spark, starter).withColumn("label", noise).write.parquet(f"{tmp_path}/noise")

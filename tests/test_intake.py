@@ -108,7 +108,8 @@ def test_a_bad_field_nulls_only_itself(spark):
         ("destination_id", math.nan, "NaN"),
         ("destination_id", '"NaN"', '"NaN"'),
     ]
-    decoded = decode(spark, [json.dumps({**MESSAGE, name: sent}).encode() for name, sent, _ in cases])
+    values = [json.dumps({**MESSAGE, name: sent}).encode() for name, sent, _ in cases]
+    decoded = decode(spark, values)
     assert list(map(fields, decoded)) == [{**PAYMENT, name: value} for name, _, value in cases]
 
 
@@ -140,7 +141,8 @@ def test_bulk_messages_parse_back_to_their_rows(spark, request, tables):
 
 
 def test_topics_are_found_by_location(monkeypatch):
-    assert open_topic("kafka://a:1,b:2/payments") == KafkaTopic("a:1,b:2", "payments")
+    limited = KafkaTopic("a:1,b:2", "payments", {"maxOffsetsPerTrigger": "9"})
+    assert open_topic("kafka://a:1,b:2/payments?maxOffsetsPerTrigger=9") == limited
     assert open_topic("s3a://bucket/topic") == FolderTopic("s3a://bucket/topic")
     monkeypatch.setenv(BROKERS_VARIABLE, "broker:9092")
     assert open_topic() == KafkaTopic("broker:9092", "transactions")

@@ -33,7 +33,7 @@ def steps(plan: str, name: str) -> int:
         ("rule_points", 0),
         ("forest_scores", 0),
         ("topic_replay", 0),
-        ("holdout_split", 0),
+        ("stratified_split", 0),
         ("model_evaluation", 1),
         ("user_risk_windows", 2),
         ("user_peak_risk", 2),

@@ -13,10 +13,8 @@ SQL = {
     if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
 
-
-@pytest.mark.parametrize("name", SQL)
-def test_on_the_supplied_tables(spark, small_tables, name):
-    assert_same_rows(QUERIES[name](spark, small_tables), run_sql(small_tables, SQL[name]))
+# Queries that work through several deliveries cost seconds at any size, so each runs once here.
+SINGLE_PASS = [name for name in SQL if not name.startswith(("stream_", "audit_incremental"))]
 
 
 @pytest.mark.parametrize("name", SQL)
@@ -26,6 +24,11 @@ def test_on_odd_rows_with_heavy_keys_split(spark, odd_tables, as_if_large, name)
     assert_same_rows(QUERIES[name](spark, odd_tables), expected)
 
 
-@pytest.mark.parametrize("name", SQL)
+@pytest.mark.parametrize("name", SINGLE_PASS)
+def test_on_the_supplied_tables(spark, small_tables, name):
+    assert_same_rows(QUERIES[name](spark, small_tables), run_sql(small_tables, SQL[name]))
+
+
+@pytest.mark.parametrize("name", SINGLE_PASS)
 def test_on_empty_tables(spark, empty_tables, name):
     assert_same_rows(QUERIES[name](spark, empty_tables), run_sql(empty_tables, SQL[name]))

@@ -92,7 +92,9 @@ def test_spans_give_the_windows_of_sparks_own_operator(spark, window, slide):
     assert_same_rows(user_windows(scored, policy), expected)
 
 
-@pytest.mark.parametrize("values", [{"slide_seconds": 7}, {"slide_seconds": 0}, {"rules_weight": 2}])
+@pytest.mark.parametrize(
+    "values", [{"slide_seconds": 7}, {"slide_seconds": 0}, {"rules_weight": 2}]
+)
 def test_impossible_policies_are_refused(values):
     with pytest.raises(ValueError):
         Policy(**values)

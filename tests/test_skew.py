@@ -10,8 +10,8 @@ from riskweir.operators import graph
 from riskweir.operators.activity import with_counts_on_arrival, with_recent_counts
 from riskweir.operators.dominance import sum_dominated
 from riskweir.operators.scoring import scorable
-from riskweir.operators.skew import Cuts, Lookup, number_rows, tie_salt
-from riskweir.schemas import LONG, TEXT, TIME, layout
+from riskweir.operators.skew import Cuts, Lookup, number_rows, sum_before
+from riskweir.schemas import LONG, TEXT, layout
 from riskweir.sources.storage import local_table
 from tests.comparison import assert_same_rows
 from tests.samples import HOUR, MINUTE, MONDAY, as_dicts, odd_transactions, transactions
@@ -19,25 +19,25 @@ from tests.samples import HOUR, MINUTE, MONDAY, as_dicts, odd_transactions, tran
 
 def skewed(spark, count):
     """Null is the key of a third of the rows, and half of those tie."""
-    key, at = "if(id % 3 = 0, NULL, id % 5000) AS key", "if(id % 6 = 0, 7, hash(id)) AS at"
+    key, at = "if(id % 3 = 0, NULL, id % 5000) AS key", "if(id % 6 = 0, 7L, hash(id)) AS at"
     return spark.range(count).selectExpr("id", key, at)
 
 
 def is_recent(other, row):
-    earliest = row["created_at"] - HOUR
-    return other["user_id"] == row["user_id"] and earliest <= other["created_at"] < row["created_at"]
+    is_in_time = row["created_at"] - HOUR <= other["created_at"] < row["created_at"]
+    return is_in_time and other["user_id"] == row["user_id"]
 
 
-def test_no_group_keeps_a_heavy_key_or_its_ties(spark):
+def test_no_task_keeps_a_heavy_key_or_its_ties(spark):
     rows = skewed(spark, 1_200_000)
-    pieces = rows.withColumn("piece", Cuts.find(rows, ["key"], [F.col("at")]).piece())
-    groups = pieces.groupBy("key", "piece", tie_salt("piece", ["id"])).count()
-    assert groups.agg(F.max("count")).first()[0] < 30_000
+    summed = sum_before(rows, "total", ["key"], F.col("at"), F.lit(1), ["id"], within=100)
+    tasks = summed.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("total")).collect()
+    assert max(count for _, count, _ in tasks) < 0.17 * 1_200_000
 
 
 def test_the_number_of_cuts_is_bounded(spark):
-    rows = spark.range(2_000_000)
-    assert 0 < len(Cuts.find(rows, [], [F.col("id")], limit=10).points) <= 10
+    (points,) = Cuts.find(spark.range(2_000_000), [], [F.col("id")], limit=10).points.values()
+    assert 0 < len(points) <= 10
 
 
 def test_row_numbers_equal_those_of_a_plain_window(spark, as_if_large):
@@ -110,7 +110,7 @@ def test_exposure_follows_long_chains_but_only_forward_in_time(spark, as_if_larg
 
     chain = [transfer(no, no + 1, no // 2) for no in range(100)]
     rows = transactions(spark, *chain, chain[5], transfer(50, 200, 23), transfer(100, 0, 60))
-    critical = local_table(spark, [{"user_id": "a0", "since": MONDAY}], layout(user_id=TEXT, since=TIME))
+    critical = spark.range(1).select(F.lit("a0").alias("user_id"), F.lit(MONDAY).alias("since"))
     exposed = {row["account_id"]: row for row in as_dicts(graph.exposed_accounts(rows, critical))}
     assert set(exposed) == {f"a{no}" for no in range(101)}
     assert tuple(exposed["a0"].values()) == ("a0", MONDAY, True, 1)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from riskweir.jobs.audit import audit_requests, merge_delivery
 from riskweir.schemas import LONG, layout
-from riskweir.sources import commits, storage
+from riskweir.sources import storage
 from riskweir.sources.audit import AuditTable
 from riskweir.sources.commits import CommitTable
 from riskweir.sources.tables import read_table
-from tests.samples import HOUR, MINUTE, MONDAY, as_dicts, transactions
+from tests.comparison import assert_same_rows
+from tests.samples import HOUR, MINUTE, MONDAY, transactions
 
 PAIRS = layout(key=LONG, value=LONG)
 
@@ -31,12 +32,12 @@ def test_an_unfinished_write_is_invisible_and_does_not_block_the_next(spark, tmp
     assert table.read().collect() == [(1, 2)] and table.has("batch/1")
 
 
-def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(commits, "COMPACT_AFTER", 2)
+def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
     table = CommitTable(spark, str(tmp_path), PAIRS, keys=["key"])
     for no in range(4):
+        table.compact(beyond=2)
         table.add(pairs(spark, {None: no, no: no}), f"batch {no}")
-    assert as_dicts(table.read(), "key") == as_dicts(pairs(spark, {0: 0, 1: 1, 2: 2, 3: 3, None: 3}))
+    assert_same_rows(table.read(), pairs(spark, {0: 0, 1: 1, 2: 2, 3: 3, None: 3}))
     assert len(table.current()) == 2 and table.has("batch 0")
 
 
@@ -63,8 +64,8 @@ def test_a_late_delivery_revises_only_the_rows_that_it_affects(spark, tmp_path):
     audit = AuditTable(spark, str(tmp_path))
     for _ in range(2):
         merge_delivery(audit, delivery(10, -10), None)
-    assert len(audit.commits()) == 2
-    written = spark.read.parquet(audit.commits()[1].path)
+    revision, _ = audit.commits()
+    written = spark.read.parquet(revision.path)
     assert sorted(row.tx_id for row in written.collect()) == [1, 2, 3, 10]
     (revised,) = audit.lookup([2, 99]).collect()
     assert (revised.first_recent_tx_count, revised.first_status) == (2, "APPROVED")

@@ -26,9 +26,8 @@ def deliver(spark, tmp_path, saved_forests):
     def run(start, *rows, checkpoint="checkpoint"):
         transactions(spark, *rows).write.mode("append").parquet(f"{tmp_path}/inbox")
         stream = watch_folder(spark, f"{tmp_path}/inbox", TRANSACTION)
-        queries = start(stream, saved_forests, f"{tmp_path}/out", StreamRun(f"{tmp_path}/{checkpoint}"))
-        wait_for(queries)
-        return queries[0]
+        resumed = StreamRun(f"{tmp_path}/{checkpoint}")
+        wait_for(start(stream, saved_forests, f"{tmp_path}/out", resumed))
 
     return run
 
@@ -60,15 +59,16 @@ def test_a_replayed_batch_is_written_once(spark, tmp_path, deliver, start, table
     shutil.copytree(tmp_path / "checkpoint", tmp_path / "crashed", ignore=without_commits)
     deliver(start, checkpoint="crashed")
     deliver(start, {}, checkpoint="crashed")
-    assert sorted(row.tx_count for row in table(spark, f"{tmp_path}/out").read().collect()) == counts
+    stored = table(spark, f"{tmp_path}/out").read()
+    assert sorted(row.tx_count for row in stored.collect()) == counts
 
 
 def test_bounded_windows_release_state_and_set_wrong_clocks_aside(spark, tmp_path, deliver):
     future = {"created_at": MONDAY + 9_000 * HOUR, "received_at": MONDAY}
     deliver(windows.start_bounded_windows, {"created_at": MONDAY}, future)
     late = {"created_at": MONDAY, "received_at": MONDAY + 10 * HOUR}
-    query = deliver(windows.start_bounded_windows, {}, late)
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 12
+    deliver(windows.start_bounded_windows, {}, late)
+    assert spark.read.format("statestore").load(f"{tmp_path}/checkpoint/windows").count() == 12
     assert windows.window_table(spark, f"{tmp_path}/out/windows").read().count() == 24
     reasons = spark.read.parquet(f"{tmp_path}/out/quarantine").select("reason").collect()
     assert sorted(reasons) == [("future",), ("late",)]
@@ -100,10 +100,11 @@ def test_each_request_reaches_exactly_one_output(spark, odd_tables, saved_forest
 
 def test_arriving_files_are_loaded_once(spark, tmp_path):
     (tmp_path / "files").mkdir()
+    run = StreamRun(f"{tmp_path}/checkpoint")
     for name, content in (("a.csv", "amount\n1\n2"), ("b.json", "[{"), ("c.txt", "note")):
         (tmp_path / "files" / name).write_text(content)
         files = files_as_uploads(spark, f"{tmp_path}/files", streaming=True)
-        wait_for(intake.start_upload_loading(files, f"{tmp_path}/out", StreamRun(f"{tmp_path}/run")))
+        wait_for(intake.start_upload_loading(files, f"{tmp_path}/out", run))
     report = file_report(intake.upload_content(spark, f"{tmp_path}/out"))
     found = dict(report.select("status", "n_rows").collect())
     assert found == {"loaded": 2, "unreadable": 0, "unsupported": 0}

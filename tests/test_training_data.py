@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskweir.jobs.retraining import write_holdout
 from riskweir.models.starter import PROFILES, starter_rows
 from riskweir.operators.training_sets import HOLDOUT, THREE_WAY, choose_training_set, with_split
 from riskweir.plans import training_data
@@ -22,7 +23,8 @@ def assert_share(hits, share, deviations):
 
 
 @pytest.mark.parametrize(
-    "feedback_rows, source, rows", [(0, "starter", 50), (999, "both", 1_049), (1_000, "feedback", 1_000)]
+    "feedback_rows, source, rows",
+    [(0, "starter", 50), (999, "both", 1_049), (1_000, "feedback", 1_000)],
 )
 def test_the_starter_data_fills_in_while_feedback_is_scarce(spark, feedback_rows, source, rows):
     chosen = choose_training_set(starter_rows(spark, feedback_rows), starter_rows(spark, 50))
@@ -38,7 +40,8 @@ def test_missing_empty_and_partitioned_feedback_folders(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "query, shares", [(training_data.holdout_split, HOLDOUT), (training_data.stratified_split, THREE_WAY)]
+    "query, shares",
+    [(training_data.holdout_split, HOLDOUT), (training_data.stratified_split, THREE_WAY)],
 )
 def test_splits_keep_their_shares_in_every_group(spark, medium_tables, query, shares):
     split = query(spark, medium_tables)
@@ -46,12 +49,18 @@ def test_splits_keep_their_shares_in_every_group(spark, medium_tables, query, sh
     assert_same_rows(split, with_split(shuffled, shares))
     rows = split.toArrow().to_pandas()
     groups = [rows, rows[rows.user_id == rows.user_id.mode()[0]]]
-    groups += [group for key in (rows.label, rows.created_at.dt.date) for _, group in rows.groupby(key)]
+    for key in (rows.label, rows.created_at.dt.date):
+        groups += [group for _, group in rows.groupby(key)]
     for group in groups:
         for name, share in shares.items():
             assert_share(group.split == name, share, 2)
 
 
+def test_the_holdout_reports_the_size_of_both_sides(spark, tmp_path):
+    sizes = write_holdout(starter_rows(spark, 100), f"{tmp_path}/split")
+    assert sizes == dict(spark.read.parquet(f"{tmp_path}/split").groupBy("split").count().collect())
+
+
 def test_one_label_in_twenty_moves_to_another_class(spark, medium_tables):
     rows = training_data.noisy_rule_labels(spark, medium_tables).toArrow().to_pandas()
     decided = run_sql(medium_tables, RULES_ONLY_DECISIONS).to_pandas()

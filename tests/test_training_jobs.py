@@ -52,7 +52,8 @@ def test_only_the_first_start_trains(spark, small_tables):
 
 def test_one_shot_training(spark, small_tables):
     scored = models.one_shot_forest_training(spark, small_tables).toArrow()
-    assert_same_rows(scored.select(LABELLED.names), read_table(spark, small_tables, "feedback_txns"))
+    given = read_table(spark, small_tables, "feedback_txns")
+    assert_same_rows(scored.select(LABELLED.names), given)
     assert_predicts_likeliest(scored.to_pandas())
     assert f1_of_rows(scored.to_pandas()) >= 0.85
 
@@ -68,7 +69,8 @@ def test_weighted_training(spark, medium_tables):
     rows = models.weighted_forest_training(spark, medium_tables).toArrow().to_pandas()
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     assert train.created_at.max() < models.TEST_FROM <= test.created_at.min()
-    assert np.allclose(train.groupby("label").weight.sum(), len(train) / 3) and test.weight.isna().all()
+    assert np.allclose(train.groupby("label").weight.sum(), len(train) / 3)
+    assert test.weight.isna().all()
     assert (test.label == test.prediction).groupby(test.label).mean().mean() >= 0.85
 
 
@@ -122,7 +124,8 @@ def test_the_whole_cycle(spark, small_tables):
     expected = len(run_sql(small_tables, STREAM_FEEDBACK_SINK))
     assert cycle.feedback_rows == cycle.rows_after_restart == sum(cycle.label_counts) == expected
     assert cycle.retrain_rows == expected + len(read_rows(small_tables, "starter_txns"))
-    assert cycle.source == "both" and cycle.replaced and min(cycle.first_f1, cycle.second_f1) >= 0.85
+    assert cycle.source == "both" and cycle.replaced
+    assert min(cycle.first_f1, cycle.second_f1) >= 0.85
 
 
 def test_network_training(spark, small_tables):

@@ -15,7 +15,7 @@ from riskweir.plans.intake_sql import VALIDATE_REQUESTS
 from riskweir.schemas import FIELDS, UPLOAD
 from riskweir.sources.storage import local_table
 from riskweir.sources.topic import FolderTopic
-from riskweir.sources.uploads import file_report, files_as_uploads, loaded_rows, open_uploads, screen
+from riskweir.sources.uploads import loaded_rows, open_uploads, read_csv_export, read_files, screen
 from tests import samples
 from tests.comparison import assert_same_rows, run_sql
 from tests.samples import HOUR, MONDAY, as_dicts, read_rows, text_row, workbook
@@ -103,7 +103,7 @@ def test_each_file_is_reported_and_damage_stays_within_it(spark, tmp_path):
         ("a.csv", b"user_id\nu1\nu2,\n", "unreadable", 0),
         ("a.json", b"[{}]", "loaded", 1),
         ("a.json", b" [ ]\n", "loaded", 0),
-        *[("a.json", text, "unreadable", 0) for text in (b"", b"{}", b"[{},", b"[{}][{}]", b"null")],
+        *[("a.json", bad, "unreadable", 0) for bad in (b"", b"{}", b"[{},", b"[{}][{}]", b"null")],
         ("a.xlsx", workbook(SHEET), "loaded", 1),
         ("a.xlsx", workbook(""), "loaded", 0),
         ("a.xlsx", workbook(SHEET)[:-30], "unreadable", 0),
@@ -125,8 +125,15 @@ def test_files_are_read_in_place(spark, tmp_path):
     (tmp_path / "till 1").mkdir()
     (tmp_path / "till 1" / "día.CSV").write_bytes(b"amount\n1\n2\n")
     (tmp_path / "b.xlsx").write_bytes(workbook(SHEET))
-    report = as_dicts(file_report(open_uploads(files_as_uploads(spark, str(tmp_path)))), "n_rows")
-    assert [(row["file_format"], row["n_rows"]) for row in report] == [("xlsx", 1), ("csv", 2)]
+    formats = sorted(row.file_format for row in read_files(spark, str(tmp_path)).collect())
+    assert formats == ["csv", "csv", "xlsx"]
+
+
+def test_a_split_export_reads_like_an_upload(spark, tmp_path):
+    lines = ["note,created_at,amount,user_id", 'C:\\,2025-03-03T10:00:00Z,1e3," a,""b"""', ",x,2d,"]
+    (tmp_path / "export.csv").write_text("\n".join(lines))
+    as_upload = read_files(spark, str(tmp_path)).select(*FIELDS)
+    assert_same_rows(read_csv_export(spark, str(tmp_path)), as_upload)
 
 
 @pytest.fixture(scope="module")
@@ -206,11 +213,11 @@ def test_file_rows_are_scored_like_a_table(spark, medium_tables, loaded, tmp_pat
 
 
 def test_file_rows_are_validated_like_requests(spark, medium_tables, loaded, tmp_path):
-    requests = [
-        {"request_id": no, **{name: None if row[name] is None else str(row[name]) for name in FIELDS}}
-        for no, row in enumerate(loaded)
-    ]
+    texts = [{name: str(row[name]) for name in FIELDS if row[name] is not None} for row in loaded]
+    requests = [{"request_id": no, **row} for no, row in enumerate(texts)]
     checked = run_sql(samples.write_tables(tmp_path, api_requests=requests), VALIDATE_REQUESTS)
-    expected = Counter((loaded[r["request_id"]]["upload_id"], r["errors"]) for r in checked.to_pylist())
+    expected = Counter(
+        (loaded[row["request_id"]]["upload_id"], row["errors"]) for row in checked.to_pylist()
+    )
     found = intake.validate_upload_rows(spark, medium_tables).collect()
     assert {(upload_id, errors): count for upload_id, errors, count in found} == expected
