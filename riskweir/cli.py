@@ -48,6 +48,14 @@ TRANSACTION_JOBS = {
     "changelog": window_streams.start_changelog,
     "users": window_streams.start_current_risk,
 }
+COMMIT_TABLES = {
+    "audit": AuditTable,
+    "windows": window_streams.window_table,
+    "changelog": window_streams.changelog_table,
+    "users": window_streams.current_risk_table,
+    "monitor": scoring_streams.label_hours,
+    "requests": intake_streams.request_hours,
+}
 
 
 def publish_requests(spark: SparkSession, requests: str, quarantine: str, topic=None) -> None:
@@ -201,6 +209,11 @@ def stream_files(
     wait_for(intake_streams.start_upload_loading(stream, output, run))
 
 
+def compact(spark: SparkSession, kind: str, table: str) -> None:
+    """Rewrite a table of many commits as one. Its writer must not be running."""
+    COMMIT_TABLES[kind](spark, table).compact()
+
+
 def query(spark: SparkSession, name: str, tables: str, output=None) -> None:
     """Run a named query over a folder of tables."""
     _deliver(QUERIES[name](spark, tables), output)
@@ -226,6 +239,7 @@ COMMANDS = (
     stream_transactions,
     stream_requests,
     stream_files,
+    compact,
     query,
 )
 
@@ -241,6 +255,7 @@ OPTIONS = {
     "from_start": {"action": "store_true", "help": "begin at the earliest message, not the latest"},
     "interval": {"help": "keep running at this pace, such as '1 minute'; else catch up once"},
     "job": {"choices": TRANSACTION_JOBS, "help": "what to maintain"},
+    "kind": {"choices": COMMIT_TABLES, "help": "what the table holds"},
     "min_f1": {"type": float, "help": "weighted F1 that a model needs (default: %(default)s)"},
     "model": {"help": "model store, node table or saved MLlib pipeline"},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -255,6 +270,7 @@ OPTIONS = {
     "seed": {"type": int, "help": "seed of the draws (default: %(default)s)"},
     "starter": {"help": "Parquet location of the starter table"},
     "store": {"help": "folder of the model store"},
+    "table": {"help": "folder of the table"},
     "tables": {"help": "folder holding <table>.parquet"},
     "topic": {"help": f"kafka://brokers/name or a folder (default: brokers in {BROKERS_VARIABLE})"},
     "topic_job": {"choices": TOPIC_JOBS, "help": "what to maintain (default: %(default)s)"},

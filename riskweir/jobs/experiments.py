@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType
 from riskweir.functions.metrics import label_counts
 from riskweir.models.forest_training import STANDARD_FOREST, ForestSettings, fit_forest
 from riskweir.operators.model_reports import evaluate
+from riskweir.operators.projection import aggregate_rows
 from riskweir.operators.scoring import scorable, with_model_score, with_output_of_each
 from riskweir.operators.training_sets import choose_training_set, with_split
 from riskweir.schemas import DOUBLE, FLAG, INT, LONG, TEXT, TIME, layout
@@ -123,7 +124,7 @@ def self_training(
         )
         for number, name in enumerate(names)
     ]
-    return labelled.agg(F.array(*summaries).alias("generations")).select(F.inline("generations"))
+    return aggregate_rows(labelled, summaries)
 
 
 def _side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> list:

@@ -92,8 +92,8 @@ class Forest:
 
 def read_forests(nodes: DataFrame, newest: int | None = None) -> list[Forest]:
     """The forests of a node table in ascending version order: all, or only the ``newest`` few."""
-    sizes = sorted(nodes.groupBy("model_version").count().collect())
-    sizes = dict(sizes[-newest:] if newest else sizes)
+    versions = nodes.groupBy("model_version").count().orderBy(F.desc("model_version"))
+    sizes = dict(reversed(versions.take(newest or MAX_NODES + 1)))
     if sum(sizes.values()) > MAX_NODES:
         raise ValueError(f"{len(sizes)} forest(s) have more than {MAX_NODES} nodes between them")
     table = nodes.where(F.col("model_version").isin(list(sizes))).toArrow()

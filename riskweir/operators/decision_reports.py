@@ -11,9 +11,17 @@ from pyspark.sql import functions as F
 
 from riskweir.functions.features import is_external
 from riskweir.functions.metrics import ratio
-from riskweir.functions.rules import risk_level, status_of_label, status_of_level
+from riskweir.functions.rules import (
+    blend,
+    capped,
+    risk_level,
+    rule_points,
+    status_of_label,
+    status_of_level,
+)
 from riskweir.functions.text import normal_currency
 from riskweir.functions.times import MICROS, delay_micros, utc_date
+from riskweir.operators.projection import aggregate_rows
 from riskweir.operators.skew import number_rows, sum_before
 from riskweir.operators.user_reports import SCORE_DECIMALS
 from riskweir.policy import STANDARD, Policy
@@ -110,6 +118,26 @@ def verdict_agreement(decided: DataFrame, policy: Policy = STANDARD) -> DataFram
     )
 
 
+def rule_contributions(decided: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """Per rule: how often it fires, and how many alerts and blocks there would be fewer without it.
+
+    The transactions must have been decided with a model.
+    """
+    per_rule = []
+    for rule in [*rule_points(policy), "score_frequency"]:
+        others = capped(F.col("map_score") + F.col("score_frequency") - F.col(rule), policy)
+        score = blend(others, F.col("ml_score"), policy)
+        per_rule.append(
+            F.struct(
+                F.lit(rule).alias("rule"),
+                F.count_if(F.col(rule) > 0).alias("fired"),
+                F.count_if(F.col("alert") & (score < policy.medium_from)).alias("alerts_lost"),
+                F.count_if(F.col("blocked") & (score < policy.critical_from)).alias("blocks_lost"),
+            )
+        )
+    return aggregate_rows(decided, per_rule)
+
+
 def lateness(decided: DataFrame, limits: Sequence[int] = LATENESS_LIMITS_MINUTES) -> DataFrame:
     """Per limit in minutes: the transactions, users and alerts that arrived later than it."""
     per_user, per_limit = [F.count("*").alias("made")], []
@@ -128,4 +156,4 @@ def lateness(decided: DataFrame, limits: Sequence[int] = LATENESS_LIMITS_MINUTES
             )
         )
     users = decided.groupBy("user_id").agg(*per_user)
-    return users.agg(F.array(*per_limit).alias("limits")).select(F.inline("limits"))
+    return aggregate_rows(users, per_limit)

@@ -16,7 +16,8 @@ from riskweir.operators.skew import Cuts, join_on
 
 # Cuts per axis. It bounds the grid's cells, which are summed in one group per key.
 GRID_CUTS = 1_024
-POINTS_PER_TASK = 500_000
+# Small groups are solved many at a time, in bundles of about this many points.
+BUNDLE_POINTS = 50_000
 
 
 def sum_dominated(points: DataFrame, key: str) -> DataFrame:
@@ -26,12 +27,12 @@ def sum_dominated(points: DataFrame, key: str) -> DataFrame:
     totals add up to its sum.
     """
     cores = points.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, 2 * points.count() // POINTS_PER_TASK)
+    bundles = max(4 * cores, points.count() // BUNDLE_POINTS)
     across, upwards = [F.col("x")], [F.col("y"), F.col("id")]
     columns = Cuts.find(points, [key], across, GRID_CUTS)
     if not columns.points:
         whole = points.withColumn("strip", F.lit(0))
-        return _sum_in_strips(whole, key, tasks).select("id", "weight", "total")
+        return _sum_in_strips(whole, key, bundles).select("id", "weight", "total")
 
     column, row = F.col("column"), F.col("row")
     placed = columns.with_piece(points, "column", across)
@@ -41,11 +42,11 @@ def sum_dominated(points: DataFrame, key: str) -> DataFrame:
     # Points on a cut share their x, so none of them precedes another.
     own_column = _strips(placed.where(column % 2 == 0), key, strip=column, x=F.col("x"))
     own_row = _strips(heavy, key, strip=-1 - row, x=column)
-    near = _sum_in_strips(own_column.unionByName(own_row), key, tasks)
+    near = _sum_in_strips(own_column.unionByName(own_row), key, bundles)
 
     cells = heavy.groupBy(key, "column", "row").agg(F.sum("weight").alias("weight"))
     cells = cells.withColumns({"strip": F.lit(0), "x": column, "y": row, "id": F.lit(0)})
-    lower_left = _sum_in_strips(cells, key, tasks).select(key, "column", "row", "total")
+    lower_left = _sum_in_strips(cells, key, bundles).select(key, "column", "row", "total")
     far = join_on(heavy, lower_left, [key, "column", "row"], "inner")
     return near.select("id", "weight", "total").unionByName(far.select("id", "weight", "total"))
 
@@ -54,7 +55,7 @@ def _strips(points: DataFrame, key: str, strip: Column, x: Column) -> DataFrame:
     return points.select(key, strip.alias("strip"), x.cast("long").alias("x"), "y", "id", "weight")
 
 
-def _sum_in_strips(points: DataFrame, key: str, tasks: int) -> DataFrame:
+def _sum_in_strips(points: DataFrame, key: str, bundles: int) -> DataFrame:
     """The points whose ``total`` within their key and ``strip`` is not 0."""
 
     def solve(table: pa.Table) -> pa.Table:
@@ -67,7 +68,7 @@ def _sum_in_strips(points: DataFrame, key: str, tasks: int) -> DataFrame:
         total = _sum_lower_left(_dense_rank(group, x), _dense_rank(-group, y, ids), weight)
         return table.append_column("total", pa.array(total)).filter(total != 0)
 
-    bundled = points.withColumn("bundle", F.pmod(F.xxhash64(key, "strip"), F.lit(tasks)))
+    bundled = points.withColumn("bundle", F.pmod(F.xxhash64(key, "strip"), F.lit(bundles)))
     schema = StructType(list(bundled.schema)).add("total", "long")
     return bundled.groupBy("bundle").applyInArrow(solve, schema)
 

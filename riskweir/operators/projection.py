@@ -1,6 +1,6 @@
-"""Helpers for adding and naming columns."""
+"""Helpers for adding, naming and aggregating columns."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,3 +19,8 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     """
     kept = [name for name in rows.columns if name not in columns]
     return rows.select(*kept, F.inline(F.array(F.struct(*named(columns)))))
+
+
+def aggregate_rows(rows: DataFrame, structs: Sequence[Column]) -> DataFrame:
+    """One row per struct of aggregates, all from a single pass, and even if there are no rows."""
+    return rows.agg(F.array(*structs).alias("_rows")).select(F.inline("_rows"))

@@ -103,6 +103,11 @@ def rules_model_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return decision_reports.verdict_agreement(inputs.decided_with_model(spark, folder))
 
 
+def rule_contributions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which alerts and blocks hang on each single rule, before one is weakened or retired."""
+    return decision_reports.rule_contributions(inputs.decided_with_model(spark, folder))
+
+
 def arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """What each limit on lateness would cost in transactions and alerts."""
     return decision_reports.lateness(inputs.decided_by_rules(spark, folder))

@@ -108,6 +108,24 @@ SELECT {status("rules_score")} AS rules_status,
 FROM decided GROUP BY ALL
 """
 
+RULE_CONTRIBUTIONS = f"""
+WITH RECURSIVE {DECIDED_WITH_MODEL},
+per_rule AS (
+    UNPIVOT (SELECT *, map_score + score_frequency AS all_points FROM decided)
+    ON high_amount, round_sus, struct_sus, external_transfer, score_frequency
+    INTO NAME rule VALUE points
+),
+rules AS (
+    SELECT unnest(['high_amount', 'round_sus', 'struct_sus', 'external_transfer',
+                   'score_frequency']) AS rule
+),
+rescored AS (SELECT *, (least(all_points - points, 100) + ml_score) / 2 AS score FROM per_rule)
+SELECT rule, count(*) FILTER (points > 0) AS fired,
+       count(*) FILTER (alert AND score < 26) AS alerts_lost,
+       count(*) FILTER (blocked AND score < 76) AS blocks_lost
+FROM rules LEFT JOIN rescored USING (rule) GROUP BY rule
+"""
+
 ARRIVAL_LATENESS = f"""
 WITH {DECIDED_BY_RULES},
 limits AS (SELECT unnest([1, 5, 15, 60, 360, 1440, 10080]) AS limit_minutes)

@@ -181,6 +181,11 @@ def network_training(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def network_test_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Where a freshly trained network errs on the test rows, class by class."""
+    return train_network(read_table(spark, folder, "txns"), _new_store(spark).path).report()
+
+
 def network_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """Decide and audit every transaction on the rules and a freshly trained network."""
     store, audit = _new_store(spark), AuditTable(spark, work_folder(spark, "audit"))

@@ -11,10 +11,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskweir.operators.skew import partitioned_by
 from riskweir.sources import storage
 
 MARKERS = "_commits"
@@ -90,8 +91,8 @@ class CommitTable(CommitFolder):
         with_commit = StructType(list(self.schema)).add("commit", "long")
         rows = self.spark.read.schema(with_commit).option("basePath", self.path).parquet(*paths)
         if self.keys and len(paths) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("commit"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+            newest = F.max("commit").over(partitioned_by(*self.keys))
+            rows = rows.withColumn("_newest", newest).where("commit = _newest")
         return rows.select(*self.schema.names)
 
     def add(self, rows: DataFrame, label: str) -> None:

@@ -135,6 +135,14 @@ def test_network_training(spark, small_tables):
     assert f1_of_rows(test) >= max(0.72, f1_of_rows(test.assign(prediction=test.label.mode()[0])))
 
 
+def test_network_test_report(spark, small_tables):
+    report = models.network_test_report(spark, small_tables).toArrow().to_pandas()
+    counts = report[["as_approved", "as_flagged", "as_blocked"]].to_numpy()
+    assert list(report.label) == [0, 1, 2] and (counts.sum(axis=1) == report.support).all()
+    weighted_f1 = np.average(report.class_f1, weights=report.support)
+    assert 0.72 <= weighted_f1 == pytest.approx(f1_of_counts(counts))
+
+
 def test_network_decisions(spark, small_tables):
     found = models.network_decisions(spark, small_tables).toArrow().sort_by("tx_id")
     by_rules = run_sql(small_tables, decisions_sql.RULES_ONLY_DECISIONS).sort_by("tx_id")
