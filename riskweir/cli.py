@@ -247,7 +247,7 @@ COMMANDS = (
 OPTIONS = {
     "audit_table": {"help": "folder of the audit table"},
     "checkpoint": {"help": "folder from which the stream resumes"},
-    "console": {"action": "store_true", "help": "also print changed user windows"},
+    "console": {"action": "store_true", "help": "also print the riskiest changed user windows"},
     "csv": {"help": "CSV file, or folder of CSV files with one header"},
     "evaluate": {"action": "store_true", "help": "print the quality per class on the test rows"},
     "feedback": {"help": "Parquet location of labelled transactions"},

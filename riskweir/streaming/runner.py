@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskweir.sources.commits import CommitTable
@@ -29,10 +29,13 @@ class StreamRun:
         writer = rows.writeStream.format("parquet").option("path", folder)
         return self.start(name, writer.partitionBy(*partition_by))
 
-    def show(self, name: str, rows: DataFrame) -> StreamingQuery:
-        """Print the first of each batch's changed rows, with their values in full."""
-        writer = rows.writeStream.format("console").option("truncate", False)
-        return self.start(name, writer.outputMode("update"))
+    def show(self, name: str, rows: DataFrame, order: Column) -> StreamingQuery:
+        """Print the first of each batch's changed rows. The console sink would collect them all."""
+
+        def print_first(batch: DataFrame, _: int) -> None:
+            batch.orderBy(order).show(truncate=False)
+
+        return self.start(name, rows.writeStream.outputMode("update").foreachBatch(print_first))
 
     def commit(
         self,

@@ -48,9 +48,10 @@ def start_risk_scoring(
 def start_console(
     messages: DataFrame, models: str, run: StreamRun, policy: Policy = STANDARD
 ) -> list[StreamingQuery]:
-    """Print changed user windows after each batch, for watching the topic by eye."""
+    """Print the riskiest user windows that each batch changed, for watching the topic by eye."""
     scored = score(decode_messages(messages), live_forest(messages.sparkSession, models), policy)
-    return [run.show("console", running_user_windows(scored, policy).select(*USER_WINDOW.names))]
+    windows = running_user_windows(scored, policy).select(*USER_WINDOW.names)
+    return [run.show("console", windows, F.desc("total_score"))]
 
 
 def start_feedback(

@@ -45,6 +45,14 @@ def test_the_main_job_skips_the_backlog_and_counts_late_messages(spark, tmp_path
     assert {path.name for path in tmp_path.glob("feedback/hour=*")} == {"hour=10", "hour=20"}
 
 
+def test_the_console_shows_changed_windows(spark, tmp_path, saved_forests, capsys):
+    topic, run = FolderTopic(f"{tmp_path}/topic"), StreamRun(f"{tmp_path}/checkpoint")
+    for level in ("HIGH", "CRITICAL"):
+        topic.publish(encode_messages(transactions(spark, {"amount": 20_000.0})))
+        wait_for(scoring.start_console(topic.subscribe(spark), saved_forests, run))
+        assert capsys.readouterr().out.count(level) == 12
+
+
 @pytest.mark.parametrize(
     "start, table, counts",
     [
