@@ -19,7 +19,7 @@ from riskweir.schemas import LONG, TEXT, layout
 from riskweir.sources.storage import local_table, materialize_measured
 
 # A key is heavy from about 32,000 rows, and its pieces hold about 8,000. Once that would take more
-# than MAX_CUTS cuts, both sizes grow with the table.
+# than MAX_CUTS cuts, pieces grow with the table, and every key that exceeds one piece is heavy.
 SAMPLE_RATE = 1 / 1024
 HEAVY_SAMPLES = 32
 SAMPLES_PER_PIECE = 8
@@ -62,10 +62,10 @@ class Cuts:
             .orderBy(F.rand(0))
             .take(limit * SAMPLES_PER_PIECE)
         )
-        points = {}
+        points, is_thinned = {}, len(sample) == limit * SAMPLES_PER_PIECE
         for hashed, group in groupby(sorted(sample), key=lambda row: row[0]):
             drawn = [row[1:] for row in group]
-            if len(drawn) >= HEAVY_SAMPLES:
+            if len(drawn) > (SAMPLES_PER_PIECE if is_thinned else HEAVY_SAMPLES):
                 points[hashed] = sorted(set(drawn[SAMPLES_PER_PIECE::SAMPLES_PER_PIECE]))
         return cls(keys, points)
 

@@ -18,6 +18,8 @@ SQL_SETTINGS = {
 }
 
 LOCAL_SETTINGS = {
+    # These shuffles compress well and expand again, so small ones are still worth several cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Otherwise every restart of a stream compiles its code and starts its Python workers anew.
     "spark.sql.artifact.isolation.enabled": "false",
     # On local disks the default manager starts several shell commands for every file it renames.

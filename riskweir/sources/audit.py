@@ -25,6 +25,8 @@ AUDIT = layout(
 
 # With more dates than this, listing them costs more than skipping the others saves.
 MAX_LISTED_DATES = 1_000
+# Most of a delivery has one date. It is written in this many parts, which Spark splits if large.
+PARTS_PER_DATE = 4
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,9 @@ class AuditTable(CommitTable):
 
     def _write(self, rows: DataFrame, path: str) -> None:
         (
-            rows.hint("rebalance", "tx_date")
+            rows.withColumn("part", F.pmod(F.xxhash64("tx_id"), F.lit(PARTS_PER_DATE)))
+            .hint("rebalance", "tx_date", "part")
+            .drop("part")
             .sortWithinPartitions("tx_date", "user_id", "created_at")
             .write.option("parquet.bloom.filter.enabled#tx_id", "true")
             .option("parquet.bloom.filter.adaptive.enabled", "true")
