@@ -1,14 +1,12 @@
 """Studies that decide how forests should be trained. None of them touches the live model."""
 
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
 from itertools import product
 from statistics import fmean
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -19,11 +17,9 @@ from riskweir.operators.projection import aggregate_rows
 from riskweir.operators.scoring import scorable, with_model_score, with_output_of_each
 from riskweir.operators.training_sets import choose_training_set, with_split
 from riskweir.schemas import DOUBLE, FLAG, INT, LONG, TEXT, TIME, layout
+from riskweir.session import side_by_side
 from riskweir.sources.storage import local_table
 
-# One fit is a chain of small jobs, so a few side by side use a cluster better.
-CONCURRENT_FITS = 3
-
 _SEARCH = layout(
     num_trees=INT,
     max_depth=INT,
@@ -58,7 +54,7 @@ def search_forest_sizes(
         candidates = {str(size): forest.cut_back(*size) for size in sizes}
         return evaluate(rows.where(F.col("split") == fold), candidates).collect()
 
-    by_size = zip(*_side_by_side(labelled.sparkSession, validate, range(folds)))
+    by_size = zip(*side_by_side(labelled.sparkSession, validate, range(folds)))
     results = [
         {
             "num_trees": trees,
@@ -92,7 +88,7 @@ def backtest(
         return {"cutoff": cutoff, "source": source, **sizes, **measured.asDict()}
 
     spark = feedback.sparkSession
-    return local_table(spark, _side_by_side(spark, replay, cutoffs), _BACKTEST)
+    return local_table(spark, side_by_side(spark, replay, cutoffs), _BACKTEST)
 
 
 def self_training(
@@ -125,9 +121,3 @@ def self_training(
         for number, name in enumerate(names)
     ]
     return aggregate_rows(labelled, summaries)
-
-
-def _side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> list:
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in started]

@@ -8,6 +8,7 @@ on the weighted counts. Every row takes part, but the fit's cost stops growing w
 import sys
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import reduce
 
 import numpy as np
 from pyspark.ml.classification import RandomForestClassifier
@@ -20,6 +21,7 @@ from riskweir.functions.features import amount_bin, derived_features, type_code
 from riskweir.models.forest import FEATURES, LEAF, MAX_NODES, Forest
 from riskweir.operators.training_sets import type_counts
 from riskweir.schemas import LABELS
+from riskweir.session import side_by_side
 from riskweir.sources import storage
 
 # Amounts are first counted in buckets this many to a factor of e; bin edges fall between buckets.
@@ -27,8 +29,10 @@ BUCKETS_PER_LOG_UNIT = 128
 # Equal rows enter the fit as up to this many weighted parts, so that a tree's bootstrap sample
 # varies their weight instead of keeping or losing them all at once.
 BOOTSTRAP_PARTS = 4
-# MLlib seeds its bootstrap per partition. A fixed layout gives the same forest on any cluster.
-FIT_PARTITIONS = 8
+# Every task of a fit handles every node of its trees, so on few points it pays to fit groups of
+# trees side by side. Bootstraps are seeded per partition, so fixed numbers give a fixed forest.
+TREE_GROUPS = 4
+FIT_PARTITIONS = 2
 
 
 @dataclass(frozen=True)
@@ -59,26 +63,18 @@ def fit_forest(
     commonest = type_counts(counts, F.sum("n_rows")).orderBy(F.desc("n_rows"), "transaction_type")
     # MLlib refuses more categories than rows, and the unnamed types are one of them.
     types = tuple(name for name, _ in commonest.take(min(settings.named_types, rows - 1)))
-    classifier = RandomForestClassifier(
-        numTrees=settings.trees,
-        maxDepth=settings.depth,
-        seed=settings.seed,
-        maxBins=max(settings.amount_bins, len(types) + 1, 24),
-        weightCol="weight",
-    )
-    spark = labelled.sparkSession
-    saved = f"{storage.work_folder(spark, 'forest')}/model"
-    classifier.fit(_weighted_points(counts, edges, types)).save(saved)
+    saved_nodes = _grow_trees(_weighted_points(counts, edges, types), len(types) + 1, settings)
     # MLlib splits halfway between bin numbers; that stands for the edge between those bins.
     edge = F.get(F.lit(edges).cast("array<double>"), F.floor("split_value").cast("int"))
-    return _read_mllib_forest(spark, saved, new_version(), types, edge)
+    return _from_mllib(saved_nodes, new_version(), types, edge)
 
 
 def import_pipeline(spark: SparkSession, path: str, version: str | None = None) -> Forest:
     """Read a saved MLlib pipeline of type indexer, assembler and forest over the four features."""
     forest, _, indexer = (f"{path}/stages/{s}" for s in storage.last_names(spark, f"{path}/stages"))
     (types,) = spark.read.parquet(f"{indexer}/data").first()["labelsArray"]
-    return _read_mllib_forest(spark, forest, version or new_version(), types, F.col("split_value"))
+    saved_nodes = spark.read.parquet(f"{forest}/data")
+    return _from_mllib(saved_nodes, version or new_version(), types, F.col("split_value"))
 
 
 def _count_rows(labelled: DataFrame, weight: Column) -> tuple[DataFrame, int]:
@@ -120,9 +116,9 @@ def _weighted_points(counts: DataFrame, edges: list[float], types: tuple[str, ..
     category = type_code(types).cast("double")
     binned = counts.withColumns({"amount": amount_bin(edges), "transaction_type": category})
     cells = (
-        binned.repartition(FIT_PARTITIONS, *FEATURES)
-        .groupBy(*FEATURES, "label")
+        binned.groupBy(*FEATURES, "label")
         .agg(F.sum("n_rows").alias("n_rows"), F.sum("weight").alias("weight"))
+        .repartition(FIT_PARTITIONS, *FEATURES)
         .sortWithinPartitions(*FEATURES, "label")
     )
     parts = F.least("n_rows", F.lit(BOOTSTRAP_PARTS)).cast("int")
@@ -132,11 +128,36 @@ def _weighted_points(counts: DataFrame, edges: list[float], types: tuple[str, ..
     return assembler.transform(points.withMetadata("transaction_type", categories))
 
 
-def _read_mllib_forest(
-    spark: SparkSession, path: str, version: str, types: tuple[str, ...], amount_threshold: Column
+def _grow_trees(points: DataFrame, categories: int, settings: ForestSettings) -> DataFrame:
+    """The nodes of all trees. MLlib shows them to Python only in its saved form."""
+    spark, groups = points.sparkSession, min(TREE_GROUPS, settings.trees)
+    work = storage.work_folder(spark, "forest")
+
+    def grow_group(group: int) -> DataFrame:
+        classifier = RandomForestClassifier(
+            numTrees=len(range(group, settings.trees, groups)),
+            featureSubsetStrategy="sqrt" if settings.trees > 1 else "all",
+            maxDepth=settings.depth,
+            maxBins=max(settings.amount_bins, categories, 24),
+            seed=settings.seed + group * FIT_PARTITIONS,
+            weightCol="weight",
+        )
+        classifier.fit(points).save(f"{work}/{group}")
+        saved = spark.read.parquet(f"{work}/{group}/data")
+        return saved.withColumn("treeID", F.col("treeID") * groups + group)
+
+    points.persist()
+    try:
+        return reduce(DataFrame.union, side_by_side(spark, grow_group, range(groups)))
+    finally:
+        points.unpersist()
+
+
+def _from_mllib(
+    saved_nodes: DataFrame, version: str, types: tuple[str, ...], amount_threshold: Column
 ) -> Forest:
     """Convert MLlib's saved nodes. ``amount_threshold`` is an expression of ``split_value``."""
-    nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    nodes = saved_nodes.select("treeID", "nodeData.*")
     is_leaf, split = F.col("leftChild") < 0, F.col("split.leftCategoriesOrThreshold")
     feature = F.when(is_leaf, LEAF).otherwise(F.get(F.lit(list(FEATURES)), "split.featureIndex"))
     on_type = feature == "transaction_type"

@@ -1,5 +1,9 @@
-"""Session settings that the jobs are tuned for."""
+"""The Spark session: the settings that the jobs are tuned for, and sharing it between threads."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -49,3 +53,10 @@ def start_session(name: str = "riskweir") -> SparkSession:
     # Recording the call site of every expression doubles the time that it takes to build a plan.
     builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
     return configure(builder.appName(name).getOrCreate())
+
+
+def side_by_side(spark: SparkSession, work: Callable, items: Iterable, threads: int = 4) -> list:
+    """``work`` on each item at once, for chains of Spark jobs too small to fill a cluster alone."""
+    with ThreadPoolExecutor(threads) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in started]
