@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweir import schemas
+from riskweir.functions.draws import SEED
 from riskweir.jobs import audit, intake, retraining
 from riskweir.jobs.network_training import train_network
 from riskweir.models.starter import STARTER_ROWS
@@ -58,28 +59,30 @@ COMMIT_TABLES = {
 }
 
 
-def publish_requests(spark: SparkSession, requests: str, quarantine: str, topic=None) -> None:
+def publish_requests(
+    spark: SparkSession, requests: str, quarantine: str, topic: str | None = None
+) -> None:
     """Validate a table of requests and publish the valid ones."""
     table = spark.read.schema(schemas.REQUEST).parquet(requests)
     intake.publish_requests(table, open_topic(topic), quarantine)
 
 
-def publish_table(spark: SparkSession, transactions: str, topic=None) -> None:
+def publish_table(spark: SparkSession, transactions: str, topic: str | None = None) -> None:
     """Publish a table of typed transactions without validating them."""
     open_topic(topic).publish(encode_messages(_transactions(spark, transactions)))
 
 
-def publish_files(spark: SparkSession, files: str, output: str, topic=None) -> None:
+def publish_files(spark: SparkSession, files: str, output: str, topic: str | None = None) -> None:
     """Screen, store, read and publish the files in a folder."""
     intake.take_in_uploads(files_as_uploads(spark, files), open_topic(topic), output)
 
 
-def publish_export(spark: SparkSession, csv: str, topic=None) -> None:
+def publish_export(spark: SparkSession, csv: str, topic: str | None = None) -> None:
     """Publish a large CSV export without validating it."""
     open_topic(topic).publish(encode_messages(read_csv_export(spark, csv)))
 
 
-def replay_topic(spark: SparkSession, topic=None, output=None) -> None:
+def replay_topic(spark: SparkSession, topic: str | None = None, output: str | None = None) -> None:
     """Decode the topic from its beginning."""
     _deliver(decode_messages(open_topic(topic).replay(spark)).drop("value"), output)
 
@@ -89,8 +92,8 @@ def decide_requests(
     requests: str,
     audit_table: str,
     quarantine: str,
-    model=None,
-    policy=STANDARD,
+    model: str | None = None,
+    policy: Policy = STANDARD,
 ) -> None:
     """Validate and decide a table of requests into the audit table."""
     table = spark.read.schema(schemas.REQUEST).parquet(requests)
@@ -98,14 +101,24 @@ def decide_requests(
 
 
 def decide(
-    spark: SparkSession, transactions: str, audit_table: str, model=None, policy=STANDARD
+    spark: SparkSession,
+    transactions: str,
+    audit_table: str,
+    model: str | None = None,
+    policy: Policy = STANDARD,
 ) -> None:
     """Merge a delivery of typed transactions into the audit table."""
     table, delivery = AuditTable(spark, audit_table), _transactions(spark, transactions)
     audit.merge_delivery(table, delivery, find_model(spark, model), policy)
 
 
-def show_audit(spark: SparkSession, audit_table: str, tx_id=None, user=None, output=None) -> None:
+def show_audit(
+    spark: SparkSession,
+    audit_table: str,
+    tx_id: list[int] | None = None,
+    user: str | None = None,
+    output: str | None = None,
+) -> None:
     """List the audit table, some transactions by id, or one user's history."""
     table = AuditTable(spark, audit_table)
     if tx_id is not None:
@@ -114,7 +127,9 @@ def show_audit(spark: SparkSession, audit_table: str, tx_id=None, user=None, out
         _deliver(table.read() if user is None else table.history(user), output)
 
 
-def build_starter(spark: SparkSession, output: str, rows=STARTER_ROWS, seed=42) -> None:
+def build_starter(
+    spark: SparkSession, output: str, rows: int = STARTER_ROWS, seed: int = SEED
+) -> None:
     """Write the labelled table that the first model learns from."""
     retraining.build_starter_table(spark, output, rows, seed)
 
@@ -124,7 +139,13 @@ def first_start(spark: SparkSession, starter: str, store: str) -> None:
     retraining.ensure_live_model(spark, starter, store)
 
 
-def retrain(spark: SparkSession, starter: str, store: str, feedback=None, min_f1=MIN_F1) -> None:
+def retrain(
+    spark: SparkSession,
+    starter: str,
+    store: str,
+    feedback: str | None = None,
+    min_f1: float = MIN_F1,
+) -> None:
     """Train a forest, and put it live if it passes the quality gate."""
     retraining.retrain(spark, feedback, starter, store, min_f1=min_f1)
 
@@ -135,7 +156,11 @@ def fit_forest(spark: SparkSession, feedback: str, store: str) -> None:
 
 
 def fit_network(
-    spark: SparkSession, transactions: str, store: str, evaluate=False, policy=STANDARD
+    spark: SparkSession,
+    transactions: str,
+    store: str,
+    evaluate: bool = False,
+    policy: Policy = STANDARD,
 ) -> None:
     """Train the neural classifier on rule labels and put it live."""
     training = train_network(_transactions(spark, transactions), store, policy=policy)
@@ -151,7 +176,9 @@ def roll_back(spark: SparkSession, store: str, version: str) -> None:
     versions.publish(versions.load(version))
 
 
-def relabel(spark: SparkSession, feedback: str, model: str, output: str, policy=STANDARD) -> None:
+def relabel(
+    spark: SparkSession, feedback: str, model: str, output: str, policy: Policy = STANDARD
+) -> None:
     """Write the feedback anew with the live model's labels."""
     retraining.relabel_feedback(spark, feedback, model, output, policy)
 
@@ -161,12 +188,12 @@ def stream_topic(
     model: str,
     output: str,
     checkpoint: str,
-    topic=None,
-    topic_job="risk",
-    from_start=False,
-    console=False,
-    interval=None,
-    policy=STANDARD,
+    topic: str | None = None,
+    topic_job: str = "risk",
+    from_start: bool = False,
+    console: bool = False,
+    interval: str | None = None,
+    policy: Policy = STANDARD,
 ) -> None:
     """Score the topic as a stream."""
     source, run = open_topic(topic), StreamRun(checkpoint, interval)
@@ -185,8 +212,8 @@ def stream_transactions(
     model: str,
     output: str,
     checkpoint: str,
-    interval=None,
-    policy=STANDARD,
+    interval: str | None = None,
+    policy: Policy = STANDARD,
 ) -> None:
     """Follow a folder of typed transactions."""
     stream = watch_folder(spark, transactions, schemas.TRANSACTION)
@@ -194,7 +221,12 @@ def stream_transactions(
 
 
 def stream_requests(
-    spark: SparkSession, requests: str, output: str, checkpoint: str, topic=None, interval=None
+    spark: SparkSession,
+    requests: str,
+    output: str,
+    checkpoint: str,
+    topic: str | None = None,
+    interval: str | None = None,
 ) -> None:
     """Validate and publish the requests that arrive in a folder."""
     stream, run = watch_folder(spark, requests, schemas.REQUEST), StreamRun(checkpoint, interval)
@@ -202,7 +234,7 @@ def stream_requests(
 
 
 def stream_files(
-    spark: SparkSession, files: str, output: str, checkpoint: str, interval=None
+    spark: SparkSession, files: str, output: str, checkpoint: str, interval: str | None = None
 ) -> None:
     """Load the CSV, JSON and XLSX files that arrive in a folder, each once."""
     stream, run = files_as_uploads(spark, files, streaming=True), StreamRun(checkpoint, interval)
@@ -214,7 +246,7 @@ def compact(spark: SparkSession, kind: str, table: str) -> None:
     COMMIT_TABLES[kind](spark, table).compact()
 
 
-def query(spark: SparkSession, name: str, tables: str, output=None) -> None:
+def query(spark: SparkSession, name: str, tables: str, output: str | None = None) -> None:
     """Run a named query over a folder of tables."""
     _deliver(QUERIES[name](spark, tables), output)
 

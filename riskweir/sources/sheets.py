@@ -6,6 +6,7 @@ it has no workbook reader. So these two formats are split inside tasks, with the
 
 import csv
 import io
+import lzma
 import math
 import posixpath
 import zipfile
@@ -31,6 +32,7 @@ _DAMAGE = (
     ValueError,
     csv.Error,
     ElementTree.ParseError,
+    lzma.LZMAError,
     zipfile.BadZipFile,
     zlib.error,
 )
@@ -58,8 +60,8 @@ def _csv_records(content: bytes) -> list[Record]:
 def _workbook_records(content: bytes) -> list[Record]:
     with zipfile.ZipFile(io.BytesIO(content)) as package:
         rows = filter(None, _first_sheet_rows(package))
-        header = next(rows, {})
-        places = {name: place for place, name in sorted(header.items(), reverse=True)}
+        right_to_left = sorted(next(rows, {}).items(), reverse=True)
+        places = {str(name): place for place, name in right_to_left}
         return [[_as_text(name, row.get(places.get(name))) for name in FIELDS] for row in rows]
 
 

@@ -13,8 +13,9 @@ from riskweir.functions.text import decimal_number
 from riskweir.functions.times import parse_iso_time
 from riskweir.operators.messages import decode_messages
 from riskweir.schemas import TEXT, layout
+from riskweir.sources.sheets import read_records
 from riskweir.sources.storage import local_table
-from tests.samples import MESSAGE, MICRO, as_dicts
+from tests.samples import MESSAGE, MICRO, as_dicts, text_row, workbook
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -80,3 +81,20 @@ def test_messages(spark):
             assert row["currency"] == sent.get("currency"), row
             if not isinstance(time, int):
                 assert row["created_at"] == micros_of(str(time)), row
+
+
+def test_a_damaged_workbook_is_read_rightly_or_not_at_all():
+    whole = workbook(text_row("user_id") + text_row("u1"))
+    outcomes = [None, read_records("xlsx", whole)]
+    for place in range(len(whole)):
+        for value in (0, 1, 12, 14, 255):
+            damaged = whole[:place] + bytes([value]) + whole[place + 1 :]
+            assert read_records("xlsx", damaged) in outcomes, (place, value)
+
+
+def test_no_cell_value_raises():
+    for value in ("NaN", "sNaN", "-Infinity", "1e999999999", "1e-999999999", "-1", "x"):
+        for kind in ("n", "s", "b", "e"):
+            row = "<row>" + f'<c t="{kind}"><v>{value}</v></c>' * 3 + "</row>"
+            for header in ("", text_row("user_id", "amount", "created_at")):
+                read_records("xlsx", workbook(header + row))
