@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskweir.functions.draws import SEED, Draws
 from riskweir.functions.times import DAY_SECONDS, HOUR_SECONDS
+from riskweir.operators.projection import with_columns_once
 from riskweir.schemas import TRANSACTION_TYPES
 
 
@@ -75,8 +76,8 @@ def starter_rows(spark: SparkSession, count: int = STARTER_ROWS, seed: int = SEE
     def account(prefix: str, accounts: int) -> Column:
         return F.concat(F.lit(prefix), F.lpad(draws.integer(prefix, 1, accounts), 5, "0"))
 
-    user = account("user_", USERS)
     keeps_money = draws.uniform("own account") < by_class([p.own_account_share for p in PROFILES])
+    own_account = F.when(keeps_money, F.col("user_id"))
     types = [draws.weighted("type", dict(zip(TRANSACTION_TYPES, p.type_shares))) for p in PROFILES]
     second = (
         draws.integer("day", 0, DAYS - 1).cast("long") * DAY_SECONDS
@@ -84,16 +85,21 @@ def starter_rows(spark: SparkSession, count: int = STARTER_ROWS, seed: int = SEE
         + draws.integer("second", 0, HOUR_SECONDS - 1)
     )
     octets = [draws.integer(f"octet {place}", 1, 254) for place in range(4)]
-    return spark.range(0, count, numPartitions=tasks).select(
-        user.alias("user_id"),
-        F.round(by_class([_amount(profile, draws) for profile in PROFILES]), 2).alias("amount"),
-        by_class(types).alias("transaction_type"),
-        draws.one_of("currency", STARTER_CURRENCIES).alias("currency"),
-        F.when(keeps_money, user).otherwise(account("dest_", DESTINATIONS)).alias("destination_id"),
-        F.concat_ws(".", *octets).alias("ip_address"),
-        F.timestamp_seconds(second + int(FIRST_DAY.timestamp())).alias("created_at"),
-        by_class([0.0, 1.0, 2.0]).alias("label"),
-    )
+    columns = {
+        "user_id": account("user_", USERS),
+        "amount": F.round(by_class([_amount(profile, draws) for profile in PROFILES]), 2),
+        "transaction_type": by_class(types),
+        "currency": draws.one_of("currency", STARTER_CURRENCIES),
+        "destination_id": own_account.otherwise(account("dest_", DESTINATIONS)),
+        "ip_address": F.concat_ws(".", *octets),
+        "created_at": F.timestamp_seconds(second + int(FIRST_DAY.timestamp())),
+        "label": by_class([0.0, 1.0, 2.0]),
+    }
+    rows = spark.range(0, count, numPartitions=tasks)
+    # Drawing all columns in one step would generate a method too long for the JVM to compile.
+    for name, column in columns.items():
+        rows = with_columns_once(rows, {name: column})
+    return rows.drop("id")
 
 
 def _amount(profile: ClassProfile, draws: Draws) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskweir.functions import rules
 from riskweir.operators.activity import with_recent_counts
+from riskweir.operators.projection import with_columns_once
 from riskweir.operators.scoring import Model, scorable, with_model_score, with_rule_points
 from riskweir.policy import STANDARD, Policy
 
@@ -30,11 +31,11 @@ def with_verdict(counted: DataFrame, model: Model | None, policy: Policy = STAND
     else:
         rows = with_model_score(rows, model, policy)
         final_score = rules.blend(rules_score, F.col("ml_score"), policy)
-    scores = {"score_frequency": frequency, "rules_score": rules_score, "final_score": final_score}
+    rows = rows.withColumns({"score_frequency": frequency, "rules_score": rules_score})
     level = rules.risk_level(F.col("final_score"), policy)
     status = F.col("status")
     return (
-        rows.withColumns(scores)
+        with_columns_once(rows, {"final_score": final_score})
         .withColumns({"risk_level": level, "status": rules.status_of_level(level)})
         .withColumns(
             {

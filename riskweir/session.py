@@ -50,7 +50,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def start_session(name: str = "riskweir") -> SparkSession:
     """The configured session; master and resources come from ``spark-submit``."""
-    # Recording the call site of every expression doubles the time that it takes to build a plan.
+    # Recording the call site of every expression makes plans slower to build.
     builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
     return configure(builder.appName(name).getOrCreate())
 

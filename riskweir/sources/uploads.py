@@ -94,7 +94,8 @@ def open_uploads(uploads: DataFrame, formats: Sequence[str] = LOADABLE_FORMATS)
     sheets = [name for name in formats if name != "json"]
     records = _split_sheet(extension, content_of(*sheets)) if sheets else F.lit(None)
     files = screen(uploads).withColumn("records", records.cast("array<array<string>>"))
-    files = with_json(files, "elements", content_of(*{"json"} & set(formats)), "array<variant>")
+    json_content = content_of("json") if "json" in formats else F.lit(None)
+    files = with_json(files, "elements", json_content, "array<variant>")
     status = (
         F.when(~accepted, F.col("reject_reason"))
         .when(~extension.isin(*formats), "unsupported")
@@ -109,10 +110,10 @@ def open_uploads(uploads: DataFrame, formats: Sequence[str] = LOADABLE_FORMATS)
         F.arrays_zip(*either).alias("item"),
     ).withColumn("item", F.explode_outer("item"))
 
-    from_json, from_sheet = element_fields(F.col("item.elements")), _typed(F.col("item.records"))
-    is_json = F.col("file_format") == "json"
-    fields = {name: F.when(is_json, from_json[name]).otherwise(from_sheet[name]) for name in FIELDS}
-    return with_columns_once(items, {"has_row": F.col("item").isNotNull(), **fields}).drop("item")
+    # Typing both kinds of item in one step would generate a method too long for the JVM to compile.
+    typed = with_columns_once(items, element_fields(F.col("item.elements")))
+    cells = {name: F.coalesce(name, cell) for name, cell in _typed(F.col("item.records")).items()}
+    return with_columns_once(typed, {"has_row": F.col("item").isNotNull(), **cells}).drop("item")
 
 
 def loaded_rows(content: DataFrame) -> DataFrame:
