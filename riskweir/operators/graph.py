@@ -68,17 +68,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node merges into the lowest-ranked node that some task can connect it to.
     Ranks are drawn anew per pass, so even a long chain shrinks by a constant factor each time.
     """
-    merges, remaining = [], True
-    while remaining:
+    kind = edges.schema["a"].dataType
+    merges, offer = [], layout(node=kind, root=kind, rank=LONG)
+    while True:
+        edges, found = materialize_measured(edges, edges=F.count("*"))
+        chunks = 1 + found["edges"] // CHUNK_ROWS
         ranks = {f"{end}_rank": F.xxhash64(end, F.lit(len(merges))) for end in "ab"}
-        offers = edges.withColumns(ranks).mapInArrow(_roots, "node string, root string, rank long")
+        offers = edges.coalesce(chunks).withColumns(ranks).mapInArrow(_roots, offer)
         merge = Lookup(offers.groupBy("node").agg(F.min_by("root", "rank").alias("root")), ["node"])
         merges.append(merge)
+        if chunks == 1:
+            break
         moved = merge.join(merge.join(edges, node="a", root="new_a"), node="b", root="new_b")
         ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
-        between = moved.where("new_a != new_b").select(*ends).distinct()
-        edges, found = materialize_measured(between, edges=F.count("*"))
-        remaining = found["edges"] > 0
+        edges = moved.where("new_a != new_b").select(*ends).distinct()
 
     final = merges.pop()
     for earlier in reversed(merges):

@@ -1,7 +1,8 @@
 """The Spark session: the settings that the jobs are tuned for, and sharing it between threads."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -15,6 +16,8 @@ SQL_SETTINGS = {
     # A key repeated in one JSON object must not make the whole file unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Python tasks hold several copies of a batch of whole files or texts.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # Window state grows with the number of users, so it belongs on disk rather than in the heap.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     # Counting the state's rows would cost a lookup for every write.
@@ -34,8 +37,8 @@ LOCAL_SETTINGS = {
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in this process, and so share its folders."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -48,6 +51,19 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def defaulting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Apply a setting within the block, unless it has been chosen already."""
+    is_open = spark.conf.get(key, None) is None
+    if is_open:
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if is_open:
+            spark.conf.unset(key)
+
+
 def start_session(name: str = "riskweir") -> SparkSession:
     """The configured session; master and resources come from ``spark-submit``."""
     # Recording the call site of every expression makes plans slower to build.

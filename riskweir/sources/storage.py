@@ -3,7 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,7 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskweir.session import is_local
+from riskweir.session import defaulting, is_local
+
+# The folders of the work tables made in the innermost ``releasing_work_tables`` block.
+_RELEASED_LATER: ContextVar[list[str]] = ContextVar("released_later")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -88,9 +93,36 @@ def work_folder(spark: SparkSession, purpose: str, keep: bool = False) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a work table, which cuts their lineage and outlives any executor."""
     spark = rows.sparkSession
-    path = f"{work_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = work_folder(spark, "table")
+    _RELEASED_LATER.get([]).append(folder)
+    # Nothing reads these shuffles again once the table is written.
+    with defaulting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def releasing_work_tables(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the work tables that this thread made within it."""
+    folders: list[str] = []
+    outer = _RELEASED_LATER.set(folders)
+    try:
+        yield
+    finally:
+        _RELEASED_LATER.reset(outer)
+        for folder in folders:
+            system, located = _locate(spark, folder)
+            system.delete(located, True)
+            system.cancelDeleteOnExit(located)
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and release the work tables that it made on the way."""
+    with releasing_work_tables(spark):
+        result = materialize(build())
+        folder = _RELEASED_LATER.get().pop()
+    _RELEASED_LATER.get([]).append(folder)
+    return result
 
 
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:

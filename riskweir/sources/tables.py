@@ -39,13 +39,17 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan a table whose rows cost much to parse or format.
+    """Scan a table whose rows cost much to parse or format."""
+    return spread_if_small(read_table(spark, folder, name), table_path(folder, name))
 
-    A scan cannot split a row group, so a table of a few small files is spread by its id over the
-    cores that would otherwise idle. Any larger table is left as it is.
+
+def spread_if_small(table: DataFrame, path: str) -> DataFrame:
+    """Spread the scan of a few small files by its first column over cores that would idle.
+
+    A scan cannot split a row group. Any table with enough of them is left as it is.
     """
-    table, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
-    files, size = count_files_and_bytes(spark, table_path(folder, name))
-    tasks = min(cores, size // TASK_BYTES)
+    spark = table.sparkSession
+    files, size = count_files_and_bytes(spark, path)
+    tasks = min(spark.sparkContext.defaultParallelism, size // TASK_BYTES)
     is_underused = max(files, size // ROW_GROUP_BYTES) < tasks
     return table.repartition(tasks, table.columns[0]) if is_underused else table
