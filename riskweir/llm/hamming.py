@@ -8,7 +8,7 @@ Items have a unique ``id`` and a packed ``signature``. Tables that meet a freque
 materialized first, because adaptive execution splits a skewed join only between plain shuffles.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -27,6 +27,9 @@ BLOCK_ITEMS = 512
 # A cell is a chunk's symbols below its number. A bucket is a blanked cell below its mask's number.
 _CHUNK_SHIFT, _MASK_SHIFT = 48, 56
 
+# Given a batch of items and the row numbers of both ends of some pairs, says which pairs to keep.
+Screen = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -78,17 +81,18 @@ def star_pairs(items: DataFrame, layout: Layout) -> DataFrame:
     return signed.where(distance <= layout.radius).select("a", "b")
 
 
-def close_pairs(items: DataFrame, layout: Layout) -> DataFrame:
+def close_pairs(items: DataFrame, layout: Layout, screen: Screen | None = None) -> DataFrame:
     """Every pair ``a < b`` within the layout's radius whose items differ in ``group``, once.
 
     Items of a bucket's largest group are not compared with each other, so a large cluster that is
-    known as a group costs linear time. No task holds more than a few tiles of a bucket.
+    known as a group costs linear time. No task holds more than a few tiles of a bucket. A
+    ``screen`` sees all columns of the items, and drops pairs before they leave their task.
     """
     cells = _cells(items, "id", "group")
     members = materialize(cells.join(_mixed_buckets(cells, layout), "cell").drop("cell"))
-    tiles = _tiles(members).join(items.select("id", "signature"), "id")
+    tiles = _tiles(members).join(items.drop("group"), "id")
     in_order = tiles.repartition("tile").sortWithinPartitions("tile")
-    return in_order.mapInArrow(partial(_compare_tiles, layout), "a long, b long")
+    return in_order.mapInArrow(partial(_compare_tiles, layout, screen), "a long, b long")
 
 
 def with_both(pairs: DataFrame, items: DataFrame, name: str) -> DataFrame:
@@ -152,7 +156,9 @@ def _tiles(members: DataFrame) -> DataFrame:
     return placed.select(tile, "bucket", "id", "group", F.signum(own - other).alias("side"))
 
 
-def _compare_tiles(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_tiles(
+    layout: Layout, screen: Screen | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     masks = np.array(layout.masks)
     for rows in whole_groups(batches, "tile"):
         bucket, ids, group, side = (rows[n].to_numpy() for n in ("bucket", "id", "group", "side"))
@@ -163,12 +169,13 @@ def _compare_tiles(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterato
             a, b = a[is_open], b[is_open]
             changes = signatures[a] ^ signatures[b]
             errors = np.bitwise_count((changes.view(np.uint8) != 0).view(np.uint64))
-            is_close = errors.sum(axis=1) <= layout.radius
-            if not is_close.any():
+            close = np.flatnonzero(errors.sum(axis=1) <= layout.radius)
+            close = close[screen(rows, a[close], b[close])] if screen else close
+            if not len(close):
                 continue
-            a, b = a[is_close], b[is_close]
+            a, b = a[close], b[close]
             # A close pair shares many probes, and only the first of them reports it.
-            is_shared = (changes[is_close, :, None] & masks) == 0
+            is_shared = (changes[close, :, None] & masks) == 0
             is_first = is_shared.reshape(len(a), -1).argmax(axis=1) == probe[a]
             ends = ids[a[is_first]], ids[b[is_first]]
             yield pa.record_batch({"a": np.minimum(*ends), "b": np.maximum(*ends)})

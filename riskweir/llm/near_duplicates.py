@@ -2,7 +2,8 @@
 
 Documents with equal shingle sets become one item. Items are first linked to the first item that
 shares a chunk with them, which gathers large clusters without listing their pairs. The Hamming join
-then finds every remaining close pair between clusters. Each link is confirmed on the full sets.
+then finds every remaining close pair between clusters, less those that an exact bound rules out.
+Each link is confirmed on the full sets.
 """
 
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ from riskweir.operators.graph import connected_components
 from riskweir.sources.storage import materialize, materialize_measured, materialize_result
 
 _SHINGLES_AT_ONCE = 1024
+_PARITY_BITS = 11
 # An odd multiplier with well-spread bits: 2 ** 64 divided by the golden ratio.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -50,15 +52,30 @@ class Similarity:
         hashes = np.sort(hashes)
         return hashes[run_bounds(hashes)[:-1]]
 
-    def sketch(self, text: bytes) -> tuple[int, bytes, np.ndarray]:
-        """The size of a text's set, a digest of the set, and 8 bits of each of its MinHashes."""
+    def sketch(self, text: bytes) -> tuple[int, bytes, np.ndarray, np.ndarray]:
+        """A text's set as its size, a digest, 8 bits of each MinHash, and a bitmap of parities.
+
+        The last says for each range of hashes whether an odd number of shingles falls into it.
+        """
         shingles = self.shingles(text)
         values, least = shingles.astype(np.uint32), np.full(self.layout.length, 2**32 - 1, "u4")
         for start in range(0, len(values), _SHINGLES_AT_ONCE):
             permuted = self._multipliers * values[start : start + _SHINGLES_AT_ONCE]
             least = np.minimum(least, permuted.min(axis=1))
-        symbols = least * _SPREAD >> 56
-        return len(shingles), xxh3_128_digest(shingles), self.layout.pack(symbols)
+        signature = self.layout.pack(least * _SPREAD >> 56)
+        places = (shingles >> (64 - _PARITY_BITS)).view(np.int64)
+        parities = np.packbits(np.bincount(places, minlength=2**_PARITY_BITS) & 1 == 1)
+        return len(shingles), xxh3_128_digest(shingles), signature, parities.view(np.int64)
+
+    def may_be_linked(self, items: pa.RecordBatch, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """False only for unlinked pairs: each differing parity proves a shingle of just one set.
+
+        Without this, documents that are all almost similar enough would have every pair confirmed.
+        """
+        sizes = items["n_shingles"].to_numpy()
+        parities = items["parities"].flatten().to_numpy().view(np.uint64).reshape(len(items), -1)
+        unshared = np.bitwise_count(parities[a] ^ parities[b]).sum(axis=1, dtype=np.int64)
+        return (100 + self.percent) * unshared <= (100 - self.percent) * (sizes[a] + sizes[b])
 
     def is_linked(self, a: np.ndarray, b: np.ndarray) -> bool:
         """Whether the Jaccard similarity of two sets reaches the percentage."""
@@ -105,18 +122,25 @@ def _verdicts(steps: Steps, key: str, similarity: Similarity) -> dict[str, Colum
 def _label(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """``n_shingles`` and ``component_id`` for the ``key`` of each distinct text with words."""
     texts = keyed_texts(documents, "doc_id")
-    sketch = "n_shingles long, digest binary, signature array<long>"
+    sketch = "n_shingles long, digest binary, signature array<long>, parities array<long>"
     sketched = F.inline(F.array(per_text(similarity.sketch, sketch, F.col("text"))))
     sketches = materialize(texts.select("doc_id", "key", sketched).where("n_shingles > 0"))
+    compared = ["n_shingles", "signature", "parities"]
     items = materialize(
         sketches.groupBy("digest")
-        .agg(F.min("doc_id").alias("doc_id"), *(F.first(n).alias(n) for n in ("key", "signature")))
+        .agg(F.min("doc_id").alias("doc_id"), *(F.first(n).alias(n) for n in ["key", *compared]))
         .withColumn("id", F.monotonically_increasing_id())
     ).withColumn("group", F.col("id"))
-    for find_pairs in (star_pairs, close_pairs):
-        pairs, found = materialize_measured(find_pairs(items, similarity.layout), n=F.count("*"))
-        if found["n"]:
-            items = _merge_groups(items, _confirm(pairs, items, texts, similarity))
+
+    def linked(items: DataFrame, pairs: DataFrame) -> DataFrame:
+        pairs, found = materialize_measured(pairs, pairs=F.count("*"))
+        if not found["pairs"]:
+            return items
+        return _merge_groups(items, _confirm(pairs, items, texts, similarity))
+
+    items = linked(items, star_pairs(items, similarity.layout))
+    grouped = items.select("id", "group", *compared)
+    items = linked(items, close_pairs(grouped, similarity.layout, similarity.may_be_linked))
     names = materialize(items.groupBy("group").agg(F.min("doc_id").alias("component_id")))
     named = items.join(names, "group").select("digest", "component_id")
     distinct = sketches.select("key", "n_shingles", "digest").distinct()
