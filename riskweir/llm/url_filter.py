@@ -22,6 +22,8 @@ MAX_LABELLED_URLS = 200_000
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _BIAS, _LOSS = 0, -1
+_DECIMALS = 4
+_TASK_ROWS = 20_000
 
 
 @dataclass(frozen=True)
@@ -57,6 +59,8 @@ def fit_url_model(
     examples = steps.finish(features=_features(*_parse(steps), buckets))
     with releasing_work_tables(labelled.sparkSession):
         examples, found = materialize_measured(examples, rows=F.count("*"))
+        # A small sample is summed in one task, which spares every pass its shuffle and replanning.
+        examples = examples.coalesce(1 + found["rows"] // _TASK_ROWS)
 
         def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
             means = np.zeros(buckets + 1)
@@ -121,7 +125,9 @@ def _features(host: Column, path: Column, buckets: int) -> Column:
 
 def _margin(features: Column, weights: np.ndarray) -> Column:
     # One string reaches the JVM much faster than a list, and is folded into a constant array.
-    table = F.split(F.lit(",".join(map(repr, weights.tolist()))), ",").cast("array<double>")
+    # Spark keeps the text of every plan, so the numbers are kept short.
+    listed = ",".join(map(repr, weights.round(_DECIMALS).tolist()))
+    table = F.split(F.lit(listed), ",").cast("array<double>")
     return F.aggregate(
         features, F.lit(0.0), lambda total, term: total + table[term["bucket"]] * term["value"]
     )
