@@ -155,6 +155,13 @@ def fit_forest(spark: SparkSession, feedback: str, store: str) -> None:
     retraining.train_on_everything(spark, feedback, store)
 
 
+def export_forest(
+    spark: SparkSession, starter: str, output: str, feedback: str | None = None
+) -> None:
+    """Train a forest and save it as an MLlib pipeline that other programs can load."""
+    retraining.export_forest(spark, feedback, starter, output)
+
+
 def fit_network(
     spark: SparkSession,
     transactions: str,
@@ -264,6 +271,7 @@ COMMANDS = (
     first_start,
     retrain,
     fit_forest,
+    export_forest,
     fit_network,
     roll_back,
     relabel,

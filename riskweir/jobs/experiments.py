@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
-from itertools import product
+from itertools import batched, product
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -18,7 +18,7 @@ from riskweir.operators.scoring import scorable, with_model_score, with_output_o
 from riskweir.operators.training_sets import choose_training_set, with_split
 from riskweir.schemas import DOUBLE, FLAG, INT, LONG, TEXT, TIME, layout
 from riskweir.session import side_by_side
-from riskweir.sources.storage import local_table
+from riskweir.sources.storage import local_table, materialize
 
 _SEARCH = layout(
     num_trees=INT,
@@ -44,17 +44,18 @@ def search_forest_sizes(
     depths: Sequence[int] = (5, 10),
     folds: int = 3,
 ) -> DataFrame:
-    """Cross-validate every size. Each fold fits only the largest forest and cuts it back."""
+    """Cross-validate every size on the same folds, with one fit per size and fold."""
     sizes = sorted(product(tree_counts, depths))
-    largest = replace(STANDARD_FOREST, trees=max(tree_counts), depth=max(depths))
-    rows = with_split(scorable(labelled), dict.fromkeys(range(folds), 1 / folds))
+    rows = materialize(with_split(scorable(labelled), dict.fromkeys(range(folds), 1 / folds)))
 
-    def validate(fold: int) -> list:
-        forest = fit_forest(rows.where(F.col("split") != fold), largest)
-        candidates = {str(size): forest.cut_back(*size) for size in sizes}
-        return evaluate(rows.where(F.col("split") == fold), candidates).collect()
+    def validate(case: tuple[tuple[int, int], int]) -> Row:
+        (trees, depth), fold = case
+        settings = replace(STANDARD_FOREST, trees=trees, depth=depth)
+        forest = fit_forest(rows.where(F.col("split") != fold), settings)
+        return evaluate(rows.where(F.col("split") == fold), {forest.version: forest}).first()
 
-    by_size = zip(*side_by_side(labelled.sparkSession, validate, range(folds)))
+    cases = product(sizes, range(folds))
+    by_size = batched(side_by_side(labelled.sparkSession, validate, cases, threads=6), folds)
     results = [
         {
             "num_trees": trees,

@@ -18,6 +18,7 @@ from riskweir.operators.scoring import scorable, with_model_score
 from riskweir.operators.training_sets import HOLDOUT, choose_training_set, class_sizes, with_split
 from riskweir.policy import STANDARD, Policy
 from riskweir.sources.labelled import read_labelled, relabelled_feedback
+from riskweir.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -48,8 +49,7 @@ def train_and_offer(
     min_f1: float = MIN_F1,
 ) -> TrainingReport:
     """Choose the data, fit on 80% of it, and publish the forest if the other 20% pass the gate."""
-    source, chosen = choose_training_set(feedback, starter)
-    rows = with_split(scorable(chosen), seed=settings.seed)
+    source, rows = _training_rows(feedback, starter, settings.seed)
     sizes = class_sizes(rows)
     log.info("training on %s; rows per label: %s", source, sizes)
     model = fit_forest(rows.where("split = 'train'"), settings)
@@ -97,6 +97,19 @@ def train_on_everything(
     ModelStore(spark, models).publish(fit_forest(read_labelled(spark, labelled), settings))
 
 
+def export_forest(
+    spark: SparkSession,
+    feedback: str | None,
+    starter: str,
+    export: str,
+    settings: ForestSettings = STANDARD_FOREST,
+) -> Forest:
+    """Train as the nightly job does, and save an MLlib pipeline at ``export``, without a gate."""
+    tables = read_labelled(spark, feedback), read_labelled(spark, starter)
+    _, rows = _training_rows(*tables, settings.seed)
+    return fit_forest(rows.where("split = 'train'"), settings, export=export)
+
+
 def write_holdout(labelled: DataFrame, output: str, seed: int = SEED) -> dict[str, int]:
     """Write labelled rows with the ``split`` that retraining gives them, and count both sides."""
     sizes, sides = Observation(), [F.count_if(F.col("split") == s).alias(s) for s in HOLDOUT]
@@ -121,3 +134,10 @@ def relabel_feedback(
     scored = with_model_score(rows, live_forest(spark, models), policy)
     relabelled = scored.withColumns({"label": label, "hour": utc_hour("created_at")})
     relabelled_feedback(spark, output).replace(relabelled, "relabel")
+
+
+def _training_rows(feedback: DataFrame, starter: DataFrame, seed: int) -> tuple[str, DataFrame]:
+    """The chosen source, and its usable rows with their split, stored for the passes to come."""
+    source, chosen = choose_training_set(feedback, starter)
+    split = with_split(scorable(chosen), seed=seed)
+    return source, materialize(split.drop("currency", "ip_address", "origin"))

@@ -6,8 +6,9 @@ that small table: it stays in generated JVM code, needs no shuffle and works on
 """
 
 import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,19 +17,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweir.functions.features import amount_bin, forest_inputs, type_code
+from riskweir.policy import STANDARD, Policy
 from riskweir.schemas import DOUBLE, FOREST_NODE, LABELS, PROBABILITIES, layout
 
 # What a node can test, in the order of the feature vector.
 FEATURES = ("amount", "transaction_type", "dest_external", "hour")
 LEAF = "leaf"
+# The columns that say what each feature adds to a score.
+SCORE_PARTS = ("amount_part", "type_part", "external_part", "hour_part")
 
-# 100 trees of depth 10 have at most 204,700 nodes.
+# How many nodes and forests are held at once. 100 trees of depth 10 have at most 204,700 nodes.
 MAX_NODES = 4_000_000
+MAX_FORESTS = 8
 # Beyond this many cells the table is not broadcast, and tasks walk the trees instead.
 MAX_CELLS = 250_000
 
 _TYPE = FEATURES.index("transaction_type")
-_LEAF_VALUES = {"feature": LEAF, "threshold": 0.0, "left_types": [], "left_no": -1, "right_no": -1}
 
 
 @dataclass(frozen=True, eq=False)
@@ -40,32 +44,17 @@ class Forest:
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add the three class probabilities to scorable rows."""
-        trees = self._trees
-        inputs = forest_inputs(type_code(trees.types))
-        if math.prod(trees.grid) > MAX_CELLS:
-            walked = rows.withColumn("_walked", _walk_in_tasks(trees, list(inputs.values())))
-            return walked.select(*rows.columns, "_walked.*")
-        cell = amount_bin(trees.amount_edges)
-        for size, name in zip(trees.grid[1:], ("tx_type_idx", "dest_external", "hour")):
-            cell = cell * size + inputs[name].cast("int")
-        answers = F.broadcast(rows.sparkSession.createDataFrame(self._answers))
-        joined = rows.withColumn("_cell", cell).join(answers, "_cell", "left")
-        return joined.select(*rows.columns, *PROBABILITIES)
+        return self._probabilities.add_to(rows)
 
-    def cut_back(self, trees: int, depth: int) -> "Forest":
-        """The first ``trees`` trees down to ``depth``.
+    def with_score_parts(self, rows: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+        """Add ``base_score`` and the ``SCORE_PARTS``, which sum to a scorable row's model score.
 
-        Trees grow greedily and independently, so this is what a fit of that size would give.
+        Each step down a tree credits its change of score to the feature that was tested.
         """
-        arrays = self._trees
-        levels = [arrays.roots[:trees]]
-        for _ in range(depth):
-            levels.append(np.union1d(arrays.left[levels[-1]], arrays.right[levels[-1]]))
-        nodes, is_last = arrays.nodes, np.isin(np.arange(len(arrays.nodes)), levels[-1])
-        for name, value in _LEAF_VALUES.items():
-            column = pc.if_else(is_last, pa.scalar(value, nodes[name].type), nodes[name])
-            nodes = nodes.set_column(nodes.column_names.index(name), name, column)
-        return Forest(self.version, nodes.take(np.unique(np.concatenate(levels))))
+        trees = self._trees
+        scores = trees.shares @ [0, policy.flagged_points, policy.blocked_points]
+        based = rows.withColumn("base_score", F.lit(float(scores[trees.roots].mean())))
+        return _Answers(trees, SCORE_PARTS, partial(trees.credits, scores)).add_to(based)
 
     def node_table(self, spark: SparkSession) -> DataFrame:
         """The forest in its stored form."""
@@ -81,21 +70,31 @@ class Forest:
         return _Trees(self.nodes)
 
     @cached_property
-    def _answers(self) -> pa.Table:
-        trees = self._trees
-        cells = np.indices(trees.grid).reshape(len(FEATURES), -1)
-        amounts = np.append(trees.amount_edges, np.inf)[cells[0]]
-        shares = trees.walk(np.vstack([amounts, cells[1:]]))
-        numbers = np.arange(len(amounts), dtype=np.int32)
-        return pa.table({"_cell": numbers, **dict(zip(PROBABILITIES, shares.T))})
+    def _probabilities(self) -> "_Answers":
+        return _Answers(self._trees, PROBABILITIES, self._trees.walk)
+
+
+def read_forests(nodes: DataFrame, newest: int = 1) -> list[Forest]:
+    """The ``newest`` few forests of a node table, in ascending version order."""
+    sizes = nodes.groupBy("model_version").count().orderBy(F.desc("model_version")).take(newest)
+    return _load(nodes, dict(reversed(sizes)))
+
+
+def forest_groups(nodes: DataFrame) -> Iterator[list[Forest]]:
+    """All forests in ascending version order, in one or more groups that can be held at once."""
+    group: dict[str, int] = {}
+    for version, size in sorted(nodes.groupBy("model_version").count().collect()):
+        if group and (len(group) == MAX_FORESTS or sum(group.values()) + size > MAX_NODES):
+            yield _load(nodes, group)
+            group = {}
+        group[version] = size
+    yield _load(nodes, group)
 
 
-def read_forests(nodes: DataFrame, newest: int | None = None) -> list[Forest]:
-    """The forests of a node table in ascending version order: all, or only the ``newest`` few."""
-    versions = nodes.groupBy("model_version").count().orderBy(F.desc("model_version"))
-    sizes = dict(reversed(versions.take(newest or MAX_NODES + 1)))
-    if sum(sizes.values()) > MAX_NODES:
-        raise ValueError(f"{len(sizes)} forest(s) have more than {MAX_NODES} nodes between them")
+def _load(nodes: DataFrame, sizes: dict[str, int]) -> list[Forest]:
+    for version, size in sizes.items():
+        if size > MAX_NODES:
+            raise ValueError(f"forest {version} has more than {MAX_NODES} nodes")
     table = nodes.where(F.col("model_version").isin(list(sizes))).toArrow()
     columns = FOREST_NODE.names[1:]
     return [
@@ -108,7 +107,7 @@ class _Trees:
     """The nodes as arrays, with children as positions. A leaf is its own child."""
 
     def __init__(self, nodes: pa.Table) -> None:
-        self.nodes = nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
+        nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
         tree_base = nodes["tree_no"].to_numpy().astype(np.int64) << 32
         node_no = nodes["node_no"].to_numpy()
         is_leaf = pc.equal(nodes["feature"], LEAF).to_numpy()
@@ -138,28 +137,72 @@ class _Trees:
 
     def walk(self, features: np.ndarray) -> np.ndarray:
         """Mean leaf shares of the points whose four features are the rows of ``features``."""
-        count = features.shape[1]
-        codes, total = features[_TYPE].astype(np.int64), np.zeros((count, len(LABELS)))
+        total = np.zeros((features.shape[1], len(LABELS)))
         for root in self.roots:
-            reached, moving = np.full(count, root), np.arange(count)
-            while len(moving):
-                at = reached[moving]
-                tested = self.feature[at]
-                goes_left = np.where(
-                    tested == _TYPE,
-                    self.type_goes_left[at, codes[moving]],
-                    features[tested, moving] <= self.threshold[at],
-                )
-                reached[moving] = np.where(goes_left, self.left[at], self.right[at])
-                moving = moving[reached[moving] != at]
+            reached = np.empty(len(total), np.int64)
+            for points, _, children in self._steps(root, features):
+                reached[points] = children
             total += self.shares[reached]
         return total / len(self.roots)
 
+    def credits(self, scores: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """Per point and feature, the mean change in the nodes' ``scores`` where it is tested."""
+        total = np.zeros(features.shape).T
+        for root in self.roots:
+            for points, parents, children in self._steps(root, features):
+                total[points, self.feature[parents]] += scores[children] - scores[parents]
+        return total / len(self.roots)
+
+    def _steps(self, root: int, features: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Level by level: the points that are still on their way, their nodes, and their next."""
+        codes = features[_TYPE].astype(np.int64)
+        points, at = np.arange(len(codes)), np.full(len(codes), root)
+        while len(points):
+            tested = self.feature[at]
+            goes_left = np.where(
+                tested == _TYPE,
+                self.type_goes_left[at, codes[points]],
+                features[tested, points] <= self.threshold[at],
+            )
+            onward = np.where(goes_left, self.left[at], self.right[at])
+            yield points, at, onward
+            points, at = points[onward != at], onward[onward != at]
+
+
+@dataclass(frozen=True)
+class _Answers:
+    """Named columns that ``compute`` gives for points, and that are equal within a cell."""
+
+    trees: _Trees
+    names: Sequence[str]
+    compute: Callable[[np.ndarray], np.ndarray]
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """Join the answers of all cells, or compute each row's in tasks if there are too many."""
+        inputs = forest_inputs(type_code(self.trees.types))
+        if math.prod(self.trees.grid) > MAX_CELLS:
+            walked = _walk_in_tasks(self.names, self.compute, list(inputs.values()))
+            return rows.withColumn("_walked", walked).select(*rows.columns, "_walked.*")
+        cell = amount_bin(self.trees.amount_edges)
+        for size, name in zip(self.trees.grid[1:], ("tx_type_idx", "dest_external", "hour")):
+            cell = cell * size + inputs[name].cast("int")
+        answers = F.broadcast(rows.sparkSession.createDataFrame(self._per_cell))
+        joined = rows.withColumn("_cell", cell).join(answers, "_cell", "left")
+        return joined.select(*rows.columns, *self.names)
+
+    @cached_property
+    def _per_cell(self) -> pa.Table:
+        cells = np.indices(self.trees.grid).reshape(len(FEATURES), -1)
+        amounts = np.append(self.trees.amount_edges, np.inf)[cells[0]]
+        answers = self.compute(np.vstack([amounts, cells[1:]]))
+        numbers = np.arange(len(amounts), dtype=np.int32)
+        return pa.table({"_cell": numbers, **dict(zip(self.names, answers.T))})
+
 
-def _walk_in_tasks(trees: _Trees, inputs: list[Column]) -> Column:
-    @F.arrow_udf(layout(**dict.fromkeys(PROBABILITIES, DOUBLE)))
+def _walk_in_tasks(names: Sequence[str], compute: Callable, inputs: list[Column]) -> Column:
+    @F.arrow_udf(layout(**dict.fromkeys(names, DOUBLE)))
     def walk_trees(*features: pa.Array) -> pa.Array:
-        shares = trees.walk(np.vstack([np.asarray(feature) for feature in features]))
-        return pa.StructArray.from_arrays(list(shares.T), PROBABILITIES)
+        answers = compute(np.vstack([np.asarray(feature) for feature in features]))
+        return pa.StructArray.from_arrays(list(answers.T), names)
 
     return walk_trees(*inputs)

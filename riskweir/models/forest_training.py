@@ -1,49 +1,38 @@
-"""Fitting a random forest with MLlib on a table of any size.
-
-MLlib bins its features and then passes over the data once per tree level. With four coarse features
-the binned rows are nearly all repeats, so they are counted first, in a single scan, and MLlib fits
-on the weighted counts. Every row takes part, but the fit's cost stops growing with the table.
-"""
+"""Fitting a random forest with MLlib, and turning its saved form into a table of nodes."""
 
 import sys
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import reduce
 
-import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweir.functions.draws import SEED
-from riskweir.functions.features import amount_bin, derived_features, type_code
+from riskweir.functions.features import derived_features, forest_inputs
 from riskweir.models.forest import FEATURES, LEAF, MAX_NODES, Forest
-from riskweir.operators.training_sets import type_counts
+from riskweir.operators.skew import number_copies
 from riskweir.schemas import LABELS
-from riskweir.session import side_by_side
 from riskweir.sources import storage
 
-# Amounts are first counted in buckets this many to a factor of e; bin edges fall between buckets.
-BUCKETS_PER_LOG_UNIT = 128
-# Equal rows enter the fit as up to this many weighted parts, so that a tree's bootstrap sample
-# varies their weight instead of keeping or losing them all at once.
-BOOTSTRAP_PARTS = 4
-# Every task of a fit handles every node of its trees, so on few points it pays to fit groups of
-# trees side by side. Bootstraps are seeded per partition, so fixed numbers give a fixed forest.
-TREE_GROUPS = 4
-FIT_PARTITIONS = 2
+# Every task of a fit reports on every node, so a small table gets only a few tasks.
+SMALL_FIT_TASKS = 4
+TASK_ROWS = (5_000, 250_000)
+
+# MLlib splits halfway between two amounts, and their sum must be finite.
+_LARGEST_AMOUNT = sys.float_info.max / 2
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The forest's size and resolution. Types beyond the commonest share a category with null."""
+    """The forest's size, and how many thresholds MLlib may try on each numeric feature."""
 
     trees: int = 100
     depth: int = 10
     seed: int = SEED
-    amount_bins: int = 32
-    named_types: int = 63
+    bins: int = 32
 
 
 STANDARD_FOREST = ForestSettings()
@@ -55,123 +44,95 @@ def new_version() -> str:
 
 
 def fit_forest(
-    labelled: DataFrame, settings: ForestSettings = STANDARD_FOREST, weight: Column | None = None
+    labelled: DataFrame,
+    settings: ForestSettings = STANDARD_FOREST,
+    weight: Column | None = None,
+    export: str | None = None,
 ) -> Forest:
-    """Fit on all rows. Raises ``ValueError`` if there are none or if any is unusable."""
-    counts, rows = _count_rows(labelled, F.lit(1.0) if weight is None else weight)
-    edges = _amount_edges(counts, settings.amount_bins)
-    commonest = type_counts(counts, F.sum("n_rows")).orderBy(F.desc("n_rows"), "transaction_type")
-    # MLlib refuses more categories than rows, and the unnamed types are one of them.
-    types = tuple(name for name, _ in commonest.take(min(settings.named_types, rows - 1)))
-    saved_nodes = _grow_trees(_weighted_points(counts, edges, types), len(types) + 1, settings)
-    # MLlib splits halfway between bin numbers; that stands for the edge between those bins.
-    edge = F.get(F.lit(edges).cast("array<double>"), F.floor("split_value").cast("int"))
-    return _from_mllib(saved_nodes, new_version(), types, edge)
+    """Fit on all rows. Raises ``ValueError`` if there are none or if any is unusable.
+
+    At ``export`` the model is also left as an MLlib pipeline, which any Spark program can apply to
+    the columns ``amount``, ``transaction_type``, ``dest_external`` and ``hour``.
+    """
+    spark = labelled.sparkSession
+    # MLlib shows a forest's nodes to Python only in its saved form.
+    path = export or f"{storage.work_folder(spark, 'forest')}/pipeline"
+    with storage.releasing_work_tables(spark):
+        examples, rows = _examples(labelled, F.lit(1.0) if weight is None else weight)
+        _fit_pipeline(examples, rows, settings).save(path)
+    return import_pipeline(spark, path)
 
 
 def import_pipeline(spark: SparkSession, path: str, version: str | None = None) -> Forest:
     """Read a saved MLlib pipeline of type indexer, assembler and forest over the four features."""
     forest, _, indexer = (f"{path}/stages/{s}" for s in storage.last_names(spark, f"{path}/stages"))
     (types,) = spark.read.parquet(f"{indexer}/data").first()["labelsArray"]
-    saved_nodes = spark.read.parquet(f"{forest}/data")
-    return _from_mllib(saved_nodes, version or new_version(), types, F.col("split_value"))
+    return _from_mllib(spark.read.parquet(f"{forest}/data"), version or new_version(), types)
 
 
-def _count_rows(labelled: DataFrame, weight: Column) -> tuple[DataFrame, int]:
+def _examples(labelled: DataFrame, weight: Column) -> tuple[DataFrame, int]:
+    """The features, label and weight of every row, and the number of rows."""
     has_number = F.col("amount").isNotNull() & ~F.isnan("amount")
     is_usable = has_number & F.col("created_at").isNotNull() & F.col("label").isin(*LABELS)
-    amount = F.greatest(F.lit(-sys.float_info.max), F.least("amount", F.lit(sys.float_info.max)))
-    bucket = F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * BUCKETS_PER_LOG_UNIT)
-    featured = labelled.withColumns({**derived_features(), "bucket": F.when(is_usable, bucket)})
-    counts, found = storage.materialize_measured(
-        featured.groupBy("bucket", "transaction_type", "dest_external", "hour", "label").agg(
-            F.count("*").alias("n_rows"),
-            F.sum(weight).alias("weight"),
-            F.min(amount).alias("least_amount"),
-            F.max(amount).alias("amount"),
-        ),
-        rows=F.sum("n_rows"),
-        unusable=F.sum(F.when(F.col("bucket").isNull(), F.col("n_rows"))),
+    amount = F.greatest(F.lit(-_LARGEST_AMOUNT), F.least("amount", F.lit(_LARGEST_AMOUNT)))
+    columns = {**derived_features(), "amount": F.when(is_usable, amount), "weight": weight}
+    examples, found = storage.materialize_measured(
+        labelled.withColumns(columns).select(*FEATURES, "label", "weight"),
+        rows=F.count("*"),
+        usable=F.count("amount"),
     )
-    if found["unusable"]:
-        raise ValueError(f"{found['unusable']} row(s) lack an amount, a time or a valid label")
+    if unusable := found["rows"] - found["usable"]:
+        raise ValueError(f"{unusable} row(s) lack an amount, a time or a valid label")
     if not found["rows"]:
         raise ValueError("there are no rows to train on")
-    return counts, found["rows"]
-
-
-def _amount_edges(counts: DataFrame, bins: int) -> list[float]:
-    """Edges of about equally full bins. The range of a double bounds the number of buckets."""
-    buckets = counts.groupBy("bucket").agg(F.min("least_amount"), F.max("amount"), F.sum("n_rows"))
-    _, low, high, size = (column.to_numpy() for column in buckets.toArrow().sort_by("bucket"))
-    last_of_bin = np.arange(len(size) - 1)
-    if len(size) > bins:
-        filled = np.searchsorted(np.cumsum(size), np.arange(1, bins) * size.sum() / bins)
-        last_of_bin = np.unique(np.minimum(filled, len(size) - 2))
-    return (high[last_of_bin] / 2 + low[last_of_bin + 1] / 2).tolist()
-
-
-def _weighted_points(counts: DataFrame, edges: list[float], types: tuple[str, ...]) -> DataFrame:
-    # The assembler keeps a column categorical only if it is a double.
-    category = type_code(types).cast("double")
-    binned = counts.withColumns({"amount": amount_bin(edges), "transaction_type": category})
-    cells = (
-        binned.groupBy(*FEATURES, "label")
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum("weight").alias("weight"))
-        .repartition(FIT_PARTITIONS, *FEATURES)
-        .sortWithinPartitions(*FEATURES, "label")
+    return examples, found["rows"]
+
+
+def _fit_pipeline(examples: DataFrame, rows: int, settings: ForestSettings) -> PipelineModel:
+    indexer = StringIndexer(
+        inputCol="transaction_type", outputCol="tx_type_idx", handleInvalid="keep"
+    ).fit(examples)
+    inputs = list(forest_inputs(F.col("tx_type_idx")))
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="skip")
+    categories = len(indexer.labelsArray[0]) + 1
+    if categories > rows:
+        # MLlib refuses more categories than rows, and counts the unseen types as one.
+        examples = examples.union(examples)
+    classifier = RandomForestClassifier(
+        numTrees=settings.trees,
+        maxDepth=settings.depth,
+        maxBins=max(settings.bins, categories),
+        seed=settings.seed,
+        weightCol="weight",
     )
-    parts = F.least("n_rows", F.lit(BOOTSTRAP_PARTS)).cast("int")
-    points = cells.withColumn("weight", F.explode(F.array_repeat(F.col("weight") / parts, parts)))
-    categories = {"ml_attr": {"type": "nominal", "num_vals": len(types) + 1}}
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    return assembler.transform(points.withMetadata("transaction_type", categories))
-
-
-def _grow_trees(points: DataFrame, categories: int, settings: ForestSettings) -> DataFrame:
-    """The nodes of all trees. MLlib shows them to Python only in its saved form."""
-    spark, groups = points.sparkSession, min(TREE_GROUPS, settings.trees)
-    work = storage.work_folder(spark, "forest")
-
-    def grow_group(group: int) -> DataFrame:
-        classifier = RandomForestClassifier(
-            numTrees=len(range(group, settings.trees, groups)),
-            featureSubsetStrategy="sqrt" if settings.trees > 1 else "all",
-            maxDepth=settings.depth,
-            maxBins=max(settings.amount_bins, categories, 24),
-            seed=settings.seed + group * FIT_PARTITIONS,
-            weightCol="weight",
-        )
-        classifier.fit(points).save(f"{work}/{group}")
-        saved = spark.read.parquet(f"{work}/{group}/data")
-        return saved.withColumn("treeID", F.col("treeID") * groups + group)
-
-    points.persist()
+    ordered = _in_fixed_order(examples, rows).persist()
     try:
-        return reduce(DataFrame.union, side_by_side(spark, grow_group, range(groups)))
+        forest = classifier.fit(assembler.transform(indexer.transform(ordered)))
     finally:
-        points.unpersist()
+        ordered.unpersist()
+    return PipelineModel([indexer, assembler, forest])
 
 
-def _from_mllib(
-    saved_nodes: DataFrame, version: str, types: tuple[str, ...], amount_threshold: Column
-) -> Forest:
-    """Convert MLlib's saved nodes. ``amount_threshold`` is an expression of ``split_value``."""
+def _in_fixed_order(examples: DataFrame, rows: int) -> DataFrame:
+    """Bootstraps are drawn by position, so this frees a forest from its input's layout."""
+    fewest, most = TASK_ROWS
+    tasks = max(min(1 + rows // fewest, SMALL_FIT_TASKS), rows // most)
+    numbered = number_copies(examples, "copy")
+    return numbered.repartition(tasks, *numbered.columns).sortWithinPartitions(*numbered.columns)
+
+
+def _from_mllib(saved_nodes: DataFrame, version: str, types: list[str]) -> Forest:
     nodes = saved_nodes.select("treeID", "nodeData.*")
     is_leaf, split = F.col("leftChild") < 0, F.col("split.leftCategoriesOrThreshold")
     feature = F.when(is_leaf, LEAF).otherwise(F.get(F.lit(list(FEATURES)), "split.featureIndex"))
     on_type = feature == "transaction_type"
     # Unnamed types always go right here. Where MLlib sends them left, the two sides swap.
     swaps = on_type & F.array_contains(split, float(len(types)))
-    names = F.lit(list(types)).cast("array<string>")
+    names = F.lit(types).cast("array<string>")
     left_types = F.filter(names, lambda _, code: on_type & (F.array_contains(split, code) != swaps))
-    threshold = (
-        F.when(is_leaf | on_type, 0.0)
-        .when(feature == "amount", amount_threshold)
-        .otherwise(F.col("split_value"))
-    )
+    threshold = F.when(is_leaf | on_type, 0.0).otherwise(F.get(split, 0))
     left, right = F.col("leftChild"), F.col("rightChild")
-    converted = nodes.withColumn("split_value", F.get(split, 0)).select(
+    converted = nodes.select(
         F.col("treeID").alias("tree_no"),
         F.col("id").alias("node_no"),
         feature.alias("feature"),

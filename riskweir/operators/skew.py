@@ -26,6 +26,8 @@ SAMPLES_PER_PIECE = 8
 MAX_CUTS = 16_384
 
 BROADCAST_BYTES = 32 * 2**20
+# One task expands at most so many copies of a row at a time.
+COPIES_PER_CHUNK = 100_000
 
 
 def key_hash(*keys: str | Column) -> Column:
@@ -147,6 +149,23 @@ def number_rows(
     return pieces.select(*rows.columns, (F.col("_carried") + within).alias(name))
 
 
+def number_copies(rows: DataFrame, name: str) -> DataFrame:
+    """Add ``name``, which tells equal rows apart by numbering them from 0.
+
+    Copies are counted before the shuffle. Very many are dealt out in chunks to be expanded again.
+    """
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    copies, first, chunk = F.col("_copies"), F.col("_first"), F.lit(COPIES_PER_CHUNK)
+    later_chunks = (
+        counted.where(copies > chunk)
+        .withColumn("_first", F.explode(F.sequence(chunk, copies - 1, chunk)))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, "_first")
+    )
+    chunks = counted.withColumn("_first", F.lit(0)).union(later_chunks)
+    numbers = F.sequence(first, F.least(first + chunk, copies) - 1)
+    return chunks.select(*rows.columns, F.explode(numbers).alias(name))
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equally named keys, with null matching null."""
     twins = {key: f"_right_{key}" for key in keys}

@@ -9,7 +9,7 @@ from riskweir.functions.draws import SEED, Draws
 from riskweir.functions.features import forest_inputs
 from riskweir.functions.metrics import label_counts
 from riskweir.functions.rules import label_of_status
-from riskweir.operators.skew import Lookup, number_rows
+from riskweir.operators.skew import Lookup, number_copies, number_rows
 from riskweir.schemas import FIELDS, LABELLED, LABELS
 from riskweir.sources.storage import materialize
 
@@ -46,13 +46,17 @@ def choose_training_set(
 def with_split(
     rows: DataFrame,
     shares: Mapping[object, float] = HOLDOUT,
-    identity: Sequence[str] = FIELDS,
+    identity: Sequence[str] | None = None,
     seed: int = SEED,
 ) -> DataFrame:
     """Add ``split``, drawn per row so that the shares hold in every class, day and user alike.
 
-    Rows with equal ``identity`` stay together: a retry is never tested against its own original.
+    The draw depends on a row's unique ``identity``. Without one it depends on the fields and on
+    which copy of them the row is, so a storm of retries is split in the same shares.
     """
+    if identity is None:
+        numbered = number_copies(rows, "_copy")
+        return with_split(numbered, shares, [*FIELDS, "_copy"], seed).drop("_copy")
     return rows.withColumn("split", Draws(identity, seed).weighted("split", shares))
 
 
@@ -90,16 +94,11 @@ def with_noisy_labels(
 def with_forest_features(rows: DataFrame, training: DataFrame) -> DataFrame:
     """Add the forest's features, numbering types by how often ``training`` has them.
 
-    Types are free text here, so their index is a table and may be of any size.
+    These are the numbers that a forest's type indexer gives, but as a table of any size.
     """
-    counts = materialize(type_counts(training, F.count("*")))
+    known = training.where("transaction_type IS NOT NULL")
+    counts = materialize(known.groupBy("transaction_type").agg(F.count("*").alias("n_rows")))
     ranked = number_rows(counts, "type_rank", [], [-F.col("n_rows"), F.col("transaction_type")])
     index = Lookup(ranked.drop("n_rows"), ["transaction_type"])
     type_index = F.coalesce(F.col("type_rank") - 1, F.lit(index.rows))
     return index.join(rows, "left").withColumns(forest_inputs(type_index)).drop("type_rank")
-
-
-def type_counts(rows: DataFrame, size: Column) -> DataFrame:
-    """Each known transaction type with the aggregate ``size`` as ``n_rows``."""
-    known = rows.where("transaction_type IS NOT NULL")
-    return known.groupBy("transaction_type").agg(size.alias("n_rows"))

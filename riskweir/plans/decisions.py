@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from riskweir.functions.features import is_scorable
 from riskweir.functions.rules import frequency_points
 from riskweir.jobs.audit import audit_requests, merge_delivery
+from riskweir.models.forest import SCORE_PARTS
 from riskweir.models.store import find_model
 from riskweir.operators import decision_reports
 from riskweir.operators.activity import with_recent_counts
 from riskweir.operators.decisions import decide
-from riskweir.operators.scoring import scorable, with_rule_points
+from riskweir.operators.scoring import scorable, score, with_rule_points
 from riskweir.plans import inputs
 from riskweir.schemas import FIELDS, PROBABILITIES, VERDICT
 from riskweir.sources.audit import AuditTable
@@ -32,6 +33,13 @@ def forest_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("tx_id", *PROBABILITIES, "prediction", "ml_score", "pseudo_label")
 
 
+def forest_score_explanations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each transaction's model score, split into what each of the four features contributed."""
+    model = inputs.live_model(spark, folder)
+    explained = model.with_score_parts(score(read_table(spark, folder, "txns"), model))
+    return explained.select("tx_id", "ml_score", "base_score", *SCORE_PARTS)
+
+
 def recent_tx_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many transactions each one's user made in the hour before it, and the points for that."""
     counted = with_recent_counts(scorable(read_table(spark, folder, "txns")))

@@ -1,12 +1,16 @@
 """Starting points that many queries share."""
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from riskweir.models.forest import Forest, read_forests
+from riskweir.models.forest import Forest, forest_groups
 from riskweir.models.store import live_forest
 from riskweir.operators.decisions import decide
 from riskweir.operators.scoring import score
 from riskweir.session import configure
+from riskweir.sources.storage import materialize
 from riskweir.sources.tables import read_table, table_path
 
 
@@ -20,10 +24,17 @@ def live_model(spark: SparkSession, folder: str) -> Forest:
     return live_forest(configure(spark), saved_models(folder))
 
 
-def all_models(spark: SparkSession, folder: str) -> dict[str, Forest]:
-    """All saved forests by version, oldest first."""
-    forests = read_forests(read_table(spark, folder, "forest_nodes"))
-    return {forest.version: forest for forest in forests}
+def for_all_models(
+    spark: SparkSession, folder: str, report: Callable[[dict[str, Forest]], DataFrame]
+) -> DataFrame:
+    """A report's rows for all saved forests. It is given a group of them at a time, by version."""
+    results: list[DataFrame] = []
+    for group in forest_groups(read_table(spark, folder, "forest_nodes")):
+        if results:
+            # Its plan would keep the forests of the earlier group in memory.
+            results[-1] = materialize(results[-1])
+        results.append(report({forest.version: forest for forest in group}))
+    return reduce(DataFrame.union, results)
 
 
 def scored_transactions(spark: SparkSession, folder: str) -> DataFrame:

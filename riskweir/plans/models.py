@@ -1,16 +1,21 @@
 """Queries that train, measure and publish models."""
 
 from datetime import UTC, datetime
+from functools import partial
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from riskweir.functions.features import derived_features
+from riskweir.functions.rules import model_score
 from riskweir.jobs import experiments, retraining
 from riskweir.jobs.network_training import train_network
-from riskweir.models.forest import FEATURES
+from riskweir.models.forest import FEATURES, forest_groups
 from riskweir.models.forest_training import fit_forest
-from riskweir.models.store import ModelStore
+from riskweir.models.store import ModelStore, live_forest
 from riskweir.operators import model_reports
 from riskweir.operators.decisions import with_verdict
 from riskweir.operators.scoring import scorable, score, with_model_score
@@ -66,21 +71,22 @@ def score_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_publication(spark: SparkSession, folder: str) -> DataFrame:
     """Offer the saved models to an empty store in turn, and show the store after each offer."""
-    store, models = _new_store(spark), inputs.all_models(spark, folder)
-    offers = []
-    for measured in model_reports.evaluate(_usable_feedback(spark, folder), models).collect():
-        promoted = store.offer(models[measured.model], measured.weighted_f1)
-        live = store.load()
-        offers.append(
-            {
-                "model_version": measured.model,
-                "weighted_f1": measured.weighted_f1,
-                "promoted": promoted,
-                "live_version": store.live_version(),
-                "live_nodes": len(live.nodes) if live else None,
-                "stored_versions": len(store.versions()),
-            }
-        )
+    store, feedback, offers = _new_store(spark), _usable_feedback(spark, folder), []
+    for group in forest_groups(read_table(spark, folder, "forest_nodes")):
+        models = {forest.version: forest for forest in group}
+        for measured in model_reports.evaluate(feedback, models).collect():
+            promoted = store.offer(models[measured.model], measured.weighted_f1)
+            live = store.load()
+            offers.append(
+                {
+                    "model_version": measured.model,
+                    "weighted_f1": measured.weighted_f1,
+                    "promoted": promoted,
+                    "live_version": store.live_version(),
+                    "live_nodes": len(live.nodes) if live else None,
+                    "stored_versions": len(store.versions()),
+                }
+            )
     return local_table(spark, offers, _OFFER)
 
 
@@ -172,6 +178,20 @@ def trained_forest_risk_windows(spark: SparkSession, folder: str) -> DataFrame:
     return user_windows(score(read_table(spark, folder, "txns"), store.load()))
 
 
+def forest_model_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export a retrained forest, and score all traffic with MLlib and with the scoring job."""
+    store, export = _new_store(spark), f"{work_folder(spark, 'export')}/pipeline"
+    retraining.export_forest(spark, *_training_paths(folder), export)
+    store.publish(live_forest(spark, export))
+    scored = score(read_table(spark, folder, "txns"), store.load())
+    featured = scored.withColumns(derived_features()).select("tx_id", *FEATURES, "ml_score")
+    shares = vector_to_array("probability")
+    exported = {name: F.zeroifnull(F.get(shares, no)) for no, name in enumerate(PROBABILITIES)}
+    applied = PipelineModel.load(export).transform(featured).withColumns(exported)
+    exported_score = model_score().alias("exported_score")
+    return applied.select("tx_id", *PROBABILITIES, exported_score, "ml_score")
+
+
 def network_training(spark: SparkSession, folder: str) -> DataFrame:
     """Train and evaluate the network, and show its prediction for every transaction."""
     transactions, work = read_table(spark, folder, "txns"), work_folder(spark, "network")
@@ -207,6 +227,6 @@ def _usable_feedback(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _evaluate_saved(spark: SparkSession, folder: str) -> DataFrame:
-    models = inputs.all_models(spark, folder)
-    measured = model_reports.evaluate(_usable_feedback(spark, folder), models)
+    evaluate = partial(model_reports.evaluate, _usable_feedback(spark, folder))
+    measured = inputs.for_all_models(spark, folder, evaluate)
     return measured.withColumnRenamed("model", "model_version")

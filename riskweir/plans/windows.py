@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskweir.models.forest import Forest
 from riskweir.operators import sketches, user_reports
 from riskweir.operators.decisions import decide
 from riskweir.operators.scoring import score
@@ -38,8 +39,13 @@ def critical_window_evidence(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_change_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How risk levels moved from each earlier saved model to the live one."""
-    *earlier, live = inputs.all_models(spark, folder).values()
-    return user_reports.level_changes(read_table(spark, folder, "txns"), earlier, live)
+    transactions, live = read_table(spark, folder, "txns"), inputs.live_model(spark, folder)
+
+    def changes(models: dict[str, Forest]) -> DataFrame:
+        earlier = [model for version, model in models.items() if version != live.version]
+        return user_reports.level_changes(transactions, earlier, live)
+
+    return inputs.for_all_models(spark, folder, changes)
 
 
 def approx_window_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,13 +4,14 @@ import math
 from unittest.mock import MagicMock
 
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from riskweir.cli import QUERIES
 from riskweir.functions.features import dest_external
 from riskweir.functions.times import utc_hour
 from riskweir.jobs import retraining
@@ -20,6 +21,7 @@ from riskweir.models.forest_training import ForestSettings, fit_forest
 from riskweir.models.store import ModelStore, find_model, live_forest
 from riskweir.operators.model_reports import evaluate, feature_importance
 from riskweir.operators.scoring import score
+from riskweir.operators.training_sets import with_forest_features
 from riskweir.schemas import FOREST_NODE, PROBABILITIES
 from riskweir.sources.labelled import read_labelled
 from riskweir.sources.storage import local_table
@@ -45,8 +47,33 @@ def test_probabilities_worked_by_hand(spark):
     rows = transactions(spark, {"amount": 5_000.0, "transaction_type": None}, large)
     assert shares(sample_forest(spark, "v"), rows) == [(7 / 8, 1 / 8, 0), (0, 5 / 16, 11 / 16)]
     assert shares(sample_forest(spark, "v", classes=2), rows)[1] == (0, 1, 0)
-    stump = sample_forest(spark, "v").cut_back(trees=1, depth=1)
-    assert (len(stump.nodes), shares(stump, rows)) == (3, [(3 / 4, 1 / 4, 0), (0, 1 / 8, 7 / 8)])
+
+
+@pytest.mark.parametrize("max_cells", [0, 1_000])
+def test_score_parts_worked_by_hand(spark, monkeypatch, max_cells):
+    monkeypatch.setattr(forest, "MAX_CELLS", max_cells)
+    large = {"amount": 5_000.01, "transaction_type": "TRANSFER"}
+    rows = transactions(spark, {"amount": 5_000.0, "transaction_type": None}, large)
+    explained = sample_forest(spark, "v").with_score_parts(rows).orderBy("tx_id")
+    # The roots score 37.5 and 50. Each part is half of the one step that tests its feature.
+    assert explained.drop(*rows.columns).collect() == [
+        (43.75, (12.5 - 37.5) / 2, (12.5 - 50) / 2, 0, (0 - 12.5) / 2),
+        (43.75, (93.75 - 37.5) / 2, (68.75 - 50) / 2, (75 - 68.75) / 2, 0),
+    ]
+
+
+def test_score_parts_add_up_under_the_saved_model(spark, small_tables):
+    for _, ml_score, *parts in QUERIES["forest_score_explanations"](spark, small_tables).collect():
+        assert sum(parts) == pytest.approx(ml_score, abs=1e-9)
+
+
+@pytest.mark.parametrize("name", ["model_evaluation", "model_publication", "model_change_impact"])
+def test_versions_that_do_not_fit_together_are_taken_in_turn(spark, odd_tables, monkeypatch, name):
+    together = QUERIES[name](spark, odd_tables).toArrow()
+    monkeypatch.setattr(forest, "MAX_NODES", 25)
+    groups = forest.forest_groups(read_table(spark, odd_tables, "forest_nodes"))
+    assert list(map(len, groups)) == [2, 1]
+    assert_same_rows(QUERIES[name](spark, odd_tables), together)
 
 
 def test_walking_the_trees_in_tasks_equals_the_cell_table(spark, small_tables, monkeypatch):
@@ -101,6 +128,22 @@ def test_a_fit_learns_null_types_and_obeys_weights(spark):
     assert shares(fit_forest(mixed, SMALL, weight=mixed.label * 99 + 1), rows)[0].p_flagged > 0.5
 
 
+def test_a_fit_separates_neighbouring_amounts(spark):
+    rows = transactions(spark, *[{"amount": amount} for amount in [9_999.0, 10_000.0] * 50])
+    labelled = rows.withColumn("label", rows.amount - 9_998)
+    assert evaluate(labelled, {"new": fit_forest(labelled, SMALL)}).first().accuracy == 1
+
+
+def test_a_fit_learns_every_type_under_the_shared_index(spark, tmp_path):
+    rows = transactions(spark, *[{"transaction_type": f"T{no % 200}"} for no in range(4_100)])
+    labelled = rows.withColumn("label", rows.tx_id % 200 % 3 * 1.0)
+    model = fit_forest(labelled, SMALL, export=f"{tmp_path}/pipeline")
+    assert evaluate(labelled, {"new": model}).first().accuracy == 1
+    indexed = PipelineModel.load(f"{tmp_path}/pipeline").stages[0].transform(rows)
+    columns = "tx_id", "tx_type_idx"
+    assert_same_rows(indexed.select(*columns), with_forest_features(rows, rows).select(*columns))
+
+
 def test_a_single_row_gives_a_forest_without_splits(spark):
     model = fit_forest(transactions(spark, {}).withColumn("label", F.lit(1.0)), SMALL)
     assert shares(model, transactions(spark, {"amount": 1e9})) == [(0, 1, 0)]

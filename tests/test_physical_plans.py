@@ -33,7 +33,6 @@ def steps(plan: str, name: str) -> int:
         ("rule_points", 0),
         ("forest_scores", 0),
         ("topic_replay", 0),
-        ("stratified_split", 0),
         ("model_evaluation", 1),
         ("user_risk_windows", 2),
         ("user_peak_risk", 2),
@@ -46,6 +45,14 @@ def test_one_scan_no_python_and_few_shuffles(spark, small_tables, plan_of, name,
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", plan)
 
 
+def test_a_split_counts_copies_in_one_shared_shuffle(spark, small_tables, plan_of):
+    split = QUERIES["stratified_split"](spark, small_tables)
+    split.collect()
+    plan = plan_of(split)
+    assert "partial_count" in plan and not re.search("Python|Window|Join", plan)
+    assert plan.split("== Initial Plan ==")[0].count("Scan parquet") == 1
+
+
 def test_scans_read_only_what_they_need(spark, small_tables, plan_of):
     decisions = plan_of(QUERIES["hybrid_decisions"](spark, small_tables))
     assert "ip_address" not in decisions and "IsNotNull(created_at)" in decisions

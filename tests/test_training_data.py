@@ -8,15 +8,32 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskweir.jobs.retraining import write_holdout
-from riskweir.models.starter import PROFILES, starter_rows
-from riskweir.operators.training_sets import HOLDOUT, THREE_WAY, choose_training_set, with_split
+from riskweir.models.starter import starter_rows
+from riskweir.operators import skew
+from riskweir.operators.training_sets import choose_training_set, with_split
 from riskweir.plans import training_data
 from riskweir.plans.decisions_sql import RULES_ONLY_DECISIONS
-from riskweir.schemas import STATUSES, TRANSACTION_TYPES
 from riskweir.sources.labelled import read_labelled
 from riskweir.sources.tables import read_table
 from tests.comparison import assert_same_rows, run_sql
 
+HOLDOUT = {"train": 0.8, "validation": 0.2}
+THREE_WAY = {"train": 0.6, "validation": 0.2, "test": 0.2}
+STATUSES = ("APPROVED", "FLAGGED", "BLOCKED")
+
+# Per label: typical amounts and their share, then the range and log median of the other amounts.
+STARTER_AMOUNTS = [
+    ([], 0, (1, 4_999), 6.0),
+    ([999, 1_999, 2_999, 4_999, 9_999, 14_999, 19_999, 49_999], 0.5, (1_000, 9_999), 7.5),
+    ([10_000, 20_000, 30_000, 50_000, 75_000, 100_000], 0.6, (10_000, 200_000), 10.5),
+]
+# Per label: the share of payments to oneself, the hours, and the shares of the types.
+STARTER_HABITS = [
+    (0.6, range(8, 22), {"TRANSFER": 0.25, "PAYMENT": 0.45, "WITHDRAWAL": 0.2, "DEPOSIT": 0.1}),
+    (0, [*range(6), 22, 23], {"TRANSFER": 0.5, "PAYMENT": 0.2, "WITHDRAWAL": 0.25, "DEPOSIT": 0.05}),
+    (0, range(5), {"TRANSFER": 0.6, "PAYMENT": 0.05, "WITHDRAWAL": 0.35, "DEPOSIT": 0}),
+]
+
 
 def assert_share(hits, share, deviations):
     assert abs(hits.mean() - share) <= deviations / math.sqrt(len(hits))
@@ -56,6 +73,21 @@ def test_splits_keep_their_shares_in_every_group(spark, medium_tables, query, sh
             assert_share(group.split == name, share, 2)
 
 
+def test_a_storm_of_retries_is_split_evenly_and_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "COPIES_PER_CHUNK", 100)
+    storm = starter_rows(spark, 1).withColumn("no", F.explode(F.sequence(F.lit(1), F.lit(3_000))))
+    table = starter_rows(spark, 6_000, seed=1).union(storm.drop("no"))
+    split = with_split(table, THREE_WAY)
+    assert_same_rows(split.drop("split"), table)
+    assert_same_rows(split, with_split(table.repartition(5), THREE_WAY))
+    rows = split.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    retries = rows[rows.ip_address == rows.ip_address.mode()[0]]
+    assert len(retries) == 3_000 and retries.task.value_counts().max() < 2_000
+    for group in (rows, retries, rows[rows.label == 2]):
+        for name, share in THREE_WAY.items():
+            assert_share(group.split == name, share, 2)
+
+
 def test_the_holdout_reports_the_size_of_both_sides(spark, tmp_path):
     sizes = write_holdout(starter_rows(spark, 100), f"{tmp_path}/split")
     assert sizes == dict(spark.read.parquet(f"{tmp_path}/split").groupBy("split").count().collect())
@@ -79,15 +111,17 @@ def test_the_starter_table_follows_its_profiles(spark, medium_tables):
     assert set(rows.currency) == {"USD", "EUR", "COP", "MXN", "BRL"}
     assert set(rows.created_at.dt.year) == {2024} and rows.created_at.dt.dayofyear.max() == 365
     assert all(ipaddress.IPv4Address(address) for address in rows.ip_address)
-    for (_, group), profile in zip(rows.groupby("label"), PROFILES, strict=True):
-        is_typical = group.amount.isin(profile.typical_amounts)
-        assert group.amount[~is_typical].between(*profile.amount_range).all()
-        median = np.log(group.amount[~is_typical]).median()
-        assert median == pytest.approx(profile.lognormal[0], abs=0.15)
-        assert_share(is_typical, profile.typical_share, 2.5)
-        assert_share(group.user_id == group.destination_id, profile.own_account_share, 2.5)
-        assert set(group.created_at.dt.hour) == set(profile.hours)
-        for kind, share in zip(TRANSACTION_TYPES, profile.type_shares):
+    for label, (typical, typical_share, limits, log_median) in enumerate(STARTER_AMOUNTS):
+        amounts = rows.amount[rows.label == label]
+        others = amounts[~amounts.isin(typical)]
+        assert others.between(*limits).all()
+        assert np.log(others).median() == pytest.approx(log_median, abs=0.15)
+        assert_share(amounts.isin(typical), typical_share, 2.5)
+    for label, (own_share, hours, type_shares) in enumerate(STARTER_HABITS):
+        group = rows[rows.label == label]
+        assert_share(group.user_id == group.destination_id, own_share, 2.5)
+        assert set(group.created_at.dt.hour) == set(hours)
+        for kind, share in type_shares.items():
             assert_share(group.transaction_type == kind, share, 2.5)
 
 

@@ -1,11 +1,13 @@
 """The training queries, judged on held-out rows and by the sums that must hold."""
 
 from datetime import timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from riskweir.jobs import experiments
 from riskweir.plans import decisions_sql, models, streams, windows_sql
 from riskweir.plans.streams_sql import STREAM_FEEDBACK_SINK
 from riskweir.schemas import LABELLED, PROBABILITIES, STATUSES
@@ -75,8 +77,11 @@ def test_weighted_training(spark, medium_tables):
 
 
 def test_parameter_search(spark, medium_tables, feedback):
-    results = models.forest_parameter_search(spark, medium_tables).collect()
-    assert [row[:2] for row in results] == [(20, 5), (20, 10), (100, 5), (100, 10)]
+    with patch.object(experiments, "fit_forest", wraps=experiments.fit_forest) as fit:
+        results = models.forest_parameter_search(spark, medium_tables).collect()
+    sizes = [(20, 5), (20, 10), (100, 5), (100, 10)]
+    fitted = [(call.args[1].trees, call.args[1].depth) for call in fit.call_args_list]
+    assert [row[:2] for row in results] == sizes and sorted(fitted) == sorted(sizes * 3)
     for row in results:
         assert (row.n_rows, len(row.fold_f1)) == (len(feedback), 3)
         assert 0.80 <= row.mean_f1 == pytest.approx(np.mean(row.fold_f1))
@@ -119,6 +124,16 @@ def test_windows_under_a_new_forest(spark, medium_tables):
     assert rows.ml_score_avg[rows.map_score_sum >= 50 * rows.tx_count].mean() > 60
 
 
+def test_an_exported_forest_scores_like_the_scoring_job(spark, small_tables):
+    rows = models.forest_model_export(spark, small_tables).toArrow().sort_by("tx_id").to_pandas()
+    points = run_sql(small_tables, decisions_sql.RULE_POINTS).sort_by("tx_id").to_pandas()
+    assert rows.tx_id.equals(points.tx_id) and np.allclose(rows[list(PROBABILITIES)].sum(axis=1), 1)
+    assert np.allclose(rows.exported_score, 50 * rows.p_flagged + 100 * rows.p_blocked)
+    assert (rows.exported_score - rows.ml_score).abs().max() < 1e-6
+    assert rows.exported_score[points.map_score == 0].mean() < 15
+    assert rows.exported_score[points.map_score >= 50].mean() > 60
+
+
 def test_the_whole_cycle(spark, small_tables):
     (cycle,) = streams.cold_start_to_retrain_cycle(spark, small_tables).collect()
     expected = len(run_sql(small_tables, STREAM_FEEDBACK_SINK))
