@@ -10,23 +10,25 @@ WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+# Submitted ids and codes may also be padded with the four ASCII separator controls.
+REQUEST_PADDING = WHITE_SPACE + "\x1c\x1d\x1e\x1f"
 
 _DECIMAL = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
 
 
-def strip(text: Column) -> Column:
+def strip(text: Column, padding: str = WHITE_SPACE) -> Column:
     """Text without outer white space; ``trim`` would remove only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.btrim(text, F.lit(padding))
 
 
-def normal_code(text: Column) -> Column:
+def normal_code(text: Column, padding: str = WHITE_SPACE) -> Column:
     """A type or currency code in upper case and without padding."""
-    return strip(F.upper(text))
+    return strip(F.upper(text), padding)
 
 
-def normal_currency(text: Column) -> Column:
+def normal_currency(text: Column, padding: str = WHITE_SPACE) -> Column:
     """A normalised currency code; an absent one is the default currency."""
-    return F.coalesce(normal_code(text), F.lit(DEFAULT_CURRENCY))
+    return F.coalesce(normal_code(text, padding), F.lit(DEFAULT_CURRENCY))
 
 
 def decimal_number(text: Column) -> Column:

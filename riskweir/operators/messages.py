@@ -1,5 +1,6 @@
 """Transactions as JSON: topic messages in both directions, and files holding an array of them."""
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -8,10 +9,14 @@ from pyspark.sql import functions as F
 from riskweir.functions.features import has_amount
 from riskweir.functions.times import format_iso_time, from_epoch_seconds, parse_iso_time
 from riskweir.operators.projection import named, with_columns_once
-from riskweir.schemas import FIELDS
+from riskweir.schemas import FIELD_TYPES, FIELDS, TEXT
 
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
 
+_TEXT_KEYS = "|".join(name for name, kind in FIELD_TYPES.items() if kind == TEXT)
+_LONG_INTEGER = rf'("(?:{_TEXT_KEYS})"\s*+:\s*+)(-?[1-9]\d{{38,}}+)(?=\s*+[,}}])'
+_OVERLONG_NUMBER = r'("\w++"\s*+:\s*+-?[\d.]{400})\d++'
+
 
 def message_text() -> Column:
     """The seven fields as one JSON object, nulls included. JSON has no NaN, so that is null too."""
@@ -52,16 +57,29 @@ def element_fields(element: Column) -> dict[str, Column]:
 def with_json(rows: DataFrame, name: str, content: Column, json_type: str) -> DataFrame:
     """Add the value that ``content`` holds; null unless it is one UTF-8 JSON value of the type."""
     text = content.cast("string")
-    # from_json stops after the first value. Inside an envelope, text after it is a syntax error.
-    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    schema = f"items array<{json_type}>, closed boolean, broken string"
+    # from_json stops after the first value, so the text is parsed as the first of two items. Their
+    # key and the second item are secret: a text that breaks out of the list cannot supply them.
+    seal = f"_{secrets.token_hex(8)}"
+    second = f'["{seal}"]' if json_type.startswith("array") else f'{{"{FIELDS[0]}":"{seal}"}}'
+    envelope = F.concat(F.lit(f'{{"{seal}":['), _with_tame_numbers(text), F.lit(f",{second}]}}"))
+    schema = f"{seal} array<{json_type}>, broken string"
     parsed = F.from_json(F.when(F.is_valid_utf8(text), envelope), schema, _JSON_OPTIONS)
-    found = F.col(name)
-    is_whole = found["broken"].isNull() & found["closed"] & (F.size(found["items"]) == 1)
-    value = F.when(is_whole, F.get(found["items"], 0))
+    items = F.col(name)[seal]
+    is_sealed = (F.size(items) == 2) & F.get(items, 1).cast("string").contains(seal)
+    value = F.when(F.col(name)["broken"].isNull() & is_sealed, F.get(items, 0))
     return with_columns_once(rows, {name: parsed}).withColumn(name, value)
 
 
+def _with_tame_numbers(text: Column) -> Column:
+    """The parser rounds integers beyond 38 digits, and gives up on numbers beyond a thousand.
+
+    The former are quoted where they stand for text. The latter lose digits that no double has.
+    """
+    quoted = F.regexp_replace(text, _LONG_INTEGER, '$1"$2"')
+    tamed = F.regexp_replace(quoted, _OVERLONG_NUMBER, "$1")
+    return F.when(text.rlike("[0-9]{39}"), tamed).otherwise(text)
+
+
 def _typed_fields(variant_of: Callable[[str], Column]) -> dict[str, Column]:
     """Variants keep the JSON type, which tells a number from the same digits in quotes."""
     fields = {name: variant_of(name).try_cast("string") for name in FIELDS}

@@ -4,7 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweir.functions.features import has_amount
-from riskweir.functions.text import decimal_number, normal_code, normal_currency, strip
+from riskweir.functions.text import (
+    REQUEST_PADDING,
+    decimal_number,
+    normal_code,
+    normal_currency,
+    strip,
+)
 from riskweir.functions.times import parse_iso_time
 from riskweir.operators.projection import with_columns_once
 from riskweir.schemas import CURRENCIES, FIELDS, TEXT, TRANSACTION_TYPES
@@ -25,10 +31,10 @@ def validate(rows: DataFrame) -> DataFrame:
     columns, alphabetically and separated by commas. Other columns pass through.
     """
     normal = {
-        "user_id": strip(F.col("user_id")),
-        "transaction_type": normal_code(F.col("transaction_type")),
-        "currency": normal_currency(F.col("currency")),
-        "destination_id": strip(F.col("destination_id")),
+        "user_id": strip(F.col("user_id"), REQUEST_PADDING),
+        "transaction_type": normal_code(F.col("transaction_type"), REQUEST_PADDING),
+        "currency": normal_currency(F.col("currency"), REQUEST_PADDING),
+        "destination_id": strip(F.col("destination_id"), REQUEST_PADDING),
     }
     if rows.schema["amount"].dataType == TEXT:
         normal["amount"] = decimal_number(strip(F.col("amount")))

@@ -2,6 +2,7 @@
 
 USABLE = "isfinite(amount) AND created_at IS NOT NULL"
 WHITE_SPACE = r"[\t\n\v\f\r\x{85}\p{Z}]"
+REQUEST_PADDING = r"[\t\n\v\f\r\x1C-\x1F\x{85}\p{Z}]"
 
 
 def utc(time: str) -> str:
@@ -9,9 +10,9 @@ def utc(time: str) -> str:
     return f"make_timestamp(epoch_us({time}))"
 
 
-def stripped(text: str) -> str:
+def stripped(text: str, padding: str = WHITE_SPACE) -> str:
     """Text without outer white space."""
-    return f"regexp_replace({text}, '^{WHITE_SPACE}+|{WHITE_SPACE}+$', '', 'g')"
+    return f"regexp_replace({text}, '^{padding}+|{padding}+$', '', 'g')"
 
 
 def frequency(count: str) -> str:

@@ -1,6 +1,6 @@
 """The queries on requests, messages and uploads in DuckDB SQL."""
 
-from riskweir.plans.inputs_sql import FIELDS, USABLE, iso_time, stripped, utc
+from riskweir.plans.inputs_sql import FIELDS, REQUEST_PADDING, USABLE, iso_time, stripped, utc
 
 
 def _account(name: str) -> str:
@@ -10,13 +10,13 @@ def _account(name: str) -> str:
 CHECKED = rf"""
 cleaned AS (
     SELECT request_id, received_at,
-           {stripped("r.user_id")} AS user_id,
+           {stripped("r.user_id", REQUEST_PADDING)} AS user_id,
            CASE WHEN regexp_full_match({stripped("r.amount")},
                                        '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                 THEN try_cast({stripped("r.amount")} AS DOUBLE) END AS amount,
-           {stripped("upper(r.transaction_type)")} AS transaction_type,
-           coalesce({stripped("upper(r.currency)")}, 'USD') AS currency,
-           {stripped("r.destination_id")} AS destination_id,
+           {stripped("upper(r.transaction_type)", REQUEST_PADDING)} AS transaction_type,
+           coalesce({stripped("upper(r.currency)", REQUEST_PADDING)}, 'USD') AS currency,
+           {stripped("r.destination_id", REQUEST_PADDING)} AS destination_id,
            ip_address,
            CASE WHEN regexp_full_match(r.created_at, '\d{{10}}')
                 THEN to_timestamp(r.created_at::BIGINT)

@@ -4,7 +4,7 @@ An upload is one row holding a whole file, so the work is parallel over files.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -17,7 +17,8 @@ from riskweir.operators.messages import element_fields, with_json
 from riskweir.operators.projection import named, with_columns_once
 from riskweir.schemas import BYTES, FIELD_TYPES, FIELDS, FLAG, LONG, TEXT, TIME, layout
 from riskweir.sources import storage
-from riskweir.sources.sheets import read_records
+from riskweir.sources.csv_files import with_csv_records
+from riskweir.sources.workbooks import read_records
 
 # The extensions and content types that an upload may have. The two need not agree.
 ACCEPTED_FORMATS = ("pdf", "docx", "txt", "xlsx", "json", "csv")
@@ -30,6 +31,8 @@ ACCEPTED_CONTENT_TYPES = (
     "text/csv",
 )
 LOADABLE_FORMATS = ("csv", "json", "xlsx")
+# Workbooks leave Python as soon as they have so many records between them.
+BATCH_RECORDS = 10_000
 
 UPLOAD_CONTENT = layout(upload_id=LONG, file_format=TEXT, status=TEXT, has_row=FLAG, **FIELD_TYPES)
 
@@ -88,14 +91,14 @@ def open_uploads(uploads: DataFrame, formats: Sequence[str] = LOADABLE_FORMATS)
     """
     extension, accepted = F.col("extension"), F.col("accepted")
 
-    def content_of(*wanted: str) -> Column:
-        return F.when(accepted & extension.isin(*wanted), F.col("file_bytes"))
+    def content_of(wanted: str) -> Column:
+        is_read = accepted & (extension == wanted) & F.lit(wanted in formats)
+        return F.when(is_read, F.col("file_bytes"))
 
-    sheets = [name for name in formats if name != "json"]
-    records = _split_sheet(extension, content_of(*sheets)) if sheets else F.lit(None)
-    files = screen(uploads).withColumn("records", records.cast("array<array<string>>"))
-    json_content = content_of("json") if "json" in formats else F.lit(None)
-    files = with_json(files, "elements", json_content, "array<variant>")
+    sheet = _split_workbook(content_of("xlsx")) if "xlsx" in formats else F.lit(None)
+    files = with_csv_records(screen(uploads).withColumn("sheet", sheet), "csv", content_of("csv"))
+    files = with_json(files, "elements", content_of("json"), "array<variant>")
+    files = files.withColumn("records", F.coalesce("csv", "sheet"))
     status = (
         F.when(~accepted, F.col("reject_reason"))
         .when(~extension.isin(*formats), "unsupported")
@@ -152,16 +155,19 @@ def _typed(record: Column | Sequence[Column]) -> dict[str, Column]:
     return cells
 
 
-def _split_sheet(file_format: Column, content: Column) -> Column:
+def _split_workbook(content: Column) -> Column:
     @F.arrow_udf("array<array<string>>")
-    def split_sheet(formats: pa.Array, contents: pa.Array) -> pa.Array:
-        split = (
-            read_records(name, data.as_py()) if data.is_valid else None
-            for name, data in zip(formats.to_pylist(), contents)
-        )
-        return pa.array(split, pa.list_(pa.list_(pa.string())), size=len(formats))
-
-    return split_sheet(file_format, content)
+    def split_workbooks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for contents in batches:
+            files, records = [], 0
+            for number, data in enumerate(contents, 1):
+                files.append(read_records(data.as_py()) if data.is_valid else None)
+                records += len(files[-1] or ())
+                if records >= BATCH_RECORDS or number == len(contents):
+                    yield pa.array(files, pa.list_(pa.list_(pa.string())))
+                    files, records = [], 0
+
+    return split_workbooks(content)
 
 
 def _write_file(folder: str, filename: Column, content: Column) -> Column:

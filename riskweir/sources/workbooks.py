@@ -1,10 +1,5 @@
-"""Splitting one CSV file or workbook into text cells. Typing them is left to Spark.
+"""Splitting one workbook, for which Spark has no reader, into text cells. Spark types them."""
 
-Spark's CSV reader binds columns by position across files and cannot reject a file as a whole, and
-it has no workbook reader. So these two formats are split inside tasks, with the standard library.
-"""
-
-import csv
 import io
 import lzma
 import math
@@ -27,10 +22,10 @@ _DAMAGE = (
     ArithmeticError,
     EOFError,
     LookupError,
+    MemoryError,
     OSError,
     RuntimeError,
     ValueError,
-    csv.Error,
     ElementTree.ParseError,
     lzma.LZMAError,
     zipfile.BadZipFile,
@@ -38,25 +33,14 @@ _DAMAGE = (
 )
 
 
-def read_records(file_format: str, content: bytes) -> list[Record] | None:
+def read_records(content: bytes) -> list[Record] | None:
     """The seven fields of each record, matched by header name; None if the file is unreadable."""
     try:
-        return _csv_records(content) if file_format == "csv" else _workbook_records(content)
+        return _workbook_records(content)
     except _DAMAGE:
         return None
 
 
-def _csv_records(content: bytes) -> list[Record]:
-    csv.field_size_limit(2**31 - 1)
-    # An unclosed quote swallows the closing line, which the csv module would not report.
-    text = io.StringIO(content.decode("utf-8-sig") + "\nend", newline="")
-    header, *records, closing = filter(None, csv.reader(text))
-    if closing != ["end"] or any(len(record) > len(header) for record in records):
-        raise ValueError("unclosed quote or overlong record")
-    places = [header.index(name) if name in header else len(header) for name in FIELDS]
-    return [[(r[place] or None) if place < len(r) else None for place in places] for r in records]
-
-
 def _workbook_records(content: bytes) -> list[Record]:
     with zipfile.ZipFile(io.BytesIO(content)) as package:
         rows = filter(None, _first_sheet_rows(package))

@@ -184,6 +184,8 @@ ODD_MESSAGE_VALUES = {
 BROKEN_MESSAGES = [
     *(None, b"", b"ping", b'"user_id"', b"null", b"[{}]", b'{"amount": '),
     *(b"\xff\xfe{}", b'{"user_id": "\xf1"}', b'{"amount": 1} tail', b'{"amount": 1},{"amount": 2}'),
+    *(b'{"amount": 1}],"x":[1', b'{"amount": 1}],"closed":true} junk', b'{"amount": 1},{}]} junk'),
+    *(b'{}],"items":[{"amount": 1}', b'{"amount": 1},{"user_id":[1'),
 ]
 
 

@@ -34,6 +34,7 @@ FAULTS = [
     ({"created_at": " 2025-03-03"}, "created_at"),
     *[({"amount": text}, "amount") for text in ("abc", "0", "-1", "NaN", "inf", "25d", "1e999")],
     *[({"currency": text}, "currency") for text in ("JPY", "")],
+    ({"amount": "\x1c25"}, "amount"),
     ({"transaction_type": "REFUND"}, "transaction_type"),
     *[({"user_id": text}, "user_id") for text in (None, "", "  ", "a b", "josé", "a" * 64 + " ")],
     *[({"destination_id": text}, "destination_id") for text in ("", "a@b", "a" * 65)],
@@ -43,6 +44,7 @@ FAULTS = [
 ]
 CLEANINGS = [
     ({"currency": " eur ", "transaction_type": "payment", "user_id": "\tu1\u3000"}, {}),
+    ({"currency": "eur\x1c", "transaction_type": "\x1dPAYMENT", "user_id": "\x1e u1\x1f"}, {}),
     ({"currency": None}, {"currency": "USD"}),
     ({"amount": " +2.5e3 "}, {"amount": 2_500}),
     ({"destination_id": "U1", "ip_address": " x "}, {"destination_id": "U1", "ip_address": " x "}),
@@ -105,6 +107,10 @@ def test_a_bad_field_nulls_only_itself(spark):
         ("created_at", 10**17, None),
         ("created_at", 1_740_996_000, PAYMENT["created_at"]),
         ("user_id", 17, "17"),
+        *[("user_id", number, str(number)) for number in (10**37 + 1, 10**38 + 1, -(7**1_500))],
+        ("amount", 10**1_200, math.inf),
+        ("created_at", 10**1_200, None),
+        ("ip_address", quoted := f'"user_id": {10**1_200},', quoted),
         ("destination_id", math.nan, "NaN"),
         ("destination_id", '"NaN"', '"NaN"'),
     ]

@@ -1,5 +1,7 @@
 """Parsers against plain Python, on texts that are damaged at random for the test."""
 
+import csv
+import io
 import json
 import math
 import random
@@ -13,8 +15,9 @@ from riskweir.functions.text import decimal_number
 from riskweir.functions.times import parse_iso_time
 from riskweir.operators.messages import decode_messages
 from riskweir.schemas import TEXT, layout
-from riskweir.sources.sheets import read_records
+from riskweir.sources.csv_files import with_csv_records
 from riskweir.sources.storage import local_table
+from riskweir.sources.workbooks import read_records
 from tests.samples import MESSAGE, MICRO, as_dicts, text_row, workbook
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -83,13 +86,27 @@ def test_messages(spark):
                 assert row["created_at"] == micros_of(str(time)), row
 
 
+def test_csv_files(spark):
+    originals = ['amount,"user_id",x\r\n1,"a,""b""\nc",\n\n,é', "user_id\na\n", '""', ""]
+    texts = [{"text": text} for text in mutations(originals, '",\n\r\\a ')]
+    files = local_table(spark, texts, layout(text=TEXT))
+    for text, records in with_csv_records(files, "records", F.col("text")).collect():
+        # An unclosed quote swallows the added last line.
+        *lines, last = filter(None, csv.reader(io.StringIO(f"{text}\nend", newline="")))
+        if last != ["end"] or not lines or max(map(len, lines)) > len(lines[0]):
+            assert records is None, text
+        else:
+            cells = [dict(zip(lines[0], line)) for line in lines[1:]]
+            assert records == [[x.get(name) or None for name in schemas.FIELDS] for x in cells], text
+
+
 def test_a_damaged_workbook_is_read_rightly_or_not_at_all():
     whole = workbook(text_row("user_id") + text_row("u1"))
-    outcomes = [None, read_records("xlsx", whole)]
+    outcomes = [None, read_records(whole)]
     for place in range(len(whole)):
         for value in (0, 1, 12, 14, 255):
             damaged = whole[:place] + bytes([value]) + whole[place + 1 :]
-            assert read_records("xlsx", damaged) in outcomes, (place, value)
+            assert read_records(damaged) in outcomes, (place, value)
 
 
 def test_no_cell_value_raises():
@@ -97,4 +114,4 @@ def test_no_cell_value_raises():
         for kind in ("n", "s", "b", "e"):
             row = "<row>" + f'<c t="{kind}"><v>{value}</v></c>' * 3 + "</row>"
             for header in ("", text_row("user_id", "amount", "created_at")):
-                read_records("xlsx", workbook(header + row))
+                read_records(workbook(header + row))

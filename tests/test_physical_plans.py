@@ -33,6 +33,8 @@ def steps(plan: str, name: str) -> int:
         ("rule_points", 0),
         ("forest_scores", 0),
         ("topic_replay", 0),
+        ("load_csv_uploads", 0),
+        ("forest_score_explanations", 0),
         ("model_evaluation", 1),
         ("user_risk_windows", 2),
         ("user_peak_risk", 2),

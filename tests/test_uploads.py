@@ -69,6 +69,19 @@ def test_a_very_long_cell_is_read_whole(spark):
     assert read(spark, "a.csv", b"ip_address\n" + b"x" * 300_000) == [{"ip_address": "x" * 300_000}]
 
 
+def test_large_and_damaged_files_leave_the_others_alone(spark):
+    files = table(
+        spark,
+        ("large.csv", b"amount,user_id\n" + b'1,"a""b"\n' * 100_000),
+        ("large.xlsx", workbook(text_row("user_id") * 12_001)),
+        ("escaping.json", b'[{"amount": 1}]],"x":[1'),
+        ("quoted.csv", b'user_id\n"' + b'""' * 200_000),
+        ("small.xlsx", workbook(SHEET)),
+    )
+    counts = loaded_rows(open_uploads(files.coalesce(1))).groupBy("upload_id").count()
+    assert dict(counts.collect()) == {0: 100_000, 1: 12_000, 4: 1}
+
+
 def test_json_elements_that_are_no_objects_give_empty_rows(spark):
     content = b'[{"user_id": 7, "amount": "1", "x": 1, "x": 2}, null, [1], "{\\"amount\\": 1}"]'
     assert read(spark, "a.json", content) == [{"user_id": "7"}, {}, {}, {}]
