@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskweir import schemas
 from riskweir.functions.draws import SEED
@@ -26,7 +27,7 @@ from riskweir.sources.uploads import files_as_uploads, read_csv_export
 from riskweir.streaming import intake as intake_streams
 from riskweir.streaming import scoring as scoring_streams
 from riskweir.streaming import windows as window_streams
-from riskweir.streaming.decisions import start_decisions
+from riskweir.streaming.decisions import start_decisions, start_request_decisions
 from riskweir.streaming.runner import StreamRun, wait_for
 
 QUERIES = {
@@ -240,12 +241,33 @@ def stream_requests(
     wait_for(intake_streams.start_request_validation(stream, open_topic(topic), output, run))
 
 
+def stream_decisions(
+    spark: SparkSession,
+    requests: str,
+    audit_table: str,
+    quarantine: str,
+    checkpoint: str,
+    model: str | None = None,
+    interval: str | None = None,
+    policy: Policy = STANDARD,
+) -> None:
+    """Validate and decide the requests that arrive in a folder into the audit table."""
+    stream, run = watch_folder(spark, requests, schemas.REQUEST), StreamRun(checkpoint, interval)
+    wait_for(start_request_decisions(stream, model, quarantine, audit_table, run, policy))
+
+
 def stream_files(
-    spark: SparkSession, files: str, output: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    files: str,
+    output: str,
+    checkpoint: str,
+    topic: str | None = None,
+    interval: str | None = None,
 ) -> None:
-    """Load the CSV, JSON and XLSX files that arrive in a folder, each once."""
+    """Screen, store, read and publish the files that arrive in a folder, each once."""
     stream, run = files_as_uploads(spark, files, streaming=True), StreamRun(checkpoint, interval)
-    wait_for(intake_streams.start_upload_loading(stream, output, run))
+    places = f"{output}/files", open_topic(topic), output
+    wait_for(intake_streams.start_upload_intake(stream, *places, run))
 
 
 def compact(spark: SparkSession, kind: str, table: str) -> None:
@@ -278,6 +300,7 @@ COMMANDS = (
     stream_topic,
     stream_transactions,
     stream_requests,
+    stream_decisions,
     stream_files,
     compact,
     query,
@@ -348,8 +371,9 @@ def _transactions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
-    """Write all rows, or print the first few if there is nowhere to write them."""
+    """Write all rows, or print them as JSON lines, fetching one partition at a time."""
     if output is None:
-        rows.show(truncate=False)
+        for (line,) in rows.select(F.to_json(F.struct("*"))).toLocalIterator():
+            print(line)
     else:
         rows.write.parquet(output)

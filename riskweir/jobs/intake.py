@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskweir.operators.messages import decode_messages, encode_messages, unscorable_reason
 from riskweir.operators.validation import accepted_rows, rejected_rows, validate
-from riskweir.sources.storage import materialize
+from riskweir.sources.storage import exists, materialize
 from riskweir.sources.topic import Topic
 from riskweir.sources.uploads import (
     LOADABLE_FORMATS,
@@ -41,11 +41,20 @@ def load_uploads(
 
 def publish_uploads(uploads: DataFrame, topic: Topic, report: str) -> None:
     """Publish every row of every readable file, unvalidated, and report on each file."""
-    topic.publish(encode_messages(load_uploads(uploads, report)))
+    content = materialize(open_uploads(uploads))
+    topic.publish(encode_messages(loaded_rows(content)))
+    file_report(content).write.mode("append").parquet(report)
 
 
 def take_in_uploads(uploads: DataFrame, topic: Topic, output: str) -> None:
-    """Store and publish uploads, leaving ``files``, ``manifest`` and ``report`` in ``output``."""
+    """Store and publish uploads, leaving ``files``, ``manifest`` and ``report`` in ``output``.
+
+    Uploads that an earlier run has reported on are skipped.
+    """
+    spark = uploads.sparkSession
+    if exists(spark, f"{output}/report"):
+        reported = spark.read.schema("upload_id long").parquet(f"{output}/report")
+        uploads = uploads.join(reported, "upload_id", "left_anti")
     store_files(uploads, f"{output}/files", f"{output}/manifest")
     publish_uploads(uploads, topic, f"{output}/report")
 

@@ -30,11 +30,11 @@ class ModelStore:
 
     def live_version(self) -> str | None:
         """The version that scoring loads, if there is one."""
-        return next((commit.label for commit in self._folder.commits()), None)
+        return self._folder.last_label()
 
     def publish(self, model: Forest | Network) -> None:
         """Save a model and then make it live. Publishing an earlier version rolls back to it."""
-        with self._folder.commit(model.version, replaces=True) as path:
+        with self._folder.commit(model.version) as path:
             model.save(self.spark, path)
 
     def offer(self, model: Forest | Network, weighted_f1: float, min_f1: float = MIN_F1) -> bool:

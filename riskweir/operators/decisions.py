@@ -18,7 +18,7 @@ def decide(
 
 
 def with_verdict(counted: DataFrame, model: Model | None, policy: Policy = STANDARD) -> DataFrame:
-    """Add scores, level, status and reasons to scorable rows that have a ``recent_tx_count``.
+    """Add scores, level, status, reasons and model version to rows with a ``recent_tx_count``.
 
     Without a model the rules score is final. Blending it with nothing could never block.
     """
@@ -42,6 +42,7 @@ def with_verdict(counted: DataFrame, model: Model | None, policy: Policy = STAND
                 "blocked": status == "BLOCKED",
                 "alert": status != "APPROVED",
                 "risk_reasons": rules.risk_reasons(policy),
+                "model_version": F.lit(None if model is None else model.version).cast("string"),
             }
         )
     )

@@ -6,8 +6,10 @@ stops when it has caught up, just as it does when a scheduler runs it.
 
 from collections.abc import Callable
 from datetime import UTC, datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from riskweir.jobs.intake import publish_requests, publish_uploads
@@ -19,13 +21,23 @@ from riskweir.operators.scoring import score
 from riskweir.operators.training_sets import class_sizes
 from riskweir.operators.windows import user_windows
 from riskweir.plans.inputs import live_model, saved_models
-from riskweir.schemas import DOUBLE, FEEDBACK, FLAG, LONG, TEXT, USER_WINDOW, VERDICT, layout
+from riskweir.schemas import (
+    DOUBLE,
+    FEEDBACK,
+    FIELDS,
+    FLAG,
+    LONG,
+    TEXT,
+    USER_WINDOW,
+    VERDICT,
+    layout,
+)
 from riskweir.sources.audit import AuditTable
 from riskweir.sources.labelled import read_labelled
 from riskweir.sources.replay import Replay
 from riskweir.sources.storage import local_table, read_if_present, work_folder
 from riskweir.sources.tables import read_for_parsing, read_table, stream_table, table_path
-from riskweir.sources.topic import FolderTopic
+from riskweir.sources.topic import FolderTopic, Topic
 from riskweir.sources.uploads import loaded_rows
 from riskweir.streaming import decisions, intake, scoring, windows
 from riskweir.streaming.runner import StreamRun, wait_for
@@ -64,20 +76,19 @@ def stream_label_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def live_topic_subscription(
-    spark: SparkSession, folder: str, attach_at: datetime = SWITCH_AT
+    spark: SparkSession, folder: str, attach_at: datetime = SWITCH_AT, topic: Topic | None = None
 ) -> DataFrame:
     """The user windows of a main job that joins the topic at its end, at the time ``attach_at``.
 
-    A folder stands for the broker here, so that stored messages never reach a live topic. The
-    ``stream-topic`` command attaches the same job to the broker that the environment names.
+    The stored messages are published to ``topic``. By default that is a new folder, so that they
+    never reach a live broker by accident; ``open_topic()`` gives the environment's broker.
     """
-    replay = Replay.split_at(read_table(spark, folder, "topic_messages"), "published_at", attach_at)
-    work = work_folder(spark, "stream")
-    run = StreamRun(f"{work}/checkpoint")
-    replay.release(0)
-    subscription = FolderTopic(replay.inbox).subscribe_at_latest(spark, run.checkpoint)
-    replay.release(1)
-    wait_for(scoring.start_risk_scoring(subscription, saved_models(folder), work, run))
+    messages, work = read_table(spark, folder, "topic_messages"), work_folder(spark, "stream")
+    topic, run = topic or FolderTopic(f"{work}/topic"), StreamRun(f"{work}/checkpoint")
+    for is_due in (F.col("published_at") < attach_at, F.col("published_at") >= attach_at):
+        topic.publish(messages.where(is_due))
+        subscription = topic.subscribe_at_latest(spark, run.checkpoint)
+        wait_for(scoring.start_risk_scoring(subscription, saved_models(folder), work, run))
     return windows.window_table(spark, f"{work}/windows").read()
 
 
@@ -162,7 +173,7 @@ def stream_current_user_risk(spark: SparkSession, folder: str) -> DataFrame:
     """The risk of each user's most recent hour of activity."""
     replay = _transactions(spark, folder)
     output = _backfill(replay, windows.start_current_risk, saved_models(folder))
-    return windows.current_risk_table(spark, output).read().drop("slots")
+    return windows.current_risk_table(spark, output).read().drop("slots", "bucket")
 
 
 def stream_decisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,6 +198,30 @@ def stream_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     return loaded_rows(intake.upload_content(spark, output))
 
 
+def stream_request_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request's errors, or else its decision on arrival and the model behind that."""
+    requests = Replay.in_parts(read_table(spark, folder, "api_requests"), "received_at")
+    quarantine = f"{work_folder(spark, 'stream')}/quarantine"
+    audit = _backfill(requests, decisions.start_request_decisions, saved_models(folder), quarantine)
+    outcome = F.col("tx_id").alias("request_id"), F.lit("").alias("errors")
+    decided = AuditTable(spark, audit, keys=()).read()
+    rejected = read_if_present(spark, quarantine, layout(request_id=LONG, errors=TEXT))
+    shown = decided.select(*outcome, *FIELDS, *VERDICT, "model_version")
+    return shown.unionByName(rejected, allowMissingColumns=True)
+
+
+def stream_upload_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Store, publish and score files as they arrive, and return the state of every user window."""
+    uploads = Replay.in_parts(read_table(spark, folder, "uploads"), "uploaded_at")
+    work = work_folder(spark, "stream")
+    places = f"{work}/files", FolderTopic(f"{work}/topic"), saved_models(folder), f"{work}/output"
+    run = StreamRun(f"{work}/checkpoint")
+    # The last start finds no new files.
+    for _ in chain(uploads.deliveries(), [None]):
+        wait_for(intake.start_upload_scoring(uploads.stream(), *places, run))
+    return windows.window_table(spark, f"{work}/output/windows").read()
+
+
 def _messages(spark: SparkSession, folder: str) -> Replay:
     return Replay.in_parts(read_table(spark, folder, "topic_messages"), "published_at")
 

@@ -117,3 +117,14 @@ SELECT {_hour_start("received_at")} AS hour_start, count(*) AS n_requests,
            AS rule_rejected
 FROM checked GROUP BY ALL
 """
+
+STREAM_REQUEST_DECISIONS = f"""
+WITH RECURSIVE {CHECKED},
+{with_scores("(SELECT *, request_id AS tx_id FROM checked WHERE accepted)")},
+{with_decisions("scored", BLEND, _ARRIVED_EARLIER)}
+SELECT request_id, errors, {FIELDS}, {VERDICT},
+       (SELECT max(model_version) FROM forest_nodes) AS model_version
+FROM decided
+UNION ALL BY NAME
+SELECT request_id, errors FROM checked WHERE NOT accepted
+"""

@@ -18,6 +18,7 @@ AUDIT = layout(
     **FIELD_TYPES,
     received_at=TIME,
     **VERDICT_TYPES,
+    model_version=TEXT,
     first_recent_tx_count=LONG,
     first_status=TEXT,
     tx_date=DATE,

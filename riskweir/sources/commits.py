@@ -4,9 +4,13 @@ Plain Parquet has no transactions: a retried append doubles rows, and an overwri
 with nothing for a while. Here each write goes to a new ``commit=<n>`` subfolder and counts only
 once its marker is in ``_commits``. Readers therefore see a write whole or not at all, and nothing
 is ever deleted or renamed. A folder must have one writer at a time.
+
+Finding the newest commit and reading a table both take a number of steps that is logarithmic in the
+number of writes, so a stream does not slow down with age.
 """
 
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
@@ -19,60 +23,76 @@ from riskweir.operators.skew import partitioned_by
 from riskweir.sources import storage
 
 MARKERS = "_commits"
-_DIGITS = 10
+# So many of the newest commits are merged into one as soon as they have the same level.
+MERGED_COMMITS = 8
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write. If it ``replaces``, it supersedes all earlier ones."""
+    """One finished write. It adds to commit number ``base`` and supersedes those in between.
+
+    Its ``level`` says how often its rows have been merged.
+    """
 
     path: str
+    base: int
+    level: int
     label: str
-    replaces: bool
 
 
 @dataclass(frozen=True)
 class CommitFolder:
-    """The commits under ``path``."""
+    """The commits under ``path``. Every write, even one that fails, claims the next number."""
 
     spark: SparkSession
     path: str
 
-    def commits(self) -> Iterator[Commit]:
-        """The finished writes, newest first."""
-        for marker in self._markers("*"):
-            number, kind, label = marker.split("-", 2)
-            yield Commit(f"{self.path}/commit={number}", unquote(label), kind == "replace")
+    def commits(self, last: int | None = None) -> Iterator[Commit]:
+        """The finished writes, from the newest or from number ``last`` backwards."""
+        for number in range(self._last_claimed() if last is None else last, 0, -1):
+            for marker in storage.last_names(self.spark, self._claim(number)):
+                base, level, label = marker.split("-", 2)
+                yield Commit(self._content(number), int(base), int(level), unquote(label))
 
     def current(self) -> list[Commit]:
-        """The commits that no later one has replaced."""
-        current = []
-        for commit in self.commits():
+        """The commits that no later one has superseded, newest first."""
+        current, last = [], None
+        while commit := next(self.commits(last), None):
             current.append(commit)
-            if commit.replaces:
-                break
+            last = commit.base
         return current
 
+    def last_label(self) -> str | None:
+        """The label of the newest write, if any has finished."""
+        return next((commit.label for commit in self.commits()), None)
+
     def is_empty(self) -> bool:
         """Whether no write has finished yet."""
-        return not any(self._markers("*"))
-
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return any(self._markers("?" * _DIGITS + "-{add,replace}-" + quote(label, safe="")))
+        return self.last_label() is None
 
     @contextmanager
-    def commit(self, label: str, replaces: bool = False) -> Iterator[str]:
+    def commit(self, label: str, base: int | None = None, level: int = 0) -> Iterator[str]:
         """Yield a new path to write to, and publish it if the block ends without an error."""
-        last = next(storage.last_names(self.spark, self.path, "commit=*"), "commit=0")
-        number = str(int(last.removeprefix("commit=")) + 1).zfill(_DIGITS)
-        storage.make_folder(self.spark, f"{self.path}/{MARKERS}")
-        yield f"{self.path}/commit={number}"
-        marker = f"{number}-{'replace' if replaces else 'add'}-{quote(label, safe='')}"
-        storage.create_marker(self.spark, f"{self.path}/{MARKERS}/{marker}")
+        number = self._last_claimed() + 1
+        storage.make_folder(self.spark, self._claim(number))
+        yield self._content(number)
+        marker = f"{number - 1 if base is None else base}-{level}-{quote(label, safe='')}"
+        storage.create_marker(self.spark, f"{self._claim(number)}/{marker}")
+
+    def _last_claimed(self) -> int:
+        def is_free(number: int) -> bool:
+            return not storage.exists(self.spark, self._claim(number))
 
-    def _markers(self, pattern: str) -> Iterator[str]:
-        return storage.last_names(self.spark, f"{self.path}/{MARKERS}", pattern)
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+
+    def _claim(self, number: int) -> str:
+        return f"{self.path}/{MARKERS}/{number:010}"
+
+    def _content(self, number: int) -> str:
+        return f"{self.path}/commit={number:010}"
 
 
 @dataclass(frozen=True)
@@ -85,32 +105,59 @@ class CommitTable(CommitFolder):
 
     def read(self) -> DataFrame:
         """The table as it stands. Filters on key columns reach the scan."""
-        paths = [commit.path for commit in self.current()]
+        return self._read(self.current())
+
+    def read_partitions(self, values: Sequence[int]) -> DataFrame:
+        """The rows with these values of the one partition column; no other files are listed."""
+        (column,) = self.partition_by
+        return self._read(self.current(), f"{column}={{{','.join(map(str, values))}}}")
+
+    def add(self, rows: DataFrame, label: str) -> None:
+        """Append rows, or upsert them if the table has keys."""
+        self._store(rows, label)
+        while len(newest := self.current()[:MERGED_COMMITS]) == MERGED_COMMITS:
+            if newest[-1].level > newest[0].level:
+                break
+            self._store(self._read(newest), label, newest[-1].base, newest[0].level + 1)
+
+    def add_once(self, make_rows: Callable[[], DataFrame], label: str) -> bool:
+        """Add rows unless the newest write has this label, as after a crash; say if they were."""
+        is_new = self.last_label() != label
+        if is_new:
+            self.add(make_rows(), label)
+        return is_new
+
+    def replace(self, rows: DataFrame, label: str) -> None:
+        """Make ``rows`` the whole table. They may be derived from the table itself."""
+        self._store(rows, label, base=0)
+
+    def compact(self) -> None:
+        """Rewrite the table as one commit."""
+        if len(current := self.current()) > 1:
+            self._store(self._read(current), current[0].label, 0, current[-1].level + 1)
+
+    def _read(self, commits: Sequence[Commit], partitions: str | None = None) -> DataFrame:
+        paths = [commit.path for commit in commits]
+        if partitions is not None:
+            found = {path: storage.last_names(self.spark, path, partitions) for path in paths}
+            paths = [f"{path}/{name}" for path, names in found.items() for name in names]
         if not paths:
             return storage.no_rows(self.spark, self.schema)
         with_commit = StructType(list(self.schema)).add("commit", "long")
         rows = self.spark.read.schema(with_commit).option("basePath", self.path).parquet(*paths)
-        if self.keys and len(paths) > 1:
+        if self.keys and len(commits) > 1:
             newest = F.max("commit").over(partitioned_by(*self.keys))
             rows = rows.withColumn("_newest", newest).where("commit = _newest")
         return rows.select(*self.schema.names)
 
-    def add(self, rows: DataFrame, label: str) -> None:
-        """Append rows, or upsert them if the table has keys."""
-        with self.commit(label) as path:
-            self._write(rows.select(*self.schema.names), path)
-
-    def replace(self, rows: DataFrame, label: str) -> None:
-        """Make ``rows`` the whole table. They may be derived from the table itself."""
-        with self.commit(label, replaces=True) as path:
+    def _store(self, rows: DataFrame, label: str, base: int | None = None, level: int = 0) -> None:
+        with self.commit(label, base, level) as path:
             self._write(rows.select(*self.schema.names), path)
 
-    def compact(self, beyond: int = 1) -> None:
-        """Rewrite the table as one commit if reading it takes more than ``beyond`` commits."""
-        if len(self.current()) > beyond:
-            self.replace(self.read(), "compaction")
-
     def _write(self, rows: DataFrame, path: str) -> None:
+        if self.partition_by:
+            # Spark gives a small partition one file, and splits a large one over tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
         rows.write.parquet(path, partitionBy=list(self.partition_by) or None)
 
 

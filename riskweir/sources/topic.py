@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from riskweir.schemas import MESSAGE
+from riskweir.schemas import MESSAGE, TEXT, layout
 from riskweir.sources import storage
+from riskweir.sources.commits import CommitTable
 
 # The environment variable that names the brokers, and the topic used unless another is named.
 BROKERS_VARIABLE = "KAFKA_BOOTSTRAP_SERVERS"
 DEFAULT_TOPIC = "transactions"
+# A backlog in a folder topic is worked off in batches of this size.
+BATCH_BYTES = 64 * 2**30
 
 
 @dataclass(frozen=True)
@@ -71,6 +74,7 @@ class FolderTopic:
     """A folder of messages. Either batch jobs or one stream may publish to it, but not both."""
 
     path: str
+    batch_bytes: int = BATCH_BYTES
 
     def replay(self, spark: SparkSession) -> DataFrame:
         """Every message in the folder."""
@@ -80,16 +84,18 @@ class FolderTopic:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The topic as a stream from its earliest message."""
-        return watch_folder(spark, self.path, MESSAGE)
+        return watch_folder(spark, self.path, MESSAGE, maxBytesPerTrigger=self.batch_bytes)
 
     def subscribe_at_latest(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        """The messages published after a stream's first start, which ``checkpoint`` remembers."""
-        position = f"{checkpoint}/published_after"
-        if not any(storage.last_names(spark, position)):
-            latest = self.replay(spark).agg(F.max(F.unix_micros("published_at"))).first()[0]
-            storage.create_marker(spark, f"{position}/{-(2**63) if latest is None else latest}")
-        after = int(next(storage.last_names(spark, position)))
-        return self.subscribe(spark).where(F.unix_micros("published_at") > after)
+        """The messages in files that were not there at a stream's first start.
+
+        ``checkpoint`` remembers the earlier files by name, and Spark skips them unopened.
+        """
+        file = F.regexp_replace("_metadata.file_path", "^[^/]*/+", "").alias("file")
+        backlog = CommitTable(spark, f"{checkpoint}/backlog", layout(file=TEXT))
+        messages = self.subscribe(spark)
+        backlog.add_once(lambda: self.replay(spark).select(file).distinct(), "attached")
+        return messages.where(~file.isin([name for (name,) in backlog.read().collect()]))
 
     def publish(self, messages: DataFrame) -> None:
         """Append messages. Those without a ``message_id`` get a random one."""
@@ -115,10 +121,11 @@ def open_topic(location: str | None = None) -> Topic:
     return FolderTopic(location)
 
 
-def watch_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def watch_folder(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
     """The Parquet files that arrive anywhere under a folder, as a stream."""
     storage.make_folder(spark, path)
-    return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema).options(**options)
+    return reader.parquet(path, recursiveFileLookup=True)
 
 
 def _as_entries(messages: DataFrame) -> DataFrame:

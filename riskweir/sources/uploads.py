@@ -66,11 +66,16 @@ def screen(uploads: DataFrame) -> DataFrame:
 
 
 def store_files(uploads: DataFrame, folder: str, manifest: str) -> None:
-    """Write accepted files to ``folder`` as ``<id>.<extension>`` and list them in ``manifest``."""
+    """Write accepted files to ``folder`` and list them in ``manifest``."""
+    stored_files(uploads, folder).write.mode("append").parquet(manifest)
+
+
+def stored_files(uploads: DataFrame, folder: str) -> DataFrame:
+    """The manifest of accepted files. Computing a row writes its file as ``<id>.<extension>``."""
     folder = storage.full_uri(uploads.sparkSession, folder)
     storage.make_folder(uploads.sparkSession, folder)
     filename = F.concat_ws(".", "upload_id", "extension")
-    stored = screen(uploads).where("accepted").select(
+    return screen(uploads).where("accepted").select(
         "upload_id",
         filename.alias("filename"),
         "original_filename",
@@ -80,7 +85,6 @@ def store_files(uploads: DataFrame, folder: str, manifest: str) -> None:
         F.concat(F.lit(f"{folder.removeprefix('file:')}/"), filename).alias("storage_path"),
         "uploaded_at",
     )
-    stored.write.mode("append").parquet(manifest)
 
 
 def open_uploads(uploads: DataFrame, formats: Sequence[str] = LOADABLE_FORMATS) -> DataFrame:

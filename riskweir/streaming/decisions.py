@@ -1,16 +1,32 @@
-"""Deciding transactions as they arrive."""
+"""Deciding transactions and requests as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskweir.functions.times import period_no
 from riskweir.models.store import find_model
 from riskweir.operators.activity import with_counts_on_arrival
 from riskweir.operators.decisions import with_verdict
 from riskweir.operators.scoring import scorable
+from riskweir.operators.skew import Lookup
+from riskweir.operators.validation import accepted_rows, rejected_rows, validate
 from riskweir.policy import STANDARD, Policy
+from riskweir.schemas import LONG, TEXT, TIME, layout
 from riskweir.sources.audit import AuditTable, as_audit_rows
+from riskweir.sources.commits import CommitTable
 from riskweir.streaming.runner import StreamRun
 
+ACTIVITY = layout(tx_id=LONG, user_id=TEXT, created_at=TIME, period=LONG)
+# With more periods than this, naming them costs more than skipping the others saves.
+MAX_LISTED_PERIODS = 1_000
+
+
+def activity_table(spark: SparkSession, audit: str, policy: Policy = STANDARD) -> CommitTable:
+    """Who made a decided transaction and when, in one partition per window-long period."""
+    path = f"{audit}/activity-{policy.window_seconds}s"
+    return CommitTable(spark, path, ACTIVITY, partition_by=["period"])
+
 
 def start_decisions(
     transactions: DataFrame,
@@ -21,17 +37,55 @@ def start_decisions(
 ) -> list[StreamingQuery]:
     """Append one final decision per transaction, counting only activity that arrived before it.
 
-    A row may be any amount late, so no activity can ever be forgotten. The audit table holds it
-    anyway and serves as the state; a state store would keep a busy user's history in one task.
+    A row may be any amount late, so no activity can ever be forgotten. It is kept in a narrow
+    table beside the audit rows; a state store would keep a busy user's history in one task.
     """
-    spark = transactions.sparkSession
+    spark, period = transactions.sparkSession, period_no("created_at", policy.window_seconds)
     model = find_model(spark, models)
     # Decisions are never revised here, so reading needs no merge by key.
-    audit = AuditTable(spark, output, keys=())
+    audit, activity = AuditTable(spark, output, keys=()), activity_table(spark, output, policy)
+    if activity.is_empty() and not audit.is_empty():
+        earlier = AuditTable(spark, output).read()
+        activity.add(earlier.withColumn("period", period), audit.last_label())
 
-    def decide_batch(batch: DataFrame) -> DataFrame:
-        stored = None if audit.is_empty() else audit.near(batch, shifts=(-1, 0), policy=policy)
+    def decided(batch: DataFrame) -> DataFrame:
+        stored = None if activity.is_empty() else _recent_activity(activity, batch)
         counted = with_counts_on_arrival(batch, stored, policy)
         return as_audit_rows(with_verdict(counted, model, policy))
 
-    return [run.commit("decisions", scorable(transactions), audit, decide_batch)]
+    def store(batch: DataFrame, label: str) -> None:
+        audit.add_once(lambda: decided(batch), label)
+        activity.add_once(lambda: batch, label)
+
+    return [run.process("decisions", scorable(transactions).withColumn("period", period), store)]
+
+
+def start_request_decisions(
+    requests: DataFrame,
+    models: str | None,
+    quarantine: str,
+    audit: str,
+    run: StreamRun,
+    policy: Policy = STANDARD,
+) -> list[StreamingQuery]:
+    """Validate each request once, and append it to the quarantine or, decided, to the audit table.
+
+    Without a model at ``models``, the rules alone decide.
+    """
+    checking, checked = run.share("checked", validate(requests), f"{audit}/checked")
+    accepted = accepted_rows(checked).withColumnRenamed("request_id", "tx_id")
+    return [
+        checking,
+        *start_decisions(accepted, models, audit, run, policy),
+        run.append("quarantine", rejected_rows(checked), quarantine),
+    ]
+
+
+def _recent_activity(activity: CommitTable, batch: DataFrame) -> DataFrame:
+    """The stored rows of the batch's users in their rows' periods and in the ones before."""
+    periods = F.explode(F.array(F.col("period") - 1, "period")).alias("period")
+    wanted = Lookup(batch.select("user_id", periods).distinct(), ["user_id", "period"])
+    listed = [no for (no,) in wanted.table.select("period").distinct().take(MAX_LISTED_PERIODS + 1)]
+    is_short = len(listed) <= MAX_LISTED_PERIODS
+    stored = activity.read_partitions(listed) if is_short else activity.read()
+    return wanted.join(stored, "left_semi")

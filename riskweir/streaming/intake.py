@@ -6,12 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 from riskweir.operators.intake_reports import hourly_outcomes
 from riskweir.operators.messages import encode_messages
 from riskweir.operators.validation import accepted_rows, rejected_rows, validate
+from riskweir.policy import STANDARD, Policy
 from riskweir.schemas import LONG, TIME, layout
 from riskweir.sources.commits import CommitTable
 from riskweir.sources.storage import read_if_present
 from riskweir.sources.topic import Topic
-from riskweir.sources.uploads import UPLOAD_CONTENT, open_uploads
+from riskweir.sources.uploads import UPLOAD_CONTENT, loaded_rows, open_uploads, stored_files
 from riskweir.streaming.runner import StreamRun
+from riskweir.streaming.scoring import start_risk_scoring
 
 REQUEST_HOUR = layout(
     hour_start=TIME, n_requests=LONG, queued=LONG, rejected=LONG, rule_rejected=LONG
@@ -27,9 +29,10 @@ def start_request_validation(
     requests: DataFrame, topic: Topic, output: str, run: StreamRun
 ) -> list[StreamingQuery]:
     """Send requests to the topic or to ``output/quarantine``, counting them in ``output/hours``."""
-    checked = validate(requests)
+    checking, checked = run.share("checked", validate(requests), f"{output}/checked")
     hours = request_hours(requests.sparkSession, f"{output}/hours")
     return [
+        checking,
         run.start("topic", topic.sink(encode_messages(accepted_rows(checked)))),
         run.append("quarantine", rejected_rows(checked), f"{output}/quarantine"),
         run.commit("hours", hourly_outcomes(checked), hours),
@@ -41,6 +44,37 @@ def start_upload_loading(uploads: DataFrame, output: str, run: StreamRun) -> lis
     return [run.append("uploads", open_uploads(uploads), output, "status")]
 
 
+def start_upload_intake(
+    uploads: DataFrame, files: str, topic: Topic, output: str, run: StreamRun
+) -> list[StreamingQuery]:
+    """Store each accepted upload in ``files`` and publish its rows, unvalidated, as it arrives.
+
+    ``output/manifest`` lists the stored files, and ``output/content`` has each upload's outcome.
+    """
+    loading, content = run.share("uploads", open_uploads(uploads), f"{output}/content", "status")
+    return [
+        loading,
+        run.append("manifest", stored_files(uploads, files), f"{output}/manifest"),
+        run.start("topic", topic.sink(encode_messages(loaded_rows(content)))),
+    ]
+
+
+def start_upload_scoring(
+    uploads: DataFrame,
+    files: str,
+    topic: Topic,
+    models: str,
+    output: str,
+    run: StreamRun,
+    policy: Policy = STANDARD,
+) -> list[StreamingQuery]:
+    """The whole path of files: their intake, and the main job on the topic that it feeds."""
+    intake = start_upload_intake(uploads, files, topic, output, run)
+    run.settle(*intake)
+    messages = topic.subscribe(uploads.sparkSession)
+    return intake + start_risk_scoring(messages, models, output, run, policy)
+
+
 def upload_content(spark: SparkSession, output: str) -> DataFrame:
     """What ``start_upload_loading`` wrote, for ``loaded_rows`` and ``file_report``."""
     return read_if_present(spark, output, UPLOAD_CONTENT)

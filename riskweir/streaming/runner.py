@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskweir.sources.commits import CommitTable
+from riskweir.sources.storage import releasing_work_tables
+from riskweir.sources.topic import watch_folder
 
 
 @dataclass(frozen=True)
@@ -29,6 +31,19 @@ class StreamRun:
         writer = rows.writeStream.format("parquet").option("path", folder)
         return self.start(name, writer.partitionBy(*partition_by))
 
+    def settle(self, *queries: StreamingQuery) -> None:
+        """Unless the job keeps running, let these catch up before anything reads their output."""
+        if not self.interval:
+            wait_for(queries)
+
+    def share(
+        self, name: str, rows: DataFrame, folder: str, *partition_by: str
+    ) -> tuple[StreamingQuery, DataFrame]:
+        """Append costly rows, and stream them back for other outputs, less partition columns."""
+        query = self.append(name, rows, folder, *partition_by)
+        self.settle(query)
+        return query, watch_folder(rows.sparkSession, folder, rows.drop(*partition_by).schema)
+
     def show(self, name: str, rows: DataFrame, order: Column) -> StreamingQuery:
         """Print the first of each batch's changed rows. The console sink would collect them all."""
 
@@ -37,26 +52,43 @@ class StreamRun:
 
         return self.start(name, rows.writeStream.outputMode("update").foreachBatch(print_first))
 
-    def commit(
-        self,
-        name: str,
-        rows: DataFrame,
-        table: CommitTable,
-        step: Callable[[DataFrame], DataFrame] | None = None,
+    def commit(self, name: str, rows: DataFrame, table: CommitTable) -> StreamingQuery:
+        """Add each batch's changed rows to a table once."""
+
+        def write(batch: DataFrame, label: str) -> None:
+            if not table.add_once(lambda: batch, label):
+                # A replayed batch must still run, or its state would not be saved.
+                batch.write.format("noop").mode("append").save()
+
+        return self._for_each_batch(name, rows, write)
+
+    def process(
+        self, name: str, rows: DataFrame, work: Callable[[DataFrame, str], None]
     ) -> StreamingQuery:
-        """Add each batch's changed rows, or what ``step`` makes of them, to a table once."""
+        """Give each batch and its label to ``work``, whose work tables go when it returns.
 
-        def write(batch: DataFrame, batch_no: int) -> None:
+        The batch is computed once, however often ``work`` reads it. A replay has the same label.
+        """
+
+        def run_once(batch: DataFrame, label: str) -> None:
+            batch.persist()
+            try:
+                with releasing_work_tables(batch.sparkSession):
+                    work(batch, label)
+            finally:
+                batch.unpersist()
+
+        return self._for_each_batch(name, rows, run_once)
+
+    def _for_each_batch(
+        self, name: str, rows: DataFrame, work: Callable[[DataFrame, str], None]
+    ) -> StreamingQuery:
+        def labelled(batch: DataFrame, batch_no: int) -> None:
             # The query's id lasts as long as its checkpoint, and so as long as batch numbers do.
             query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            label = f"{query}-{batch_no}"
-            if table.has(label):
-                # A replayed batch must still run, or its state would not be saved.
-                batch.write.format("noop").mode("append").save()
-            else:
-                table.add(step(batch) if step else batch, label)
+            work(batch, f"{query}-{batch_no}")
 
-        return self.start(name, rows.writeStream.outputMode("update").foreachBatch(write))
+        return self.start(name, rows.writeStream.outputMode("update").foreachBatch(labelled))
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:

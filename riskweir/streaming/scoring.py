@@ -34,15 +34,15 @@ def start_risk_scoring(
 ) -> list[StreamingQuery]:
     """The main job: keep ``output/windows`` current and append to ``output/feedback``.
 
-    Messages count however late they come, so window state is never released.
+    Each message is parsed and scored once: its feedback row carries the scores, and the windows
+    follow that folder. Messages count however late they come, so their state is never released.
     """
     spark = messages.sparkSession
     scored = score(decode_messages(messages), live_forest(spark, models), policy)
-    windows = running_user_windows(scored, policy)
-    return [
-        run.commit("windows", windows, window_table(spark, f"{output}/windows")),
-        _append_feedback(scored, f"{output}/feedback", run),
-    ]
+    feedback = _as_feedback(scored, "map_score", "ml_score")
+    labelling, stored = run.share("feedback", feedback, f"{output}/feedback", "hour")
+    windows = running_user_windows(stored, policy)
+    return [labelling, run.commit("windows", windows, window_table(spark, f"{output}/windows"))]
 
 
 def start_console(
@@ -59,7 +59,8 @@ def start_feedback(
 ) -> list[StreamingQuery]:
     """Only the feedback half of the main job: every scorable message with the model's label."""
     model = live_forest(messages.sparkSession, models)
-    return [_append_feedback(score(decode_messages(messages), model, policy), output, run)]
+    feedback = _as_feedback(score(decode_messages(messages), model, policy))
+    return [run.append("feedback", feedback, output, "hour")]
 
 
 def start_message_scores(
@@ -98,6 +99,6 @@ def start_label_monitor(
     return [run.commit("labels", hours, label_hours(spark, output))]
 
 
-def _append_feedback(scored: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
+def _as_feedback(scored: DataFrame, *kept: str) -> DataFrame:
     label, hour = F.col("pseudo_label").alias("label"), utc_hour("created_at").alias("hour")
-    return run.append("feedback", scored.select(*FIELDS, label, hour), folder, "hour")
+    return scored.select(*FIELDS, label, *kept, hour)

@@ -21,8 +21,8 @@ from riskweir.schemas import DATE, DOUBLE, LONG, TEXT, TIME, USER_WINDOW, layout
 from riskweir.sources.commits import CommitTable
 from riskweir.streaming.runner import StreamRun
 
-# Every batch reads the user table, so it is compacted once it has this many commits.
-USER_TABLE_COMMITS = 32
+# The user table is partitioned by a hash of the id, and a batch reads only its users' partitions.
+USER_BUCKETS = 64
 
 WINDOW_CHANGE = StructType([*layout(batch_week=DATE), *USER_WINDOW])
 
@@ -37,6 +37,7 @@ CURRENT_RISK = layout(
     total_score=DOUBLE,
     risk_level=TEXT,
     slots=ArrayType(_SLOT),
+    bucket=LONG,
 )
 
 
@@ -52,7 +53,7 @@ def changelog_table(spark: SparkSession, path: str) -> CommitTable:
 
 def current_risk_table(spark: SparkSession, path: str) -> CommitTable:
     """Each user's latest window, with the slot totals that are needed to move it on."""
-    return CommitTable(spark, path, CURRENT_RISK, keys=["user_id"])
+    return CommitTable(spark, path, CURRENT_RISK, keys=["user_id"], partition_by=["bucket"])
 
 
 def untimely_reason(policy: Policy = STANDARD) -> Column:
@@ -101,15 +102,20 @@ def start_current_risk(
     table = current_risk_table(spark, output)
     is_used = F.col("user_id").isNotNull() & ~untimely_reason(policy).eqNullSafe("future")
     scored = score(transactions.where(is_used), live_forest(spark, models), policy)
+    slot = {"slot": slot_of("created_at", policy), "last_seen": F.col("created_at")}
+    parts = scored.withColumns({**slot, "tx_count": F.lit(1)}).select("user_id", *_SLOT.names)
+    bucket = F.pmod(F.xxhash64("user_id"), USER_BUCKETS)
 
     def changed_users(batch: DataFrame) -> DataFrame:
-        table.compact(beyond=USER_TABLE_COMMITS)
-        stored = table.read().join(batch.select("user_id").distinct(), "user_id", "left_semi")
-        slot = {"slot": slot_of("created_at", policy), "last_seen": batch.created_at}
-        new = batch.withColumns({**slot, "tx_count": F.lit(1)}).select("user_id", *_SLOT.names)
-        return _latest_windows(new.union(stored.select("user_id", F.inline("slots"))), policy)
+        touched = table.read_partitions([no for (no,) in batch.select(bucket).distinct().collect()])
+        stored = touched.join(batch.select("user_id").distinct(), "user_id", "left_semi")
+        both = batch.union(stored.select("user_id", F.inline("slots")))
+        return _latest_windows(both, policy).withColumn("bucket", bucket)
 
-    return [run.commit("users", scored, table, changed_users)]
+    def upsert(batch: DataFrame, label: str) -> None:
+        table.add_once(lambda: changed_users(batch), label)
+
+    return [run.process("users", parts, upsert)]
 
 
 def _timely_windows(transactions: DataFrame, models: str, policy: Policy) -> DataFrame:

@@ -26,7 +26,8 @@ def test_from_an_empty_system_to_feedback(spark, run, tmp_path):
     run("build-starter --output ~/starter --rows 300")
     run("first-start --starter ~/starter --store ~/models")
     run("publish-requests --requests @/api_requests.parquet --quarantine ~/aside --topic ~/topic")
-    run("publish-files --files ~/files --output ~/uploads --topic ~/topic")
+    for _ in range(2):
+        run("publish-files --files ~/files --output ~/uploads --topic ~/topic")
     run(
         "stream-topic --topic ~/topic --from-start --model ~/models"
         " --output ~/out --checkpoint ~/run"
@@ -34,8 +35,9 @@ def test_from_an_empty_system_to_feedback(spark, run, tmp_path):
     run("replay-topic --topic ~/topic --output ~/replayed")
     run("relabel --feedback ~/out/feedback --model ~/models --output ~/relabelled")
     assert len(ModelStore(spark, f"{tmp_path}/models").versions()) == 1
-    messages = spark.read.parquet(f"{tmp_path}/replayed").count()
-    assert read_labelled(spark, f"{tmp_path}/relabelled").count() == messages > 1
+    messages = spark.read.parquet(f"{tmp_path}/replayed")
+    assert read_labelled(spark, f"{tmp_path}/relabelled").count() == messages.count() > 1
+    assert messages.where("user_id IS NULL").count() == 1
 
 
 def test_deciding_under_another_policy(spark, run, tmp_path):

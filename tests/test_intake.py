@@ -3,7 +3,7 @@
 import json
 import math
 from datetime import datetime
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, Mock, call
 
 import pytest
 
@@ -157,17 +157,37 @@ def test_topics_are_found_by_location(monkeypatch):
         open_topic()
 
 
-def test_a_broker_is_subscribed_to_at_its_latest_offset(spark):
+@pytest.mark.parametrize(
+    "read, reader, offset",
+    [
+        (lambda topic, spark: topic.subscribe_at_latest(spark, "unused"), "readStream", "latest"),
+        (KafkaTopic.subscribe, "readStream", "earliest"),
+        (KafkaTopic.replay, "read", "earliest"),
+    ],
+)
+def test_a_broker_is_read_from_the_right_offset(spark, read, reader, offset):
     """No broker runs here, so this checks what Spark's connector is asked for."""
     records = spark.sql("SELECT 1 partition, 2L offset, binary('{}') value, now() timestamp")
     session = MagicMock()
-    options = session.readStream.format("kafka").options
-    options.return_value.load.return_value = records
-    messages = KafkaTopic("broker:9092").subscribe_at_latest(session, "unused")
-    assert options.call_args.kwargs == {
+    source = getattr(session, reader).format
+    source.return_value.options.return_value.load.return_value = records
+    messages = read(KafkaTopic("broker:9092"), session)
+    source.assert_called_once_with("kafka")
+    assert source.return_value.options.call_args.kwargs == {
         "kafka.bootstrap.servers": "broker:9092",
         "subscribe": "transactions",
-        "startingOffsets": "latest",
+        "startingOffsets": offset,
     }
     assert_same_rows(messages.limit(0), local_table(spark, [], schemas.MESSAGE))
     assert messages.first().message_id == 2**47 + 2
+
+
+def test_a_broker_is_sent_unkeyed_values():
+    topic, batch, stream = KafkaTopic("broker:9092", "t", {"kafka.acks": "all"}), Mock(), Mock()
+    options = {"kafka.bootstrap.servers": "broker:9092", "topic": "t", "kafka.acks": "all"}
+    topic.publish(batch)
+    topic.sink(stream)
+    saved = call.select("value").write.format("kafka").options(**options).mode("append").save()
+    assert batch.mock_calls == saved.call_list()
+    streamed = call.select("value").writeStream.format("kafka").options(**options)
+    assert stream.mock_calls == streamed.call_list()

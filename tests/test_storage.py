@@ -27,18 +27,29 @@ def test_an_unfinished_write_is_invisible_and_does_not_block_the_next(spark, tmp
     with pytest.raises(KeyboardInterrupt), table.commit("batch/1") as path:
         pairs(spark, {1: 1}).write.parquet(path)
         raise KeyboardInterrupt
-    assert table.read().isEmpty() and not table.has("batch/1")
+    assert table.read().isEmpty() and table.last_label() is None
     table.add(pairs(spark, {1: 2}), "batch/1")
-    assert table.read().collect() == [(1, 2)] and table.has("batch/1")
+    assert table.read().collect() == [(1, 2)] and table.last_label() == "batch/1"
 
 
 def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
     table = CommitTable(spark, str(tmp_path), PAIRS, keys=["key"])
     for no in range(4):
-        table.compact(beyond=2)
+        table.compact()
         table.add(pairs(spark, {None: no, no: no}), f"batch {no}")
     assert_same_rows(table.read(), pairs(spark, {0: 0, 1: 1, 2: 2, 3: 3, None: 3}))
-    assert len(table.current()) == 2 and table.has("batch 0")
+    assert [commit.label for commit in table.current()] == ["batch 3", "batch 2"]
+
+
+def test_a_result_outlives_the_work_tables_behind_it(spark):
+    made = []
+
+    def build():
+        made.append(storage.materialize(spark.range(3)))
+        return made[0].where("id > 0")
+
+    assert storage.materialize_result(spark, build).count() == 2
+    assert not any(storage.exists(spark, file) for file in made[0].inputFiles())
 
 
 def test_work_tables_lie_in_the_shared_folder(spark):

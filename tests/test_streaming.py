@@ -2,20 +2,30 @@
 
 import json
 import shutil
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from riskweir.operators.messages import encode_messages
-from riskweir.schemas import TRANSACTION
+from riskweir.models.store import live_forest
+from riskweir.operators.messages import decode_messages, encode_messages
+from riskweir.operators.scoring import score
+from riskweir.operators.windows import user_windows
+from riskweir.plans import streams
+from riskweir.schemas import LONG, MESSAGE, REQUEST, TRANSACTION, layout
+from riskweir.sources import storage
+from riskweir.sources.audit import AuditTable
+from riskweir.sources.commits import CommitTable
 from riskweir.sources.labelled import read_labelled
 from riskweir.sources.replay import Replay
 from riskweir.sources.tables import read_table
 from riskweir.sources.topic import FolderTopic, watch_folder
 from riskweir.sources.uploads import file_report, files_as_uploads
-from riskweir.streaming import intake, scoring, windows
+from riskweir.streaming import decisions, intake, scoring, windows
 from riskweir.streaming.runner import StreamRun, wait_for
+from tests import samples
+from tests.comparison import assert_same_rows
 from tests.samples import HOUR, MINUTE, MONDAY, as_dicts, transactions
 
 
@@ -45,6 +55,98 @@ def test_the_main_job_skips_the_backlog_and_counts_late_messages(spark, tmp_path
     assert {path.name for path in tmp_path.glob("feedback/hour=*")} == {"hour=10", "hour=20"}
 
 
+def test_a_subscriber_goes_by_files_and_never_opens_the_backlog(spark, tmp_path, saved_forests):
+    topic, run = FolderTopic(f"{tmp_path}/topic", batch_bytes=1), StreamRun(f"{tmp_path}/run")
+
+    def publish(message_id, stamp):
+        value = json.dumps(samples.MESSAGE).encode()
+        message = {"message_id": message_id, "value": value, "published_at": stamp}
+        storage.local_table(spark, [message], MESSAGE).write.mode("append").parquet(topic.path)
+
+    publish(0, MONDAY)
+    stream = topic.subscribe_at_latest(spark, run.checkpoint)
+    (backlog,) = tmp_path.glob("topic/*.parquet")
+    content = backlog.read_bytes()
+    # The backlog is damaged for the test, so that opening it would stop the job.
+    backlog.write_bytes(b"unreadable")
+    publish(1, MONDAY)
+    publish(2, MONDAY - HOUR)
+    queries = scoring.start_risk_scoring(stream, saved_forests, str(tmp_path), run)
+    wait_for(queries)
+    backlog.write_bytes(content)
+    later = decode_messages(topic.replay(spark).where("message_id > 0"))
+    expected = user_windows(score(later, live_forest(spark, saved_forests)))
+    assert_same_rows(windows.window_table(spark, f"{tmp_path}/windows").read(), expected)
+    assert len(queries[0].recentProgress) == 3
+
+
+def test_a_table_stays_cheap_to_read_after_fifty_batches(spark, tmp_path):
+    spark.range(50, numPartitions=50).write.parquet(f"{tmp_path}/inbox")
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    stream = watch_folder(session, f"{tmp_path}/inbox", layout(id=LONG), maxFilesPerTrigger=1)
+    table = CommitTable(spark, f"{tmp_path}/out", layout(key=LONG, count=LONG), keys=["key"])
+
+    def counted(rows):
+        return rows.groupBy((F.col("id") % 11).alias("key")).count()
+
+    query = StreamRun(f"{tmp_path}/checkpoint").commit("counts", counted(stream), table)
+    wait_for([query])
+    with patch.object(storage, "_locate", wraps=storage._locate) as looked_up:
+        stored = table.read()
+    assert len(query.recentProgress) == 50 and looked_up.call_count <= 20
+    assert [commit.level for commit in table.current()] == [0] * 2 + [1] * 6
+    assert_same_rows(stored, counted(spark.range(50)))
+
+
+def test_a_batch_is_computed_once(spark, tmp_path):
+    spark.range(5).write.parquet(f"{tmp_path}/inbox")
+    stream = watch_folder(spark, f"{tmp_path}/inbox", layout(id=LONG))
+    run = StreamRun(f"{tmp_path}/checkpoint")
+    query = run.process("thrice", stream, lambda batch, _: [batch.collect() for _ in range(3)])
+    wait_for([query])
+    assert query.lastProgress.numInputRows == 5
+
+
+def test_decisions_read_only_touched_hours_and_leave_no_work_table(spark, tmp_path, deliver):
+    deliver(decisions.start_decisions, *[{"created_at": MONDAY + no * HOUR} for no in range(6)])
+    late = {"tx_id": 9, "created_at": MONDAY + 3.5 * HOUR, "received_at": MONDAY + 9 * HOUR}
+    shared = storage.work_folder(spark, "probe").rpartition("/")[0]
+    before = set(storage.last_names(spark, shared))
+    counting = decisions.with_counts_on_arrival
+    with patch.object(decisions, "with_counts_on_arrival", wraps=counting) as count:
+        deliver(decisions.start_decisions, late)
+    read = [file for file in count.call_args.args[1].inputFiles() if "period=" in file]
+    hours = {int(file.split("period=")[1].split("/")[0]) for file in read}
+    assert hours == {MONDAY.timestamp() // 3_600 + no for no in (2, 3)}
+    assert set(storage.last_names(spark, shared)) == before
+    (row,) = AuditTable(spark, f"{tmp_path}/out").lookup([9]).collect()
+    assert (row.recent_tx_count, row.model_version) == (1, "v3")
+
+
+def test_requests_are_decided_once_across_a_crash_and_without_a_model(spark, tmp_path):
+    def submit(checkpoint, *changes):
+        rows = [{**samples.REQUEST, "received_at": MONDAY, **change} for change in changes]
+        storage.local_table(spark, rows, REQUEST).write.mode("append").parquet(f"{tmp_path}/in")
+        places = None, f"{tmp_path}/quarantine", f"{tmp_path}/audit"
+        stream, run = watch_folder(spark, f"{tmp_path}/in", REQUEST), StreamRun(str(checkpoint))
+        wait_for(decisions.start_request_decisions(stream, *places, run))
+
+    submit(tmp_path / "run", {"request_id": 1}, {"request_id": 2, "amount": "ten"})
+    shutil.copytree(tmp_path / "run", tmp_path / "crash", ignore=shutil.ignore_patterns("commits"))
+    submit(tmp_path / "crash", {"request_id": 3, "created_at": "2025-03-03T11:00:00Z"})
+    audit = AuditTable(spark, f"{tmp_path}/audit", keys=()).read()
+    decided = audit.select("tx_id", "recent_tx_count", "model_version").collect()
+    assert sorted(decided) == [(1, 0, None), (3, 1, None)]
+    rejected = spark.read.parquet(f"{tmp_path}/quarantine").select("request_id", "amount", "errors")
+    assert rejected.collect() == [(2, "ten", "amount")]
+
+
+def test_streamed_files_give_the_windows_of_one_batch(spark, small_tables):
+    expected = streams.uploads_to_risk_windows(spark, small_tables)
+    assert_same_rows(streams.stream_upload_scoring(spark, small_tables), expected)
+
+
 def test_the_console_shows_changed_windows(spark, tmp_path, saved_forests, capsys):
     topic, run = FolderTopic(f"{tmp_path}/topic"), StreamRun(f"{tmp_path}/checkpoint")
     for level in ("HIGH", "CRITICAL"):
@@ -106,16 +208,22 @@ def test_each_request_reaches_exactly_one_output(spark, odd_tables, saved_forest
     assert read_labelled(spark, f"{tmp_path}/fed").count() == queued
 
 
-def test_arriving_files_are_loaded_once(spark, tmp_path):
+@pytest.mark.parametrize("interval", [None, "0 seconds"])
+def test_arriving_files_are_stored_and_published_once(spark, tmp_path, interval):
     (tmp_path / "files").mkdir()
-    run = StreamRun(f"{tmp_path}/checkpoint")
+    topic, run = FolderTopic(f"{tmp_path}/topic"), StreamRun(f"{tmp_path}/checkpoint", interval)
     for name, content in (("a.csv", "amount\n1\n2"), ("b.json", "[{"), ("c.txt", "note")):
         (tmp_path / "files" / name).write_text(content)
         files = files_as_uploads(spark, f"{tmp_path}/files", streaming=True)
-        wait_for(intake.start_upload_loading(files, f"{tmp_path}/out", run))
-    report = file_report(intake.upload_content(spark, f"{tmp_path}/out"))
-    found = dict(report.select("status", "n_rows").collect())
-    assert found == {"loaded": 2, "unreadable": 0, "unsupported": 0}
+        for query in intake.start_upload_intake(files, f"{tmp_path}/kept", topic, tmp_path, run):
+            query.processAllAvailable()
+            query.stop()
+    report = file_report(intake.upload_content(spark, f"{tmp_path}/content"))
+    found = sorted(report.select("status", "n_rows").collect())
+    assert found == [("loaded", 2), ("unreadable", 0), ("unsupported", 0)]
+    listed = [row.filename for row in spark.read.parquet(f"{tmp_path}/manifest").collect()]
+    assert sorted(listed) == sorted(file.name for file in tmp_path.glob("kept/*"))
+    assert (len(listed), topic.replay(spark).count()) == (3, 2)
 
 
 def test_one_failing_output_stops_the_others(spark, tmp_path):
