@@ -7,6 +7,7 @@ work table for the next, so lineage stays short and a lost executor costs one ta
 
 from collections.abc import Iterator
 from functools import reduce
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -108,7 +109,7 @@ def exposed_accounts(transactions: DataFrame, critical: DataFrame) -> DataFrame:
     origins = critical.where(is_account("user_id")).select(
         F.lit(None), "user_id", F.unix_micros("since"), F.lit(0), F.lit(True)
     )
-    front = materialize(transfers.union(origins))
+    front, found = materialize_measured(transfers.union(origins), transfers=F.count("*"))
     settled, is_moving = [front.where("reached")], True
     while is_moving:
         received = front.groupBy(F.col("b").alias("a")).agg(
@@ -117,7 +118,9 @@ def exposed_accounts(transactions: DataFrame, critical: DataFrame) -> DataFrame:
         )
         possible = Lookup(received, ["a"]).join(front.where("NOT reached"))
         # Chains run forward in time, so transfers that are close in time belong in one task.
-        by_time = possible.where("at >= possible_from").repartitionByRange("at", "a", "b")
+        # A chain then takes one pass per chunk that it crosses, however many hops it has.
+        chunks = 1 + 5 * found["transfers"] // (4 * CHUNK_ROWS)
+        by_time = possible.where("at >= possible_from").repartitionByRange(chunks, "at", "a", "b")
         front, found = materialize_measured(
             by_time.mapInArrow(_follow, _TRANSFER),
             transfers=F.count("*"),
@@ -176,8 +179,25 @@ def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, sender, receiver = _number_nodes(transfers)
         at, exposed_from = transfers["at"].to_numpy(), np.full(len(nodes), _NEVER)
         exposed_from[sender] = transfers["exposed_from"].fill_null(_NEVER)
-        reached = np.zeros(len(at), bool)
-        while (new := ~reached & (exposed_from[sender] <= at)).any():
-            np.minimum.at(exposed_from, receiver[new], at[new])
-            reached |= new
+        reached = _sweep(sender, receiver, at, exposed_from)
         yield transfers.select(_TRANSFER.names[:-1]).append_column("reached", pa.array(reached))
+
+
+def _sweep(
+    sender: np.ndarray, receiver: np.ndarray, at: np.ndarray, exposed_from: np.ndarray
+) -> np.ndarray:
+    """Which transfers are reached. Accounts are settled in order of time, each of them once."""
+    order = np.argsort(sender)
+    firsts = np.searchsorted(sender[order], np.arange(len(exposed_from) + 1)).tolist()
+    times, receivers, earliest = at[order].tolist(), receiver[order].tolist(), exposed_from.tolist()
+    waiting = sorted((time, node) for node, time in enumerate(earliest) if time != _NEVER)
+    while waiting:
+        since, node = heappop(waiting)
+        if since > earliest[node]:
+            continue
+        for place in range(firsts[node], firsts[node + 1]):
+            time, onward = times[place], receivers[place]
+            if since <= time < earliest[onward]:
+                earliest[onward] = time
+                heappush(waiting, (time, onward))
+    return np.array(earliest)[sender] <= at

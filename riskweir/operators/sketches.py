@@ -1,6 +1,6 @@
 """Estimates from mergeable sketches: tasks shuffle a fixed-size summary per group, not rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweir.functions.features import has_amount
@@ -13,8 +13,10 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 5_000
 # 2^14 registers give distinct counts a standard error of 0.8%.
 REGISTER_BITS = 14
-# Tracking this many values keeps a count's error below 0.05% of all values.
-TRACKED_VALUES = 10_000
+# A field's values are sketched in so many disjoint shards, which different tasks merge. Tracking so
+# many values in each keeps a count's error below 0.05% of all values.
+SHARDS = 32
+TRACKED_VALUES = 500
 
 
 def amount_quantiles(transactions: DataFrame, policy: Policy = STANDARD) -> DataFrame:
@@ -65,11 +67,13 @@ def heavy_values(
 ) -> DataFrame:
     """The values that make up about ``min_share`` or more of a field's non-null values."""
     values = transactions.unpivot([], list(fields), "field_name", "field_value")
-    commonest = F.expr(f"approx_top_k(field_value, {int(2 / min_share)}, {TRACKED_VALUES})")
+    top = int(2 / min_share)
+    commonest = F.expr(f"approx_top_k(field_value, {top}, {max(top, TRACKED_VALUES)})")
     return (
         values.where("field_value IS NOT NULL")
-        .groupBy("field_name")
-        .agg(F.count("*").alias("all_values"), commonest.alias("commonest"))
+        .groupBy("field_name", F.pmod(F.xxhash64("field_value"), SHARDS).alias("shard"))
+        .agg(F.count("*").alias("values"), commonest.alias("commonest"))
+        .withColumn("all_values", F.sum("values").over(Window.partitionBy("field_name")))
         .select("*", F.inline("commonest").alias("field_value", "approx_count"))
         .where(F.col("approx_count") >= min_share * F.col("all_values"))
         .select("field_name", "field_value", "approx_count")

@@ -1,6 +1,7 @@
 """Heavy keys are split over tasks, and results do not depend on it."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import Window
@@ -116,3 +117,18 @@ def test_exposure_follows_long_chains_but_only_forward_in_time(spark, as_if_larg
     assert tuple(exposed["a0"].values()) == ("a0", MONDAY, True, 1)
     assert tuple(exposed["a6"].values()) == ("a6", MONDAY + 2 * MINUTE, False, 2)
     assert exposed["a100"]["exposed_from"] == MONDAY + 49 * MINUTE
+
+
+def test_a_very_long_chain_takes_one_pass_per_chunk(spark, monkeypatch):
+    monkeypatch.setattr(graph, "CHUNK_ROWS", 70_000)
+    chain = spark.range(200_000).selectExpr(
+        "string(id) AS user_id",
+        "string(id + 1) AS destination_id",
+        "'TRANSFER' AS transaction_type",
+        "1d AS amount",
+        "timestamp_seconds(id div 3) AS created_at",
+    )
+    critical = spark.sql("SELECT '0' AS user_id, timestamp_seconds(0) AS since")
+    with patch.object(graph, "Lookup", wraps=graph.Lookup) as passes:
+        assert graph.exposed_accounts(chain, critical).count() == 200_001
+    assert 2 <= passes.call_count <= 5
