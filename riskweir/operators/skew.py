@@ -6,7 +6,7 @@ the pieces before it. The sample only decides where the cuts fall, never the res
 a plan runs the sampling job and reads the input again, so materialize a costly input first.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
 
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from riskweir.operators.projection import with_columns_once
+from riskweir.operators.projection import named, with_columns_once
 from riskweir.schemas import LONG, TEXT, layout
 from riskweir.sources.storage import local_table, materialize_measured
 
@@ -140,6 +140,40 @@ def sum_before(
     return summed.where(sign == 1).select(*rows.columns, name)
 
 
+def aggregates_before(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Column,
+    identity: Sequence[str],
+    aggregates: Mapping[str, Column],
+    combine: Callable[[WindowSpec], Mapping[str, Column]],
+) -> DataFrame:
+    """Aggregate the rows with equal keys and a smaller ``order``, as two structs to be merged.
+
+    ``near`` has the ``aggregates`` of those in the row's own piece. ``far`` is what ``combine``
+    makes of the aggregates of the earlier pieces, over the window that it is given. It is null for
+    a key that is not cut. Nothing is ever subtracted, so sums of doubles keep their precision.
+    """
+    at, piece = F.col("_at"), F.col("_piece")
+    events = rows.withColumn("_at", order)
+    cuts = Cuts.find(events, keys, [at])
+    pieces = cuts.with_piece(events, "_piece", [at])
+    tie_salt = F.when(piece % 2 == 1, F.xxhash64(*identity))
+    before = partitioned_by(*keys, piece, tie_salt).orderBy(at)
+    before = before.rangeBetween(Window.unboundedPreceding, -1)
+    near = F.struct(*(value.over(before).alias(name) for name, value in aggregates.items()))
+    earlier = Window.partitionBy(*keys).orderBy(piece).rowsBetween(Window.unboundedPreceding, -1)
+    # There are at most three pieces per cut, so MAX_CUTS bounds this table at any input size.
+    carried = (
+        cuts.with_piece(events.where(cuts.is_heavy()), "_piece", [at])
+        .groupBy(*keys, piece)
+        .agg(*named(aggregates))
+        .select(*keys, piece, F.struct(*named(combine(earlier))).alias("far"))
+    )
+    both = join_on(pieces.withColumn("near", near), F.broadcast(carried), [*keys, "_piece"], "left")
+    return both.select(*rows.columns, "near", "far")
+
+
 def number_rows(
     rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[Column]
 ) -> DataFrame:

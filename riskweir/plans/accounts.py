@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskweir.operators import decision_reports, graph, patterns, sketches
+from riskweir.operators import amounts, decision_reports, graph, patterns, sketches
 from riskweir.operators.user_reports import critical_since
 from riskweir.plans import inputs
 from riskweir.sources.tables import read_table
@@ -18,6 +18,16 @@ def new_destination_transfers(spark: SparkSession, folder: str) -> DataFrame:
     return patterns.transfers_to_new_destinations(read_table(spark, folder, "txns"))
 
 
+def user_amount_baselines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each amount against its user's earlier ones, to find what the fixed thresholds miss."""
+    return amounts.amount_baselines(read_table(spark, folder, "txns"))
+
+
+def pass_through_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Money that left an account within an hour of arriving there by transfer."""
+    return amounts.pass_throughs(read_table(spark, folder, "txns"))
+
+
 def destination_risk_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Who sends to each account, and how risky their transactions are."""
     return decision_reports.destination_profiles(inputs.decided_with_model(spark, folder))

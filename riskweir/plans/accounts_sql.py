@@ -3,7 +3,9 @@
 from riskweir.plans.inputs_sql import (
     DECIDED_BY_RULES,
     DECIDED_WITH_MODEL,
+    USABLE,
     USER_WINDOWS,
+    stripped,
     utc,
     with_points,
 )
@@ -101,3 +103,34 @@ SELECT *, (
 ) AS exposed_transfers
 FROM exposed e
 """
+
+_POSITIVE = f"""positive AS (
+    SELECT * REPLACE (coalesce({stripped("upper(currency)")}, 'USD') AS currency)
+    FROM txns WHERE {USABLE} AND amount > 0
+)"""
+
+USER_AMOUNT_BASELINES = f"""
+WITH {_POSITIVE}
+SELECT tx_id, user_id, currency, amount, count(*) OVER history AS prior_count,
+       avg(amount) OVER history AS prior_mean,
+       CASE WHEN prior_count > 1 AND min(amount) OVER history = max(amount) OVER history THEN 0
+            ELSE stddev_samp(amount) OVER history END AS prior_stddev,
+       max(amount) OVER history AS prior_max, amount / prior_mean AS times_mean
+FROM positive WHERE user_id IS NOT NULL
+WINDOW history AS (PARTITION BY user_id, currency ORDER BY epoch_us(created_at)
+                   RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
+PASS_THROUGH_TRANSFERS = f"""
+WITH {_POSITIVE},
+used AS (
+    FROM positive WHERE user_id NOT IN ('', 'NaN') AND user_id IS DISTINCT FROM destination_id
+)
+SELECT o.tx_id, o.user_id, o.currency, o.amount, o.created_at, count(*) AS inflow_count,
+       sum(i.amount) AS inflow_sum, o.amount / sum(i.amount) AS passed_share,
+       last(i.tx_id ORDER BY i.created_at, i.tx_id) AS last_inflow_id
+FROM used o JOIN used i ON i.destination_id = o.user_id AND i.currency = o.currency
+WHERE o.transaction_type IN ('TRANSFER', 'WITHDRAWAL') AND i.transaction_type = 'TRANSFER'
+  AND epoch_us(o.created_at) - epoch_us(i.created_at) BETWEEN 1 AND 3600000000
+GROUP BY o.tx_id, o.user_id, o.currency, o.amount, o.created_at
+"""
