@@ -109,7 +109,8 @@ def exposed_accounts(transactions: DataFrame, critical: DataFrame) -> DataFrame:
     origins = critical.where(is_account("user_id")).select(
         F.lit(None), "user_id", F.unix_micros("since"), F.lit(0), F.lit(True)
     )
-    front, found = materialize_measured(transfers.union(origins), transfers=F.count("*"))
+    sizes = {"reached": F.count_if("reached"), "open": F.count_if(~F.col("reached"))}
+    front, found = materialize_measured(transfers.union(origins), **sizes)
     settled, is_moving = [front.where("reached")], True
     while is_moving:
         received = front.groupBy(F.col("b").alias("a")).agg(
@@ -119,15 +120,12 @@ def exposed_accounts(transactions: DataFrame, critical: DataFrame) -> DataFrame:
         possible = Lookup(received, ["a"]).join(front.where("NOT reached"))
         # Chains run forward in time, so transfers that are close in time belong in one task.
         # A chain then takes one pass per chunk that it crosses, however many hops it has.
-        chunks = 1 + 5 * found["transfers"] // (4 * CHUNK_ROWS)
-        by_time = possible.where("at >= possible_from").repartitionByRange(chunks, "at", "a", "b")
-        front, found = materialize_measured(
-            by_time.mapInArrow(_follow, _TRANSFER),
-            transfers=F.count("*"),
-            reached=F.count_if("reached"),
-        )
+        chunks = 1 + 5 * found["open"] // (4 * CHUNK_ROWS)
+        in_reach = possible.where("at >= possible_from")
+        by_time = in_reach.repartitionByRange(chunks, "at", "a", "b").sortWithinPartitions("at")
+        front, found = materialize_measured(by_time.mapInArrow(_follow, _TRANSFER), **sizes)
         settled.append(front.where("reached"))
-        is_moving = 0 < found["reached"] < found["transfers"]
+        is_moving = found["reached"] > 0 and found["open"] > 0
 
     return (
         reduce(DataFrame.union, settled)

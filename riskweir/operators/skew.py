@@ -56,15 +56,18 @@ class Cuts:
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int = MAX_CUTS
     ) -> "Cuts":
         """At most ``limit`` cuts. ``order`` must be whole numbers or text, and never null."""
-        # The shuffle thins the sample on executors, however many partitions the input has.
+        # Every core thins its part of the sample, however many partitions the input has.
+        size, tasks = limit * SAMPLES_PER_PIECE, rows.sparkSession.sparkContext.defaultParallelism
+        place_in_task = F.monotonically_increasing_id() % 2**33
         sample = (
             rows.select(key_hash(*keys), *order)
             .sample(SAMPLE_RATE, seed=0)
-            .repartition(min(32, rows.sparkSession.sparkContext.defaultParallelism))
-            .orderBy(F.rand(0))
-            .take(limit * SAMPLES_PER_PIECE)
+            .repartition(tasks)
+            .sortWithinPartitions(F.rand(0))
+            .where(place_in_task <= size // tasks)
+            .collect()[:size]
         )
-        points, is_thinned = {}, len(sample) == limit * SAMPLES_PER_PIECE
+        points, is_thinned = {}, len(sample) == size
         for hashed, group in groupby(sorted(sample), key=lambda row: row[0]):
             drawn = [row[1:] for row in group]
             if len(drawn) > (SAMPLES_PER_PIECE if is_thinned else HEAVY_SAMPLES):
