@@ -95,9 +95,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = work_folder(spark, "table")
     _RELEASED_LATER.get([]).append(folder)
-    # Nothing reads these shuffles again once the table is written.
-    with defaulting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        rows.write.parquet(f"{folder}/rows")
+    rows.write.parquet(f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
@@ -117,8 +115,12 @@ def releasing_work_tables(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize what ``build`` returns, and release the work tables that it made on the way."""
-    with releasing_work_tables(spark):
+    """Materialize what ``build`` returns, and release the work tables that it made on the way.
+
+    Meanwhile Spark drops the shuffle files of each job as it ends, since only its table is reread.
+    """
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with releasing_work_tables(spark), defaulting(spark, cleanup, "true"):
         result = materialize(build())
         folder = _RELEASED_LATER.get().pop()
     _RELEASED_LATER.get([]).append(folder)
