@@ -97,7 +97,8 @@ def test_csv_files(spark):
             assert records is None, text
         else:
             cells = [dict(zip(lines[0], line)) for line in lines[1:]]
-            assert records == [[x.get(name) or None for name in schemas.FIELDS] for x in cells], text
+            expected = [[row.get(name) or None for name in schemas.FIELDS] for row in cells]
+            assert records == expected, text
 
 
 def test_a_damaged_workbook_is_read_rightly_or_not_at_all():

@@ -20,6 +20,7 @@ from tests.comparison import assert_same_rows, run_sql
 HOLDOUT = {"train": 0.8, "validation": 0.2}
 THREE_WAY = {"train": 0.6, "validation": 0.2, "test": 0.2}
 STATUSES = ("APPROVED", "FLAGGED", "BLOCKED")
+NIGHT = [22, 23, *range(6)]
 
 # Per label: typical amounts and their share, then the range and log median of the other amounts.
 STARTER_AMOUNTS = [
@@ -30,7 +31,7 @@ STARTER_AMOUNTS = [
 # Per label: the share of payments to oneself, the hours, and the shares of the types.
 STARTER_HABITS = [
     (0.6, range(8, 22), {"TRANSFER": 0.25, "PAYMENT": 0.45, "WITHDRAWAL": 0.2, "DEPOSIT": 0.1}),
-    (0, [*range(6), 22, 23], {"TRANSFER": 0.5, "PAYMENT": 0.2, "WITHDRAWAL": 0.25, "DEPOSIT": 0.05}),
+    (0, NIGHT, {"TRANSFER": 0.5, "PAYMENT": 0.2, "WITHDRAWAL": 0.25, "DEPOSIT": 0.05}),
     (0, range(5), {"TRANSFER": 0.6, "PAYMENT": 0.05, "WITHDRAWAL": 0.35, "DEPOSIT": 0}),
 ]
 
