@@ -69,8 +69,10 @@ class Element(NamedTuple):
     # The noted tags of the element and its ancestors, and the parts they suggest as ``#part``.
     marks: frozenset[str] = frozenset()
     innermost_part: str = ""
-    # Numbers the nearest container among the page's elements.
+    # Numbers among the page's elements: the nearest container, block element, and its parent.
     container: int = 0
+    block: int = 0
+    parent_block: int = 0
     # The depth of the nearest block element that is not a paragraph.
     wall: int = 0
 
@@ -130,6 +132,8 @@ class _Page:
                 parent.marks if marks <= parent.marks else parent.marks | marks,
                 min(parts, key="content".__eq__, default=parent.innermost_part),
                 self._opened if tag in _CONTAINERS else parent.container,
+                self._opened if is_block else parent.block,
+                parent.block if is_block else parent.parent_block,
                 depth if is_block and tag != "p" else parent.wall,
             )
         )

@@ -19,7 +19,8 @@ from riskweir.llm.html_blocks import Block, leaf_blocks
 MAX_LABELLED_PAGES = 2_000
 BLOCK_SEPARATOR = "\n\n"
 
-_ARTICLE_TAGS = frozenset({"article", "main"})
+# Marks that count against a block which lacks them, if the title or the longest text has them.
+_CONTENT_MARKS = ("article", "main", "#content")
 
 
 def fit_extractor(labelled: DataFrame, max_pages: int = MAX_LABELLED_PAGES) -> ChainModel:
@@ -55,21 +56,28 @@ def main_text(model: ChainModel, html: bytes) -> str:
 
 def block_features(blocks: list[Block]) -> list[list[str]]:
     """The features of each block of a page."""
-    prose = Counter()
+    if not blocks:
+        return []
+    in_container, among_siblings = Counter(), Counter()
     for text, link_share, element in filter(_may_be_content, blocks):
-        prose[element.container] += len(text) * (1 - link_share)
-    densest = max(prose, key=prose.get, default=None)
+        in_container[element.container] += len(text) * (1 - link_share)
+        among_siblings[element.parent_block] += len(text) * (1 - link_share)
+    container, parent = (max(x, key=x.get, default=None) for x in (in_container, among_siblings))
     headings = [no for no, block in enumerate(blocks) if "h1" in block.element.marks]
     title = max(headings, key=lambda no: _may_be_content(blocks[no]), default=None)
-    has_article = any(_ARTICLE_TAGS & x.element.marks for x in filter(_may_be_content, blocks))
-    has_content = any(block.element.innermost_part == "content" for block in blocks)
+    leading = max(blocks, key=_prominence).element.marks
 
     described = []
     for no, block in enumerate(blocks):
         text, link_share, element = block
-        in_article = bool(_ARTICLE_TAGS & element.marks)
-        under_title = title is not None and element.container == blocks[title].element.container
+        under_title = title is not None and (
+            element.container == blocks[title].element.container
+            or element.parent_block == blocks[title].element.parent_block
+        )
+        placement = [f"{mark}={mark in element.marks}/{mark in leading}" for mark in _CONTENT_MARKS]
         shape = (
+            "&".join(placement),
+            *placement,
             f"words={min((text.count(' ') + 1).bit_length(), 7)}",
             f"links={round(4 * link_share)}",
             f"sentence={text[-1] in '.!?'}",
@@ -83,11 +91,11 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
                 *(f"in={mark}" for mark in sorted(element.marks)),
                 *(f"{setting}:{feature}" for feature in shape),
                 f"innermost={element.innermost_part}",
-                f"article={in_article}/{has_article}",
-                f"content={'#content' in element.marks}/{has_content}",
-                f"densest={element.container == densest}",
-                f"under_title={under_title}/{in_article}",
+                *placement,
+                f"densest={element.container == container}/{element.parent_block == parent}",
+                f"under_title={under_title}/{'article' in element.marks}",
                 f"title={'none' if title is None else (no > title) - (no < title)}",
+                f"blocks={min(len(blocks), 4)}",
                 f"copyright={'©' in text}",
             ]
         )
@@ -99,6 +107,11 @@ def _may_be_content(block: Block) -> bool:
     return element.innermost_part in ("", "content") and "#comments" not in element.marks
 
 
+def _prominence(block: Block) -> tuple[bool, bool, int]:
+    is_title = {"h1", "#content"} <= block.element.marks
+    return _may_be_content(block), is_title, len(block.text)
+
+
 def _example(html: bytes, wanted: str) -> tuple[list[str], list[int]]:
     """A page's features and labels. A wanted text that recurs is found beside its neighbours."""
     blocks = leaf_blocks(html.decode(errors="replace"))
