@@ -21,7 +21,7 @@ from pyspark.sql.types import DataType
 from riskweir.llm.batches import as_bytes, block_bounds, offsets_of, per_block
 from riskweir.llm.columns import text_or_empty
 from riskweir.schemas import BYTES, LONG, layout
-from riskweir.sources.storage import materialize, materialize_measured
+from riskweir.sources.storage import materialize, materialize_measured, materialize_result
 
 # At most so many tokens, of at most so many bytes each, travel with the tasks.
 COMMON_TOKENS = 2**20
@@ -92,6 +92,12 @@ def score_texts(
     of the whole text. Null counts as empty, which is the end token alone. Repeated rows and rows
     with null ids are each scored like any other.
     """
+    return materialize_result(documents.sparkSession, lambda: _score(documents, kept, models))
+
+
+def _score(
+    documents: DataFrame, kept: Sequence[str], models: dict[str, LanguageModel]
+) -> DataFrame:
     sums = [_sum_common(model).alias(f"model_{no}") for no, model in enumerate(models.values())]
     row = F.monotonically_increasing_id().alias("row")
     scanned = materialize(documents.select(F.struct(*kept).alias("kept"), *sums).select("*", row))

@@ -46,7 +46,8 @@ def test_hits_whether_or_not_the_benchmark_is_split(spark, monkeypatch, part_byt
     item = ITEMS[1][1].split()
     texts = [f"{prose(no, 30)} {text.upper()} {prose(no, 3)}" for no, text in ITEMS[:12]]
     texts += [" ".join(item[:5]), " ".join(item[5:]), "--".join(item[2:12]), " ".join(item * 2)]
-    texts += ["two, WORDS; solo solo", "é x", "É x", "nameless", " ".join(x or "" for _, x in ITEMS)]
+    texts += ["two, WORDS; solo solo", "é x", "É x", "nameless"]
+    texts.append(" ".join(text or "" for _, text in ITEMS))
     rows = [*enumerate(texts), *ODD_ROWS, (None, "solo"), (None, "solo")]
     documents = crowded(frame(spark, rows), "n_words", "item_id")
     benchmark = crowded(frame(spark, ITEMS, item_id="int64", text="string"), "doc_id")

@@ -46,8 +46,8 @@ def test_scores_are_exact_although_few_tokens_travel_with_the_tasks(spark, tmp_p
     rows = [*((no, f"{prose(no, no)} {chr(0x3B0 + no)}") for no in range(40)), *ODD_ROWS]
     held_out = {no for no, _ in rows if no is not None and zlib.crc32(b"%d" % no) % 7 == 2}
     training = [text for no, text in rows if no not in held_out]
-    counts, probability = Counter(x for text in training for x in words(text)), plain_ppm(training, 4)
-    total = counts.total()
+    counts = Counter(word for text in training for word in words(text))
+    total, probability = counts.total(), plain_ppm(training, 4)
 
     scored = language_model_scores(spark, write_corpus(tmp_path, documents=table(rows))).collect()
     assert held_out and Counter(row.doc_id for row in scored) == Counter(no for no, _ in rows)

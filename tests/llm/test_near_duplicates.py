@@ -49,7 +49,8 @@ def test_groups_equal_those_of_all_pairs(spark, as_if_large):
     # A chain whose ends share nothing, and variants that lie on both sides of the threshold.
     texts += [" ".join(words[no : no + 100]) for no in range(0, 300, 10)]
     texts += [edited(prose(20), *range(no, 120, 30 + no % 9)) for no in range(25)]
-    texts += ["a b c d e f", "a b c d e", "p q r s t", "p q r s", "one", " ONE\n", "É", "é", "x x x"]
+    texts += ["a b c d e f", "a b c d e", "p q r s t", "p q r s"]
+    texts += ["one", " ONE\n", "É", "é", "x x x"]
     rows = [*enumerate(reversed(texts)), *ODD_ROWS, (None, prose(3)), (7, prose(77))]
     documents = crowded(frame(spark, rows), "kept", "n_shingles")
     grouped = collected(group_near_duplicates(documents, Similarity(words=2)))

@@ -60,10 +60,8 @@ def test_sequences_hold_every_id_once(spark):
     sequences = {row.sequence_id: row for row in assemble_sequences(placed, 7, 256).collect()}
     pieces = placed.collect()
     assert gapless_lengths(pieces) == {no: row.n_tokens for no, row in sequences.items()}
-    unpacked = [
-        (x.doc_id, x.start, x.doc_tokens, sequences[x.sequence_id].ids[4 * x.offset :][: 4 * x.length])
-        for x in pieces
-    ]
+    held = [sequences[x.sequence_id].ids[4 * x.offset :][: 4 * x.length] for x in pieces]
+    unpacked = [(x.doc_id, x.start, x.doc_tokens, ids) for x, ids in zip(pieces, held)]
     assert Counter(unpacked) == Counter(expected_pieces(rows, 256))
     for row in sequences.values():
         missing = 0 if row.n_tokens.bit_count() == 1 else 256 - row.n_tokens
@@ -73,7 +71,8 @@ def test_sequences_hold_every_id_once(spark):
 def test_the_plan_has_the_checksums_of_the_ids(spark, tmp_path):
     plan = packing_plan(spark, write_corpus(tmp_path, documents=table(ODD_ROWS))).collect()
     expected = [(*piece, zlib.crc32(ids)) for *piece, ids in expected_pieces(ODD_ROWS, 2048)]
-    assert Counter((x.doc_id, x.start, x.doc_tokens, x.ids_crc32) for x in plan) == Counter(expected)
+    found = [(x.doc_id, x.start, x.doc_tokens, x.ids_crc32) for x in plan]
+    assert Counter(found) == Counter(expected)
 
 
 @pytest.mark.parametrize("has_hot_id", [False, True])

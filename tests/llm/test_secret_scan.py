@@ -51,8 +51,9 @@ def test_segments(value, patterns):
 
 def test_the_cost_is_the_least_of_all_segmentations():
     draws, guesser = random.Random(0), Guesser()
+    pieces = [*"aq1Z_İ", "pass", "word", "1999", "asd", "12", "xyxy"]
     for _ in range(300):
-        value = "".join(draws.choices([*"aq1Z_İ", "pass", "word", "1999", "asd", "12", "xyxy"], k=5))
+        value = "".join(draws.choices(pieces, k=5))
         parts = [match[1:] for match in guesser.matches(value)]
         parts += [(a, b, b - a) for b in range(len(value) + 1) for a in range(b)]
 
