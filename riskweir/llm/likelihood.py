@@ -24,7 +24,7 @@ from riskweir.schemas import BYTES, LONG, layout
 from riskweir.sources.storage import materialize, materialize_measured, materialize_result
 
 # At most so many tokens, of at most so many bytes each, travel with the tasks.
-COMMON_TOKENS = 2**20
+COMMON_TOKENS = 2**18
 COMMON_TOKEN_BYTES = 32
 
 
@@ -52,12 +52,17 @@ def count_tokens(
         tokens = np.concatenate(list(map(tokenize, as_bytes(texts))))
         return pa.RecordBatch.from_struct_array(pa.array(tokens, arrow_type).value_counts())
 
+    def count_batch(texts: pa.Array) -> pa.Table:
+        blocks = [count_block(texts[a:b]) for a, b in block_bounds(pc.binary_length(texts))]
+        grouped = pa.Table.from_batches(blocks).group_by("values", use_threads=False)
+        totals = grouped.aggregate([("counts", "sum")]).select(["values", "counts_sum"])
+        return totals.rename_columns(["token", "count"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (texts,) in (batch.columns for batch in batches if len(batch)):
-            blocks = [count_block(texts[a:b]) for a, b in block_bounds(pc.binary_length(texts))]
-            grouped = pa.Table.from_batches(blocks).group_by("values", use_threads=False)
-            totals = grouped.aggregate([("counts", "sum")]).select(["values", "counts_sum"])
-            yield from totals.rename_columns(["token", "count"]).to_batches()
+        for batch in filter(len, batches):
+            yield from count_batch(batch["text"]).to_batches()
+            # Arrow would keep the hash tables' memory for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
     texts = documents.select(text_or_empty().cast("binary").alias("text"))
     counts = texts.mapInArrow(count, layout(token=kind, count=LONG))
