@@ -38,15 +38,18 @@ from riskweir.llm.columns import Steps, keyed_texts, text_key, text_or_empty
 from riskweir.llm.suffix_array import suffix_order
 from riskweir.sources.storage import materialize, materialize_measured, materialize_result
 
-WIDTH = 400
+WIDTH, MAX_WIDTH = 400, 2048
 # Anchors share a suffix array until their pieces fill it.
 ARRAY_BYTES = 2**15
 # An anchor whose distinct pieces take more than this is cut again.
 MAX_ANCHOR_BYTES = 2**18
 
 _SUFFIXES_AT_ONCE = 2**15
+# Where a text repeats its anchor again and again, a piece takes about so many suffixes.
+_PERIODIC_SUFFIXES = 256
 _PLACE_MASK = np.uint64(2**17 - 1)
 _BASE = 0x9E3779B97F4A7C15
+_PIECES = "array<struct<offset: long, size: long, anchor: long, recurs: boolean, piece: binary>>"
 
 
 def remove_repeated_spans(documents: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -57,8 +60,8 @@ def remove_repeated_spans(documents: DataFrame, width: int = WIDTH) -> DataFrame
     bytes. Texts that are shorter than ``width``, empty or null lose none, and long ones are
     searched whole. A run may end within a character. No column but ``text`` is read.
     """
-    if not 0 < width <= _SUFFIXES_AT_ONCE:
-        raise ValueError(f"width must be from 1 to {_SUFFIXES_AT_ONCE}")
+    if not 0 < width <= MAX_WIDTH:
+        raise ValueError(f"width must be from 1 to {MAX_WIDTH}")
 
     def spans_per_text() -> DataFrame:
         spans = _repeated_spans(keyed_texts(documents), _Cutter(width, slack=width * 3 // 4))
@@ -79,18 +82,28 @@ class _Cutter:
     width: int
     slack: int
 
-    def __call__(self, text: bytes) -> list[tuple[int, int, int, bytes]]:
+    def __call__(self, text: bytes) -> list[tuple[int, int, int, bool, bytes]]:
+        """Each piece's offset, size and anchor, whether that recurs within it, and a digest."""
         pieces, overlap = [], self.width - 1
         for first in range(0, len(text) - overlap, _SUFFIXES_AT_ONCE):
-            hashes = self._hashes(text[first : first + _SUFFIXES_AT_ONCE + overlap])
-            places = self._least_places(hashes)
-            bounds = run_bounds(places)
-            anchors = hashes[places[bounds[:-1]]].view(np.int64).tolist()
-            for anchor, (start, end) in zip(anchors, pairwise((first + bounds).tolist())):
+            bounds, anchors, recurs = self._runs(text[first : first + _SUFFIXES_AT_ONCE + overlap])
+            for (start, end), *anchor in zip(pairwise((first + bounds).tolist()), anchors, recurs):
                 piece = text[start : end + overlap]
-                pieces.append((start, len(piece), anchor, xxh3_128_digest(piece)))
+                pieces.append((start, len(piece), *anchor, xxh3_128_digest(piece)))
         return pieces
 
+    def _runs(self, text: bytes) -> tuple[np.ndarray, list[int], list[bool]]:
+        """The bounds of the runs of suffixes with one anchor, the anchors, and which recur."""
+        hashes = self._hashes(text)
+        places = self._least_places(hashes)
+        bounds = run_bounds(places)
+        anchors = hashes[places[bounds[:-1]]].view(np.int64)
+        stretches = bounds[:-1] // _PERIODIC_SUFFIXES
+        is_cut = np.ones(len(bounds), bool)
+        is_cut[1:-1] = (anchors[1:] != anchors[:-1]) | (stretches[1:] != stretches[:-1])
+        cuts = np.flatnonzero(is_cut)
+        return bounds[cuts], anchors[cuts[:-1]].tolist(), (np.diff(cuts) > 1).tolist()
+
     def _hashes(self, text: bytes) -> np.ndarray:
         """A polynomial hash of every substring of the anchors' length."""
         (powers, inverses), length = self._powers, self.width - self.slack
@@ -114,17 +127,17 @@ class _Cutter:
 
 def _repeated_spans(texts: DataFrame, cutter: _Cutter) -> DataFrame:
     """Spans ``(key, start, end)``, possibly overlapping, that cover the texts' repeated bytes."""
-    returns = "array<struct<offset: long, size: long, anchor: long, piece: binary>>"
-    pieces = materialize(texts.select("key", F.inline(per_text(cutter, returns, F.col("text")))))
+    pieces = materialize(texts.select("key", F.inline(per_text(cutter, _PIECES, F.col("text")))))
     copies = F.least("count", F.lit(2))
-    # Without slack an anchor is a whole prefix, so it has only one distinct piece.
+    is_shared = (F.sum("count") > 1) | F.bool_or("recurs")
+    # Without slack an anchor is a whole prefix, so its few distinct pieces differ only in length.
     is_heavy = F.lit(cutter.slack > 0) & (F.sum(copies * F.col("size")) > MAX_ANCHOR_BYTES)
     shared, found = materialize_measured(
         pieces.groupBy("anchor", "size", F.xxhash64("piece"))
-        .count()
+        .agg(F.count("*").alias("count"), F.bool_or("recurs").alias("recurs"))
         .groupBy("anchor")
-        .agg(F.sum(copies).alias("pieces"), is_heavy.alias("is_heavy"))
-        .where("pieces > 1"),
+        .agg(is_shared.alias("is_shared"), is_heavy.alias("is_heavy"))
+        .where("is_shared"),
         heavy=F.count_if("is_heavy"),
     )
     sent = materialize(_fetch(pieces.join(shared, "anchor"), texts))

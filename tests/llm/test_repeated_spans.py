@@ -56,6 +56,7 @@ def test_frequent_anchors_are_cut_again(spark, monkeypatch, as_if_large):
         return "".join(draws.choices("ab\0", k=draws.randint(0, 25)))
 
     texts = [f"{noise()}a passage in every text here{noise()}" for _ in range(150)]
+    texts += [f"{noise()}{f'{no},' * (7 + no % 9)}{noise()}{'z' * no}" for no in range(60)]
     assert_as_by_counting(spark, list(enumerate(texts)), 33)
 
 
