@@ -150,11 +150,24 @@ def _repeated_spans(texts: DataFrame, cutter: _Cutter) -> DataFrame:
     if found["heavy"]:
         finer = _Cutter(cutter.width, cutter.slack // 16)
         spans = spans.union(_repeated_spans(sent.where("is_heavy").select("key", "text"), finer))
-    in_pieces = materialize(spans.distinct().withColumnRenamed("key", "piece"))
+    in_pieces = materialize(_merge_spans(spans).withColumnRenamed("key", "piece"))
     moved = [(F.col("offset") + F.col(name)).alias(name) for name in ("start", "end")]
     return pieces.join(in_pieces, "piece").select("key", *moved)
 
 
+def _merge_spans(spans: DataFrame) -> DataFrame:
+    """Each piece's spans as maximal runs, before its copies multiply them. Pieces are short."""
+    in_order = Window.partitionBy("key").orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("opens", F.col("start") > reach)
+        .withColumn("run", F.count_if("opens").over(in_order))
+        .groupBy("key", "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("run")
+    )
+
+
 def _fetch(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     """The bytes of two occurrences of each piece, as a ``text`` whose ``key`` names the piece."""
     # Spark applies this limit before the shuffle too, so a frequent piece is never gathered.
