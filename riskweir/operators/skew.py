@@ -9,6 +9,7 @@ a plan runs the sampling job and reads the input again, so materialize a costly
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ SAMPLE_RATE = 1 / 1024
 HEAVY_SAMPLES = 32
 SAMPLES_PER_PIECE = 8
 MAX_CUTS = 16_384
+# Ids up to this size are sampled with their hash, so that scans can be filtered on them.
+MAX_ID_BYTES = 128
 
 BROADCAST_BYTES = 32 * 2**20
 # One task expands at most so many copies of a row at a time.
@@ -46,10 +49,14 @@ def partitioned_by(*keys: str | Column) -> WindowSpec:
 
 @dataclass(frozen=True)
 class Cuts:
-    """Where a table's heavy keys are cut: for each key's hash, ascending points of its order."""
+    """Where a table's heavy keys are cut: for each key's hash, ascending points of its order.
+
+    ``ids`` has their values in the first key column, unless one of them is not short text.
+    """
 
     keys: Sequence[str]
     points: dict[int, list[tuple]]
+    ids: Sequence[str] = ()
 
     @classmethod
     def find(
@@ -60,7 +67,7 @@ class Cuts:
         size, tasks = limit * SAMPLES_PER_PIECE, rows.sparkSession.sparkContext.defaultParallelism
         place_in_task = F.monotonically_increasing_id() % 2**33
         sample = (
-            rows.select(key_hash(*keys), *order)
+            rows.select(key_hash(*keys), _short_id(rows, keys), *order)
             .sample(SAMPLE_RATE, seed=0)
             .repartition(tasks)
             .sortWithinPartitions(F.rand(0))
@@ -68,15 +75,16 @@ class Cuts:
             .collect()[:size]
         )
         points, is_thinned = {}, len(sample) == size
-        for hashed, group in groupby(sorted(sample), key=lambda row: row[0]):
-            drawn = [row[1:] for row in group]
+        for hashed, group in groupby(sorted(sample, key=itemgetter(0)), key=itemgetter(0)):
+            drawn = sorted(row[2:] for row in group)
             if len(drawn) > (SAMPLES_PER_PIECE if is_thinned else HEAVY_SAMPLES):
                 points[hashed] = sorted(set(drawn[SAMPLES_PER_PIECE::SAMPLES_PER_PIECE]))
-        return cls(keys, points)
+        ids = {row[1] for row in sample if row[0] in points}
+        return cls(keys, points, () if None in ids else sorted(ids))
 
     def is_heavy(self) -> Column:
-        """Whether a row's key is cut."""
-        return key_hash(*self.keys).isin(list(self.points))
+        """Whether a row's key is cut. As a filter, this lets a scan skip other ids' row groups."""
+        return self._is_listed() & key_hash(*self.keys).isin(list(self.points))
 
     def with_piece(self, rows: DataFrame, name: str, order: Sequence[Column]) -> DataFrame:
         """Add ``name``: 0 for a light key, otherwise a number that rises with the order.
@@ -90,7 +98,8 @@ class Cuts:
         axes = {f"_axis_{no}": ArrayType(kind) for no, kind in enumerate(kinds)}
         per_key = [{"_hash": h, **dict(zip(axes, zip(*cuts)))} for h, cuts in self.points.items()]
         table = local_table(rows.sparkSession, per_key, layout(_hash=LONG, **axes))
-        placed = rows.join(F.broadcast(table), key_hash(*self.keys) == F.col("_hash"), "left")
+        is_cut = (key_hash(*self.keys) == F.col("_hash")) & self._is_listed()
+        placed = rows.join(F.broadcast(table), is_cut, "left")
 
         def compare(index: Column) -> tuple[Column, Column]:
             is_below, is_equal = F.lit(False), F.lit(True)
@@ -108,6 +117,13 @@ class Cuts:
         number = 2 * passed + F.when(is_on_cut, 3).when(F.col("_hash").isNull(), 0).otherwise(2)
         return with_columns_once(placed, {name: number}).select(*rows.columns, name)
 
+    def _is_listed(self) -> Column:
+        if not self.ids:
+            return F.lit(True)
+        first = F.col(self.keys[0])
+        is_named = first.isin(self.ids)
+        return first.isNull() | is_named if "" in self.ids else first.isNotNull() & is_named
+
 
 def sum_before(
     rows: DataFrame,
@@ -237,6 +253,14 @@ class Lookup:
         return join_on(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def _short_id(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """The first key, with null as empty, where a literal can state it exactly. Otherwise null."""
+    if not keys or rows.schema[keys[0]].dataType != TEXT:
+        return F.lit(None).cast(TEXT)
+    text = F.coalesce(keys[0], F.lit(""))
+    return F.when((F.octet_length(text) <= MAX_ID_BYTES) & F.is_valid_utf8(text), text)
+
+
 def _with_expiries(
     events: DataFrame, cuts: Cuts, within: int, kept: Sequence[str]
 ) -> tuple[DataFrame, Cuts]:

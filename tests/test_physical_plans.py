@@ -6,9 +6,11 @@ import pytest
 
 from riskweir.cli import QUERIES
 from riskweir.jobs.audit import merge_delivery
+from riskweir.operators.activity import with_recent_counts
 from riskweir.operators.messages import encode_messages
 from riskweir.operators.validation import accepted_rows, validate
 from riskweir.sources.audit import AuditTable
+from riskweir.sources.storage import materialize
 from riskweir.sources.tables import read_table
 from riskweir.sources.uploads import open_uploads
 from tests.samples import transactions
@@ -61,6 +63,11 @@ def test_scans_read_only_what_they_need(spark, small_tables, plan_of):
     assert "file_bytes" not in plan_of(QUERIES["screen_uploads"](spark, small_tables))
 
 
+def test_carried_totals_are_read_for_heavy_users_only(spark, as_if_large, plan_of):
+    rows = materialize(transactions(spark, *[{"user_id": "hub"}] * 200, {"user_id": "other"}))
+    assert re.search(r"PushedFilters: .*EqualTo\(user_id,hub\)", plan_of(with_recent_counts(rows)))
+
+
 def test_text_is_parsed_once_even_below_a_filter(spark, small_tables, plan_of):
     assert plan_of(QUERIES["repeated_submissions"](spark, small_tables)).count("from_json(") == 1
     accepted = accepted_rows(validate(read_table(spark, small_tables, "api_requests")))

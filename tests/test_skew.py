@@ -41,6 +41,17 @@ def test_the_number_of_cuts_is_bounded(spark):
     assert 0 < len(points) <= 10
 
 
+@pytest.mark.parametrize("heavy", ["'hub'", "''", "NULL", "repeat('x', 500)", "string(X'C328')"])
+def test_any_text_can_be_the_heavy_key(spark, as_if_large, heavy):
+    light = "CASE id WHEN 1 THEN '' WHEN 2 THEN NULL ELSE string(id) END"
+    rows = spark.range(600).selectExpr("id", f"if(id % 3 = 0, {heavy}, {light}) AS key")
+    is_heavy = Cuts.find(rows, ["key"], [F.col("id")]).is_heavy()
+    keys, marks = zip(*rows.select(F.hex("key"), is_heavy).collect())
+    assert list(marks) == [key == keys[0] for key in keys]
+    numbers = dict(number_rows(rows, "number", ["key"], [F.col("id")]).drop("key").collect())
+    assert numbers == {no: keys[: no + 1].count(key) for no, key in enumerate(keys)}
+
+
 def test_row_numbers_equal_those_of_a_plain_window(spark, as_if_large):
     rows, order = skewed(spark, 3_000), [F.col("at"), F.col("id").cast("string")]
     plain = F.row_number().over(Window.partitionBy("key").orderBy(*order)).cast("long")
