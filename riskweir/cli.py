@@ -3,7 +3,6 @@
 import argparse
 import inspect
 import json
-import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweir import schemas
+from riskweir.command_line import run_command
 from riskweir.functions.draws import SEED
 from riskweir.jobs import audit, intake, retraining
 from riskweir.jobs.network_training import train_network
@@ -20,7 +20,6 @@ from riskweir.operators.messages import decode_messages, encode_messages
 from riskweir.plans import accounts, decisions, models, streams, training_data, windows
 from riskweir.plans import intake as intake_queries
 from riskweir.policy import STANDARD, Policy
-from riskweir.session import start_session
 from riskweir.sources.audit import AuditTable
 from riskweir.sources.topic import BROKERS_VARIABLE, open_topic, watch_folder
 from riskweir.sources.uploads import files_as_uploads, read_csv_export
@@ -347,23 +346,7 @@ OPTIONS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse a command line and run its job."""
     parser = argparse.ArgumentParser(prog="riskweir", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in COMMANDS:
-        name, purpose = command.__name__.replace("_", "-"), command.__doc__
-        _add_options(commands.add_parser(name, help=purpose, description=purpose), command)
-    options = vars(parser.parse_args(arguments))
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("riskweir").setLevel(logging.INFO)
-    command = options.pop("command")
-    command(start_session(f"riskweir {command.__name__}"), **options)
-
-
-def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
-    parser.set_defaults(command=command)
-    for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
-        is_required = parameter.default is parameter.empty
-        presence = {"required": True} if is_required else {"default": parameter.default}
-        parser.add_argument(f"--{name.replace('_', '-')}", **presence, **OPTIONS[name])
+    run_command(parser, COMMANDS, OPTIONS, arguments)
 
 
 def _transactions(spark: SparkSession, path: str) -> DataFrame:

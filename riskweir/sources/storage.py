@@ -114,13 +114,20 @@ def releasing_work_tables(spark: SparkSession) -> Iterator[None]:
             system.cancelDeleteOnExit(located)
 
 
-def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize what ``build`` returns, and release the work tables that it made on the way.
+@contextmanager
+def building_one_result(spark: SparkSession) -> Iterator[None]:
+    """For a block that ends by writing its result: release the work tables made on the way.
 
     Meanwhile Spark drops the shuffle files of each job as it ends, since only its table is reread.
     """
     cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     with releasing_work_tables(spark), defaulting(spark, cleanup, "true"):
+        yield
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and release the work tables that it made on the way."""
+    with building_one_result(spark):
         result = materialize(build())
         folder = _RELEASED_LATER.get().pop()
     _RELEASED_LATER.get([]).append(folder)
