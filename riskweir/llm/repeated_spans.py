@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -60,19 +60,36 @@ def remove_repeated_spans(documents: DataFrame, width: int = WIDTH) -> DataFrame
     bytes. Texts that are shorter than ``width``, empty or null lose none, and long ones are
     searched whole. A run may end within a character. No column but ``text`` is read.
     """
+    steps = Steps(documents)
+    spans = _look_up_spans(steps, width)
+    returns = "removed array<struct<start: long, end: long>>, kept_bytes binary"
+    cut = steps.once(per_text(_cut_out, returns, text_or_empty(), spans))
+    return steps.finish(removed=cut["removed"], kept_bytes=cut["kept_bytes"])
+
+
+def trim_repeated_spans(documents: DataFrame, width: int = WIDTH) -> DataFrame:
+    """Take what ``remove_repeated_spans`` finds out of ``text``. Other texts, and null, stay.
+
+    A character that loses some of its bytes goes whole, so the result is valid text.
+    """
+    steps = Steps(documents)
+    spans = _look_up_spans(steps, width)
+    affected = F.when(spans.isNotNull(), text_or_empty()).otherwise("")
+    trimmed = steps.once(per_text(_trim, "string", affected, spans))
+    return steps.finish(text=F.coalesce(trimmed, F.col("text").cast("string")))
+
+
+def _look_up_spans(steps: Steps, width: int) -> Column:
+    """Spans that cover the repeated bytes of a row's text, or null if it has none."""
     if not 0 < width <= MAX_WIDTH:
         raise ValueError(f"width must be from 1 to {MAX_WIDTH}")
 
     def spans_per_text() -> DataFrame:
-        spans = _repeated_spans(keyed_texts(documents), _Cutter(width, slack=width * 3 // 4))
+        spans = _repeated_spans(keyed_texts(steps.rows), _Cutter(width, slack=width * 3 // 4))
         return spans.groupBy("key").agg(F.collect_set(F.array("start", "end")).alias("spans"))
 
-    steps = Steps(documents)
-    found = materialize_result(documents.sparkSession, spans_per_text)
-    spans = steps.look_up(found, steps.add(text_key()))["spans"]
-    returns = "removed array<struct<start: long, end: long>>, kept_bytes binary"
-    cut = steps.once(per_text(_cut_out, returns, text_or_empty(), spans))
-    return steps.finish(removed=cut["removed"], kept_bytes=cut["kept_bytes"])
+    found = materialize_result(steps.rows.sparkSession, spans_per_text)
+    return steps.look_up(found, steps.add(text_key()))["spans"]
 
 
 @dataclass(frozen=True)
@@ -233,3 +250,9 @@ def _adjacent_matches(pieces: list[bytes], width: int) -> tuple[np.ndarray, ...]
 def _cut_out(text: bytes, spans: list[list[int]] | None) -> tuple[list[tuple[int, int]], bytes]:
     runs = merged(spans or [])
     return runs, b"".join(outside(text, runs))
+
+
+def _trim(text: bytes, spans: list[list[int]] | None) -> str | None:
+    if spans is None:
+        return None
+    return "".join(part.decode(errors="ignore") for part in outside(text, merged(spans)))

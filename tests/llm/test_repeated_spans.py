@@ -9,7 +9,7 @@ import pytest
 
 from riskweir.llm import repeated_spans
 from riskweir.llm.suffix_array import suffix_order
-from tests.llm.corpus import ODD_ROWS, collected, crowded, frame, prose
+from tests.llm.corpus import ODD_ROWS, assert_rows, collected, crowded, frame, prose
 
 
 def assert_as_by_counting(spark, rows, width):
@@ -60,5 +60,14 @@ def test_frequent_anchors_are_cut_again(spark, monkeypatch, as_if_large):
     assert_as_by_counting(spark, list(enumerate(texts)), 33)
 
 
+def test_trimming_leaves_whole_characters(spark):
+    # The characters on either side of the passage share a byte, which is repeated with it.
+    rows = [(1, f"aé{prose(55)}éb"), (2, f"cĩ{prose(55)}èd"), *ODD_ROWS]
+    trimmed = collected(repeated_spans.trim_repeated_spans(crowded(frame(spark, rows))))
+    others = [(no, "" if no == 906 else text) for no, text in ODD_ROWS]
+    assert_rows(trimmed, "doc_id text", [(1, "ab"), (2, "cd"), *others])
+
+
 def test_an_empty_table(spark):
     assert repeated_spans.remove_repeated_spans(frame(spark, [])).collect() == []
+    assert repeated_spans.trim_repeated_spans(frame(spark, [])).collect() == []
