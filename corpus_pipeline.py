@@ -5,7 +5,9 @@ All but the last return the columns that they were given, whatever their names.
 passes through every stage, and nulls outside ``text`` and ``doc_id`` change nothing.
 """
 
+import argparse
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +18,10 @@ from riskweir.llm.packing import pack_documents
 from riskweir.llm.quality_rules import judge_quality
 from riskweir.llm.queries import END_ID, read_corpus, tokenizer_file
 from riskweir.llm.secret_scan import redact_secrets
-from riskweir.session import configure
-from riskweir.sources.storage import materialize_result
+from riskweir.session import configure, start_session
+from riskweir.sources import storage
+from riskweir.sources.commits import CommitFolder
+from riskweir.sources.tables import spread_if_small, table_path
 
 
 def keep_good_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,10 +74,48 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents; each result is written as Parquet and reread."""
     docs = read_corpus(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
+        docs = storage.materialize_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """Like ``run``, but keep each stage's result under ``output``, and give its location by name.
+
+    After a failure, the same call continues behind the last stage that finished. It starts over if
+    the documents or the benchmark have moved, or changed in size or in their number of files.
+    """
+    source, locations = table_path(sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        results = CommitFolder(configure(spark), f"{output}/{name}")
+        inputs = _fingerprint(spark, source, table_path(sf_dir, "benchmark"))
+        if results.last_label() != inputs:
+            docs = spread_if_small(spark.read.parquet(source), source)
+            with results.commit(inputs, base=0) as path, storage.building_one_result(spark):
+                stage(spark, docs, sf_dir).write.parquet(path)
+        source = locations[name] = next(results.commits()).path
+    return locations
+
+
+def main() -> None:
+    """Run the stages from the command line, and list how many rows each left and where."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("--corpus", required=True, help="folder of documents and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the results of all stages")
+    chosen = parser.parse_args()
+    spark = start_session("corpus pipeline")
+    for name, location in run_resumably(spark, chosen.corpus, chosen.output).items():
+        print(name, spark.read.parquet(location).count(), location, sep="\t")
+
+
+def _fingerprint(spark: SparkSession, *paths: str) -> str:
+    known = [(storage.full_uri(spark, x), storage.count_files_and_bytes(spark, x)) for x in paths]
+    return sha256(repr(known).encode()).hexdigest()
+
+
 def _boxed(docs: DataFrame) -> DataFrame:
     """The text beside the whole row, which no column that an operator adds can then replace."""
     return docs.select("text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    main()

@@ -1,5 +1,7 @@
 """The stages one by one and together, and the reports that SQL states. The secret is made up."""
 
+from unittest.mock import Mock
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +64,24 @@ def test_only_what_every_stage_keeps_is_packed(spark, tmp_path):
     assert_rows(packed, "doc_id", [(1,), (6,), (7,), (903,), (None,), (906,)])
 
 
+def test_a_failed_run_continues_behind_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def failing(spark, docs, folder):
+        return docs.withColumn("text", F.raise_error(F.lit("made to fail")).cast("string"))
+
+    def run_with(last_stage):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("last", last_stage)])
+        locations = corpus_pipeline.run_resumably(spark, folder, str(tmp_path / "stages"))
+        return spark.read.parquet(locations["last"])
+
+    first, folder = Mock(wraps=corpus_pipeline.drop_contaminated), corpus(tmp_path, ROWS[4:6])
+    with pytest.raises(Exception, match="made to fail"):
+        run_with(failing)
+    assert run_with(corpus_pipeline.mask_secrets).collect() == [MASKED]
+    assert run_with(failing).collect() == [MASKED] and first.call_count == 1
+    corpus(tmp_path, [])
+    assert run_with(corpus_pipeline.mask_secrets).collect() == [] and first.call_count == 2
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus(tmp_path, [])).collect() == []
 
