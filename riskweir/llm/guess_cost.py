@@ -8,8 +8,11 @@ import re
 import string
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
+from heapq import heappop, heappush, merge
 from itertools import chain, groupby, pairwise
-from math import inf, log10
+from math import log10
+from operator import attrgetter
 from typing import NamedTuple
 
 # Frequent passwords and the words of placeholders, those that are tried first at the front.
@@ -44,7 +47,7 @@ _DATES = (
     (re.compile(rf"(?=({_DAY}([-./_]?){_MONTH}\2(?:19|20)?\d\d))"), 200 * 366),
     (re.compile(rf"(?=({_MONTH}([-./_]?){_DAY}\2(?:19|20)?\d\d))"), 200 * 366),
 )
-_REPEATS = (re.compile(r"(.{1,16}?)\1+", re.DOTALL), re.compile(r"(.{1,16})\1+", re.DOTALL))
+_REPEATS = (re.compile(r"(.{1,16}?)\1++", re.DOTALL), re.compile(r"(.{1,16})\1++", re.DOTALL))
 
 
 class Segment(NamedTuple):
@@ -68,76 +71,122 @@ _BOARDS = (
 )
 
 
+@dataclass(frozen=True, order=True, slots=True)
+class _Path:
+    """A segmentation of a value up to ``end``, with the cost of joining one more segment to it.
+
+    Its ``trail`` is its last segment and the trail before that, or None if only the cost is wanted.
+    """
+
+    end: int = 0
+    cost: float = 0.0
+    trail: tuple | None = field(default=None, compare=False)
+
+    def then(self, segment: Segment) -> "_Path":
+        """This path followed by a segment that starts at its end."""
+        trail = None if self.trail is None else (segment, self.trail)
+        return _Path(segment.end, self.cost + segment.cost + JOIN_COST, trail)
+
+    def forced_to(self, end: int) -> "_Path":
+        """This path continued by brute force."""
+        forced = Segment("brute force", self.end, end, (end - self.end) * BRUTE_FORCE_COST)
+        return self.then(forced) if end > self.end else self
+
+
+class _Frontier:
+    """The paths that can still become part of the cheapest, as a value is read from the left."""
+
+    def __init__(self, start: _Path) -> None:
+        self._ahead, self._origin, self._best = [], start, start
+
+    def add(self, match: Segment) -> None:
+        """Open the cheapest path that ends with a match. Matches come in order of their start."""
+        heappush(self._ahead, self.advance(match.start).then(match))
+
+    def advance(self, place: int) -> _Path:
+        """The cheapest path that ends at ``place``, which must not lie before an earlier one."""
+        if place > self._best.end:
+            arrived = []
+            while self._ahead and self._ahead[0].end <= place:
+                arrived.append(heappop(self._ahead))
+            # Brute force costs the same per character, so one origin is best for all later ends.
+            origins = [self._origin, *arrived]
+            self._origin = min(origins, key=lambda path: path.cost - path.end * BRUTE_FORCE_COST)
+            exact = [path for path in arrived if path.end == place]
+            self._best = min([*exact, self._origin.forced_to(place)])
+        return self._best
+
+
 class Guesser:
     """An attacker who tries lower-case ``words`` in the order given."""
 
     def __init__(self, words: Sequence[str] = COMMON_WORDS) -> None:
-        self._ranks = {word: rank for rank, word in enumerate(dict.fromkeys(words), 1)}
-        self._lengths = sorted(set(map(len, words)) - {0})
+        self._ranks = {word: rank for rank, word in enumerate(dict.fromkeys(words), 1) if word}
+        self._shortest = min(map(len, self._ranks), default=1)
+        self._lengths_by_beginning = defaultdict(set)
+        for word in self._ranks:
+            self._lengths_by_beginning[word[: self._shortest]].add(len(word))
 
     def cost(self, value: str) -> float:
-        """The cost of the cheapest segmentation."""
-        segments = self.segment(value)
-        return sum(each.cost for each in segments) + JOIN_COST * max(len(segments) - 1, 0)
+        """The cost of the cheapest segmentation, from one pass that holds only the open paths."""
+        return max(self._cheapest(value, _Path()).cost - JOIN_COST, 0.0)
 
     def segment(self, value: str) -> list[Segment]:
-        """The cheapest segmentation, in time linear in the value's length."""
-        ending_at = defaultdict(list)
-        for match in self.matches(value):
-            ending_at[match.end].append(match)
-        best, last = [0.0], [None]
-        # Brute force costs the same per character, so one start is the best for all later ends.
-        start, start_cost = 0, inf
-        for end in range(1, len(value) + 1):
-            if (cost := best[-1] - (end - 1) * BRUTE_FORCE_COST) < start_cost:
-                start, start_cost = end - 1, cost
-            forced = Segment("brute force", start, end, (end - start) * BRUTE_FORCE_COST)
-            options = [*ending_at.get(end, ()), forced]
-            last.append(min(options, key=lambda each: best[each.start] + each.cost))
-            best.append(best[last[-1].start] + last[-1].cost + JOIN_COST)
-        segments, end = [], len(value)
-        while end:
-            segments.append(last[end])
-            end = last[end].start
+        """The cheapest segmentation itself, which explains a cost."""
+        segments, trail = [], self._cheapest(value, _Path(trail=())).trail
+        while trail:
+            last, trail = trail
+            segments.append(last)
         return segments[::-1]
 
     def matches(self, value: str) -> Iterator[Segment]:
-        """The parts of a value that follow a pattern. They may overlap."""
-        return chain(self._words(value), _dates(value), self._repeats(value), _walks(value))
-
-    def _words(self, value: str) -> Iterator[Segment]:
+        """The parts of a value that follow a pattern, in order of their start. They may overlap."""
         lowered = value.translate(_LOWER_CASE)
-        for spelling in dict.fromkeys([lowered, lowered.translate(_LOOK_ALIKES)]):
-            for length in self._lengths:
-                for start, end in enumerate(range(length, len(value) + 1)):
-                    if rank := self._ranks.get(word := spelling[start:end]):
-                        # Each capital or look-alike character doubles the guesses.
-                        altered = sum(a != b for a, b in zip(word, value[start:end]))
-                        yield Segment("word", start, end, cost := log10(rank * 2**altered))
-                        if value.startswith(("_", "-", " "), end):
-                            yield Segment("word", start, end + 1, cost)
-
-    def _repeats(self, value: str) -> Iterator[Segment]:
-        for match in chain.from_iterable(pattern.finditer(value) for pattern in _REPEATS):
+        spellings = dict.fromkeys([lowered, lowered.translate(_LOOK_ALIKES)])
+        return merge(
+            *(self._words(value, spelling) for spelling in spellings),
+            *(_dates(value, *form) for form in _DATES),
+            *(self._repeats(value, pattern) for pattern in _REPEATS),
+            *(_walks(value, board) for board in _BOARDS),
+            key=attrgetter("start"),
+        )
+
+    def _cheapest(self, value: str, start: _Path) -> _Path:
+        frontier = _Frontier(start)
+        for match in self.matches(value):
+            frontier.add(match)
+        return frontier.advance(len(value))
+
+    def _words(self, value: str, spelling: str) -> Iterator[Segment]:
+        for start in range(len(value)):
+            beginning = spelling[start : start + self._shortest]
+            for length in self._lengths_by_beginning.get(beginning, ()):
+                end = start + length
+                if end <= len(value) and (rank := self._ranks.get(word := spelling[start:end])):
+                    # Each capital or look-alike character doubles the guesses.
+                    altered = sum(a != b for a, b in zip(word, value[start:end]))
+                    yield Segment("word", start, end, cost := log10(rank * 2**altered))
+                    if value.startswith(("_", "-", " "), end):
+                        yield Segment("word", start, end + 1, cost)
+
+    def _repeats(self, value: str, pattern: re.Pattern) -> Iterator[Segment]:
+        for match in pattern.finditer(value):
             times = len(match[0]) // len(match[1])
             yield Segment("repeat", *match.span(), self.cost(match[1]) + log10(times))
 
 
-def _dates(value: str) -> Iterator[Segment]:
-    for pattern, guesses in _DATES:
-        for match in pattern.finditer(value):
-            yield Segment("date", *match.span(1), log10(guesses))
+def _dates(value: str, pattern: re.Pattern, guesses: int) -> Iterator[Segment]:
+    return (Segment("date", *match.span(1), log10(guesses)) for match in pattern.finditer(value))
 
 
-def _walks(value: str) -> Iterator[Segment]:
+def _walks(value: str, board: dict[str, tuple[int, int]]) -> Iterator[Segment]:
     """Runs of three or more neighbouring keys; each costs its start, length and turns."""
-    for board in _BOARDS:
-        keys = pairwise(map(board.get, value))
-        start, moves = 0, (a and b and (b[0] - a[0], b[1] - a[1]) for a, b in keys)
-        for is_walk, run in groupby(moves, key=_NEIGHBOURS.__contains__):
-            steps = list(run)
-            if is_walk and len(steps) >= 2:
-                turns = sum(a != b for a, b in pairwise(steps))
-                cost = log10(len(board) * len(steps)) + turns * log10(len(_NEIGHBOURS))
-                yield Segment("keyboard walk", start, start + len(steps) + 1, cost)
-            start += len(steps)
+    keys = pairwise(map(board.get, value))
+    start, moves = 0, (a and b and (b[0] - a[0], b[1] - a[1]) for a, b in keys)
+    for is_walk, run in groupby(moves, key=_NEIGHBOURS.__contains__):
+        straights = [sum(1 for _ in steps) for _, steps in groupby(run)]
+        length, turns = sum(straights), len(straights) - 1
+        if is_walk and length >= 2:
+            cost = log10(len(board) * length) + turns * log10(len(_NEIGHBOURS))
+            yield Segment("keyboard walk", start, start + length + 1, cost)
+        start += length

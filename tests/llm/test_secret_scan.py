@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 from functools import cache
 
 import pytest
@@ -65,6 +66,18 @@ def test_the_cost_is_the_least_of_all_segmentations():
         assert guesser.cost(value) == pytest.approx(least(0))
 
 
+def test_costing_a_long_value_full_of_dates_takes_little_memory():
+    value = "1" * 10_000
+    tracemalloc.start()
+    try:
+        cost = Guesser().cost(value)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert Guesser().segment(value) == [("repeat", 0, len(value), pytest.approx(cost))]
+    assert peak < 20 * len(value)
+
+
 def test_findings(spark):
     long_value = "".join(random.Random(0).choices("ghkmpwxz#!", k=20_000))
     cases = {**CASES, f"{'word ' * 50_000}pwd={long_value}": [("credential", long_value)]}
