@@ -25,8 +25,8 @@ SAMPLE_RATE = 1 / 1024
 HEAVY_SAMPLES = 32
 SAMPLES_PER_PIECE = 8
 MAX_CUTS = 16_384
-# Ids up to this size are sampled with their hash, so that scans can be filtered on them.
-MAX_ID_BYTES = 128
+# Scans are filtered on the ids of heavy keys while those are so few and so short.
+MAX_IDS, MAX_ID_BYTES = 100, 128
 
 BROADCAST_BYTES = 32 * 2**20
 # One task expands at most so many copies of a row at a time.
@@ -51,7 +51,7 @@ def partitioned_by(*keys: str | Column) -> WindowSpec:
 class Cuts:
     """Where a table's heavy keys are cut: for each key's hash, ascending points of its order.
 
-    ``ids`` has their values in the first key column, unless one of them is not short text.
+    ``ids`` has their values in the first key column, if those are a few short texts.
     """
 
     keys: Sequence[str]
@@ -80,7 +80,7 @@ class Cuts:
             if len(drawn) > (SAMPLES_PER_PIECE if is_thinned else HEAVY_SAMPLES):
                 points[hashed] = sorted(set(drawn[SAMPLES_PER_PIECE::SAMPLES_PER_PIECE]))
         ids = {row[1] for row in sample if row[0] in points}
-        return cls(keys, points, () if None in ids else sorted(ids))
+        return cls(keys, points, () if None in ids or len(ids) > MAX_IDS else sorted(ids))
 
     def is_heavy(self) -> Column:
         """Whether a row's key is cut. As a filter, this lets a scan skip other ids' row groups."""
