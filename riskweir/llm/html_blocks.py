@@ -14,6 +14,8 @@ BLOCK_TAGS = frozenset(
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNRENDERED = frozenset({"svg", "template"})
 _NOTED_TAGS = BLOCK_TAGS | _UNRENDERED | {"a", "button", "label", "select", "small", "time"}
+# Text with these marks is no part of the prose around it.
+_OUTSIDE_PROSE = frozenset({"#hidden", "button"})
 # These wrap the whole page, so their classes say nothing about any block.
 _PAGE_TAGS = frozenset({"html", "head", "body"})
 _CONTAINERS = frozenset("article aside div footer form main nav section".split())
@@ -44,10 +46,11 @@ PART_WORDS = {
 _PART_OF = {word: part for part, words in PART_WORDS.items() for word in words.split()}
 
 # Whatever is left open runs to the end of the page, as in a browser, so matching takes linear time.
+# A tag that closes itself, like the ``<title/>`` of many icons, leaves nothing open.
 _MARKUP = re.compile(
     r"""<(?:
     !--(?:-?>|.*?(?:--!?>|\Z))
-    |(script|style|title|textarea|iframe|noscript|noembed|noframes)(?=[\s/>])
+    |(script|style|title|textarea|iframe|noscript|noembed|noframes)(?=[\s/>])(?![^>]*+(?<=/)>)
         .*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
     |(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
     |[!?/][^>]*+>?
@@ -86,7 +89,10 @@ class Block(NamedTuple):
 
 
 def leaf_blocks(html: str) -> list[Block]:
-    """The page's blocks in order, with character references decoded and white space collapsed."""
+    """The page's blocks in order, with character references decoded and white space collapsed.
+
+    Buttons and hidden text are left out of a block that has any other text.
+    """
     page, parts = _Page(), _MARKUP.split(_LONG_NUMBER.sub(r"&#\1", html))
     page.add_text(parts[0])
     for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
@@ -106,6 +112,14 @@ def leaf_blocks(html: str) -> list[Block]:
     return page.blocks
 
 
+class _Piece(NamedTuple):
+    """The text between two tags, and the element that holds it."""
+
+    text: str
+    depth: int
+    element: Element
+
+
 class _Page:
     """The stack of open elements, which forgives missing and stray end tags."""
 
@@ -148,15 +162,24 @@ class _Page:
     def add_text(self, text: str) -> None:
         element = self._stack[-1]
         if element.marks.isdisjoint(_UNRENDERED):
-            self._pieces.append((unescape(text), len(self._stack), element))
+            self._pieces.append(_Piece(unescape(text), len(self._stack), element))
 
     def end_block(self) -> None:
-        pieces, self._pieces = self._pieces, []
-        if filled := [piece for piece in pieces if piece[0].strip()]:
-            text = " ".join("".join(text for text, _, _ in pieces).split())
-            linked = sum(len(text) for text, _, element in filled if "a" in element.marks)
-            _, _, element = min(filled, key=lambda piece: piece[1])
-            self.blocks.append(Block(text, linked / sum(len(x[0]) for x in filled), element))
+        if self._pieces:
+            pieces, self._pieces = self._pieces, []
+            prose = [piece for piece in pieces if piece.element.marks.isdisjoint(_OUTSIDE_PROSE)]
+            if block := _as_block(prose) or _as_block(pieces):
+                self.blocks.append(block)
+
+
+def _as_block(pieces: list[_Piece]) -> Block | None:
+    filled = [piece for piece in pieces if piece.text.strip()]
+    if not filled:
+        return None
+    text = " ".join("".join(piece.text for piece in pieces).split())
+    linked = sum(len(piece.text) for piece in filled if "a" in piece.element.marks)
+    outermost = min(filled, key=lambda piece: piece.depth)
+    return Block(text, linked / sum(len(piece.text) for piece in filled), outermost.element)
 
 
 def _suggested_parts(tag: str, attributes: str) -> list[str]:

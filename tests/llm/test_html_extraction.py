@@ -66,8 +66,11 @@ def scores_of_all_labellings(model, items):
         ('<p>a</p><a href="cut off', ["a"]),
         (f"&#{'0' * 5_000}65;&#{'9' * 5_000};", ["A\ufffd"]),
         ("<div><span>" * 20_000 + "deep" + "</i>" * 20_000, ["deep"]),
+        ('<script src="a.js" /><svg><title/><style/></svg><p>a<iframe/><p>b', ["a", "b"]),
+        ("<p>a<span hidden>x</span> b <i style='display: none'><b>y</b></i>c", ["a b c"]),
+        ("<p>a <button>Share</button><p><button>Go</button> <p hidden>x", ["a", "Go", "x"]),
     ],
-    ids=range(8),
+    ids=range(11),
 )
 def test_leaf_blocks(html, texts):
     assert [block.text for block in leaf_blocks(html)] == texts
