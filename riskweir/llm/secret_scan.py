@@ -27,21 +27,29 @@ CREDENTIAL = "credential"
 KINDS = (*SHAPES, CREDENTIAL)
 
 # Places where a credential is expected; the one group that takes part is its value. Templates,
-# calls and subscripts are code and not values, and neither is a plain word in a sentence.
+# variables, calls and subscripts are code and not values. Nor is a plain word in a sentence.
+_NAME = (
+    r"(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?"
+    r"|(?:api|access|private|secret)[_-]?key)"
+)
+_NO_CODE = r"""(?!(?:[bru]?["'])?(?:[<\[{]|[$%][({]|\$(?-i:[A-Z][A-Z0-9_]*+)[.,;]?(?![^\s"'])))"""
+_NO_WORD = r"(?=\S*?[0-9@\#$%*])"
 _BARE = r"""[^\s"'`,;<>()\[\]{}]++"""
 _CONTEXT = re.compile(
     rf"""
-    (?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|secret)[_-]?key)
-    (?:["']?\ *+[:=]>?+\ *+|\ is\ (?=\S*?[0-9@\#$%*]))
-    (?!["']?(?:[<\[{{]|[$%][({{]))
-    (?:"([^"\n]++)"|'([^'\n]++)'|{_BARE}[(\[]|({_BARE}))
-    |bearer\ (?=[a-z]*+[0-9])([\w.~+/=-]++)
+    (?:{_NAME}(?:["']?[\ \t]*+(?>:=|=>|[:=])[\ \t]*+|\ is\ {_NO_WORD})
+        |--{_NAME}\ ++(?!-){_NO_WORD}
+        |(?-i:IDENTIFIED\ BY)\ (?=["'])
+    )
+    {_NO_CODE}(?:[bru]?"([^"\n]++)"|[bru]?'([^'\n]++)'|{_BARE}[(\[]|({_BARE}))
+    |<{_NAME}>{_NO_CODE}([^\s<]++)</
+    |(?:bearer\ (?=[a-z]*+[0-9])|authorization:\ basic\ )([\w.~+/=-]++)
     |://[^\s:/@]++:([^\s/@<\[{{]++)@
     """,
     _ANY_CASE | re.VERBOSE,
 )
 # Every context, and every assignment, holds one of these. Looking for them is far cheaper.
-_CUES = (b"pass", b"pwd", b"secret", b"token", b"credential", b"key", b"bearer", b"://")
+_CUES = b"pass pwd secret token credential key bearer authorization identified ://".split()
 
 
 class Finding(NamedTuple):
@@ -64,7 +72,7 @@ def find_secrets(
     """
     returns = "array<struct<kind: string, start: long, end: long, guess_cost: double>>"
     steps = Steps(documents)
-    found = per_text(partial(_scan, guesser, min_cost), returns, text_or_empty())
+    found = per_text(partial(scan_text, guesser, min_cost), returns, text_or_empty())
     return steps.finish(secrets=steps.once(found))
 
 
@@ -77,7 +85,7 @@ def redact_secrets(
     """Replace each run of what ``find_secrets`` finds by ``mask``. Other texts, and null, stay."""
 
     def redact(data: bytes) -> str | None:
-        runs = merged((each.start, each.end) for each in _scan(guesser, min_cost, data))
+        runs = merged((each.start, each.end) for each in scan_text(guesser, min_cost, data))
         return mask.join(outside(data.decode(errors="replace"), runs)) if runs else None
 
     steps = Steps(documents)
@@ -85,7 +93,8 @@ def redact_secrets(
     return steps.finish(text=F.coalesce(redacted, F.col("text").cast("string")))
 
 
-def _scan(guesser: Guesser, min_cost: float, data: bytes) -> list[Finding]:
+def scan_text(guesser: Guesser, min_cost: float, data: bytes) -> list[Finding]:
+    """The findings in one text in UTF-8."""
     text, lowered = data.decode(errors="replace"), data.lower()
     has_cue = any(cue in lowered for cue in _CUES)
     findings = [

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 import tracemalloc
 from functools import cache
 
@@ -9,7 +10,7 @@ import pytest
 
 from riskweir.llm.guess_cost import JOIN_COST, Guesser
 from riskweir.llm.queries import secret_findings
-from riskweir.llm.secret_scan import find_secrets, redact_secrets
+from riskweir.llm.secret_scan import MIN_GUESS_COST, find_secrets, redact_secrets, scan_text
 from tests.llm.corpus import ODD_ROWS, assert_rows, collected, crowded, frame, table, write_corpus
 
 # Texts with the kind and the content of each finding.
@@ -31,6 +32,21 @@ CASES = {
         ("credential", "xT9!kq2Lm"),
         ("credential", "q8Zt3vKw1x"),
     ],
+    'pwd := "k7#Vq!2x" pwd\t=\tb"Zr8$uw3L" private_key: xT9!kq2Lm': [
+        ("credential", "k7#Vq!2x"),
+        ("credential", "Zr8$uw3L"),
+        ("credential", "xT9!kq2Lm"),
+    ],
+    "login --password k7#Vq!2x <Password>Zr8$uw3L</Password>": [
+        ("credential", "k7#Vq!2x"),
+        ("credential", "Zr8$uw3L"),
+    ],
+    "Authorization: Basic bWU6eFQ5IWtx\nCREATE USER me IDENTIFIED BY 'xT9!kq2Lm';": [
+        ("credential", "bWU6eFQ5IWtx"),
+        ("credential", "xT9!kq2Lm"),
+    ],
+    "Give the --password argument, or --token --retries=3 or --token $CI_JOB_TOKEN.": [],
+    "Basic arithmetic, identified by Mendeleev in 1869. pwd=$DB_X9_PASS <token>${X9}</token>": [],
     "pwd=changeme pwd=your_api_key pwd=qwertyuiop pwd=******** pwd=2001-09-30 pwd=P@ssw0rd": [],
     "pwd=${DB_X9_PASS} pwd=environ.fetch(x) pwd='<zq8 xv7k>' The password is unremarkable.": [],
 }
@@ -78,6 +94,13 @@ def test_costing_a_long_value_full_of_dates_takes_little_memory():
     assert peak < 20 * len(value)
 
 
+@pytest.mark.parametrize("unit", ["pwd>", "--pwd ", "pwd is ", "pwd=$", "://a:", "identified by '"])
+def test_a_text_of_unfinished_contexts_is_scanned_in_linear_time(unit):
+    started = time.process_time()
+    scan_text(Guesser(), MIN_GUESS_COST, f"{unit}-".encode() * 20_000)
+    assert time.process_time() - started < 10
+
+
 def test_findings(spark):
     long_value = "".join(random.Random(0).choices("ghkmpwxz#!", k=20_000))
     cases = {**CASES, f"{'word ' * 50_000}pwd={long_value}": [("credential", long_value)]}
