@@ -8,7 +8,7 @@ Each link is confirmed on the full sets.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache, partial
+from functools import cached_property, lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,9 @@ from riskweir.llm.hamming import Layout, close_pairs, star_pairs, with_both
 from riskweir.operators.graph import connected_components
 from riskweir.sources.storage import materialize, materialize_measured, materialize_result
 
+# The greatest share of the weakest links that a layout may miss.
+MAX_MISS_CHANCE = 1e-3
+
 _SHINGLES_AT_ONCE = 1024
 _PARITY_BITS = 11
 # An odd multiplier with well-spread bits: 2 ** 64 divided by the golden ratio.
@@ -34,7 +37,8 @@ class Similarity:
 
     Words are separated by ASCII white space, and A to Z are lower-cased. A text of fewer words is
     one shingle. Under the standard layout, a pair of exactly 80% has signatures beyond the radius,
-    and is missed, about once in 100,000 times. Lower percentages need a layout of larger radius.
+    and is missed, about once in 100,000 times. Lower percentages need a layout of larger radius;
+    one that would miss more than ``MAX_MISS_CHANCE`` raises ``ValueError``.
     """
 
     words: int = 5
@@ -42,6 +46,23 @@ class Similarity:
     layout: Layout = Layout()
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if self.words < 1 or not 1 <= self.percent <= 100:
+            raise ValueError("a shingle has at least one word, and the percentage is from 1 to 100")
+        if self.miss_chance > MAX_MISS_CHANCE:
+            raise ValueError(
+                f"{self.miss_chance:.1%} of the links at {self.percent}% would be missed; "
+                "choose a layout of larger radius"
+            )
+
+    @property
+    def miss_chance(self) -> float:
+        """How often the signatures of a pair at exactly ``percent`` lie beyond the radius."""
+        # Two different MinHashes still agree in their 8 bits once in 256 times.
+        differs = (1 - self.percent / 100) * 255 / 256
+        by_distance = reduce(np.convolve, [[1 - differs, differs]] * self.layout.length, [1.0])
+        return float(by_distance[self.layout.radius + 1 :].sum())
+
     def shingles(self, text: bytes) -> np.ndarray:
         """The sorted, distinct 64-bit hashes of a text's shingles."""
         words = np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64)

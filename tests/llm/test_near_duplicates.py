@@ -71,5 +71,18 @@ def test_pairs_at_the_threshold_lie_within_the_radius_and_pass_the_bound():
     assert not similarity.may_be_linked(items, first[1:], first[:-1]).any()
 
 
+def test_a_layout_that_would_miss_links_is_refused():
+    assert Similarity().miss_chance < 2e-5 and Similarity(percent=100).miss_chance == 0
+    with pytest.raises(ValueError, match="larger radius"):
+        Similarity(percent=70)
+    assert Similarity(percent=70, layout=hamming.Layout(48, 4, 1)).miss_chance < 1e-6
+
+
+@pytest.mark.parametrize("settings", [{"words": 0}, {"percent": 0.8}, {"percent": 101}])
+def test_senseless_settings_are_refused(settings):
+    with pytest.raises(ValueError, match="at least one word"):
+        Similarity(**settings)
+
+
 def test_an_empty_table(spark):
     assert group_near_duplicates(frame(spark, [])).collect() == []
