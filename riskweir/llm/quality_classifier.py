@@ -7,7 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweir.llm.batches import per_text
@@ -77,10 +77,11 @@ def fit_discriminant(
 
     Each covariance moves by ``pooling`` towards the pooled one, and then by ``shrinkage`` towards
     the overall variances, so it can be factorised even if a statistic is constant. Priors count one
-    more row per class. Unless both classes have rows, every document scores the prior.
+    more row per class. Unless both classes have rows, every document scores the prior. Null
+    statistics count as those of an empty text.
     """
     sums = np.zeros((2, (N_STATISTICS + 1) ** 2))
-    usable = labelled.select(F.col(label).cast("int").alias("label"), "statistics")
+    usable = labelled.select(F.col(label).try_cast("double").alias("label"), _statistics())
     partial_sums = usable.where("label IN (0, 1)").mapInArrow(_moments, _MOMENT)
     for which, cell, total in partial_sums.groupBy("label", "cell").sum("value").collect():
         sums[which, cell] = total
@@ -100,14 +101,21 @@ def fit_discriminant(
 
 
 def score_quality(measured: DataFrame, model: Discriminant) -> DataFrame:
-    """Add ``score``, from 0 to 1, which depends on nothing but a row's ``statistics``."""
+    """Add ``score``, from 0 to 1, which depends on nothing but a row's ``statistics``.
+
+    Null statistics, as an outer join leaves them, score like those of an empty text.
+    """
 
     @F.arrow_udf("double")
     def probability(statistics: pa.Array) -> pa.Array:
         return pa.array(model.probability(_as_matrix(statistics)))
 
     steps = Steps(measured)
-    return steps.finish(score=steps.once(probability("statistics")))
+    return steps.finish(score=steps.once(probability(_statistics())))
+
+
+def _statistics() -> Column:
+    return F.coalesce("statistics", F.lit(text_statistics(b"").tolist())).alias("statistics")
 
 
 def _as_matrix(statistics: pa.Array) -> np.ndarray:

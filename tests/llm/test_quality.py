@@ -85,6 +85,19 @@ def test_distances_by_hand_and_ties_by_name(spark):
     assert row.word_distance == pytest.approx(jensen_shannon([0.5, 0.25, 0.25], [0.3, 0.1, 0.6]))
 
 
+def test_other_labels_are_ignored_and_null_statistics_count_as_an_empty_text(spark):
+    rows = [(no, text, float(label)) for no, text, label in labelled_rows(range(30))]
+    rows += [(50, "", 0.0), (51, None, 0.0)]
+    rows += [(no, prose(no), x) for no, x in enumerate([0.5, 1.5, float("nan"), None], 100)]
+    measured = with_statistics(frame(spark, rows, doc_id="int64", text="string", quality="float64"))
+    with_null = measured.withColumn("statistics", F.when(F.col("doc_id") != 51, F.col("statistics")))
+    model, expected = fit_discriminant(with_null), fit_discriminant(measured.where("doc_id < 100"))
+    for found, wanted in ((model.bad, expected.bad), (model.good, expected.good)):
+        assert found.prior == wanted.prior and found.mean == pytest.approx(wanted.mean)
+    scores = dict(score_quality(with_null, model).select("doc_id", "score").collect())
+    assert len(scores) == len(rows) and scores[51] == pytest.approx(scores[50])
+
+
 def test_a_language_is_learned_from_all_texts(spark):
     learned = learn_language(frame(spark, [(1, "Ja ja ei."), (2, None), (3, "on 1 ja")]), 2)
     assert learned.words == {"ja": 0.6, "ei": 0.2}
