@@ -41,9 +41,13 @@ PART_WORDS = {
     "advert": "ad ads advert advertisement adverts promo sponsor sponsored",
     "form": "form login newsletter search signup subscribe",
     "byline": "author byline meta share sharing social",
-    "comments": "comment comments discussion feedback replies reply respond responses",
+    "comments": "comment comments discussion disqus feedback replies reply respond responses",
 }
 _PART_OF = {word: part for part, words in PART_WORDS.items() for word in words.split()}
+# A name that starts like this says what an element has or is about, and not what it is.
+_MODIFIER = re.compile(r"(?:has|with|without|no|tag|category|topic)[-_A-Z]")
+# Beside one of these names, compound ones like ``author-jo`` only describe the article.
+_ARTICLE_NAMES = frozenset({"article", "entry", "hentry", "post", "story"})
 
 # Whatever is left open runs to the end of the page, as in a browser, so matching takes linear time.
 # A tag that closes itself, like the ``<title/>`` of many icons, leaves nothing open.
@@ -187,7 +191,15 @@ def _suggested_parts(tag: str, attributes: str) -> list[str]:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role", "itemprop"):
-            words += map(str.lower, _NAME_WORD.findall(value))
+            words += _naming_words(value.strip("\"'").split())
         elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
             parts.append("hidden")
     return parts + [_PART_OF[word] for word in words if word in _PART_OF]
+
+
+def _naming_words(names: list[str]) -> list[str]:
+    """The words of those names in an attribute that say what the element is."""
+    split = [_NAME_WORD.findall(name) for name in names if not _MODIFIER.match(name)]
+    if not _ARTICLE_NAMES.isdisjoint(names):
+        split = [words for words in split if len(words) == 1]
+    return [word.lower() for words in split for word in words]

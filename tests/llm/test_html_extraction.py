@@ -83,6 +83,21 @@ def test_blocks_know_their_ancestors_despite_missing_end_tags():
     assert second.element.marks == {"nav", "li", "#menu"} and last.element.marks == {"p"}
 
 
+@pytest.mark.parametrize(
+    "attributes, parts",
+    [
+        ("class='content has-comments noAds'", {"#content"}),
+        ('class="post author-jo category-ads comments-open"', {"#content"}),
+        ('class="post sponsored"', {"#content", "#advert"}),
+        ("class=post id=comment-7", {"#content", "#comments"}),
+        ('class="author-bio notice tags"', {"#byline", "#notice", "#menu"}),
+    ],
+)
+def test_names_that_only_describe_an_element_suggest_no_part(attributes, parts):
+    (block,) = leaf_blocks(f"<div {attributes}>a")
+    assert block.element.marks == {"div", *parts}
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_likelihood_gradient_and_decoding_against_enumeration(seed):
     chains, parameters = Chains(SEQUENCES), np.random.default_rng(seed).normal(size=7)
