@@ -80,6 +80,8 @@ class Element(NamedTuple):
     container: int = 0
     block: int = 0
     parent_block: int = 0
+    # The number of the nearest element that suggests a part other than content.
+    side_part: int = 0
     # The depth of the nearest block element that is not a paragraph.
     wall: int = 0
 
@@ -152,6 +154,7 @@ class _Page:
                 self._opened if tag in _CONTAINERS else parent.container,
                 self._opened if is_block else parent.block,
                 parent.block if is_block else parent.parent_block,
+                self._opened if set(parts) - {"content"} else parent.side_part,
                 depth if is_block and tag != "p" else parent.wall,
             )
         )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riskweir.llm.batches import per_text
 from riskweir.llm.columns import Steps, bounded_sample, text_or_empty
 from riskweir.llm.crf import ChainModel, Chains
-from riskweir.llm.html_blocks import Block, leaf_blocks
+from riskweir.llm.html_blocks import Block, Element, leaf_blocks
 
 MAX_LABELLED_PAGES = 2_000
 BLOCK_SEPARATOR = "\n\n"
@@ -65,7 +65,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     container, parent = (max(x, key=x.get, default=None) for x in (in_container, among_siblings))
     headings = [no for no, block in enumerate(blocks) if "h1" in block.element.marks]
     title = max(headings, key=lambda no: _may_be_content(blocks[no]), default=None)
-    leading = max(blocks, key=_prominence).element.marks
+    leading = max(blocks, key=_prominence).element
 
     described = []
     for no, block in enumerate(blocks):
@@ -74,7 +74,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
             element.container == blocks[title].element.container
             or element.parent_block == blocks[title].element.parent_block
         )
-        placement = [f"{mark}={mark in element.marks}/{mark in leading}" for mark in _CONTENT_MARKS]
+        placement = [f"{x}={x in element.marks}/{x in leading.marks}" for x in _CONTENT_MARKS]
         shape = (
             "&".join(placement),
             *placement,
@@ -84,10 +84,11 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
             f"tag={element.block_tag}",
         )
         # Where markup says what a block is, its shape matters less than where it is silent.
-        setting = element.innermost_part if _may_be_content(block) else "side"
+        setting = _setting(block, leading)
         described.append(
             [
                 "bias",
+                f"setting={setting}/{'h1' in element.marks}",
                 *(f"in={mark}" for mark in sorted(element.marks)),
                 *(f"{setting}:{feature}" for feature in shape),
                 f"innermost={element.innermost_part}",
@@ -107,9 +108,17 @@ def _may_be_content(block: Block) -> bool:
     return element.innermost_part in ("", "content") and "#comments" not in element.marks
 
 
-def _prominence(block: Block) -> tuple[bool, bool, int]:
-    is_title = {"h1", "#content"} <= block.element.marks
-    return _may_be_content(block), is_title, len(block.text)
+def _setting(block: Block, leading: Element) -> str:
+    """A side part that holds the page's leading text is often a wrapper, or was never closed."""
+    if block.element.side_part not in (0, leading.side_part):
+        return "side"
+    return block.element.innermost_part if _may_be_content(block) else "wrapped"
+
+
+def _prominence(block: Block) -> tuple[bool, bool, bool, int]:
+    marks = block.element.marks
+    is_title = {"h1", "#content"} <= marks
+    return _may_be_content(block), "#comments" not in marks, is_title, len(block.text)
 
 
 def _example(html: bytes, wanted: str) -> tuple[list[str], list[int]]:

@@ -8,7 +8,7 @@ import pytest
 
 from riskweir.llm.crf import ChainModel, Chains
 from riskweir.llm.html_blocks import leaf_blocks
-from riskweir.llm.html_extraction import extract_text, fit_extractor
+from riskweir.llm.html_extraction import block_features, extract_text, fit_extractor
 from tests.llm.corpus import assert_rows, collected, crowded, frame, prose
 
 SEQUENCES = [
@@ -98,6 +98,12 @@ def test_names_that_only_describe_an_element_suggest_no_part(attributes, parts):
     assert block.element.marks == {"div", *parts}
 
 
+def test_a_side_part_is_told_from_a_wrapper_of_the_same_name():
+    html = "<div class=layout-sidebar><p>The longest text.</p><div class=sidebar>Short</div></div>"
+    article, sidebar = block_features(leaf_blocks(html))
+    assert "setting=wrapped/False" in article and "setting=side/False" in sidebar
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_likelihood_gradient_and_decoding_against_enumeration(seed):
     chains, parameters = Chains(SEQUENCES), np.random.default_rng(seed).normal(size=7)
