@@ -32,7 +32,8 @@ def keep_good_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least ``doc_id`` among texts that overlap by 80% in five-word shingles.
 
-    Of repeated rows one stays. Null and empty texts resemble nothing, so they stay too.
+    One row of each group stays, also where rows repeat or ids are shared or null. Null and empty
+    texts resemble nothing, so they stay too.
     """
     configure(spark)
     return drop_near_duplicates(docs)

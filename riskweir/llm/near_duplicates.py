@@ -117,21 +117,30 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     like any other, but names a component only if that has no other id.
     """
     steps = Steps(documents)
-    return steps.finish(**_verdicts(steps, steps.add(text_key()), similarity))
+    return steps.finish(**_verdicts(_look_up_label(steps, steps.add(text_key()), similarity)))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that ``group_near_duplicates`` keeps, as they were; one of equal id and text."""
+    """One row of each group, as it was: the one that has the least ``doc_id``.
+
+    Where several rows share that id, or all ids are null, the least digest of the text decides.
+    Rows without words are in no group, and one of each id and text stays.
+    """
     steps = Steps(documents)
     key = steps.add(text_key())
-    is_kept = _verdicts(steps, key, similarity)["kept"]
+    label = _look_up_label(steps, key, similarity)
+    is_kept = label.isNull() | (_verdicts(label)["kept"] & label["is_first"])
     steps.rows = steps.rows.where(is_kept).dropDuplicates([key, "doc_id"])
     return steps.finish()
 
 
-def _verdicts(steps: Steps, key: str, similarity: Similarity) -> dict[str, Column]:
+def _look_up_label(steps: Steps, key: str, similarity: Similarity) -> Column:
     per_key = materialize_result(steps.rows.sparkSession, partial(_label, steps.rows, similarity))
-    label, doc_id = steps.look_up(per_key, key), F.col("doc_id")
+    return steps.look_up(per_key, key)
+
+
+def _verdicts(label: Column) -> dict[str, Column]:
+    doc_id = F.col("doc_id")
     component = F.coalesce(label["component_id"], doc_id)
     return {
         "n_shingles": F.zeroifnull(label["n_shingles"]),
@@ -141,15 +150,20 @@ def _verdicts(steps: Steps, key: str, similarity: Similarity) -> dict[str, Colum
 
 
 def _label(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """``n_shingles`` and ``component_id`` for the ``key`` of each distinct text with words."""
+    """``n_shingles`` and ``component_id`` for the ``key`` of each distinct text with words.
+
+    In each component, one text that has the component's id ``is_first``.
+    """
     texts = keyed_texts(documents, "doc_id")
     sketch = "n_shingles long, digest binary, signature array<long>, parities array<long>"
     sketched = F.inline(F.array(per_text(similarity.sketch, sketch, F.col("text"))))
     sketches = materialize(texts.select("doc_id", "key", sketched).where("n_shingles > 0"))
     compared = ["n_shingles", "signature", "parities"]
+    least_id = F.min("doc_id").alias("doc_id")
+    first_key = F.min_by("key", F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("key")
     items = materialize(
         sketches.groupBy("digest")
-        .agg(F.min("doc_id").alias("doc_id"), *(F.first(n).alias(n) for n in ["key", *compared]))
+        .agg(least_id, first_key, *(F.first(name).alias(name) for name in compared))
         .withColumn("id", F.monotonically_increasing_id())
     ).withColumn("group", F.col("id"))
 
@@ -162,10 +176,12 @@ def _label(documents: DataFrame, similarity: Similarity) -> DataFrame:
     items = linked(items, star_pairs(items, similarity.layout))
     grouped = items.select("id", "group", *compared)
     items = linked(items, close_pairs(grouped, similarity.layout, similarity.may_be_linked))
-    names = materialize(items.groupBy("group").agg(F.min("doc_id").alias("component_id")))
-    named = items.join(names, "group").select("digest", "component_id")
+    firsts = materialize(items.groupBy("group").agg(least_id, first_key))
+    names = firsts.toDF("group", "component_id", "first_key")
+    named = items.join(names, "group").select("digest", "component_id", "first_key")
     distinct = sketches.select("key", "n_shingles", "digest").distinct()
-    return distinct.join(named, "digest").drop("digest")
+    is_first = (F.col("key") == F.col("first_key")).alias("is_first")
+    return distinct.join(named, "digest").select("key", "n_shingles", "component_id", is_first)
 
 
 def _confirm(

@@ -1,5 +1,6 @@
 """The Hamming join and near-duplicate groups, against comparing all pairs."""
 
+from hashlib import sha256
 from itertools import combinations
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from riskweir.llm import hamming
-from riskweir.llm.near_duplicates import Similarity, group_near_duplicates
+from riskweir.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from tests.llm.corpus import ODD_ROWS, assert_rows, collected, crowded, edited, frame, prose
 
 
@@ -57,6 +58,18 @@ def test_groups_equal_those_of_all_pairs(spark, as_if_large):
     assert_rows(grouped, "doc_id n_shingles component_id kept", by_all_pairs(rows, 2))
 
 
+def test_one_row_stays_of_a_group_whose_least_id_is_shared_or_null(spark):
+    def copies(seed):
+        texts = [prose(seed), prose(seed).upper(), edited(prose(seed), 30), edited(prose(seed), 60)]
+        return sorted(texts, key=lambda text: sha256(text.encode()).digest())
+
+    tied, unnamed, mixed = map(copies, range(3))
+    apart = [(7, prose(9)), (8, None), (9, None)]
+    rows = [*zip([7] * 4, tied), *zip([None] * 4, unnamed), *zip([None, 5, 4, 4], mixed), *apart]
+    kept = drop_near_duplicates(frame(spark, rows * 2)).collect()
+    assert_rows(kept, "doc_id text", [(7, tied[0]), (None, unnamed[0]), (4, mixed[2]), *apart])
+
+
 def test_pairs_at_the_threshold_lie_within_the_radius_and_pass_the_bound():
     similarity, texts = Similarity(words=1), []
     for no in range(400):
