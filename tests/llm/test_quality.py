@@ -90,7 +90,7 @@ def test_other_labels_are_ignored_and_null_statistics_count_as_an_empty_text(spa
     rows += [(50, "", 0.0), (51, None, 0.0)]
     rows += [(no, prose(no), x) for no, x in enumerate([0.5, 1.5, float("nan"), None], 100)]
     measured = with_statistics(frame(spark, rows, doc_id="int64", text="string", quality="float64"))
-    with_null = measured.withColumn("statistics", F.when(F.col("doc_id") != 51, F.col("statistics")))
+    with_null = measured.withColumn("statistics", F.expr("IF(doc_id = 51, NULL, statistics)"))
     model, expected = fit_discriminant(with_null), fit_discriminant(measured.where("doc_id < 100"))
     for found, wanted in ((model.bad, expected.bad), (model.good, expected.good)):
         assert found.prior == wanted.prior and found.mean == pytest.approx(wanted.mean)
