@@ -1,17 +1,19 @@
-"""Fitting a random forest with MLlib, and turning its saved form into a table of nodes."""
+"""Fitting a random forest, and turning MLlib's saved form of one into a table of nodes."""
 
 import sys
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweir.functions.draws import SEED
-from riskweir.functions.features import derived_features, forest_inputs
+from riskweir.functions.features import amount_bin, derived_features, forest_inputs
+from riskweir.models.cell_training import CODES, CellGrower, candidate_thresholds
 from riskweir.models.forest import FEATURES, LEAF, MAX_NODES, Forest
 from riskweir.operators.skew import number_copies
 from riskweir.schemas import LABELS
@@ -20,6 +22,10 @@ from riskweir.sources import storage
 # Every task of a fit reports on every node, so a small table gets only a few tasks.
 SMALL_FIT_TASKS = 4
 TASK_ROWS = (5_000, 250_000)
+# MLlib visits every row for every tree and level. Beyond this many rows, trees grow from the counts
+# of cells instead, unless very many types or weights make more cells than a task should hold.
+COUNTED_FROM_ROWS = 200_000
+MAX_COUNTED_CELLS = 1_000_000
 
 # MLlib splits halfway between two amounts, and their sum must be finite.
 _LARGEST_AMOUNT = sys.float_info.max / 2
@@ -59,7 +65,17 @@ def fit_forest(
     path = export or f"{storage.work_folder(spark, 'forest')}/pipeline"
     with storage.releasing_work_tables(spark):
         examples, rows = _examples(labelled, F.lit(1.0) if weight is None else weight)
-        _fit_pipeline(examples, rows, settings).save(path)
+        indexer = StringIndexer(
+            inputCol="transaction_type", outputCol="tx_type_idx", handleInvalid="keep"
+        ).fit(examples)
+        nodes = _grow_on_cells(examples, indexer, settings) if rows > COUNTED_FROM_ROWS else None
+        if nodes is None:
+            forest = _fit_on_rows(examples, rows, indexer, settings)
+        elif export:
+            forest = _to_mllib(nodes, _classifier(indexer, settings))
+        else:
+            return _from_mllib(nodes, new_version(), list(indexer.labelsArray[0]))
+        PipelineModel([indexer, _assembler(), forest]).save(path)
     return import_pipeline(spark, path)
 
 
@@ -88,29 +104,82 @@ def _examples(labelled: DataFrame, weight: Column) -> tuple[DataFrame, int]:
     return examples, found["rows"]
 
 
-def _fit_pipeline(examples: DataFrame, rows: int, settings: ForestSettings) -> PipelineModel:
-    indexer = StringIndexer(
-        inputCol="transaction_type", outputCol="tx_type_idx", handleInvalid="keep"
-    ).fit(examples)
+def _categories(indexer: StringIndexerModel) -> int:
+    return len(indexer.labelsArray[0]) + 1
+
+
+def _assembler() -> VectorAssembler:
     inputs = list(forest_inputs(F.col("tx_type_idx")))
-    assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="skip")
-    categories = len(indexer.labelsArray[0]) + 1
-    if categories > rows:
-        # MLlib refuses more categories than rows, and counts the unseen types as one.
-        examples = examples.union(examples)
-    classifier = RandomForestClassifier(
+    return VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="skip")
+
+
+def _classifier(indexer: StringIndexerModel, settings: ForestSettings) -> RandomForestClassifier:
+    return RandomForestClassifier(
         numTrees=settings.trees,
         maxDepth=settings.depth,
-        maxBins=max(settings.bins, categories),
+        maxBins=max(settings.bins, _categories(indexer)),
         seed=settings.seed,
         weightCol="weight",
     )
+
+
+def _fit_on_rows(
+    examples: DataFrame, rows: int, indexer: StringIndexerModel, settings: ForestSettings
+) -> RandomForestClassificationModel:
+    if _categories(indexer) > rows:
+        # MLlib refuses more categories than rows, and counts the unseen types as one.
+        examples = examples.union(examples)
     ordered = _in_fixed_order(examples, rows).persist()
     try:
-        forest = classifier.fit(assembler.transform(indexer.transform(ordered)))
+        featured = _assembler().transform(indexer.transform(ordered))
+        return _classifier(indexer, settings).fit(featured)
     finally:
         ordered.unpersist()
-    return PipelineModel([indexer, assembler, forest])
+
+
+def _grow_on_cells(
+    examples: DataFrame, indexer: StringIndexerModel, settings: ForestSettings
+) -> DataFrame | None:
+    """The saved nodes of a forest over all examples; None if they fill too many cells."""
+    categories, weight = _categories(indexer), F.col("weight").cast("double")
+    bins = max(settings.bins, categories)
+    amounts = candidate_thresholds(examples, "amount", weight, bins)
+    binned = examples.withColumns({"amount_bin": amount_bin(amounts), "weight": weight})
+    cells, found = storage.materialize_measured(
+        binned.groupBy("amount_bin", *FEATURES[1:], "label", "weight").count(),
+        cells=F.count("*"),
+        weighable=F.count_if(weight.between(0, sys.float_info.max)),
+        label=F.max("label"),
+    )
+    if found["weighable"] < found["cells"]:
+        raise ValueError("weights must be finite and not negative")
+    if found["cells"] > MAX_COUNTED_CELLS:
+        return None
+    hours = candidate_thresholds(cells, "hour", weight * F.col("count"), bins)
+    below = F.filter(F.lit(hours).cast("array<double>"), lambda edge: edge < F.col("hour"))
+    coded = indexer.transform(cells).withColumn("hour_bin", F.size(below))
+    classes, trees, depth = int(found["label"]) + 1, settings.trees, settings.depth
+    grower = CellGrower(amounts, hours, categories, classes, trees, depth, bins, settings.seed)
+    return storage.materialize(grower.grow(coded.select(*CODES, "label", "weight", "count")))
+
+
+def _to_mllib(
+    nodes: DataFrame, classifier: RandomForestClassifier
+) -> RandomForestClassificationModel:
+    """MLlib takes nodes only from a saved model, so a blank forest lends them its description."""
+    spark = nodes.sparkSession
+    folder = storage.work_folder(spark, "forest")
+    (classes,) = nodes.select(F.size("nodeData.impurityStats")).first()
+    blank_rows = spark.range(2, numPartitions=1).select(
+        array_to_vector(F.array_repeat(F.col("id") * 1.0, len(FEATURES))).alias("features"),
+        F.lit(classes - 1.0).alias("label"),
+        F.lit(1.0).alias("weight"),
+    )
+    classifier.fit(blank_rows).save(f"{folder}/blank")
+    nodes.write.parquet(f"{folder}/grown/data")
+    for part in ("metadata", "treesMetadata"):
+        storage.rename(spark, f"{folder}/blank/{part}", f"{folder}/grown/{part}")
+    return RandomForestClassificationModel.load(f"{folder}/grown")
 
 
 def _in_fixed_order(examples: DataFrame, rows: int) -> DataFrame:
