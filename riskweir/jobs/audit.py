@@ -7,11 +7,20 @@ from riskweir.models.store import find_model
 from riskweir.operators.activity import with_recent_counts
 from riskweir.operators.decisions import decide, with_verdict
 from riskweir.operators.scoring import Model, scorable
+from riskweir.operators.skew import Lookup
 from riskweir.operators.validation import accepted_rows, rejected_rows, validate
 from riskweir.policy import STANDARD, Policy
 from riskweir.schemas import TRANSACTION
 from riskweir.sources.audit import AuditTable, as_audit_rows
-from riskweir.sources.storage import materialize, materialize_measured, read_if_present
+from riskweir.sources.storage import (
+    materialize,
+    materialize_measured,
+    read_if_present,
+    releasing_work_tables,
+)
+
+# A transaction counts rows of its own period and the one before, and is counted up to the next.
+_SHIFTS = (-1, 0, 1)
 
 
 def merge_delivery(
@@ -28,22 +37,12 @@ def merge_delivery(
         audit.add(as_audit_rows(decide(delivery, model, policy)), "delivery")
         return
 
-    stored_count = F.col("stored_count")
-    stored = audit.near(delivery, shifts=(-1, 0, 1), policy=policy).select(
-        *TRANSACTION.names,
-        "first_recent_tx_count",
-        "first_status",
-        F.col("recent_tx_count").alias("stored_count"),
-    )
-    stored_first = Window.partitionBy("tx_id").orderBy(stored_count.asc_nulls_last())
-    merged = (
-        stored.unionByName(delivery, allowMissingColumns=True)
-        .withColumn("copy_no", F.row_number().over(stored_first))
-        .where("copy_no = 1")
-    )
-    rows, found = materialize_measured(merged, new=F.count_if(stored_count.isNull()))
-    if found["new"]:
+    with releasing_work_tables(audit.spark):
+        rows = _with_neighbours(audit, delivery, policy)
+        if rows is None:
+            return
         # Rows at the early rim were read only as context. They undercount, and so stay as stored.
+        stored_count = F.col("stored_count")
         is_changed = stored_count.isNull() | (F.col("recent_tx_count") > stored_count)
         changed = with_recent_counts(rows, policy).where(is_changed)
         audit.add(as_audit_rows(with_verdict(changed, model, policy)), "delivery")
@@ -69,3 +68,35 @@ def audit_requests(
     accepted = materialize(accepted_rows(checked).withColumnRenamed("request_id", "tx_id"))
     merge_delivery(audit, accepted, find_model(spark, models), policy)
     return audit
+
+
+def _with_neighbours(audit: AuditTable, delivery: DataFrame, policy: Policy) -> DataFrame | None:
+    """One row per id of the delivery and of the stored rows near it; None if nothing is new.
+
+    Repeats are found on the ids alone, so only they and the neighbours are shuffled as whole rows.
+    """
+    known = audit.ids_near(delivery, _SHIFTS, policy).withColumn("delivered", F.lit(False))
+    copies = known.union(delivery.select("tx_id", F.lit(True))).groupBy("tx_id")
+    ids, found = materialize_measured(
+        copies.agg(
+            F.every("delivered").alias("is_new"),
+            (F.some("delivered") & (F.count("*") > 1)).alias("is_repeated"),
+        ).where("is_new OR is_repeated"),
+        new=F.count_if("is_new"),
+        repeated=F.count_if("is_repeated"),
+    )
+    if not found["new"]:
+        return None
+    stored = audit.near(delivery, _SHIFTS, policy).select(
+        *TRANSACTION.names,
+        "first_recent_tx_count",
+        "first_status",
+        F.col("recent_tx_count").alias("stored_count"),
+    )
+    if found["repeated"]:
+        repeated = Lookup(ids.where("is_repeated").select("tx_id"), ["tx_id"])
+        stored = stored.unionByName(repeated.join(delivery, "left_semi"), allowMissingColumns=True)
+        delivery = repeated.join(delivery, "left_anti")
+    stored_first = Window.partitionBy("tx_id").orderBy(F.asc_nulls_last("stored_count"))
+    once = stored.withColumn("copy_no", F.row_number().over(stored_first)).where("copy_no = 1")
+    return materialize(once.drop("copy_no")).unionByName(delivery, allowMissingColumns=True)

@@ -10,10 +10,26 @@ from pyspark.sql import functions as F
 
 from riskweir.functions.times import MICROS
 from riskweir.operators.dominance import sum_dominated
-from riskweir.operators.skew import sum_before
+from riskweir.operators.skew import Lookup, key_hash, sum_before
 from riskweir.policy import STANDARD, Policy
 
 
+def near_in_time(
+    stored: DataFrame, rows: DataFrame, period: Column, shifts: Sequence[int]
+) -> DataFrame:
+    """The stored rows whose ``period`` lies one of ``shifts`` from that of a row of the same user.
+
+    Most new rows lie in periods of which nothing is stored. They go before any shuffle, through a
+    list of periods that the calendar bounds.
+    """
+    held = F.broadcast(stored.select(period.alias("_period")).distinct())
+    shifted = F.explode(F.array(*[period + shift for shift in shifts])).alias("_period")
+    touched = rows.select("user_id", shifted).join(held, "_period", "left_semi")
+    places = touched.select(key_hash("user_id", "_period").alias("_place")).distinct()
+    placed = stored.withColumn("_place", key_hash("user_id", period))
+    return Lookup(places, ["_place"]).join(placed, "left_semi").drop("_place")
+
+
 def with_recent_counts(
     rows: DataFrame,
     policy: Policy = STANDARD,

@@ -137,14 +137,20 @@ class CommitTable(CommitFolder):
             self._store(self._read(current), current[0].label, 0, current[-1].level + 1)
 
     def _read(self, commits: Sequence[Commit], partitions: str | None = None) -> DataFrame:
+        return self._newest(self._scan(commits, partitions), commits)
+
+    def _scan(self, commits: Sequence[Commit], partitions: str | None = None) -> DataFrame:
+        """The rows of these commits, superseded ones too, each with its ``commit`` number."""
         paths = [commit.path for commit in commits]
         if partitions is not None:
             found = {path: storage.last_names(self.spark, path, partitions) for path in paths}
             paths = [f"{path}/{name}" for path, names in found.items() for name in names]
-        if not paths:
-            return storage.no_rows(self.spark, self.schema)
         with_commit = StructType(list(self.schema)).add("commit", "long")
-        rows = self.spark.read.schema(with_commit).option("basePath", self.path).parquet(*paths)
+        if not paths:
+            return storage.no_rows(self.spark, with_commit)
+        return self.spark.read.schema(with_commit).option("basePath", self.path).parquet(*paths)
+
+    def _newest(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
         if self.keys and len(commits) > 1:
             newest = F.max("commit").over(partitioned_by(*self.keys))
             rows = rows.withColumn("_newest", newest).where("commit = _newest")
