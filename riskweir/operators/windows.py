@@ -112,11 +112,19 @@ def user_windows(scored: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
 
 def running_user_windows(
-    scored: DataFrame, policy: Policy = STANDARD, extra: Sequence[Column] = ()
+    scored: DataFrame,
+    policy: Policy = STANDARD,
+    extra: Sequence[Column] = (),
+    only: Column | None = None,
 ) -> DataFrame:
-    """``user_windows`` as a stateful aggregate for streams, with any ``extra`` aggregates."""
+    """``user_windows`` as a stateful aggregate for streams, with any ``extra`` aggregates.
+
+    With ``only``, a row counts just where it meets this condition together with its ``window``.
+    """
     length, slide = f"{policy.window_seconds} seconds", f"{policy.slide_seconds} seconds"
-    totals = scored.groupBy("user_id", F.window("created_at", length, slide)).agg(
+    placed = scored.select("*", F.window("created_at", length, slide))
+    counted = placed if only is None else placed.where(only)
+    totals = counted.groupBy("user_id", "window").agg(
         F.count("*").alias("tx_count"),
         F.sum("map_score").alias("map_score_sum"),
         F.avg("ml_score").alias("ml_score_avg"),

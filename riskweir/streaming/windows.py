@@ -19,6 +19,8 @@ from riskweir.operators.windows import (
 from riskweir.policy import STANDARD, Policy
 from riskweir.schemas import DATE, DOUBLE, LONG, TEXT, TIME, USER_WINDOW, layout
 from riskweir.sources.commits import CommitTable
+from riskweir.sources.topic import watch_folder
+from riskweir.streaming.closing_windows import publish_once, start_settling
 from riskweir.streaming.runner import StreamRun
 
 # The user table is partitioned by a hash of the id, and a batch reads only its users' partitions.
@@ -41,9 +43,27 @@ CURRENT_RISK = layout(
 )
 
 
-def window_table(spark: SparkSession, path: str) -> CommitTable:
+class WindowTable(CommitTable):
+    """User windows that change by upsert, beside settled ones that are written only once."""
+
+    @property
+    def settled(self) -> CommitTable:
+        """The windows whose first state was final. Reading them needs no merge by key."""
+        return CommitTable(self.spark, f"{self.path}/settled", self.schema)
+
+    def read(self) -> DataFrame:
+        """The windows of both kinds as they stand."""
+        return super().read().union(self.settled.read())
+
+    def compact(self) -> None:
+        """Rewrite each kind as one commit."""
+        super().compact()
+        self.settled.compact()
+
+
+def window_table(spark: SparkSession, path: str) -> WindowTable:
     """The last emitted state of every user window."""
-    return CommitTable(spark, path, USER_WINDOW, keys=["user_id", "window_start"])
+    return WindowTable(spark, path, USER_WINDOW, keys=["user_id", "window_start"])
 
 
 def changelog_table(spark: SparkSession, path: str) -> CommitTable:
@@ -77,10 +97,16 @@ def start_bounded_windows(
     transactions: DataFrame, models: str, output: str, run: StreamRun, policy: Policy = STANDARD
 ) -> list[StreamingQuery]:
     """Keep ``output/windows`` current from timely rows; others go to ``output/quarantine``."""
-    windows = _timely_windows(transactions, models, policy)
-    explained = scorable(transactions).withColumn("reason", untimely_reason(policy))
     table = window_table(transactions.sparkSession, f"{output}/windows")
+
+    def store(settled: DataFrame, label: str) -> None:
+        table.settled.add_once(lambda: settled, label)
+
+    scored = _timely_scores(transactions, models, policy)
+    settling, windows = start_settling("windows", scored, store, f"{output}/_work", run, policy)
+    explained = scorable(transactions).withColumn("reason", untimely_reason(policy))
     return [
+        settling,
         run.commit("windows", windows, table),
         run.append("quarantine", explained.where("reason IS NOT NULL"), f"{output}/quarantine"),
     ]
@@ -90,8 +116,16 @@ def start_closed_window_alerts(
     transactions: DataFrame, models: str, output: str, run: StreamRun, policy: Policy = STANDARD
 ) -> list[StreamingQuery]:
     """Append each high or critical window once, when no timely row can change it any more."""
-    windows = _timely_windows(transactions, models, policy).select(*USER_WINDOW.names)
-    return [run.append("alerts", windows.where(F.col("risk_level").isin(*ALERT_LEVELS)), output)]
+    work, is_alert = f"{output}/_work", F.col("risk_level").isin(*ALERT_LEVELS)
+
+    def store(settled: DataFrame, label: str) -> None:
+        publish_once(settled.where(is_alert), f"{work}/settled", label)
+
+    scored = _timely_scores(transactions, models, policy)
+    settling, windows = start_settling("alerts", scored, store, work, run, policy)
+    settled = watch_folder(transactions.sparkSession, f"{work}/settled", USER_WINDOW)
+    alerts = windows.select(*USER_WINDOW.names).where(is_alert).union(settled)
+    return [settling, run.append("alerts", alerts, output)]
 
 
 def start_current_risk(
@@ -118,12 +152,10 @@ def start_current_risk(
     return [run.process("users", parts, upsert)]
 
 
-def _timely_windows(transactions: DataFrame, models: str, policy: Policy) -> DataFrame:
+def _timely_scores(transactions: DataFrame, models: str, policy: Policy) -> DataFrame:
     """Untimely rows go before the watermark sees them, so a wrong clock cannot close windows."""
     timely = transactions.where(untimely_reason(policy).isNull())
-    scored = score(timely, live_forest(transactions.sparkSession, models), policy)
-    disorder = f"{policy.max_delay_seconds + policy.max_lead_seconds} seconds"
-    return running_user_windows(scored.withWatermark("created_at", disorder), policy)
+    return score(timely, live_forest(transactions.sparkSession, models), policy)
 
 
 def _latest_windows(parts: DataFrame, policy: Policy) -> DataFrame:
