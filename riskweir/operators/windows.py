@@ -54,6 +54,15 @@ def spans_of_user() -> WindowSpec:
     return Window.partitionBy("user_hash", "user_id")
 
 
+def slot_totals(
+    scored: DataFrame, policy: Policy = STANDARD, extra: Sequence[Column] = ()
+) -> DataFrame:
+    """Per user and slot: the transactions that ``entered``, their summed scores and ``extra``."""
+    sums = [F.sum(name).alias(name) for name in ("map_score", "ml_score")]
+    slots = scored.groupBy("user_id", slot_of("created_at", policy).alias("slot"))
+    return slots.agg(F.count("*").alias("entered"), *sums, *extra)
+
+
 def window_spans(
     scored: DataFrame, policy: Policy = STANDARD, other_scores: Sequence[str] = ()
 ) -> DataFrame:
@@ -64,10 +73,22 @@ def window_spans(
     ``slot`` names the span's first window and ``entered`` counts the transactions new to it. Each
     of ``other_scores`` is averaged like ``ml_score``, as ``<name>_avg``.
     """
+    slots = slot_totals(scored, policy, [F.sum(name).alias(name) for name in other_scores])
+    return spans_of_slots(slots, policy, other_scores)
+
+
+def spans_of_slots(
+    slots: DataFrame,
+    policy: Policy = STANDARD,
+    other_scores: Sequence[str] = (),
+    maxima: Sequence[str] = (),
+) -> DataFrame:
+    """``window_spans`` from slot totals, with the greatest value of each column of ``maxima``.
+
+    A slot may have several rows, which add up.
+    """
     width, scores = policy.slots_per_window, ["ml_score", *other_scores]
-    slots = scored.groupBy("user_id", slot_of("created_at", policy).alias("slot")).agg(
-        F.count("*").alias("entered"), *[F.sum(name).alias(name) for name in ["map_score", *scores]]
-    )
+    carried = ["entered", "map_score", *scores, *maxima]
     enters = F.col("shift") == 0
     moments = (
         slots.repartition("user_id")
@@ -77,7 +98,7 @@ def window_spans(
             "user_id",
             # Doubling makes room to sort a leaving slot before one that enters at the same time.
             (2 * (F.col("slot") + F.col("shift")) + enters.cast("int")).alias("moment"),
-            *[F.when(enters, F.col(n)).alias(n) for n in ["entered", "map_score", *scores]],
+            *[F.when(enters, F.col(n)).alias(n) for n in carried],
         )
     )
     in_order = spans_of_user().orderBy("moment")
@@ -92,23 +113,25 @@ def window_spans(
         count.alias("tx_count"),
         F.sum("map_score").over(covered).alias("map_score_sum"),
         *[(F.sum(name).over(covered) / count).alias(f"{name}_avg") for name in scores],
+        *[F.max(name).over(covered).alias(name) for name in maxima],
     )
     return with_window_risk(spans.where("n_windows > 0 AND tx_count > 0"), policy)
 
 
 def user_windows(scored: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """One row per user and non-empty window of a table of scored transactions."""
+    return windows_of_spans(window_spans(scored, policy), policy).select(*USER_WINDOW.names)
+
+
+def windows_of_spans(spans: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """Each span once for each of its windows, with that window's start and end."""
     first, last_slot = F.col("slot"), F.col("last_slot")
     bounds = {
         "window_start": window_start(last_slot, policy),
         "window_end": window_end(last_slot, policy),
     }
-    return (
-        window_spans(scored, policy)
-        .withColumn("last_slot", F.explode(F.sequence(first, first + F.col("n_windows") - 1)))
-        .withColumns(bounds)
-        .select(*USER_WINDOW.names)
-    )
+    last_slots = F.explode(F.sequence(first, first + F.col("n_windows") - 1))
+    return spans.withColumn("last_slot", last_slots).withColumns(bounds)
 
 
 def running_user_windows(

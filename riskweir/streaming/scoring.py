@@ -14,6 +14,7 @@ from riskweir.operators.windows import running_user_windows
 from riskweir.policy import STANDARD, Policy
 from riskweir.schemas import DOUBLE, FIELDS, LONG, TEXT, TIME, USER_WINDOW, layout
 from riskweir.sources.commits import CommitTable
+from riskweir.streaming.changed_windows import commit_changed_windows
 from riskweir.streaming.runner import StreamRun
 from riskweir.streaming.windows import window_table
 
@@ -41,8 +42,8 @@ def start_risk_scoring(
     scored = score(decode_messages(messages), live_forest(spark, models), policy)
     feedback = _as_feedback(scored, "map_score", "ml_score")
     labelling, stored = run.share("feedback", feedback, f"{output}/feedback", "hour")
-    windows = running_user_windows(stored, policy)
-    return [labelling, run.commit("windows", windows, window_table(spark, f"{output}/windows"))]
+    table = window_table(spark, f"{output}/windows")
+    return [labelling, commit_changed_windows("windows", stored, table, run, policy)]
 
 
 def start_console(

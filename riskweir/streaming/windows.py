@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, StructType
 
-from riskweir.functions.times import MICROS, delay_micros, monday_of, utc_date
+from riskweir.functions.times import MICROS, delay_micros
 from riskweir.models.store import live_forest
 from riskweir.operators.scoring import scorable, score
 from riskweir.operators.windows import (
     ALERT_LEVELS,
-    running_user_windows,
     slot_of,
     window_end,
     window_start,
@@ -20,6 +19,7 @@ from riskweir.policy import STANDARD, Policy
 from riskweir.schemas import DATE, DOUBLE, LONG, TEXT, TIME, USER_WINDOW, layout
 from riskweir.sources.commits import CommitTable
 from riskweir.sources.topic import watch_folder
+from riskweir.streaming.changed_windows import commit_changed_windows
 from riskweir.streaming.closing_windows import publish_once, start_settling
 from riskweir.streaming.runner import StreamRun
 
@@ -88,9 +88,8 @@ def start_changelog(
     """Log each window that a batch changes, with the week in which the change arrived."""
     spark = transactions.sparkSession
     scored = score(transactions, live_forest(spark, models), policy)
-    week = monday_of(utc_date(F.max("received_at"))).alias("batch_week")
-    changes = running_user_windows(scored, policy, [week])
-    return [run.commit("changelog", changes, changelog_table(spark, output))]
+    table = changelog_table(spark, output)
+    return [commit_changed_windows("changelog", scored, table, run, policy)]
 
 
 def start_bounded_windows(

@@ -8,8 +8,10 @@ from riskweir.models.store import live_forest
 from riskweir.operators.scoring import score
 from riskweir.operators.windows import user_windows
 from riskweir.schemas import TRANSACTION
+from riskweir.sources.storage import materialize
 from riskweir.sources.topic import watch_folder
 from riskweir.streaming import windows
+from riskweir.streaming.changed_windows import slot_table
 from riskweir.streaming.runner import StreamRun, wait_for
 from tests.comparison import assert_same_rows
 from tests.samples import MINUTE, MONDAY, transactions
@@ -46,3 +48,13 @@ def test_windows_inside_a_batch_never_become_state(spark, tmp_path, deliver):
     assert through_state.select("window_start").distinct().count() == 2 * 25
     with pytest.raises(ValueError, match="another checkpoint"):
         deliver(windows.start_bounded_windows, [], "fresh")
+
+
+def test_the_changelog_keeps_a_row_per_slot_and_not_per_window(spark, tmp_path, deliver):
+    first = materialize(deliver(windows.start_changelog, [-55, -54, 55, 300]))
+    second = deliver(windows.start_changelog, [0])
+    touched = second.where((second.window_start <= MONDAY) & (second.window_end > MONDAY))
+    logged = windows.changelog_table(spark, f"{tmp_path}/out").read()
+    assert_same_rows(logged.drop("batch_week"), first.union(touched))
+    assert slot_table(spark, StreamRun(f"{tmp_path}/checkpoint"), "changelog").read().count() == 4
+    assert not (tmp_path / "checkpoint/changelog/state").exists()
