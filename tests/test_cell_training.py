@@ -16,6 +16,7 @@ from riskweir.models.cell_training import candidate_thresholds
 from riskweir.models.forest_training import ForestSettings, fit_forest
 from riskweir.operators.model_reports import evaluate
 from riskweir.operators.scoring import scorable
+from riskweir.plans import models
 from riskweir.schemas import PROBABILITIES
 from riskweir.sources.tables import read_table
 from tests.comparison import assert_same_rows
@@ -75,3 +76,9 @@ def test_a_forest_learns_the_labels_of_its_predecessor(spark, small_tables):
     _, second = experiments.self_training(*tables, generations=1).collect()
     assert min(second.flagged_rows, second.blocked_rows) > 0
     assert second.changed_rows < 0.05 * second.n_rows
+
+
+def test_windows_are_scored_by_their_risk(spark, medium_tables):
+    rows = models.trained_forest_risk_windows(spark, medium_tables).toArrow().to_pandas()
+    assert rows.ml_score_avg[rows.map_score_sum == 0].mean() < 15
+    assert rows.ml_score_avg[rows.map_score_sum >= 50 * rows.tx_count].mean() > 60
