@@ -16,7 +16,7 @@ from riskweir.models.cell_training import candidate_thresholds
 from riskweir.models.forest_training import ForestSettings, fit_forest
 from riskweir.operators.model_reports import evaluate
 from riskweir.operators.scoring import scorable
-from riskweir.plans import models
+from riskweir.plans import models, streams
 from riskweir.schemas import PROBABILITIES
 from riskweir.sources.tables import read_table
 from tests.comparison import assert_same_rows
@@ -82,3 +82,9 @@ def test_windows_are_scored_by_their_risk(spark, medium_tables):
     rows = models.trained_forest_risk_windows(spark, medium_tables).toArrow().to_pandas()
     assert rows.ml_score_avg[rows.map_score_sum == 0].mean() < 15
     assert rows.ml_score_avg[rows.map_score_sum >= 50 * rows.tx_count].mean() > 60
+
+
+def test_folds_are_fitted_side_by_side(spark, medium_tables):
+    feedback = read_table(spark, medium_tables, "feedback_txns")
+    (result,) = experiments.search_forest_sizes(feedback, [20], [5]).collect()
+    assert result.n_rows == feedback.count() and min(result.fold_f1) >= 0.85
