@@ -88,3 +88,9 @@ def test_folds_are_fitted_side_by_side(spark, medium_tables):
     feedback = read_table(spark, medium_tables, "feedback_txns")
     (result,) = experiments.search_forest_sizes(feedback, [20], [5]).collect()
     assert result.n_rows == feedback.count() and min(result.fold_f1) >= 0.85
+
+
+def test_a_cold_start_ends_with_a_retrained_model(spark, small_tables):
+    (cycle,) = streams.cold_start_to_retrain_cycle(spark, small_tables).collect()
+    assert cycle.replaced and min(cycle.first_f1, cycle.second_f1) >= 0.85
+    assert cycle.feedback_rows == cycle.rows_after_restart
