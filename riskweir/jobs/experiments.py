@@ -11,14 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from riskweir.functions.metrics import label_counts
-from riskweir.models.forest_training import STANDARD_FOREST, ForestSettings, fit_forest
+from riskweir.models.forest_training import (
+    STANDARD_FOREST,
+    ForestSettings,
+    fit_forest,
+    prepare_examples,
+)
 from riskweir.operators.model_reports import evaluate
 from riskweir.operators.projection import aggregate_rows
 from riskweir.operators.scoring import scorable, with_model_score, with_output_of_each
 from riskweir.operators.training_sets import choose_training_set, with_split
 from riskweir.schemas import DOUBLE, FLAG, INT, LONG, TEXT, TIME, layout
 from riskweir.session import side_by_side
-from riskweir.sources.storage import local_table, materialize
+from riskweir.sources.storage import local_table, materialize, releasing_work_tables
 
 _SEARCH = layout(
     num_trees=INT,
@@ -44,18 +49,20 @@ def search_forest_sizes(
     depths: Sequence[int] = (5, 10),
     folds: int = 3,
 ) -> DataFrame:
-    """Cross-validate every size on the same folds, with one fit per size and fold."""
-    sizes = sorted(product(tree_counts, depths))
-    rows = materialize(with_split(scorable(labelled), dict.fromkeys(range(folds), 1 / folds)))
-
-    def validate(case: tuple[tuple[int, int], int]) -> Row:
-        (trees, depth), fold = case
-        settings = replace(STANDARD_FOREST, trees=trees, depth=depth)
-        forest = fit_forest(rows.where(F.col("split") != fold), settings)
-        return evaluate(rows.where(F.col("split") == fold), {forest.version: forest}).first()
-
-    cases = product(sizes, range(folds))
-    by_size = batched(side_by_side(labelled.sparkSession, validate, cases, threads=6), folds)
+    """Cross-validate every size on the same folds, with one fit per size and fold.
+
+    A fold's training rows are prepared once for all sizes.
+    """
+    spark, sizes = labelled.sparkSession, sorted(product(tree_counts, depths))
+    settings = [replace(STANDARD_FOREST, trees=trees, depth=depth) for trees, depth in sizes]
+
+    def validate(fold: int) -> list[Row]:
+        is_held_out = F.col("split") == fold
+        return _compare_forests(rows.where(~is_held_out), rows.where(is_held_out), settings)
+
+    with releasing_work_tables(spark):
+        rows = materialize(with_split(scorable(labelled), dict.fromkeys(range(folds), 1 / folds)))
+        by_size = zip(*side_by_side(spark, validate, range(folds), threads=3))
     results = [
         {
             "num_trees": trees,
@@ -68,7 +75,21 @@ def search_forest_sizes(
         for (trees, depth), measured in zip(sizes, by_size)
     ]
     max(results, key=lambda result: result["mean_f1"])["is_best"] = True
-    return local_table(labelled.sparkSession, results, _SEARCH)
+    return local_table(spark, results, _SEARCH)
+
+
+def _compare_forests(
+    training: DataFrame, held_out: DataFrame, candidates: Sequence[ForestSettings]
+) -> list[Row]:
+    """The quality of one forest per candidate, in their order."""
+
+    def validate(settings: ForestSettings) -> Row:
+        forest = fit_forest(examples, settings)
+        return evaluate(held_out, {forest.version: forest}).first()
+
+    with releasing_work_tables(training.sparkSession):
+        examples = prepare_examples(training)
+        return side_by_side(training.sparkSession, validate, candidates, threads=2)
 
 
 def backtest(

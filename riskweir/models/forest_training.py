@@ -44,39 +44,67 @@ class ForestSettings:
 STANDARD_FOREST = ForestSettings()
 
 
+@dataclass(frozen=True)
+class _Cells:
+    """The number of rows in each cell, and the thresholds between the cells."""
+
+    counts: DataFrame
+    amount_edges: list[float]
+    hour_edges: list[float]
+    classes: int
+    bins: int
+
+
+@dataclass(frozen=True)
+class Examples:
+    """Training rows as features, with their type index and, if they are many, their cells."""
+
+    rows: DataFrame
+    count: int
+    bins: int
+    indexer: StringIndexerModel
+    cells: _Cells | None
+
+
 def new_version() -> str:
     """A model version that sorts by the time of training."""
     return datetime.now(UTC).strftime("%Y%m%d_%H%M%S_%f")
 
 
+def prepare_examples(
+    labelled: DataFrame, bins: int = STANDARD_FOREST.bins, weight: Column | None = None
+) -> Examples:
+    """Do the passes over the rows that forests of any size and seed have in common.
+
+    The result rests on work tables. Raises ``ValueError`` as ``fit_forest`` does.
+    """
+    rows, count = _examples(labelled, F.lit(1.0) if weight is None else weight)
+    indexer = StringIndexer(
+        inputCol="transaction_type", outputCol="tx_type_idx", handleInvalid="keep"
+    ).fit(rows)
+    cells = _count_cells(rows, indexer, bins) if count > COUNTED_FROM_ROWS else None
+    return Examples(rows, count, bins, indexer, cells)
+
+
 def fit_forest(
-    labelled: DataFrame,
+    labelled: DataFrame | Examples,
     settings: ForestSettings = STANDARD_FOREST,
     weight: Column | None = None,
     export: str | None = None,
 ) -> Forest:
     """Fit on all rows. Raises ``ValueError`` if there are none or if any is unusable.
 
+    Several fits on the same rows can share the result of ``prepare_examples``.
+
     At ``export`` the model is also left as an MLlib pipeline, which any Spark program can apply to
     the columns ``amount``, ``transaction_type``, ``dest_external`` and ``hour``.
     """
-    spark = labelled.sparkSession
-    # MLlib shows a forest's nodes to Python only in its saved form.
-    path = export or f"{storage.work_folder(spark, 'forest')}/pipeline"
-    with storage.releasing_work_tables(spark):
-        examples, rows = _examples(labelled, F.lit(1.0) if weight is None else weight)
-        indexer = StringIndexer(
-            inputCol="transaction_type", outputCol="tx_type_idx", handleInvalid="keep"
-        ).fit(examples)
-        nodes = _grow_on_cells(examples, indexer, settings) if rows > COUNTED_FROM_ROWS else None
-        if nodes is None:
-            forest = _fit_on_rows(examples, rows, indexer, settings)
-        elif export:
-            forest = _to_mllib(nodes, _classifier(indexer, settings))
-        else:
-            return _from_mllib(nodes, new_version(), list(indexer.labelsArray[0]))
-        PipelineModel([indexer, _assembler(), forest]).save(path)
-    return import_pipeline(spark, path)
+    if isinstance(labelled, Examples):
+        if weight is not None or settings.bins != labelled.bins:
+            raise ValueError("prepared examples already have their weights and bins")
+        return _fit(labelled, settings, export)
+    with storage.releasing_work_tables(labelled.sparkSession):
+        return _fit(prepare_examples(labelled, settings.bins, weight), settings, export)
 
 
 def import_pipeline(spark: SparkSession, path: str, version: str | None = None) -> Forest:
@@ -86,6 +114,22 @@ def import_pipeline(spark: SparkSession, path: str, version: str | None = None)
     return _from_mllib(spark.read.parquet(f"{forest}/data"), version or new_version(), types)
 
 
+def _fit(examples: Examples, settings: ForestSettings, export: str | None) -> Forest:
+    spark, indexer = examples.rows.sparkSession, examples.indexer
+    with storage.releasing_work_tables(spark):
+        if examples.cells is None:
+            forest = _fit_on_rows(examples.rows, examples.count, indexer, settings)
+        else:
+            nodes = _grow_on_cells(examples.cells, indexer, settings)
+            if not export:
+                return _from_mllib(nodes, new_version(), list(indexer.labelsArray[0]))
+            forest = _to_mllib(nodes, _classifier(indexer, settings))
+        # MLlib shows a forest's nodes to Python only in its saved form.
+        path = export or f"{storage.work_folder(spark, 'forest')}/pipeline"
+        PipelineModel([indexer, _assembler(), forest]).save(path)
+    return import_pipeline(spark, path)
+
+
 def _examples(labelled: DataFrame, weight: Column) -> tuple[DataFrame, int]:
     """The features, label and weight of every row, and the number of rows."""
     has_number = F.col("amount").isNotNull() & ~F.isnan("amount")
@@ -137,12 +181,9 @@ def _fit_on_rows(
         ordered.unpersist()
 
 
-def _grow_on_cells(
-    examples: DataFrame, indexer: StringIndexerModel, settings: ForestSettings
-) -> DataFrame | None:
-    """The saved nodes of a forest over all examples; None if they fill too many cells."""
-    categories, weight = _categories(indexer), F.col("weight").cast("double")
-    bins = max(settings.bins, categories)
+def _count_cells(examples: DataFrame, indexer: StringIndexerModel, bins: int) -> _Cells | None:
+    """The cells of all examples; None if they fill too many."""
+    bins, weight = max(bins, _categories(indexer)), F.col("weight").cast("double")
     amounts = candidate_thresholds(examples, "amount", weight, bins)
     binned = examples.withColumns({"amount_bin": amount_bin(amounts), "weight": weight})
     cells, found = storage.materialize_measured(
@@ -158,9 +199,17 @@ def _grow_on_cells(
     hours = candidate_thresholds(cells, "hour", weight * F.col("count"), bins)
     below = F.filter(F.lit(hours).cast("array<double>"), lambda edge: edge < F.col("hour"))
     coded = indexer.transform(cells).withColumn("hour_bin", F.size(below))
-    classes, trees, depth = int(found["label"]) + 1, settings.trees, settings.depth
-    grower = CellGrower(amounts, hours, categories, classes, trees, depth, bins, settings.seed)
-    return storage.materialize(grower.grow(coded.select(*CODES, "label", "weight", "count")))
+    counts = coded.select(*CODES, "label", "weight", "count")
+    return _Cells(counts, amounts, hours, int(found["label"]) + 1, bins)
+
+
+def _grow_on_cells(
+    cells: _Cells, indexer: StringIndexerModel, settings: ForestSettings
+) -> DataFrame:
+    """The saved nodes of a forest over all rows that the cells count."""
+    space = cells.amount_edges, cells.hour_edges, _categories(indexer), cells.classes
+    grower = CellGrower(*space, settings.trees, settings.depth, cells.bins, settings.seed)
+    return storage.materialize(grower.grow(cells.counts))
 
 
 def _to_mllib(

@@ -1,6 +1,7 @@
 """Forests grown from the counts of cells, as large tables get them."""
 
 import math
+from unittest.mock import patch
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -14,8 +15,10 @@ from riskweir.jobs import experiments
 from riskweir.models import forest_training
 from riskweir.models.cell_training import candidate_thresholds
 from riskweir.models.forest_training import ForestSettings, fit_forest
+from riskweir.models.starter import starter_rows
 from riskweir.operators.model_reports import evaluate
 from riskweir.operators.scoring import scorable
+from riskweir.operators.training_sets import with_split
 from riskweir.plans import models, streams
 from riskweir.schemas import PROBABILITIES
 from riskweir.sources.tables import read_table
@@ -90,6 +93,25 @@ def test_folds_are_fitted_side_by_side(spark, medium_tables):
     assert result.n_rows == feedback.count() and min(result.fold_f1) >= 0.85
 
 
+def test_sizes_share_the_passes_over_a_fold(spark):
+    labelled = starter_rows(spark, 900)
+    with patch.object(forest_training, "_examples", wraps=forest_training._examples) as prepared:
+        results = experiments.search_forest_sizes(labelled, [3], [1, 4], folds=2).collect()
+    assert prepared.call_count == 2
+    rows = with_split(labelled, {0: 0.5, 1: 0.5})
+    for result in results:
+        alone = fit_forest(rows.where("split = 0"), ForestSettings(3, result.max_depth))
+        measured = evaluate(rows.where("split = 1"), {"alone": alone}).first()
+        assert result.fold_f1[1] == measured.weighted_f1
+
+
+def test_prepared_examples_keep_their_weights_and_bins(spark):
+    examples = forest_training.prepare_examples(starter_rows(spark, 20))
+    for change in ({"settings": ForestSettings(bins=8)}, {"weight": F.lit(2.0)}):
+        with pytest.raises(ValueError, match="weights and bins"):
+            fit_forest(examples, **change)
+
+
 def test_a_cold_start_ends_with_a_retrained_model(spark, small_tables):
     (cycle,) = streams.cold_start_to_retrain_cycle(spark, small_tables).collect()
     assert cycle.replaced and min(cycle.first_f1, cycle.second_f1) >= 0.85
