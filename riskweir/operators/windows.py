@@ -18,6 +18,9 @@ from riskweir.schemas import USER_WINDOW
 
 ALERT_LEVELS = ("HIGH", "CRITICAL")
 
+# A slot beyond that of any instant.
+_NEVER = 2**62
+
 
 def slot_of(time: str, policy: Policy = STANDARD) -> Column:
     """The slot that holds an instant."""
@@ -68,8 +71,8 @@ def window_spans(
 ) -> DataFrame:
     """One scored row per span: ``n_windows`` successive windows holding the same transactions.
 
-    A window's content changes only when a slot enters or leaves it. Working on those two moments
-    takes two rows per slot, where listing windows takes one for every slide of the window.
+    A window's content changes only when a slot enters or leaves it. Both moments are worked out on
+    the slot's own row, where listing windows takes a row for every slide of the window.
     ``slot`` names the span's first window and ``entered`` counts the transactions new to it. Each
     of ``other_scores`` is averaged like ``ml_score``, as ``<name>_avg``.
     """
@@ -88,32 +91,37 @@ def spans_of_slots(
     A slot may have several rows, which add up.
     """
     width, scores = policy.slots_per_window, ["ml_score", *other_scores]
-    carried = ["entered", "map_score", *scores, *maxima]
-    enters = F.col("shift") == 0
-    moments = (
-        slots.repartition("user_id")
-        .withColumn("shift", F.explode(F.lit([0, width])))
-        .select(
-            key_hash("user_id").alias("user_hash"),
-            "user_id",
-            # Doubling makes room to sort a leaving slot before one that enters at the same time.
-            (2 * (F.col("slot") + F.col("shift")) + enters.cast("int")).alias("moment"),
-            *[F.when(enters, F.col(n)).alias(n) for n in carried],
+    slot, following = F.col("slot"), F.col("_following")
+    in_order = spans_of_user().orderBy("slot")
+    on_entering, on_leaving = in_order.rangeBetween(1 - width, 0), in_order.rangeBetween(1, width)
+
+    def span(start: Column, end: Column, entered: Column, covered: WindowSpec) -> Column:
+        count = F.sum("entered").over(covered)
+        return F.struct(
+            start.alias("slot"),
+            (end - start).alias("n_windows"),
+            entered.alias("entered"),
+            count.alias("tx_count"),
+            F.sum("map_score").over(covered).alias("map_score_sum"),
+            *[(F.sum(name).over(covered) / count).alias(f"{name}_avg") for name in scores],
+            *[F.max(name).over(covered).alias(name) for name in maxima],
         )
+
+    # A span lasts until its oldest slot leaves or another enters.
+    entered_until = F.least(F.min(slot).over(on_entering) + width, following)
+    left_until = F.least(following + width, F.max(following).over(on_leaving))
+    # Where one slot leaves just as another enters, the span belongs to the latter.
+    leaves_alone = F.max(slot).over(on_leaving) < slot + width
+    both = F.array(
+        span(slot, entered_until, F.col("entered"), on_entering),
+        span(slot + width, F.when(leaves_alone, left_until), F.lit(0), on_leaving),
     )
-    in_order = spans_of_user().orderBy("moment")
-    covered = in_order.rangeBetween(2 - 2 * width, 0)
-    slot, count = F.shiftright("moment", 1), F.sum("entered").over(covered)
-    spans = moments.select(
-        "user_hash",
-        "user_id",
-        slot.alias("slot"),
-        (F.shiftright(F.lead("moment").over(in_order), 1) - slot).alias("n_windows"),
-        F.coalesce("entered", F.lit(0)).alias("entered"),
-        count.alias("tx_count"),
-        F.sum("map_score").over(covered).alias("map_score_sum"),
-        *[(F.sum(name).over(covered) / count).alias(f"{name}_avg") for name in scores],
-        *[F.max(name).over(covered).alias(name) for name in maxima],
+    spans = (
+        slots.repartition("user_id")
+        .withColumn("user_hash", key_hash("user_id"))
+        .withColumn("_following", F.lead(slot, default=_NEVER).over(in_order))
+        .select("user_hash", "user_id", both.alias("spans"))
+        .select("user_hash", "user_id", F.inline("spans"))
     )
     return with_window_risk(spans.where("n_windows > 0 AND tx_count > 0"), policy)
 

@@ -49,6 +49,12 @@ def test_one_scan_no_python_and_few_shuffles(spark, small_tables, plan_of, name,
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", plan)
 
 
+def test_a_slot_is_sorted_once_for_entering_and_leaving(spark, small_tables, plan_of):
+    plan = plan_of(QUERIES["user_risk_windows"](spark, small_tables))
+    order = re.findall(r"^\(\d+\) (Sort|Generate)\b", plan, re.MULTILINE)
+    assert order == ["Sort", "Generate", "Generate"]
+
+
 def test_a_split_counts_copies_in_one_shared_shuffle(spark, small_tables, plan_of):
     split = QUERIES["stratified_split"](spark, small_tables)
     split.collect()
