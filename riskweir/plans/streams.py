@@ -36,7 +36,7 @@ from riskweir.sources.audit import AuditTable
 from riskweir.sources.labelled import read_labelled
 from riskweir.sources.replay import Replay
 from riskweir.sources.storage import local_table, read_if_present, work_folder
-from riskweir.sources.tables import read_for_parsing, read_table, stream_table, table_path
+from riskweir.sources.tables import read_for_parsing, read_table, stream_for_parsing, table_path
 from riskweir.sources.topic import FolderTopic, Topic
 from riskweir.sources.uploads import loaded_rows
 from riskweir.streaming import decisions, intake, scoring, windows
@@ -128,7 +128,8 @@ def cold_start_to_retrain_cycle(spark: SparkSession, folder: str) -> DataFrame:
     """The whole loop from empty stores: train, stream, retrain on the feedback and restart."""
     work, starter = work_folder(spark, "cycle"), table_path(folder, "starter_txns")
     models, feedback = f"{work}/models", f"{work}/feedback"
-    messages, run = stream_table(spark, folder, "topic_messages"), StreamRun(f"{work}/checkpoint")
+    messages = stream_for_parsing(spark, folder, "topic_messages")
+    run = StreamRun(f"{work}/checkpoint")
 
     first = ensure_live_model(spark, starter, models)
     wait_for(scoring.start_feedback(messages, models, feedback, run))
