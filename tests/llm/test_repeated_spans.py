@@ -1,5 +1,6 @@
 """Suffix sorting and the removal of repeated passages, against counting every substring."""
 
+import hashlib
 import random
 from collections import Counter
 from itertools import groupby
@@ -8,8 +9,18 @@ import numpy as np
 import pytest
 
 from riskweir.llm import repeated_spans
+from riskweir.llm.queries import repeated_passages
 from riskweir.llm.suffix_array import suffix_order
-from tests.llm.corpus import ODD_ROWS, assert_rows, collected, crowded, frame, prose
+from tests.llm.corpus import (
+    ODD_ROWS,
+    assert_rows,
+    collected,
+    crowded,
+    frame,
+    prose,
+    table,
+    write_corpus,
+)
 
 
 def assert_as_by_counting(spark, rows, width):
@@ -68,6 +79,31 @@ def test_trimming_leaves_whole_characters(spark):
     assert_rows(trimmed, "doc_id text", [(1, "ab"), (2, "cd"), *others])
 
 
+def test_the_report_says_which_documents_lost_a_passage(spark, tmp_path):
+    passage, short = prose(60)[:400], prose(61)[:399]
+    # Each text with what is left of it, its number of removed runs, and its verdict.
+    cases = [
+        (f"é<{passage}>", "é<>", 1, True),
+        (f"[{passage}|{passage}]", "[|]", 2, True),
+        (passage, "", 1, True),
+        (f"<{short}>", f"<{short}>", 0, False),
+        (f"[{short}]", f"[{short}]", 0, False),
+        (prose(62, 500), prose(62, 500), 0, False),
+        ("", "", 0, False),
+        (None, "", 0, False),
+    ]
+    documents = table([(no, case[0]) for no, case in enumerate(cases)])
+    report = repeated_passages(spark, write_corpus(tmp_path, documents=documents))
+    expected = []
+    for no, (text, left, runs, verdict) in enumerate(cases):
+        size, kept = len((text or "").encode()), left.encode()
+        digest = hashlib.sha256(kept).hexdigest()
+        expected.append((no, size, size - len(kept), runs, digest, verdict))
+    names = "doc_id n_bytes n_removed n_spans kept_sha256 has_repeats"
+    assert report.columns == names.split()
+    assert_rows(report.toArrow().to_pylist(), names, expected)
+
+
 def test_an_empty_table(spark):
     assert repeated_spans.remove_repeated_spans(frame(spark, [])).collect() == []
     assert repeated_spans.trim_repeated_spans(frame(spark, [])).collect() == []
